@@ -18,7 +18,7 @@ _TIME_PATTERN = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9](?:\.[0-9]+)?\z
 def event_epoch(date: str = "txn_date", time: str = "txn_time") -> Column:
     """Seconds since 1970. A fraction of a second is dropped."""
     wall_clock = F.concat_ws(" ", date, F.substring_index(time, ".", 1)).try_cast("timestamp_ntz")
-    seconds = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), wall_clock)
+    seconds = (wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
     return F.when(F.col(date).rlike(_DATE_PATTERN) & F.col(time).rlike(_TIME_PATTERN), seconds)
 
 

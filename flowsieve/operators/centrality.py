@@ -98,7 +98,9 @@ def path_sums(edges: DataFrame, far_search: FarSearch = exact_path_sums) -> Data
     found = _search_regions(regions.edges)
     if regions.far_reaching is not None:
         found = found.unionByName(far_search(core, inner.join(regions.far_reaching, "account", "left_semi")))
-    return _restore_leaves(roles, found.groupBy("account").agg(*map(total, PATH_SUMS)), hot)
+    # Decimals add up the same in any order, so a rerun gives the same bits and so the same models.
+    share = F.expr("double(round(sum(CAST(path_share AS DECIMAL(38, 14))), 12)) AS path_share")
+    return _restore_leaves(roles, found.groupBy("account").agg(total("reach_count"), total("distance_sum"), share), hot)
 
 
 def _leaf_roles(edges: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def _number_accounts(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]
 
 def _adjacency(src: np.ndarray, dst: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Arrays in which account ``a`` pays ``targets[first[a]:first[a + 1]]``."""
-    order = np.argsort(src)
+    order = np.argsort(src * size + dst)
     return np.searchsorted(src[order], np.arange(size + 1)), dst[order]
 
 

@@ -7,6 +7,7 @@ accounts, with their number of ``feeders``. It returns rows that add up to the s
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.common import total
 from flowsieve.operators.components import link_components, with_component_columns
+from flowsieve.operators.skew import lookup
 from flowsieve.operators.traversal import Traversal
 from flowsieve.session import rows_per_task, shuffle_partitions
 from flowsieve.sources.scratch import checkpoint
@@ -23,6 +25,7 @@ PATH_SUMS = ("reach_count", "distance_sum", "path_share")
 # Starts are searched in batches that aim at this many (start, account) pairs per row that a task holds.
 _PAIRS_PER_TASK_ROW = 50
 _MAX_BATCH_GROWTH = 16
+_SAMPLE_GROWTH = 4
 
 
 def exact_path_sums(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -35,18 +38,55 @@ def exact_distance_sums(edges: DataFrame, starts: DataFrame) -> DataFrame:
     return _search_in_batches(edges, starts.withColumn("scale", F.lit(1)), with_shares=False)
 
 
-def sampled_path_sums(edges: DataFrame, starts: DataFrame, samples: int = 512) -> DataFrame:
-    """Estimates the sums from about ``samples`` starts per component (Brandes and Pich, 2007).
+def sampled_path_sums(edges: DataFrame, starts: DataFrame, samples: int = 256, tolerance: float = 0.2) -> DataFrame:
+    """Estimates the sums from a growing sample of each component's starts (Brandes and Pich, 2007).
 
-    A start's chance grows with the feeders that it stands for, and its sums are scaled by the inverse
-    of that chance, so the estimate is unbiased. The draw is a hash, and so the same in every run.
+    The sample is quadrupled until that moves no account's share by more than ``tolerance`` times the
+    component's largest. A network with clear go-betweens settles at once; an evenly woven one may end up
+    being searched in full.
     """
-    starts = checkpoint(starts.join(link_components(edges), "account"))
-    weight = 1 + F.col("feeders")
-    weights = starts.groupBy("component_id").agg(F.sum(weight).alias("component_weight"))
-    chance = F.least(F.lit(1.0), samples * weight / F.col("component_weight"))
-    drawn = with_component_columns(starts, weights).where(_lot("draw") < chance)
-    return _search_in_batches(edges, drawn.withColumn("scale", 1 / chance), with_shares=True)
+    assignment = link_components(edges)
+    drains = edges.selectExpr("dst AS account", "dst_drains AS drains").distinct()
+    described = checkpoint(assignment.join(drains, "account", "left").fillna(0, ["drains"]))
+    starts = checkpoint(starts.join(assignment, "account"))
+    weights = starts.groupBy("component_id").agg(F.sum(1 + F.col("feeders")).alias("component_weight"))
+
+    def estimate(components: DataFrame, size: int) -> DataFrame:
+        drawn = _draw(with_component_columns(starts, components), size)
+        return checkpoint(_search_in_batches(edges, drawn, with_shares=True).join(described, "account"))
+
+    settled = []
+    coarse = estimate(weights.where(F.col("component_weight") > _SAMPLE_GROWTH * samples), samples)
+    while not weights.isEmpty():
+        samples *= _SAMPLE_GROWTH
+        fine = estimate(weights, samples)
+        moving = _still_moving(coarse, fine, tolerance)
+        weights = checkpoint(weights.where(F.col("component_weight") > samples).join(moving, "component_id", "left_semi"))
+        settled.append(lookup(fine, weights, "component_id", "account", "left_anti").select("account", *PATH_SUMS))
+        coarse = fine
+    return reduce(DataFrame.unionByName, settled)
+
+
+def _draw(starts: DataFrame, size: int) -> DataFrame:
+    """About ``size`` starts per component, the same in every run.
+
+    A start's chance grows with the feeders that it stands for. Its sums are to be scaled by the inverse
+    of that chance, which leaves the estimate unbiased.
+    """
+    chance = F.least(F.lit(1.0), size * (1.0 + F.col("feeders")) / F.col("component_weight"))
+    return starts.where(_lot("draw") < chance).withColumn("scale", 1 / chance)
+
+
+def _still_moving(coarse: DataFrame, fine: DataFrame, tolerance: float) -> DataFrame:
+    """The components in which two estimates disagree, counting the paths that end at drains too."""
+    share = "path_share + reach_count * drains"
+    return (
+        fine.selectExpr("account", "component_id", f"{share} AS fine")
+        .join(coarse.selectExpr("account", f"{share} AS coarse"), "account", "left")
+        .groupBy("component_id")
+        .agg(F.expr("max(abs(fine - coalesce(coarse, 0))) AS shift"), F.max("fine").alias("largest"))
+        .where(F.col("shift") > tolerance * F.col("largest"))
+    )
 
 
 def sketched_distance_sums(edges: DataFrame, starts: DataFrame, precision: int = 10) -> DataFrame:
