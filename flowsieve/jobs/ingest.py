@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.operators.quality import accepted_payments, counts_per_file, parse_lines, rejected_lines
-from flowsieve.session import run_concurrently
+from flowsieve.session import run_concurrently, spread_out
 from flowsieve.sources.exports import read_export
 from flowsieve.sources.store import publish
 
@@ -27,7 +27,7 @@ def ingest_csv(spark: SparkSession, source: str, output: str, source_format: str
     and ``file_counts``.
     """
     export = read_export(spark, source, source_format)
-    parsed = parse_lines(export.lines, export.header)
+    parsed = parse_lines(spread_out(export.lines, "line_id"), export.header)
 
     def set_aside() -> tuple[DataFrame, DataFrame]:
         quarantine = publish(rejected_lines(parsed), output, "quarantine")

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from flowsieve.functions.common import is_binary, is_finite
 from flowsieve.models.encoding import Encoding, FeatureSet, nominal
 from flowsieve.session import run_concurrently, task_count
-from flowsieve.sources.scratch import checkpoint
+from flowsieve.sources.local import small_table
+from flowsieve.sources.scratch import checkpoint_as_laid_out
 
 SEED = 20_240_101
 
@@ -77,7 +78,7 @@ class Classifier:
             spark,
             lambda: PipelineModel([self.model]).save(f"{folder}/model"),
             lambda: self.encoding.vocabulary.write.parquet(f"{folder}/vocabulary"),
-            lambda: spark.createDataFrame(description, _DESCRIPTION_SCHEMA).write.json(f"{folder}/description"),
+            lambda: small_table(spark, description, _DESCRIPTION_SCHEMA).write.json(f"{folder}/description"),
         )
 
     @classmethod
@@ -112,13 +113,13 @@ class TrainingSet:
         if not size:
             raise ValueError("no training row has both a finite amount and a label of 0 or 1")
         encoding = encoding or Encoding.fit(train)
-        vectors = (
-            encoding.assemble(train, features)
-            .select("txn_id", F.col("label").alias("label", metadata=nominal(2)), "features")
+        laid_out = (
+            encoding.index(train, features.categories)
             .repartition(task_count(train.sparkSession, size), "txn_id")
             .sortWithinPartitions("txn_id")
         )
-        return cls(features, encoding, checkpoint(vectors), size)
+        vectors = encoding.to_vectors(laid_out, features).select("label", "features").withMetadata("label", nominal(2))
+        return cls(features, encoding, checkpoint_as_laid_out(vectors), size)
 
     def balanced(self) -> TrainingSet:
         """The same rows, weighted so that each class has half of the total weight."""
@@ -131,5 +132,8 @@ class TrainingSet:
         if model not in ESTIMATORS:
             raise ValueError(f"the model must be one of {list(ESTIMATORS)}, not {model!r}")
         weighting = {"weightCol": "weight"} if "weight" in self.vectors.columns else {}
-        fitted = ESTIMATORS[model](**weighting, **overrides).fit(self.vectors)
-        return Classifier(model, self.features, self.encoding, fitted)
+        estimator, vectors = ESTIMATORS[model](**weighting, **overrides), self.vectors
+        if estimator.hasParam("maxIter"):
+            # A linear model makes hundreds of cheap passes, in which a small task costs more than it saves.
+            vectors = vectors.coalesce(task_count(vectors.sparkSession, self.size, at_least=2))
+        return Classifier(model, self.features, self.encoding, estimator.fit(vectors))

@@ -14,6 +14,7 @@ from flowsieve.operators.ordering import with_position
 from flowsieve.operators.skew import find_hot_keys, lookup
 from flowsieve.schema import CATEGORY_COLUMNS, GRAPH_FEATURES
 from flowsieve.session import small_row_count
+from flowsieve.sources.local import small_table
 from flowsieve.sources.scratch import checkpoint
 
 
@@ -94,14 +95,17 @@ class Encoding:
 
     def assemble(self, rows: DataFrame, features: FeatureSet) -> DataFrame:
         """Adds the vector column ``features``, and ``has_unseen_category``."""
-        encoded = self.index(rows, features.categories)
+        vectors = self.to_vectors(self.index(rows, features.categories), features)
+        return vectors.select(*rows.columns, "has_unseen_category", "features")
+
+    def to_vectors(self, indexed: DataFrame, features: FeatureSet) -> DataFrame:
+        """Adds ``features`` to rows that have their indexes. No row moves."""
         filled = [name for name in features.categories if self.widths[name]]
         blocks = [f"{name}_slots" for name in filled]
         if filled:
             encoder = OneHotEncoder(inputCols=[f"{name}_index" for name in filled], outputCols=blocks)
-            encoded = encoder.fit(encoded).transform(encoded)
-        assembled = VectorAssembler(inputCols=[*features.numeric, *blocks], outputCol="features").transform(encoded)
-        return assembled.select(*rows.columns, "has_unseen_category", "features")
+            indexed = encoder.fit(indexed).transform(indexed)
+        return VectorAssembler(inputCols=[*features.numeric, *blocks], outputCol="features").transform(indexed)
 
     def vector_size(self, features: FeatureSet) -> int:
         return len(features.numeric) + sum(self.widths[name] for name in features.categories)
@@ -113,11 +117,11 @@ class Encoding:
     def slot_names(self, features: FeatureSet) -> DataFrame:
         """``slot`` and ``feature_name``: a numeric column's name, or ``column=value``."""
         spark = self.vocabulary.sparkSession
-        names = spark.range(1).select(F.posexplode(F.lit(list(features.numeric))).alias("slot", "feature_name"))
-        for name, first_slot in self._first_slots(features).items():
-            block = self.vocabulary.where(F.col("column_name") == name)
-            names = names.union(block.selectExpr(f"{first_slot} + category_index", "column_name || '=' || category_value"))
-        return names
+        blocks = small_table(spark, self._first_slots(features).items(), "column_name string, first_slot int")
+        values = self.vocabulary.join(F.broadcast(blocks), "column_name")
+        return small_table(spark, enumerate(features.numeric), "slot int, feature_name string").union(
+            values.selectExpr("first_slot + category_index", "column_name || '=' || category_value")
+        )
 
     def slot_values(self, rows: DataFrame, features: FeatureSet) -> DataFrame:
         """The vectors as rows of ``slot`` and ``slot_value``: every numeric slot, and each block's 1."""
@@ -133,7 +137,7 @@ class Encoding:
 
     def usage(self, train: DataFrame, test: DataFrame) -> DataFrame:
         """Per category and index, the unseen one included: its value, and its training and test rows."""
-        unseen = self.vocabulary.sparkSession.createDataFrame(self.widths.items(), "column_name string, unseen int")
+        unseen = small_table(self.vocabulary.sparkSession, self.widths.items(), "column_name string, unseen int")
         counts = _category_counts(train, "train_rows")
         for more in (_category_counts(test, "test_rows"), unseen.select("column_name")):
             counts = counts.unionByName(more, allowMissingColumns=True)

@@ -17,6 +17,7 @@ The sums add up over the accounts at which paths start, so each start is handled
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from flowsieve.operators.edges import collapse_edges, edge_ends, without_loops
 from flowsieve.operators.in_task import region_path_sums
 from flowsieve.operators.path_search import PATH_SUMS, exact_path_sums
 from flowsieve.operators.regions import cut_into_regions
-from flowsieve.operators.skew import HotKeys, find_hot_keys, lookup, lookup_ends
+from flowsieve.operators.skew import HotKeys, find_hot_keys, lookup
 from flowsieve.session import rows_per_task, run_concurrently, shuffle_partitions
 from flowsieve.sources.scratch import checkpoint
 
@@ -42,14 +43,27 @@ _TIE_TOLERANCE = 1e-9
 FarSearch = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class AccountGraph:
+    """The edges between different accounts, with what the searches need to know about each account."""
+
+    edges: DataFrame
+    assignment: DataFrame
+    roles: DataFrame
+    hot: HotKeys
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> AccountGraph:
+        """Prepares a stored table of distinct edges."""
+        links = without_loops(edges).select("src", "dst")
+        steps = lambda: link_components(edges), lambda: _leaf_roles(links), lambda: find_hot_keys(links, "src", "dst")
+        return cls(links, *run_concurrently(edges.sparkSession, *steps))
+
+
 def account_centrality(edges: DataFrame, far_search: FarSearch = exact_path_sums) -> DataFrame:
     """Each account of a stored edge table with its component and that one's size, and its centrality."""
-    members, sums = run_concurrently(
-        edges.sparkSession,
-        lambda: with_node_count(link_components(edges)),
-        lambda: path_sums(edges, far_search),
-    )
-    return with_centrality(members, sums, F.col("node_count"))
+    graph = AccountGraph.of(edges)
+    return with_centrality(with_node_count(graph.assignment), path_sums(graph, far_search), F.col("node_count"))
 
 
 def key_accounts(payments: DataFrame) -> DataFrame:
@@ -86,18 +100,17 @@ def with_centrality(members: DataFrame, sums: DataFrame, node_count: Column) ->
     )
 
 
-def path_sums(edges: DataFrame, far_search: FarSearch = exact_path_sums) -> DataFrame:
-    """The path sums of every account that has a counterparty, for a stored table of distinct edges."""
-    edges = without_loops(edges).select("src", "dst")
-    hot, roles = run_concurrently(
-        edges.sparkSession, lambda: find_hot_keys(edges, "src", "dst"), lambda: checkpoint(_leaf_roles(edges))
-    )
-    inner = roles.where("anchor IS NULL").select("account", "feeders", "drains")
-    core = checkpoint(lookup_ends(edges, inner, hot=hot).select("src", "dst", "src_feeders", "dst_drains"))
+def path_sums(graph: AccountGraph, far_search: FarSearch = exact_path_sums) -> DataFrame:
+    """The path sums of every account that has a counterparty."""
+    roles, hot = graph.roles, graph.hot
+    inner = roles.where("anchor IS NULL")
+    senders = inner.join(graph.assignment, "account").select("account", "component_id", "feeders")
+    core = lookup(graph.edges, senders.toDF("src", "component_id", "src_feeders"), "src", "dst", hot=hot)
+    core = checkpoint(lookup(core, inner.selectExpr("account AS dst", "drains AS dst_drains"), "dst", "src", hot=hot))
     regions = cut_into_regions(core, hot)
     found = _search_regions(regions.edges)
     if regions.far_reaching is not None:
-        found = found.unionByName(far_search(core, inner.join(regions.far_reaching, "account", "left_semi")))
+        found = found.unionByName(far_search(core, senders.join(regions.far_reaching, "account", "left_semi")))
     # Decimals add up the same in any order, so a rerun gives the same bits and so the same models.
     share = F.expr("double(round(sum(CAST(path_share AS DECIMAL(38, 14))), 12)) AS path_share")
     return _restore_leaves(roles, found.groupBy("account").agg(total("reach_count"), total("distance_sum"), share), hot)
@@ -116,7 +129,7 @@ def _leaf_roles(edges: DataFrame) -> DataFrame:
         F.sum("is_paid").alias("drains"),
         F.sum(F.col("pays") * F.col("is_paid")).alias("two_way_leaves"),
     )
-    return roles.join(anchored, "account", "left").fillna(0, ["feeders", "drains", "two_way_leaves"])
+    return checkpoint(roles.join(anchored, "account", "left").fillna(0, anchored.columns[1:]))
 
 
 def _search_regions(region_edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flowsieve.operators.edges import accounts, distinct_edges, without_loops
 from flowsieve.operators.in_task import block_roots
 from flowsieve.operators.skew import HotKeys, find_hot_keys, lookup, lookup_ends
-from flowsieve.session import rows_per_task, task_count
+from flowsieve.session import rows_per_task, small_row_count, task_count
 from flowsieve.sources.scratch import checkpoint
 
 
@@ -23,7 +23,7 @@ def connected_components(payments: DataFrame) -> DataFrame:
     return link_components(checkpoint(distinct_edges(payments)))
 
 
-def link_components(links: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def link_components(links: DataFrame) -> DataFrame:
     """The assignment for a stored table of distinct ``src``, ``dst`` links.
 
     Each pass deals the links out to tasks, and each task merges the accounts that its own links tie
@@ -33,28 +33,32 @@ def link_components(links: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """
     spark = links.sparkSession
     links = links.select("src", "dst")
-    tasks = task_count(spark, links.count())
-    passes: list[DataFrame] = []
+    size = links.count()
+    tasks = task_count(spark, size)
+    passes: list[tuple[DataFrame, int]] = []
     while tasks > 1:
+        hot = find_hot_keys(links, "src", "dst", at_most=size)
         merged = checkpoint(_merge_within_tasks(_deal(links, tasks, hot, seed=len(passes))))
-        passes.append(merged.where("is_first").select("account", "component_id"))
-        links, hot = without_loops(merged.selectExpr("root AS src", "component_id AS dst")), None
-        tasks = task_count(spark, links.count(), at_least=1)
-        if tasks > 1:
+        passes.append((merged.where("is_first").select("account", "component_id"), size))
+        links = without_loops(merged.selectExpr("root AS src", "component_id AS dst"))
+        size = links.count()
+        if size > small_row_count(spark):
             links = checkpoint(links.distinct())
+            size = links.count()
+        tasks = task_count(spark, size, at_least=1)
     # The few links that are left fit one block, whose roots are therefore final.
     assignment = _roots(links.repartition(1)).toDF("account", "component_id")
-    for earlier in reversed(passes):
-        assignment = checkpoint(_relabel(earlier, assignment, "left").drop("old_component_id"))
+    for earlier, size in reversed(passes):
+        hot = find_hot_keys(earlier, "component_id", at_most=size)
+        assignment = checkpoint(_relabel(earlier, assignment, "left", hot).drop("old_component_id"))
     return assignment
 
 
-def _deal(links: DataFrame, tasks: int, hot: HotKeys | None, seed: int) -> DataFrame:
-    """Sends each link to the task of one of its ends, drawn by lot. A hot account never wins."""
-    hot = find_hot_keys(links, "src", "dst") if hot is None else hot
-    lots = [F.when(hot.tasks_for(end) == 1, F.xxhash64(end, F.lit(seed))) for end in ("src", "dst")]
-    between_hot_accounts = F.least(*(F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")))
-    return links.repartition(tasks, F.coalesce(F.least(*lots), between_hot_accounts))
+def _deal(links: DataFrame, tasks: int, hot: HotKeys, seed: int) -> DataFrame:
+    """Sends each link to the task of one of its ends, drawn by lot. A hot account wins only against another."""
+    lots = {end: F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}
+    unless_hot = [F.when(hot.tasks_for(end) == 1, lot) for end, lot in lots.items()]
+    return links.repartition(tasks, F.coalesce(F.least(*unless_hot), F.least(*lots.values())))
 
 
 def _roots(links: DataFrame) -> DataFrame:
@@ -73,21 +77,21 @@ def _merge_within_tasks(links: DataFrame) -> DataFrame:
     )
 
 
-def _relabel(assignment: DataFrame, renames: DataFrame, how: str) -> DataFrame:
+def _relabel(assignment: DataFrame, renames: DataFrame, how: str, hot: HotKeys | None = None) -> DataFrame:
     """Renames components by an assignment of their ids. With ``how="inner"`` only renamed rows stay."""
     new_names = renames.selectExpr("account AS component_id", "component_id AS new_id")
-    return lookup(assignment, new_names, "component_id", "account", how).selectExpr(
+    return lookup(assignment, new_names, "component_id", "account", how, hot).selectExpr(
         "account", "component_id AS old_component_id", "coalesce(new_id, component_id) AS component_id"
     )
 
 
 def scoped_components(links: DataFrame, scope: str) -> DataFrame:
-    """One assignment for each value of the non-null column ``scope``, all found in the same passes."""
+    """Like ``link_components``, for each value of the non-null column ``scope`` and in the same passes."""
     prefix = F.concat(F.hex(F.col(scope).cast("string")), F.lit(":"))
-    scoped = links.select(*(F.concat(prefix, end).alias(end) for end in ("src", "dst"))).distinct()
+    scoped = links.select(*(F.concat(prefix, end).alias(end) for end in ("src", "dst")))
     scope_text = F.unhex(F.substring_index("account", ":", 1)).cast("string")
     name_start = F.instr("account", ":") + 1
-    return link_components(checkpoint(scoped)).select(
+    return link_components(scoped).select(
         scope_text.cast(links.schema[scope].dataType).alias(scope),
         *(F.substr(name, name_start).alias(name) for name in ("account", "component_id")),
     )

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from flowsieve.functions.common import total
 from flowsieve.operators.edges import accounts, collapse_edges, edge_ends, reversed_edges, without_loops
 from flowsieve.operators.in_task import region_cycles
-from flowsieve.operators.regions import cut_into_regions
+from flowsieve.operators.regions import cut_at_hubs
 from flowsieve.operators.skew import HotKeys, find_hot_keys, lookup, lookup_ends
 from flowsieve.operators.traversal import Traversal
 from flowsieve.session import map_concurrently, shuffle_partitions
-from flowsieve.sources.scratch import checkpoint, checkpoint_as_table
+from flowsieve.sources.scratch import checkpoint
 
 
 def circular_groups(payments: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def strong_components(edges: DataFrame, hot: HotKeys) -> DataFrame:
     A region holds everything that its accounts reach, and so the whole of each group that it touches.
     """
     edges = checkpoint(_without_dead_ends(without_loops(edges), hot))
-    regions = cut_into_regions(edges, hot)
+    regions = cut_at_hubs(edges, hot)
     groups = checkpoint(
         regions.edges.select("region", "src", "dst")
         .repartition(shuffle_partitions(edges.sparkSession), "region")
@@ -72,10 +72,10 @@ def _groups_by_joins(edges: DataFrame, hot: HotKeys) -> list[DataFrame]:
     """
     found = []
     for draw in itertools.count():
-        edges = checkpoint_as_table(_without_dead_ends(checkpoint_as_table(edges), hot))
+        edges = checkpoint(_without_dead_ends(checkpoint(edges), hot))
         if edges.isEmpty():
             break
-        lowest = checkpoint_as_table(_lowest_lots(edges, draw))
+        lowest = checkpoint(_lowest_lots(edges, draw))
         members = lowest.where("upstream = downstream").select("account", "upstream")
         names = members.groupBy("upstream").agg(F.min("account").alias("group_id"), F.count("*").alias("size"))
         found.append(lookup(members, names.where("size > 1"), "upstream", "account").select("account", "group_id"))

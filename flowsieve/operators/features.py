@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.common import is_binary, ratio
-from flowsieve.operators.centrality import FarSearch, path_sums, with_centrality
-from flowsieve.operators.components import link_components, with_component_columns
+from flowsieve.operators.centrality import AccountGraph, FarSearch, path_sums, with_centrality
+from flowsieve.operators.components import with_component_columns
 from flowsieve.operators.edges import edge_ends, edge_list, linked_payments
 from flowsieve.operators.path_search import exact_path_sums
 from flowsieve.operators.skew import lookup_ends
@@ -43,15 +43,16 @@ def group_features(edges: DataFrame, assignment: DataFrame, by: Sequence[str] =
 def account_features(payments: DataFrame, far_search: FarSearch = exact_path_sums) -> DataFrame:
     """One row per account: its component, that one's features, and its degree, closeness and betweenness."""
     edges = checkpoint(edge_list(payments).groupBy("src", "dst").agg(F.count("*").alias("txn_count")))
+    graph = AccountGraph.of(edges)
 
     def members() -> DataFrame:
-        assignment = link_components(edges)
+        assignment = graph.assignment
         degrees = edge_ends(edges, "txn_count").groupBy("account").agg(F.sum("txn_count").alias("degree"))
         return checkpoint(
             with_component_columns(assignment, group_features(edges, assignment)).join(degrees, "account")
         )
 
-    described, sums = run_concurrently(payments.sparkSession, members, lambda: path_sums(edges, far_search))
+    described, sums = run_concurrently(payments.sparkSession, members, lambda: path_sums(graph, far_search))
     features = with_centrality(described, sums, F.col("group_node_count"))
     return checkpoint(features.select("account", "component_id", *GROUP_FEATURES, *OWN_FEATURES))
 
@@ -59,7 +60,7 @@ def account_features(payments: DataFrame, far_search: FarSearch = exact_path_sum
 def enrich_transactions(payments: DataFrame, features: DataFrame) -> DataFrame:
     """Adds the nine graph features to every payment. A null or unknown account gives zeros."""
     return (
-        lookup_ends(payments, features, ("sender", "receiver"), spread_by="txn_id", how="left")
+        lookup_ends(payments, features, ("receiver", "sender"), spread_by="txn_id", how="left")
         .withColumnsRenamed({f"sender_{name}": name for name in GROUP_FEATURES})
         .select(*payments.columns, *GRAPH_FEATURES)
         .fillna(0, list(GRAPH_FEATURES))

@@ -36,21 +36,21 @@ def degrees_before_payment(payments: DataFrame) -> DataFrame:
 
 
 def _monthly_links(payments: DataFrame) -> DataFrame:
-    return edge_list(timed_links(payments), "txn_id", "label", utc_month(F.col("event_epoch")).alias("month"))
+    month = utc_month(F.col("event_epoch")).alias("month")
+    return checkpoint(edge_list(timed_links(payments), "txn_id", "label", month))
 
 
 def _edges_by_month(links: DataFrame) -> DataFrame:
     """Each edge once for every active month from its ``first_month`` on. The calendar bounds the months."""
     edges = checkpoint(
         links.groupBy("src", "dst").agg(
-            F.collect_set("month").alias("months"),
             F.min("month").alias("first_month"),
             F.min(F.when(is_flagged(), F.col("month"))).alias("first_flagged_month"),
         )
     )
-    months = [row.month for row in edges.select(F.explode("months").alias("month")).distinct().collect()]
+    months = [row.month for row in links.select("month").distinct().collect()]
     since_first = F.filter(F.lit(months).cast("array<date>"), lambda month: month >= F.col("first_month"))
-    return edges.drop("months").withColumn("month", F.explode(since_first))
+    return edges.withColumn("month", F.explode(since_first))
 
 
 def monthly_growth(payments: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def monthly_growth(payments: DataFrame) -> DataFrame:
 
 def features_at_month_start(payments: DataFrame) -> DataFrame:
     """Per timed payment: its sender's network when the month began, and whether the receiver was in it."""
-    links = checkpoint(_monthly_links(payments))
+    links = _monthly_links(payments)
     earlier_edges = _edges_by_month(links).where(F.col("first_month") < F.col("month"))
     assignment = scoped_components(earlier_edges, "month")
     networks = group_features(earlier_edges, assignment, by=["month"])

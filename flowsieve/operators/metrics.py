@@ -15,7 +15,7 @@ from flowsieve.functions.arrays import count_below
 from flowsieve.functions.common import is_binary, is_finite, ratio, total
 from flowsieve.operators.ordering import with_running_totals
 from flowsieve.operators.skew import lookup
-from flowsieve.sources.scratch import checkpoint, checkpoint_as_table
+from flowsieve.sources.scratch import checkpoint
 
 # The label and the prediction behind each cell of the confusion matrix.
 CONFUSION_CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
@@ -44,10 +44,10 @@ def _area() -> Column:
     """The ROC area from class sizes per score and ``negatives_so_far``; null without both classes.
 
     It is the share of (positive, negative) pairs that are ranked right, with ties as half. The pairs are
-    counted as decimals, because their number outgrows 64 bits.
+    counted in doubles, because their number outgrows 64-bit integers.
     """
-    twice_right = F.expr("sum(CAST(positives AS DECIMAL(18)) * CAST(2 * negatives_so_far - negatives AS DECIMAL(18)))")
-    return F.try_divide(twice_right.cast("double"), 2.0 * F.sum("positives") * F.sum("negatives"))
+    ranked_right = F.sum(F.col("positives") * (F.col("negatives_so_far") - F.col("negatives") / 2))
+    return F.try_divide(ranked_right, F.sum("positives").cast("double") * F.sum("negatives"))
 
 
 def _summed_with_auc(scored: DataFrame, by: Sequence[str], counts: list[Column]) -> DataFrame:
@@ -72,7 +72,7 @@ def binned_auc(scored: DataFrame, by: Sequence[str], bins: int = 1000) -> DataFr
     borders = scored.groupBy(*by).agg(F.array_distinct(F.percentile_approx("score", shares, 20 * bins)).alias("borders"))
     lower_ranges = Window.partitionBy(*by).orderBy("borders_below", "is_border")
     return (
-        lookup(scored, checkpoint_as_table(borders), by, "txn_id")
+        lookup(scored, checkpoint(borders), by, "txn_id")
         .withColumn("borders_below", count_below(F.col("borders"), F.col("score"), quantiles))
         .groupBy(*by, "borders_below", F.expr("get(borders, borders_below) <=> score AS is_border"))
         .agg(*_class_sizes())
@@ -89,7 +89,7 @@ def threshold_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     per_score = checkpoint(_rankable(scored).groupBy(*by, threshold).agg(*_class_sizes()))
     totals = per_score.groupBy(*by).agg(F.sum("positives").alias("flagged"), F.sum("negatives").alias("clean"))
     alerts = {"tp": F.col("positives"), "fp": F.col("negatives")}
-    with_totals = lookup(per_score, checkpoint_as_table(totals), by, "threshold")
+    with_totals = lookup(per_score, checkpoint(totals), by, "threshold")
     return with_running_totals(with_totals, alerts, [F.desc("threshold")], by).select(
         *by,
         "threshold",

@@ -1,7 +1,8 @@
 """Path sums by joins, for start accounts that reach more of the graph than one task can hold.
 
 Every search takes the stored edges between non-leaves, with the number of ``dst_drains``, and the start
-accounts, with their number of ``feeders``. It returns rows that add up to the starts' path sums.
+accounts, with their number of ``feeders``; both carry their ``component_id``. It returns rows that add
+up to the starts' path sums.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.common import total
-from flowsieve.operators.components import link_components, with_component_columns
+from flowsieve.operators.components import with_component_columns
+from flowsieve.operators.edges import edge_ends
 from flowsieve.operators.skew import lookup
 from flowsieve.operators.traversal import Traversal
 from flowsieve.session import rows_per_task, shuffle_partitions
@@ -45,10 +47,9 @@ def sampled_path_sums(edges: DataFrame, starts: DataFrame, samples: int = 256, t
     component's largest. A network with clear go-betweens settles at once; an evenly woven one may end up
     being searched in full.
     """
-    assignment = link_components(edges)
-    drains = edges.selectExpr("dst AS account", "dst_drains AS drains").distinct()
-    described = checkpoint(assignment.join(drains, "account", "left").fillna(0, ["drains"]))
-    starts = checkpoint(starts.join(assignment, "account"))
+    ends = edge_ends(edges, "component_id", "dst_drains").groupBy("account", "component_id")
+    described = checkpoint(ends.agg(F.expr("max(if(is_sent, 0, dst_drains)) AS drains")))
+    starts = checkpoint(starts)
     weights = starts.groupBy("component_id").agg(F.sum(1 + F.col("feeders")).alias("component_weight"))
 
     def estimate(components: DataFrame, size: int) -> DataFrame:

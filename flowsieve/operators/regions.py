@@ -1,9 +1,11 @@
 """Cuts a directed graph into bounded regions, each with every path that starts at its own accounts.
 
-A giant network mostly hangs together by a few hubs, and falls into small *cells* without them. Cells
-that pay into the same hub are packed into regions. Each region then borrows copies of the cells that
-lie downstream of it. A search from its own accounts never leaves it, so one task can run the search to
-any depth. Where too much lies downstream, the accounts are handed back for a search by joins.
+A search from a region's own accounts never leaves it, so one task can run the search to any depth.
+
+Small networks are packed into regions whole. A giant one mostly hangs together by a few hubs, and falls
+into small *cells* without them. Cells that pay into the same hub are packed together, and their region
+borrows copies of the cells that lie downstream of it. Where too much lies downstream, the accounts are
+handed back for a search by joins.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from flowsieve.operators.components import link_components
 from flowsieve.operators.edges import edge_ends
 from flowsieve.operators.skew import HotKeys, find_hot_keys, lookup, lookup_ends
-from flowsieve.session import MIN_TASKS, rows_per_task
+from flowsieve.session import MIN_TASKS, rows_per_task, small_row_count, task_count
 from flowsieve.sources.scratch import checkpoint
 
 # A region may grow to this multiple of its own edges, which bounds the copies in all regions together.
@@ -38,7 +40,24 @@ class Regions:
 
 
 def cut_into_regions(edges: DataFrame, hot: HotKeys) -> Regions:
-    """Cuts a stored table of distinct edges, whose hot accounts are known. Further columns are kept."""
+    """Cuts stored, distinct edges that carry their ``component_id``. Further columns are kept."""
+    spark, size = edges.sparkSession, edges.count()
+    components = checkpoint(edges.groupBy("component_id").agg(F.count("*").alias("size")))
+    is_small = F.col("size") <= small_row_count(spark)
+    giants = find_hot_keys(edges, "component_id", at_most=size)
+
+    region = F.pmod(F.xxhash64("component_id"), F.lit(task_count(spark, 2 * size)))
+    packed = _measured(components.where(is_small).withColumns({"region": region, "is_own": F.lit(True)}))
+    whole = lookup(edges, packed.drop("size", "fits"), "component_id", ("src", "dst"), hot=giants).drop("component_id")
+    if components.where(~is_small).isEmpty():
+        return Regions(whole, far_reaching=None)
+    large = lookup(edges, components.where(~is_small), "component_id", ("src", "dst"), "left_semi", giants)
+    cut = cut_at_hubs(checkpoint(large.drop("component_id")), hot)
+    return Regions(whole.unionByName(cut.edges), cut.far_reaching)
+
+
+def cut_at_hubs(edges: DataFrame, hot: HotKeys) -> Regions:
+    """Cuts stored, distinct edges without knowing their components. Further columns are kept."""
     placed = checkpoint(_with_cells(edges, hot))
     cells = placed.groupBy(F.col("src_cell").alias("cell")).agg(F.count("*").alias("size"))
     exits = checkpoint(
@@ -69,7 +88,7 @@ def _with_cells(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """Adds ``src_cell`` and ``dst_cell``. A hub is a cell of its own."""
     hubs = edge_ends(edges).groupBy("account").count().where(F.col("count") > _hub_degree(edges))
     between_others = lookup_ends(edges.select("src", "dst"), hubs.select("account"), how="left_anti", hot=hot)
-    cells = link_components(checkpoint(between_others), hot=HotKeys({})).toDF("account", "cell")
+    cells = link_components(checkpoint(between_others)).toDF("account", "cell")
     return lookup_ends(edges, cells, how="left", hot=hot).withColumns(
         {f"{end}_cell": F.coalesce(f"{end}_cell", end) for end in ("src", "dst")}
     )

@@ -54,12 +54,18 @@ class HotKeys:
         return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self.tasks_for(key) - 1)))
 
 
-def find_hot_keys(rows: DataFrame, *keys: Key) -> HotKeys:
-    """Estimates which values of the given keys are hot, null included, in one pass over the rows.
+NO_HOT_KEYS = HotKeys({})
 
-    The estimate only steers where rows are processed; no result depends on it.
+
+def find_hot_keys(rows: DataFrame, *keys: Key, at_most: float = math.inf) -> HotKeys:
+    """Estimates which values of the given keys are hot, null included, in one pass over their columns.
+
+    The estimate only steers where rows are processed; no result depends on it. The pass is spared if the
+    caller knows that there are ``at_most`` a few rows.
     """
     spark = rows.sparkSession
+    if at_most <= small_row_count(spark):
+        return NO_HOT_KEYS
     fraction = min(1.0, _SAMPLED_OCCURRENCES / small_row_count(spark))
     per_task = small_row_count(spark) * fraction
     frequent = (

@@ -59,22 +59,32 @@ def split_points(payments: DataFrame, fractions: Sequence[Fraction | float]) ->
     """
     if not all(0 <= fraction <= 1 for fraction in fractions):
         raise ValueError(f"fractions must lie between 0 and 1, unlike {fractions}")
-    keys = with_event_epoch(payments).select(_moment().alias("moment"), "txn_id")
-    day = F.floor(F.col("moment") / SECONDS_PER_DAY)
-    rows_per_day = sorted(keys.groupBy(day).count().collect())
+    rows_per_day = sorted(_keys(payments).groupBy("day").count().collect())
     total_rows = sum(rows for _, rows in rows_per_day)
 
     def cut_at(fraction: Fraction | float) -> Cut:
         wanted = position = math.floor(Fraction(str(fraction)) * total_rows)
-        for number, rows in rows_per_day:
+        for day, rows in rows_per_day:
             if 0 < position <= rows:
-                return Cut(wanted, total_rows, *_key_at(keys.where(day == number), rows, position))
+                return Cut(wanted, total_rows, *_key_at(_keys_of_day(payments, day), rows, position))
             position -= rows
         return Cut(0, total_rows)
 
     return map_concurrently(payments.sparkSession, cut_at, fractions)
 
 
+def _keys(payments: DataFrame) -> DataFrame:
+    keys = with_event_epoch(payments).select(_moment().alias("moment"), "txn_id")
+    return keys.withColumn("day", F.floor(F.col("moment") / SECONDS_PER_DAY))
+
+
+def _keys_of_day(payments: DataFrame, day: int) -> DataFrame:
+    if day != _UNREADABLE // SECONDS_PER_DAY:
+        # A loose reading of the date is cheap, and spares the strict one for all other days.
+        payments = payments.where(F.unix_date(F.col("txn_date").try_cast("date")) == day)
+    return _keys(payments).where(F.col("day") == day).drop("day")
+
+
 def _key_at(keys: DataFrame, rows: int, position: int) -> Row:
     if rows <= small_row_count(keys.sparkSession):
         return keys.orderBy(*keys.columns).offset(position - 1).first()

@@ -94,7 +94,7 @@ def _with_size_rank(components: DataFrame, n: int) -> DataFrame:
         if larger < n:
             ranks.append((size, larger + 1))
         larger += count
-    top_sizes = components.sparkSession.createDataFrame(ranks, "node_count long, size_rank long")
+    top_sizes = small_table(components.sparkSession, ranks, "node_count long, size_rank long")
     return components.join(F.broadcast(top_sizes), "node_count", "left")
 
 

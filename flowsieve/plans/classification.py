@@ -10,7 +10,7 @@ from flowsieve.models.classifiers import TrainingSet
 from flowsieve.models.encoding import BASELINE, MULTIMODAL
 from flowsieve.operators import features, timeline
 from flowsieve.plans import inputs
-from flowsieve.session import map_concurrently, run_concurrently
+from flowsieve.session import map_concurrently, run_concurrently, spread_out
 from flowsieve.sources.scratch import scratch_folder
 
 _ROW_COUNTS = ("train_rows", "test_rows", "test_flagged")
@@ -27,7 +27,7 @@ def _baseline(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, DataFram
 def _scores(spark: SparkSession, data_dir: str, model: str, balanced: bool = False) -> DataFrame:
     training, rows = _baseline(spark, data_dir)
     classifier = (training.balanced() if balanced else training).fit(model)
-    return classifier.score(rows).select("txn_id", "is_train", "label", "score", "prediction")
+    return classifier.score(spread_out(rows, "txn_id")).select("txn_id", "is_train", "label", "score", "prediction")
 
 
 def _ranked_features(spark: SparkSession, data_dir: str, models: tuple[str, str]) -> DataFrame:

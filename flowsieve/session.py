@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.flowsieve.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
@@ -27,7 +28,7 @@ def session_builder(app_name: str = "flowsieve") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
@@ -56,10 +57,15 @@ def task_count(spark: SparkSession, rows: int, at_least: int = MIN_TASKS) -> int
     return max(needed, worthwhile, at_least)
 
 
+def spread_out(stored: DataFrame, key: str) -> DataFrame:
+    """Divides a stored table that is read by too few tasks for the costly work to come. A large one stays."""
+    return stored if stored.rdd.getNumPartitions() >= MIN_TASKS else stored.repartition(MIN_TASKS, key)
+
+
 def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Runs independent steps side by side, so that one step's short stages leave no cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flowsieve.operators.ordering import with_running_totals
 from flowsieve.operators.skew import lookup
 from flowsieve.schema import ENRICHED_SCHEMA, EXPORT_HEADER, EXPORT_LINE_SCHEMA, SchemaError, require_schema
-from flowsieve.sources.scratch import checkpoint_as_table
+from flowsieve.sources.scratch import checkpoint
 from flowsieve.sources.store import read_table
 
 
@@ -37,7 +37,7 @@ def read_export(spark: SparkSession, path: str, source_format: str = "lines") ->
 def read_csv(spark: SparkSession, path: str) -> Export:
     """Reads CSV files that share one header as text, leaving every field as it was written."""
     # A large file is read in blocks by many tasks; within a block the generated ids are consecutive.
-    text = checkpoint_as_table(
+    text = checkpoint(
         spark.read.text(path).selectExpr(
             "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS block",
@@ -75,7 +75,7 @@ def _in_input_order(rows: DataFrame) -> DataFrame:
         "file_name", "block", F.expr("overall - last AS to_id"), (in_file - F.col("last")).alias("to_no")
     )
     return (
-        lookup(rows, checkpoint_as_table(shifts), ("file_name", "block"), "place")
+        lookup(rows, checkpoint(shifts), ("file_name", "block"), "place")
         .selectExpr("*", "place + to_id AS line_id", "place + to_no AS line_no")
         .drop("block", "place", "to_id", "to_no")
     )

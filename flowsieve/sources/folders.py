@@ -25,6 +25,13 @@ class Folder:
         """Creates an empty file, and fails if there already is one."""
         self._files.create(self._as_path(self._path, relative_path), False).close()
 
+    def create_temporary(self) -> None:
+        """Creates the folder, which must be new, and has it deleted when the application ends."""
+        if self._files.exists(self._path):
+            raise FileExistsError(self._path.toString())
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
     def remove(self) -> None:
         """Deletes the folder with its contents. This is only for scratch folders that the caller made."""
         self._files.delete(self._path, True)

@@ -1,12 +1,16 @@
-"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors.
+
+They all lie in one folder that the application makes for itself, and that is removed when it ends.
+"""
 
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,50 +18,59 @@ from flowsieve.sources.folders import Folder
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
-_choosing_folder = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
-
-    Only a local session may leave that setting out; it then gets a temporary folder.
-    """
+    """The session's ``spark.checkpoint.dir``. Only a local session may do without, and use the local disk."""
     context = spark.sparkContext
-    with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            shared = spark.conf.get(CHECKPOINT_DIR_SETTING, None)
-            if not shared and context.master.split("[")[0] != "local":
-                raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="flowsieve-"))
-    return context.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
+    if shared:
+        return shared
+    if context.master.split("[")[0] == "local":
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A shared location that nothing has used yet."""
-    return f"{checkpoint_root(spark)}/scratch-{uuid.uuid4().hex}"
+@cache
+def _own_folder(spark: SparkSession, root: str) -> str:
+    folder = f"{root}/flowsieve-{uuid.uuid4().hex}"
+    Folder(spark, folder).create_temporary()
+    return folder
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Computes the rows now, stores them reliably and returns them without their lineage."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def checkpoint_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: slower to write, yet prunable and with a true size estimate."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession), rows.sparkSession)
+def scratch_folder(spark: SparkSession) -> str:
+    """A shared location that nothing has used yet."""
+    return f"{_scope_folder.get() or _own_folder(spark, checkpoint_root(spark))}/{uuid.uuid4().hex}"
 
 
 @contextmanager
-def staged(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
-    """A stored copy of the rows, opened in the given session, that is removed when the block ends."""
-    folder = scratch_folder(reader)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Removes the scratch data made within the block as soon as it ends, for jobs that run on and on."""
+    folder = scratch_folder(spark)
+    outer = _scope_folder.set(folder)
     try:
-        yield _write_and_read(rows, folder, reader)
+        yield
     finally:
-        Folder(reader, folder).remove()
+        _scope_folder.reset(outer)
+        Folder(spark, folder).remove()
 
 
-def _write_and_read(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+def checkpoint(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Writes the rows to a scratch table and reads them back, in another session if one is given.
+
+    This cuts their lineage. Unlike an RDD checkpoint, Parquet can be counted and read by column at
+    little cost, and gives the optimizer a true size.
+    """
+    reader = reader or rows.sparkSession
+    folder = scratch_folder(reader)
     rows.write.parquet(folder)
     return reader.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint_as_laid_out(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for rows that must keep their partitions and their order within them."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_own_folder(spark, checkpoint_root(spark)))
+    return rows.checkpoint()

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.schema import FEED_SCHEMA
-from flowsieve.sources.scratch import staged
+from flowsieve.sources.scratch import checkpoint, scratch_scope
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -54,8 +54,8 @@ class Feed:
         spark = stream.sparkSession
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            with staged(batch, spark) as rows:
-                handle(rows, f"batch-{batch_id}")
+            with scratch_scope(spark):
+                handle(checkpoint(batch, reader=spark), f"batch-{batch_id}")
 
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)

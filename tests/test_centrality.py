@@ -2,10 +2,10 @@ from functools import partial
 
 import pytest
 
-from flowsieve.operators import path_search
-from flowsieve.operators.centrality import account_centrality, path_sums
+from flowsieve.operators import centrality, path_search
+from flowsieve.operators.centrality import AccountGraph, account_centrality
 from flowsieve.operators.cycles import strong_components
-from flowsieve.operators.regions import cut_into_regions
+from flowsieve.operators.regions import cut_at_hubs
 from flowsieve.operators.skew import find_hot_keys
 from flowsieve.plans import graph_features, graph_features_sql
 from flowsieve.session import ROWS_PER_TASK_SETTING
@@ -18,6 +18,10 @@ def edge_table(spark, pairs):
     return checkpoint(spark.createDataFrame(sorted(set(pairs)), "src string, dst string").coalesce(2))
 
 
+def path_sums(edges, far_search):
+    return centrality.path_sums(AccountGraph.of(edges), far_search)
+
+
 def with_leaves(pairs):
     """Hangs a feeder, a drain or a two-way leaf on most of the accounts."""
     leaves = []
@@ -73,7 +77,7 @@ def test_a_network_larger_than_a_task_is_searched_in_bounded_regions(spark, sett
     assert_exact(path_sums(edge_table(spark, with_leaves(pairs)), refuse), with_leaves(pairs))
 
     edges = edge_table(spark, pairs)
-    regions = cut_into_regions(edges, find_hot_keys(edges, "src", "dst")).edges
+    regions = cut_at_hubs(edges, find_hot_keys(edges, "src", "dst")).edges
     assert max(size for _, size in regions.groupBy("region").count().collect()) <= 120 < edges.count()
     assert tuples(regions.where("is_own"), "src", "dst") == sorted(set(pairs))
 

@@ -4,9 +4,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from flowsieve.session import run_concurrently
 from flowsieve.sources import store
 from flowsieve.sources.reports import REPORT_FORMATS, for_display, write_report
-from flowsieve.sources.scratch import CHECKPOINT_DIR_SETTING, checkpoint_root, staged
+from flowsieve.sources.scratch import CHECKPOINT_DIR_SETTING, checkpoint, checkpoint_root, scratch_scope
 from flowsieve.sources.store import StoredTable
 from tests.support import assert_same_rows, tuples
 
@@ -67,17 +68,20 @@ def test_display_copy(spark):
     assert tuples(for_display(report)) == [(7, "0.6667", None, "1234.57")]
 
 
-def test_a_staged_copy_is_removed_after_use(spark):
-    with staged(rows(spark, a=1), spark) as copy:
-        file = Path(copy.inputFiles()[0].removeprefix("file:"))
-        assert file.exists()
-    assert not file.parent.exists()
+def test_scratch_data_goes_to_the_named_folder_and_a_scope_removes_only_its_own(spark):
+    def stored_file():
+        return Path(checkpoint(rows(spark, a=1)).inputFiles()[0].removeprefix("file://"))
+
+    outside = stored_file()
+    with scratch_scope(spark):
+        inside = run_concurrently(spark, stored_file, stored_file)
+        assert all(file.exists() and file.is_relative_to(checkpoint_root(spark)) for file in inside)
+    assert outside.exists() and not any(file.exists() for file in inside)
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://host"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
-    chosen = [None]
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_SETTING):
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
     assert checkpoint_root(SimpleNamespace(sparkContext=context, conf={CHECKPOINT_DIR_SETTING: "shared"})) == "shared"
