@@ -51,3 +51,8 @@ def evaluated_once(costly: Column) -> Column:
     the cost of parsing text. It does not copy the output of a generator.
     """
     return F.explode(F.array(costly))
+
+
+def lot(column: str, purpose: str) -> Column:
+    """An evenly spread number from 0 up to 1 that is fixed for each value and purpose."""
+    return F.pmod(F.xxhash64(column, F.lit(purpose)), F.lit(2**48)) / 2**48

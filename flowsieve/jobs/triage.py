@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.jobs.ingest import ingest_csv
 from flowsieve.operators import triage
-from flowsieve.operators.components import connected_components, link_components, tag_components
+from flowsieve.operators.components import link_components, tag_components
 from flowsieve.operators.edges import accounts, classify_edges, collapse_edges, flagged_edges
 from flowsieve.session import map_concurrently, run_concurrently
 from flowsieve.sources.scratch import checkpoint

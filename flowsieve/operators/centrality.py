@@ -16,13 +16,15 @@ The sums add up over the accounts at which paths start, so each start is handled
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.common import ratio, total
+from flowsieve.functions.common import lot, ratio, total
 from flowsieve.operators.components import link_components, with_component_columns, with_node_count
 from flowsieve.operators.edges import collapse_edges, edge_ends, without_loops
 from flowsieve.operators.in_task import region_path_sums
@@ -32,9 +34,8 @@ from flowsieve.operators.skew import HotKeys, find_hot_keys, lookup
 from flowsieve.session import rows_per_task, run_concurrently, shuffle_partitions
 from flowsieve.sources.scratch import checkpoint
 
-# A costly region goes to up to this many tasks, each of which searches from some of its accounts.
-MAX_REGION_COPIES = 32
-_SEARCH_STEPS_PER_ROW = 50
+# How many edges a task follows, per row that it may hold, before it leaves the rest to other tasks.
+_SEARCH_STEPS_PER_TASK_ROW = 50
 
 # Betweenness is a floating-point sum, so values this close, relatively, count as equal.
 _TIE_TOLERANCE = 1e-9
@@ -133,17 +134,30 @@ def _leaf_roles(edges: DataFrame) -> DataFrame:
 
 
 def _search_regions(region_edges: DataFrame) -> DataFrame:
-    spark = region_edges.sparkSession
-    steps_per_task = _SEARCH_STEPS_PER_ROW * rows_per_task(spark)
-    copies = F.least(F.ceil(F.col("search_steps") / steps_per_task), F.lit(MAX_REGION_COPIES))
-    is_start = F.col("is_own") & (F.pmod(F.xxhash64("src"), copies) == F.col("copy"))
+    """Gives each region to one task. What that task leaves undone is shared among as many more as it needs."""
+    edges = region_edges.withColumn("start_lot", F.when(F.col("is_own"), lot("src", "search")))
+    max_steps = _SEARCH_STEPS_PER_TASK_ROW * rows_per_task(edges.sparkSession)
+    found = checkpoint(_search_in_tasks(edges, ["region"], max_steps))
+    unfinished = found.where(F.col("searched_to") < 1).select("region", "searched_to")
+    if unfinished.isEmpty():
+        return found.select("account", *PATH_SUMS)
+    helpers = unfinished.distinct().selectExpr("*", "explode(sequence(1, floor(1 / searched_to))) AS helper")
+    own_lots = F.expr("if(floor(start_lot / searched_to) = helper, start_lot, NULL)")
+    copies = lookup(edges, helpers, "region", ("src", "dst")).withColumn("start_lot", own_lots)
+    return found.unionByName(_search_in_tasks(copies, ["region", "helper"], math.inf)).select("account", *PATH_SUMS)
+
+
+def _search_in_tasks(edges: DataFrame, task: list[str], max_steps: float) -> DataFrame:
+    def search(region: pa.Table) -> pa.Table:
+        return region_path_sums(region, max_steps)
+
+    sums = "account string, reach_count long, distance_sum long, path_share double"
     # The explicit partition count stops Spark from merging partitions that are small but costly.
     return (
-        region_edges.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-        .select("region", "copy", "src", "dst", "src_feeders", "dst_drains", is_start.alias("is_start"))
-        .repartition(shuffle_partitions(spark), "region", "copy")
-        .groupBy("region", "copy")
-        .applyInArrow(region_path_sums, "account string, reach_count long, distance_sum long, path_share double")
+        edges.select(*task, "src", "dst", "src_feeders", "dst_drains", "start_lot")
+        .repartition(shuffle_partitions(edges.sparkSession), *task)
+        .groupBy(*task)
+        .applyInArrow(search, f"{sums}, region long, searched_to double")
     )
 
 

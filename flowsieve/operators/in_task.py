@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -57,65 +58,86 @@ def block_roots(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[
         yield pa.record_batch({"account": names, "root": names.take(root)})
 
 
-def _search(sources: np.ndarray, first: np.ndarray, targets: np.ndarray) -> list[tuple] | None:
-    """Searches breadth-first from all sources at once; None if that would take too much memory.
+class _Level(NamedTuple):
+    """The (start, account) pairs at one distance, and the edges that lead to them from the level before.
 
-    Level ``d`` lists the (source, account) pairs that are ``d`` hops apart, and the edges that lead to
-    them: the position of each one's two pairs, and its share of the later pair's shortest paths.
-    Paths are counted as logarithms, since their number can grow exponentially with the distance.
+    For each edge: the position of its pair ``before`` and ``after``, and its ``share`` of the shortest
+    paths of the pair after it.
+    """
+
+    start: np.ndarray
+    account: np.ndarray
+    before: np.ndarray | None = None
+    after: np.ndarray | None = None
+    share: np.ndarray | None = None
+
+
+def _search(starts: np.ndarray, first: np.ndarray, targets: np.ndarray, room: float) -> tuple[list[_Level], int]:
+    """The levels of a breadth-first search from all starts at once, and the number of edges it followed.
+
+    There are no levels if that number exceeds ``room``. Paths are counted as logarithms, since their
+    number can grow exponentially with the distance.
     """
     size = len(first) - 1
-    source, account, log_paths = sources, sources, np.zeros(len(sources))
-    seen, levels, steps = source * size + account, [(source, account, None, None, None)], 0
+    start, account, log_paths = starts, starts, np.zeros(len(starts))
+    seen, levels, steps = np.sort(start * size + account), [_Level(start, account)], 0
     while len(account):
         fan_out = first[account + 1] - first[account]
         steps += fan_out.sum()
-        if steps > _SEARCH_STEPS_IN_MEMORY and len(sources) > 1:
-            return None
+        if steps > room:
+            return [], 0
         before = np.repeat(np.arange(len(account)), fan_out)
         edge = np.arange(len(before)) + (first[account + 1] - fan_out.cumsum())[before]
-        pair = source[before] * size + targets[edge]
+        pair = start[before] * size + targets[edge]
         is_new = seen[np.searchsorted(seen, pair) % len(seen)] != pair
         before, (pair, after) = before[is_new], np.unique(pair[is_new], return_inverse=True)
         arriving, log_paths = log_paths[before], np.full(len(pair), -np.inf)
         np.logaddexp.at(log_paths, after, arriving)
-        source, account = np.divmod(pair, size)
-        levels.append((source, account, before, after, np.exp(arriving - log_paths[after])))
+        start, account = np.divmod(pair, size)
+        levels.append(_Level(start, account, before, after, np.exp(arriving - log_paths[after])))
         seen = np.insert(seen, np.searchsorted(seen, pair), pair)
-    return levels
+    return levels, steps
+
 
+def _add_paths(sums: np.ndarray, levels: list[_Level], feeders: np.ndarray, drains: np.ndarray) -> None:
+    """Walks a search backwards and hands the accounts ``beyond`` each pair towards its start (Brandes, 2001)."""
+    reach, distance, through = sums
+    beyond = np.zeros(0)
+    for hops in range(len(levels) - 1, 0, -1):
+        start, account, before, after, share = levels[hops]
+        origins = 1 + feeders[start]
+        np.add.at(reach, account, origins)
+        np.add.at(distance, account, origins * hops + feeders[start])
+        np.add.at(through, account, origins * beyond)
+        beyond = np.bincount(before, share * (1 + drains[account] + beyond)[after], len(levels[hops - 1].start))
+    through[levels[0].start] += feeders[levels[0].start] * beyond
 
-def _searches(sources: np.ndarray, first: np.ndarray, targets: np.ndarray) -> Iterator[list[tuple]]:
-    """Covers all sources with searches that are as wide as memory allows."""
-    done, width = 0, len(sources)
-    while done < len(sources):
-        levels = _search(sources[done : done + width], first, targets)
-        if levels is None:
-            width = max(1, width // 2)
-        else:
-            yield levels
-            done, width = done + width, width + width // 8 + 1
 
+def region_path_sums(edges: pa.Table, max_steps: float = np.inf) -> pa.Table:
+    """What the shortest paths from a region's starts add to each account.
 
-def region_path_sums(edges: pa.Table) -> pa.Table:
-    """What the shortest paths from a region's start accounts add to each account (Brandes, 2001)."""
+    The starts are the senders with a ``start_lot``. They are taken in its order, as many at a time as
+    memory allows, until ``max_steps`` are spent. All lots below ``searched_to`` have then been done.
+    """
     names, src, dst = _number_accounts(edges)
-    feeders, drains, reach, distance, through = np.zeros((5, len(names)))
+    adjacency, sums = _adjacency(src, dst, len(names)), np.zeros((3, len(names)))
+    feeders, drains, lot = np.zeros(len(names)), np.zeros(len(names)), np.ones(len(names))
     feeders[src], drains[dst] = edges["src_feeders"].to_numpy(), edges["dst_drains"].to_numpy()
-    starts = np.unique(src[edges["is_start"].to_numpy()])
-    for levels in _searches(starts, *_adjacency(src, dst, len(names))):
-        beyond = np.zeros(0)
-        for hops in range(len(levels) - 1, 0, -1):
-            source, account, before, after, share = levels[hops]
-            weight = 1 + feeders[source]
-            np.add.at(reach, account, weight)
-            np.add.at(distance, account, weight * hops + feeders[source])
-            np.add.at(through, account, weight * beyond)
-            beyond = np.bincount(before, share * (1 + drains[account] + beyond)[after], len(levels[hops - 1][0]))
-        source = levels[0][0]
-        through[source] += feeders[source] * beyond
-    sums = {"reach_count": reach.astype(np.int64), "distance_sum": distance.astype(np.int64)}
-    return pa.table({"account": names, **sums, "path_share": through}).filter(reach + through > 0)
+    lot[src] = edges["start_lot"].fill_null(1).to_numpy()
+    searched_to, stride, spent = 0.0, 1.0, 0
+    while searched_to < 1 and spent < max_steps:
+        until = min(1.0, searched_to + stride)
+        starts = np.flatnonzero((searched_to <= lot) & (lot < until))
+        is_divisible = len(np.unique(lot[starts])) > 1
+        levels, steps = _search(starts, *adjacency, room=_SEARCH_STEPS_IN_MEMORY if is_divisible else np.inf)
+        if levels:
+            _add_paths(sums, levels, feeders, drains)
+            searched_to, spent = until, spent + steps
+        stride *= min(4.0, _SEARCH_STEPS_IN_MEMORY / 2 / (1 + steps)) if levels else 1 / 8
+    reach, distance = sums[:2].astype(np.int64)
+    found = {"account": names, "reach_count": reach, "distance_sum": distance, "path_share": sums[2]}
+    progress = {"region": pa.repeat(edges["region"][0], len(names)), "searched_to": np.full(len(names), searched_to)}
+    return pa.table(found | progress).filter(sums.any(axis=0))
 
 
 def _finishing_order(start: int, first: list[int], targets: list[int], visited: list[bool]) -> list[int]:

@@ -11,10 +11,10 @@ import itertools
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.common import total
+from flowsieve.functions.common import lot, total
 from flowsieve.operators.components import with_component_columns
 from flowsieve.operators.edges import edge_ends
 from flowsieve.operators.skew import lookup
@@ -75,7 +75,7 @@ def _draw(starts: DataFrame, size: int) -> DataFrame:
     of that chance, which leaves the estimate unbiased.
     """
     chance = F.least(F.lit(1.0), size * (1.0 + F.col("feeders")) / F.col("component_weight"))
-    return starts.where(_lot("draw") < chance).withColumn("scale", 1 / chance)
+    return starts.where(lot("account", "draw") < chance).withColumn("scale", 1 / chance)
 
 
 def _still_moving(coarse: DataFrame, fine: DataFrame, tolerance: float) -> DataFrame:
@@ -144,11 +144,6 @@ def _absorb(state: DataFrame, arriving: DataFrame, hops: int, precision: int) ->
     )
 
 
-def _lot(purpose: str) -> Column:
-    """A number from 0 up to 1 that is fixed for each account and purpose, and evenly spread."""
-    return F.pmod(F.xxhash64("account", F.lit(purpose)), F.lit(2**48)) / 2**48
-
-
 class _Level(NamedTuple):
     """The (start, account) pairs at one distance, with their number of shortest ``paths``."""
 
@@ -159,7 +154,7 @@ class _Level(NamedTuple):
 def _search_in_batches(edges: DataFrame, starts: DataFrame, with_shares: bool) -> DataFrame:
     """Bounds the stored pairs: the first batch assumes the worst, and the others go by the one before."""
     spark, graph = edges.sparkSession, Traversal(edges)
-    starts = checkpoint(starts.select("account", "feeders", "scale", _lot("batch").alias("lot")))
+    starts = checkpoint(starts.select("account", "feeders", "scale", lot("account", "batch").alias("lot")))
     budget = _PAIRS_PER_TASK_ROW * rows_per_task(spark) * shuffle_partitions(spark)
     done, share = 0.0, budget / max(1, starts.count() * edges.count())
     sums = starts.selectExpr("account", "0L AS reach_count", "0L AS distance_sum", "0D AS path_share")

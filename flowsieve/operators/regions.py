@@ -30,9 +30,8 @@ MAX_GROWTH = 32
 class Regions:
     """A graph cut into regions.
 
-    ``edges`` has one row per region and edge in it. ``is_own`` marks the edges sent by the region's own
-    accounts, and ``search_steps`` bounds the work of searching from all of them. ``far_reaching`` lists
-    the paying accounts that no region owns, and is None if there are none.
+    ``edges`` has one row per ``region`` and edge in it, and ``is_own`` marks those sent by the region's
+    own accounts. ``far_reaching`` lists the paying accounts that no region owns, or is None.
     """
 
     edges: DataFrame
@@ -42,17 +41,15 @@ class Regions:
 def cut_into_regions(edges: DataFrame, hot: HotKeys) -> Regions:
     """Cuts stored, distinct edges that carry their ``component_id``. Further columns are kept."""
     spark, size = edges.sparkSession, edges.count()
-    components = checkpoint(edges.groupBy("component_id").agg(F.count("*").alias("size")))
-    is_small = F.col("size") <= small_row_count(spark)
-    giants = find_hot_keys(edges, "component_id", at_most=size)
-
     region = F.pmod(F.xxhash64("component_id"), F.lit(task_count(spark, 2 * size)))
-    packed = _measured(components.where(is_small).withColumns({"region": region, "is_own": F.lit(True)}))
-    whole = lookup(edges, packed.drop("size", "fits"), "component_id", ("src", "dst"), hot=giants).drop("component_id")
-    if components.where(~is_small).isEmpty():
-        return Regions(whole, far_reaching=None)
-    large = lookup(edges, components.where(~is_small), "component_id", ("src", "dst"), "left_semi", giants)
-    cut = cut_at_hubs(checkpoint(large.drop("component_id")), hot)
+    packed = edges.withColumns({"region": region, "is_own": F.lit(True)})
+    giants = edges.groupBy("component_id").count().where(F.col("count") > small_row_count(spark))
+    if size <= small_row_count(spark) or (giants := checkpoint(giants)).isEmpty():
+        return Regions(packed.drop("component_id"), far_reaching=None)
+    spread = find_hot_keys(edges, "component_id")
+    whole = lookup(packed, giants, "component_id", ("src", "dst"), "left_anti", spread).drop("component_id")
+    large = lookup(edges, giants, "component_id", ("src", "dst"), "left_semi", spread).drop("component_id")
+    cut = cut_at_hubs(checkpoint(large), hot)
     return Regions(whole.unionByName(cut.edges), cut.far_reaching)
 
 
@@ -70,7 +67,7 @@ def cut_at_hubs(edges: DataFrame, hot: HotKeys) -> Regions:
 
     by_cell = placed.withColumnRenamed("src_cell", "cell").drop("dst_cell")
     large_cells = find_hot_keys(by_cell, "cell")
-    fitting = members.where("fits").select("cell", "region", "is_own", "search_steps")
+    fitting = members.where("fits").select("cell", "region", "is_own")
     left_out = members.where("is_own AND NOT fits").select("cell")
     far_edges = lookup(by_cell, left_out, "cell", ("src", "dst"), "left_semi", large_cells)
     return Regions(
@@ -132,10 +129,8 @@ def _borrow_downstream(own: DataFrame, exits: DataFrame) -> DataFrame:
 
 
 def _measured(members: DataFrame) -> DataFrame:
-    """Adds ``fits`` and ``search_steps``. A region stops growing once it does not fit, so it is bounded."""
+    """Adds whether the region ``fits``. It stops growing once it does not, so this window is bounded."""
     region = Window.partitionBy("region")
-    own_cell = F.when(F.col("is_own"), F.col("size").cast("double"))
-    own, size = F.sum(own_cell).over(region), F.sum("size").over(region)
+    own = F.sum(F.when(F.col("is_own"), F.col("size"))).over(region)
     room = F.least(F.lit(2 * rows_per_task(members.sparkSession)), MAX_GROWTH * (own + _hub_degree(members)))
-    search_steps = F.sum(own_cell * own_cell).over(region) + own * (size - own)
-    return members.withColumns({"fits": size <= room, "search_steps": search_steps})
+    return members.withColumn("fits", F.sum("size").over(region) <= room)

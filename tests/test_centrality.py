@@ -1,8 +1,9 @@
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
-from flowsieve.operators import centrality, path_search
+from flowsieve.operators import centrality, in_task, path_search
 from flowsieve.operators.centrality import AccountGraph, account_centrality
 from flowsieve.operators.cycles import strong_components
 from flowsieve.operators.regions import cut_at_hubs
@@ -82,10 +83,14 @@ def test_a_network_larger_than_a_task_is_searched_in_bounded_regions(spark, sett
     assert tuples(regions.where("is_own"), "src", "dst") == sorted(set(pairs))
 
 
-def test_a_costly_region_is_shared_among_tasks(spark, setting):
-    setting(ROWS_PER_TASK_SETTING, "400")
+def test_a_costly_region_is_shared_among_tasks(spark, setting, monkeypatch):
+    setting(ROWS_PER_TASK_SETTING, "4000")
+    monkeypatch.setattr(centrality, "_SEARCH_STEPS_PER_TASK_ROW", 1)
+    monkeypatch.setattr(in_task, "_SEARCH_STEPS_IN_MEMORY", 1000)
+    monkeypatch.setattr(centrality, "_search_in_tasks", search := Mock(wraps=centrality._search_in_tasks))
     pairs = with_leaves(web(60))
     assert_exact(path_sums(edge_table(spark, pairs), refuse), pairs)
+    assert search.call_args.args[0].select("helper").distinct().count() > 1
 
 
 def test_far_reaching_accounts_are_searched_by_joins(spark, tiny_tasks):

@@ -1,5 +1,7 @@
 """The array steps, on many generated graphs."""
 
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -13,9 +15,9 @@ any_graph = given(st.lists(st.tuples(names, names), min_size=1, max_size=30, uni
 thoroughly = settings(max_examples=200, deadline=None, database=None)
 
 
-def region(pairs):
-    rows = [{"src": src, "dst": dst, "src_feeders": 0, "dst_drains": 0, "is_start": True} for src, dst in pairs]
-    return pa.Table.from_pylist(rows)
+def region(pairs, start_lot=lambda account: random.Random(account).random()):
+    shared = {"region": 0, "src_feeders": 0, "dst_drains": 0}
+    return pa.Table.from_pylist([{"src": src, "dst": dst, "start_lot": start_lot(src)} | shared for src, dst in pairs])
 
 
 def as_dict(table):
@@ -24,7 +26,7 @@ def as_dict(table):
 
 def assert_path_sums(pairs):
     expected = {account: sums for account, sums in brute_force.path_sums(pairs).items() if sums[0]}
-    found = as_dict(in_task.region_path_sums(region(pairs)))
+    found = as_dict(in_task.region_path_sums(region(pairs)).drop_columns(["region", "searched_to"]))
     assert found == {account: pytest.approx(sums) for account, sums in expected.items()}
 
 
@@ -51,6 +53,14 @@ def test_path_sums_when_few_searches_fit_in_memory(monkeypatch):
     assert_path_sums(set(brute_force.random_pairs(1, accounts=60, edges=130)))
 
 
+def test_a_task_stops_when_its_steps_are_spent(monkeypatch):
+    monkeypatch.setattr(in_task, "_SEARCH_STEPS_IN_MEMORY", 500)
+    ring = region([(str(step), str((step + 1) % 100)) for step in range(100)], lambda account: int(account) / 100)
+    found = in_task.region_path_sums(ring, max_steps=2000)
+    searched = sum(lot < found["searched_to"][0].as_py() for lot in ring["start_lot"].to_pylist())
+    assert 20 <= searched <= 25 and sum(found["reach_count"].to_pylist()) == 99 * searched
+
+
 def test_path_counts_beyond_the_range_of_doubles():
     diamonds = 1100
     pairs = [
@@ -59,9 +69,7 @@ def test_path_counts_beyond_the_range_of_doubles():
         for side in "lr"
         for pair in ((f"joint{step}", f"{side}{step}"), (f"{side}{step}", f"joint{step + 1}"))
     ]
-    edges = region(pairs)
-    edges = edges.set_column(4, "is_start", pa.array(src == "joint0" for src, _ in pairs))
-    found = as_dict(in_task.region_path_sums(edges))
+    found = as_dict(in_task.region_path_sums(region(pairs, start_lot={"joint0": 0.5}.get)))
     assert found["joint1"][2] == pytest.approx(3 * (diamonds - 1))
     assert found[f"l{diamonds - 1}"][2] == pytest.approx(0.5)
 
