@@ -33,7 +33,7 @@ class Detector:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Detector:
         folder = Versions(spark, path).latest()
-        return cls(Classifier.load(spark, folder), spark.read.parquet(f"{folder}/account_features"))
+        return cls(Classifier.load(spark, folder), spark.read.parquet(f"{folder}/accounts"))
 
     def score(self, payments: DataFrame) -> DataFrame:
         """The payments that have a finite amount, with their graph features, score and prediction."""
@@ -51,7 +51,7 @@ def train_detector(spark: SparkSession, source: str, output: str, model: str = "
     accounts = account_features(payments)
     classifier = TrainingSet.encode(model_input(enrich_transactions(payments, accounts)), MULTIMODAL).fit(model)
     with Versions(spark, output).publish() as folder:
-        run_concurrently(spark, lambda: classifier.save(folder), lambda: accounts.write.parquet(f"{folder}/account_features"))
+        run_concurrently(spark, lambda: classifier.save(folder), lambda: accounts.write.parquet(f"{folder}/accounts"))
     return Detector(classifier, accounts)
 
 
@@ -89,7 +89,7 @@ def alerts_from_exports(spark: SparkSession, source: str, output: str, source_fo
         lambda: stage("enriched", lambda: _split_and_enrich(payments)),
     )
     saved_model = Versions(spark, f"{output}/model")
-    if not saved_model.current():
+    if not saved_model.exists():
         with saved_model.publish() as folder:
             TrainingSet.encode(enriched.where("is_train"), MULTIMODAL).fit("random_forest").save(folder)
     scores = stage("scores", lambda: _score_test_period(enriched, components, saved_model.latest()))

@@ -22,7 +22,9 @@ class Picture(NamedTuple):
     edges: DataFrame
 
 
-def triage_exports(spark: SparkSession, source: str, output: str, n: int = 5, source_format: str = "lines") -> DataFrame:
+def triage_exports(
+    spark: SparkSession, source: str, output: str, n: int = 5, source_format: str = "lines"
+) -> DataFrame:
     """Groups the accounts of CSV exports into networks and reports the n largest, ties included.
 
     Publishes what ingest does, and ``components``, ``top_components`` (which it returns),
@@ -88,5 +90,6 @@ def export_flagged_graph(spark: SparkSession, source: str, output: str, policy:
     """
     edges = checkpoint(collapse_edges(read_transactions(spark, source)))
     tagged = tag_components(flagged_edges(classify_edges(edges, policy)), link_components(edges))
-    stored = publish(tagged.select("src", "dst", "component_id", "last_txn_id", "flagged_count"), output, "flagged_edges")
+    columns = ("src", "dst", "component_id", "last_txn_id", "flagged_count")
+    stored = publish(tagged.select(*columns), output, "flagged_edges")
     return Picture(publish(accounts(stored, "component_id"), output, "flagged_accounts"), stored)

@@ -75,7 +75,8 @@ class Encoding:
     def fit(cls, train: DataFrame) -> Encoding:
         counts = _category_counts(train, "train_rows").where(F.col("category_value").isNotNull())
         ranked = with_position(counts, "position", [F.desc("train_rows"), "category_value"], ["column_name"])
-        return cls(checkpoint(ranked.selectExpr("column_name", "category_value", "int(position - 1) AS category_index")))
+        vocabulary = ranked.selectExpr("column_name", "category_value", "int(position - 1) AS category_index")
+        return cls(checkpoint(vocabulary))
 
     def index(self, rows: DataFrame, categories: tuple[str, ...]) -> DataFrame:
         """Adds ``<category>_index`` for each category, and ``has_unseen_category``."""
@@ -125,7 +126,9 @@ class Encoding:
 
     def slot_values(self, rows: DataFrame, features: FeatureSet) -> DataFrame:
         """The vectors as rows of ``slot`` and ``slot_value``: every numeric slot, and each block's 1."""
-        numeric = [f"struct({slot} AS slot, double({name}) AS slot_value)" for slot, name in enumerate(features.numeric)]
+        numeric = [
+            f"struct({slot} AS slot, double({name}) AS slot_value)" for slot, name in enumerate(features.numeric)
+        ]
         blocks = [
             f"struct({first_slot} + nullif({name}_index, {self.widths[name]}) AS slot, 1D AS slot_value)"
             for name, first_slot in self._first_slots(features).items()

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from flowsieve.functions.common import is_binary
 from flowsieve.operators.edges import accounts, edge_list
 from flowsieve.operators.features import account_features
+from flowsieve.operators.in_task import first_deliveries
 from flowsieve.operators.skew import lookup
 from flowsieve.schema import PAYMENT_COLUMNS
 
 
 def delivered_once(feed: DataFrame) -> DataFrame:
     """One row per ``txn_id``; rows that share one are copies. It works on streams too."""
-    return feed.dropDuplicates(["txn_id"]) if feed.isStreaming else feed.distinct()
+    if not feed.isStreaming:
+        return feed.distinct()
+    # A stream does not combine rows before this shuffle, so a flood of copies would meet in one task.
+    return feed.mapInArrow(first_deliveries, feed.schema).dropDuplicates(["txn_id"])
 
 
 def _stored_among(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -30,7 +34,8 @@ def unseen_payments(batch: DataFrame, stored: DataFrame) -> DataFrame:
 def merged_payments(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """The delivered payments, with a ``merge_action`` of updated or inserted."""
     known = _stored_among(stored, feed).select("txn_id", F.lit("updated").alias("merge_action"))
-    return delivered_once(feed.select(*PAYMENT_COLUMNS)).join(known, "txn_id", "left").fillna("inserted", ["merge_action"])
+    delivered = delivered_once(feed.select(*PAYMENT_COLUMNS))
+    return delivered.join(known, "txn_id", "left").fillna("inserted", ["merge_action"])
 
 
 def reviewed_payments(stored: DataFrame, reviews: DataFrame) -> DataFrame:

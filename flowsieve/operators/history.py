@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.common import is_flagged
@@ -11,7 +11,7 @@ from flowsieve.operators.components import link_components, scoped_components, w
 from flowsieve.operators.edges import edge_ends, edge_list, reversed_edges, without_loops
 from flowsieve.operators.features import GROUP_FEATURES, group_features
 from flowsieve.operators.ordering import with_running_totals
-from flowsieve.operators.skew import find_hot_keys, lookup, lookup_ends
+from flowsieve.operators.skew import HotKeys, find_hot_keys, lookup, lookup_ends
 from flowsieve.operators.timeline import Cut, time_split, timed_links
 from flowsieve.session import map_concurrently
 from flowsieve.sources.scratch import checkpoint
@@ -20,21 +20,36 @@ from flowsieve.sources.scratch import checkpoint
 def degrees_before_payment(payments: DataFrame) -> DataFrame:
     """Per timed payment: both accounts' degrees in earlier seconds, and whether the reverse had been paid."""
     links = checkpoint(edge_list(timed_links(payments), "txn_id", "event_epoch"))
-    per_second = edge_ends(links, "event_epoch").groupBy("account", "event_epoch").count()
-    degrees = with_running_totals(per_second, {"so_far": F.col("count")}, ["event_epoch"], ["account"])
-    degrees = degrees.selectExpr("account", "event_epoch", "so_far - count AS degree")
-    first_reverse = reversed_edges(without_loops(links)).groupBy("src", "dst").agg(F.min("event_epoch").alias("since"))
-
-    hot = find_hot_keys(links, ("src", "event_epoch"), ("dst", "event_epoch"), ("src", "dst"))
-    with_degrees = lookup_ends(links, degrees, spread_by="txn_id", hot=hot, also_on=["event_epoch"])
-    return lookup(with_degrees, first_reverse, ("src", "dst"), "txn_id", "left", hot).selectExpr(
-        "txn_id",
-        "src_degree AS sender_degree",
-        "dst_degree AS receiver_degree",
-        "coalesce(since < event_epoch, false) AS reverse_seen",
+    hot = find_hot_keys(links, "src", "dst", ("src", "dst"))
+    ends = _with_earlier_count(edge_ends(links, "txn_id", "event_epoch").drop("counterparty"), hot)
+    degrees = ends.selectExpr("txn_id", "if(is_sent, earlier, 0) AS sent", "if(is_sent, 0, earlier) AS received")
+    first_paid = without_loops(links).groupBy("src", "dst").agg(F.min("event_epoch").alias("since"))
+    answers = lookup(links, reversed_edges(first_paid), ("src", "dst"), "txn_id", hot=hot).where("since < event_epoch")
+    return (
+        degrees.unionByName(answers.select("txn_id", "since"), allowMissingColumns=True)
+        .groupBy("txn_id")
+        .agg(
+            F.sum("sent").alias("sender_degree"),
+            F.sum("received").alias("receiver_degree"),
+            (F.count("since") > 0).alias("reverse_seen"),
+        )
     )
 
 
+def _with_earlier_count(ends: DataFrame, hot: HotKeys) -> DataFrame:
+    """Adds how many rows the account has in ``earlier`` seconds. Only quiet accounts go through a window."""
+    is_busy = hot.tasks_for("account") > 1
+    in_time_order = Window.partitionBy("account").orderBy("event_epoch")
+    quiet = ends.where(~is_busy).withColumn("earlier", F.rank().over(in_time_order) - 1)
+    if not hot:
+        return quiet
+    busy = ends.where(is_busy)
+    per_second = busy.groupBy("account", "event_epoch").count()
+    so_far = with_running_totals(per_second, {"so_far": F.col("count")}, ["event_epoch"], ["account"])
+    earlier = so_far.selectExpr("account", "event_epoch", "so_far - count AS earlier")
+    return quiet.unionByName(lookup(busy, earlier, ("account", "event_epoch"), "txn_id"))
+
+
 def _monthly_links(payments: DataFrame) -> DataFrame:
     month = utc_month(F.col("event_epoch")).alias("month")
     return checkpoint(edge_list(timed_links(payments), "txn_id", "label", month))

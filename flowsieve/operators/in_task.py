@@ -1,4 +1,4 @@
-"""The array steps that graph operators run inside a task, on a bounded share of the edges."""
+"""The array steps that operators run inside a task, always on a bounded share of the rows."""
 
 from __future__ import annotations
 
@@ -18,6 +18,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SEARCH_STEPS_IN_MEMORY = 2_000_000
 
 
+def first_deliveries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keeps one row per ``txn_id`` within each batch."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["txn_id"].to_numpy(), return_index=True)[1])
+
+
 def _number_accounts(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The accounts in byte order, and both ends of every edge as positions in that list."""
     ends = pa.concat_arrays(edges["src"].chunks + edges["dst"].chunks).dictionary_encode()

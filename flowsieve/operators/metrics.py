@@ -69,7 +69,8 @@ def binned_auc(scored: DataFrame, by: Sequence[str], bins: int = 1000) -> DataFr
     """
     scored, quantiles = _rankable(scored), bins // 2
     shares = F.expr(f"array({', '.join(f'{step / quantiles}D' for step in range(1, quantiles))})")
-    borders = scored.groupBy(*by).agg(F.array_distinct(F.percentile_approx("score", shares, 20 * bins)).alias("borders"))
+    distinct_quantiles = F.array_distinct(F.percentile_approx("score", shares, accuracy=20 * bins))
+    borders = scored.groupBy(*by).agg(distinct_quantiles.alias("borders"))
     lower_ranges = Window.partitionBy(*by).orderBy("borders_below", "is_border")
     return (
         lookup(scored, checkpoint(borders), by, "txn_id")

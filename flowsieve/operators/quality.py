@@ -10,21 +10,25 @@ from pyspark.sql import functions as F
 from flowsieve.functions.common import evaluated_once, is_binary, is_finite, rejection_reason
 from flowsieve.functions.csv_text import field_text, parse_decimal, parse_label, raw_fields
 from flowsieve.functions.times import event_epoch
-from flowsieve.schema import CATEGORY_COLUMNS, EXPORT_HEADER, EXPORT_LINE_SCHEMA, PAYMENT_COLUMNS, PAYMENT_CONTENT, SchemaError
+from flowsieve.schema import (
+    CATEGORY_COLUMNS,
+    EXPORT_HEADER,
+    EXPORT_LINE_SCHEMA,
+    PAYMENT_COLUMNS,
+    PAYMENT_CONTENT,
+    export_columns,
+)
 from flowsieve.sources.scratch import checkpoint
 
 
 def parse_lines(lines: DataFrame, header: Sequence[str] = tuple(EXPORT_HEADER)) -> DataFrame:
     """Adds the payment columns to every line but a file's first, and a ``reason`` if it is refused.
 
-    ``header`` gives the order of the fields. Unknown fields are skipped, and the memo may be absent.
+    ``header`` names the fields in their order.
     """
-    missing = [name for name, column in EXPORT_HEADER.items() if name not in header and column != "memo"]
-    if missing:
-        raise SchemaError(f"the export's header lacks {', '.join(missing)}")
     fields = F.col("fields")
     columns = {"txn_id": F.col("line_id"), "memo": F.lit(None).cast("string")}
-    columns |= {EXPORT_HEADER[name]: field_text(fields[at]) for at, name in enumerate(header) if name in EXPORT_HEADER}
+    columns |= {column: field_text(fields[header.index(name)]) for name, column in export_columns(header).items()}
     return (
         lines.where(F.col("line_no") != 1)
         .withColumn("fields", evaluated_once(raw_fields(F.col("line_text"), len(header))))

@@ -55,7 +55,7 @@ class Cut:
 def split_points(payments: DataFrame, fractions: Sequence[Fraction | float]) -> list[Cut]:
     """The cut after ``floor(fraction * N)`` payments for each fraction.
 
-    Counts per day show which day holds a cut, and only that day's payments are ranked.
+    Counts per day, which the calendar bounds, show the day that holds a cut. Only its payments are ranked.
     """
     if not all(0 <= fraction <= 1 for fraction in fractions):
         raise ValueError(f"fractions must lie between 0 and 1, unlike {fractions}")

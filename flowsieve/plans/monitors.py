@@ -36,4 +36,5 @@ def monitor_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitor's headline metrics, as read back from the Parquet, CSV and JSON reports."""
     copies = report_monitors(spark, inputs.path(data_dir, "monitor_scores"), scratch_folder(spark))
-    return reduce(DataFrame.union, (copy.select(F.lit(kind).alias("file_format"), "*") for kind, copy in copies.items()))
+    named = (copy.select(F.lit(kind).alias("file_format"), "*") for kind, copy in copies.items())
+    return reduce(DataFrame.union, named)

@@ -45,7 +45,8 @@ def component_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_component_report(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The n largest networks, ties included, and the flagged payments in each."""
     top = triage.top_components(checkpoint(_flags(spark, data_dir, "node_count", "flagged_count")), n)
-    return top.selectExpr("component_id", "size_rank", "node_count", "flagged_count", "flagged_count > 0 AS has_flagged")
+    has_flagged = "flagged_count > 0 AS has_flagged"
+    return top.selectExpr("component_id", "size_rank", "node_count", "flagged_count", has_flagged)
 
 
 def triage_summary(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
@@ -98,6 +100,16 @@ class SchemaError(ValueError):
     """An input lacks a column or holds it with another type."""
 
 
+def export_columns(header: Sequence[str]) -> dict[str, str]:
+    """The payment column that each field of an export fills. Without a memo, the first further field is it."""
+    missing = [name for name, column in EXPORT_HEADER.items() if name not in header and column != "memo"]
+    if missing:
+        raise SchemaError(f"the export's header lacks {', '.join(missing)}")
+    columns = {name: column for name, column in EXPORT_HEADER.items() if name in header}
+    further = [name for name in header if name not in EXPORT_HEADER and name not in GRAPH_FEATURES]
+    return columns if "Memo" in header else columns | dict.fromkeys(further[:1], "memo")
+
+
 def require_schema(table: DataFrame, expected: StructType, name: str) -> DataFrame:
     """Returns the table if it has every expected column with its type. Further columns pass through."""
     found = dict(table.dtypes)

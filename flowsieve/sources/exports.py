@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from flowsieve.operators.ordering import with_running_totals
 from flowsieve.operators.skew import lookup
-from flowsieve.schema import ENRICHED_SCHEMA, EXPORT_HEADER, EXPORT_LINE_SCHEMA, SchemaError, require_schema
+from flowsieve.schema import (
+    ENRICHED_SCHEMA,
+    EXPORT_HEADER,
+    EXPORT_LINE_SCHEMA,
+    SchemaError,
+    export_columns,
+    require_schema,
+)
 from flowsieve.sources.scratch import checkpoint
 from flowsieve.sources.store import read_table
 
@@ -59,7 +66,7 @@ def has_export_columns(table: DataFrame) -> bool:
 def adopt_export_table(table: DataFrame) -> DataFrame:
     """Gives a Parquet table with an export's column names the library's names, types and row ids."""
     placed = table.selectExpr("*", "_metadata.file_path AS file_name", "0 AS block", "_metadata.row_index AS place")
-    adopted = _in_input_order(placed).withColumnsRenamed({"line_id": "txn_id", **EXPORT_HEADER})
+    adopted = _in_input_order(placed).withColumnsRenamed({"line_id": "txn_id", **export_columns(table.columns)})
     if "memo" not in adopted.columns:
         adopted = adopted.withColumn("memo", F.lit(None))
     return adopted.select(

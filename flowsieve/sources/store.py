@@ -3,9 +3,9 @@
 Nothing is overwritten or deleted. Each write goes to a new numbered folder below the output's location
 and counts only once its marker file exists, so readers see the old state or the new one::
 
-    accounts/00000001-full/             the whole table
-    accounts/00000002-part-batch-0/     the rows that a batch added or replaced
-    accounts/00000003-part-batch-1/     no marker: stopped halfway, and ignored
+    edges/00000001-full/                      the whole table
+    edges/00000002-upsert.src.dst-batch-0/    rows that replace those with the same src and dst
+    edges/00000003-upsert.src.dst-batch-1/    no marker: stopped halfway, and ignored
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,61 +22,69 @@ from pyspark.sql import functions as F
 from flowsieve.sources.folders import Folder
 
 MARKER = "_COMMITTED"
-MAX_UPSERT_PARTS = 16
+MAX_UNFOLDED_UPSERTS = 16
 
-_DIGITS = 8
-_FULL, _PART = "full", "part"
+_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|append|upsert(?:\.\w+)+)(?:-(?P<batch>[\w.-]+))?")
+
+
+class Version(NamedTuple):
+    name: str
+    number: str
+    kind: str
+    batch: str | None
 
 
 class Versions:
     """The numbered folders of one output. There must be only one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
+        self._path = path
         self._folder = Folder(spark, path)
 
-    def _names(self, suffix: str = "*") -> list[str]:
-        return self._folder.names(f"{'[0-9]' * _DIGITS}-{{{_FULL},{_PART}}}{suffix}")
+    def _attempts(self) -> list[Version]:
+        matches = map(_NAME.fullmatch, self._folder.names("[0-9]" * 8 + "-*"))
+        return [Version(match.string, **match.groupdict()) for match in matches if match]
+
+    def _is_committed(self, version: Version) -> bool:
+        return self._folder.contains(f"{version.name}/{MARKER}")
+
+    def exists(self) -> bool:
+        return any(map(self._is_committed, self._attempts()))
 
-    def _is_committed(self, name: str) -> bool:
-        return self._folder.contains(f"{name}/{MARKER}")
+    def has_batch(self, batch: str) -> bool:
+        return any(self._is_committed(version) for version in self._attempts() if version.batch == batch)
 
-    def current(self) -> list[str]:
-        """The folders that hold the present state: the last full one and all parts after it, in order."""
-        folders = []
-        for name in filter(self._is_committed, reversed(self._names())):
-            folders.insert(0, f"{self.path}/{name}")
-            if name.split("-")[1] == _FULL:
+    def current(self) -> list[Version]:
+        """The writes that make up the present state: the last full one and all after it, in order."""
+        newest_first = []
+        for version in filter(self._is_committed, reversed(self._attempts())):
+            newest_first.append(version)
+            if version.kind == "full":
                 break
-        return folders
+        if not newest_first:
+            raise FileNotFoundError(f"nothing has been published at {self._path}")
+        return newest_first[::-1]
+
+    def folder(self, version: Version) -> str:
+        return f"{self._path}/{version.name}"
 
     def latest(self) -> str:
         """The folder of the last finished write."""
-        folders = self.current()
-        if not folders:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return folders[-1]
-
-    def has_batch(self, batch: str | None) -> bool:
-        return batch is not None and any(map(self._is_committed, self._names(_batch_suffix(batch))))
+        return self.folder(self.current()[-1])
 
     @contextmanager
-    def publish(self, full: bool = True, batch: str | None = None) -> Iterator[str]:
+    def publish(self, kind: str = "full", batch: str | None = None) -> Iterator[str]:
         """Yields a new folder to write to, and commits it if the block ends without an error."""
-        number = 1 + max((int(name[:_DIGITS]) for name in self._names()), default=0)
-        name = f"{number:0{_DIGITS}d}-{_FULL if full else _PART}{_batch_suffix(batch)}"
-        yield f"{self.path}/{name}"
+        number = 1 + max((int(version.number) for version in self._attempts()), default=0)
+        name = "-".join(filter(None, [f"{number:08d}", kind, batch]))
+        if not _NAME.fullmatch(name):
+            raise ValueError(f"{name!r} needs key columns and a batch name made of letters, digits and '_'")
+        yield f"{self._path}/{name}"
         self._folder.touch(f"{name}/{MARKER}")
 
 
-def _batch_suffix(batch: str | None) -> str:
-    if batch is not None and not re.fullmatch(r"[\w.-]+", batch):
-        raise ValueError(f"a batch name takes letters, digits, '.', '_' and '-', unlike {batch!r}")
-    return "" if batch is None else f"-{batch}"
-
-
 class StoredTable:
-    """A Parquet table that can be replaced, appended to or, if it has a key, upserted into.
+    """A Parquet table that can be replaced, and either appended to or, given a key, upserted into.
 
     A write that names its ``batch`` takes effect once, however often it is repeated.
     """
@@ -86,15 +95,17 @@ class StoredTable:
         self._key = list(key)
 
     def exists(self) -> bool:
-        return bool(self._versions.current())
+        return self._versions.exists()
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the DataFrame."""
-        base, *parts = self._versions.current() or [self._versions.latest()]
-        if not (self._key and parts):
-            return self._spark.read.parquet(base, *parts)
-        stored = self._spark.read.parquet(base)
-        return self._overlay(stored, [self._spark.read.schema(stored.schema).parquet(part) for part in parts])
+        versions = self._versions.current()
+        first, *later = map(self._versions.folder, versions)
+        _, *key = versions[-1].kind.split(".")
+        if not (key and later):
+            return self._spark.read.parquet(first, *later)
+        base = self._spark.read.parquet(first)
+        return _overlay(base, [self._spark.read.schema(base.schema).parquet(folder) for folder in later], key)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publishes the rows as the whole table and returns them as read back."""
@@ -107,35 +118,36 @@ class StoredTable:
         return self.read() if self.exists() else self.replace(build())
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        self._write_once(rows, batch, full=False)
+        self._write_once(rows, "append", batch)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Inserts or replaces rows by key; the key must be unique and not null in ``rows``.
 
-        Only the given rows are written, until enough parts have gathered to be worth folding together.
+        Only the given rows are written, until enough upserts have gathered to be worth folding together.
         """
-        if not self._key:
-            raise ValueError(f"{self._versions.path} needs a key to upsert by")
-        fold = len(self._versions.current()) > MAX_UPSERT_PARTS
-        self._write_once(self._overlay(self.read(), [rows]) if fold else rows, batch, full=fold)
-
-    def _write_once(self, rows: DataFrame, batch: str | None, full: bool) -> None:
-        if not self._versions.has_batch(batch):
-            with self._versions.publish(full, batch) as folder:
+        if self.exists() and len(self._versions.current()) > MAX_UNFOLDED_UPSERTS:
+            self._write_once(_overlay(self.read(), [rows], self._key), "full", batch)
+        else:
+            self._write_once(rows, ".".join(["upsert", *self._key]), batch)
+
+    def _write_once(self, rows: DataFrame, kind: str, batch: str | None) -> None:
+        if batch is None or not self._versions.has_batch(batch):
+            with self._versions.publish(kind, batch) as folder:
                 rows.write.parquet(folder)
 
-    def _overlay(self, base: DataFrame, parts: list[DataFrame]) -> DataFrame:
-        """The base with the parts' rows in place of its own; for each key the last part wins."""
-        changes = parts[0]
-        if len(parts) > 1:
-            numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
-            changes = (
-                reduce(DataFrame.unionByName, numbered)
-                .groupBy(*self._key)
-                .agg(F.max_by(F.struct(*base.columns), "_part").alias("_row"))
-                .select("_row.*")
-            )
-        return base.join(changes, self._key, "left_anti").unionByName(changes).select(*base.columns)
+
+def _overlay(base: DataFrame, upserts: list[DataFrame], key: list[str]) -> DataFrame:
+    """The base with the upserted rows in place of its own; for each key the last one wins."""
+    changes = upserts[0]
+    if len(upserts) > 1:
+        numbered = (rows.withColumn("_number", F.lit(number)) for number, rows in enumerate(upserts))
+        changes = (
+            reduce(DataFrame.unionByName, numbered)
+            .groupBy(*key)
+            .agg(F.max_by(F.struct(*base.columns), "_number").alias("_row"))
+            .select("_row.*")
+        )
+    return base.join(changes, key, "left_anti").unionByName(changes).select(*base.columns)
 
 
 def publish(rows: DataFrame, output: str, name: str) -> DataFrame:
@@ -143,7 +155,7 @@ def publish(rows: DataFrame, output: str, name: str) -> DataFrame:
     return StoredTable(rows.sparkSession, f"{output}/{name}").replace(rows)
 
 
-def read_table(spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataFrame:
-    """Reads a table that a job has published, or else plain Parquet. An upserted table needs its key."""
-    table = StoredTable(spark, path, key)
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a table that a job has published, or else plain Parquet."""
+    table = StoredTable(spark, path)
     return table.read() if table.exists() else spark.read.parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from flowsieve import schema
 from flowsieve.schema import require_schema
@@ -10,20 +11,21 @@ from flowsieve.sources.exports import adopt_export_table, has_export_columns
 from flowsieve.sources.store import read_table
 
 
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Typed payments, under the library's column names or those of an export's header."""
-    table = read_table(spark, path, key=["txn_id"])
+def _read_payments(spark: SparkSession, path: str, expected: StructType) -> DataFrame:
+    table = read_table(spark, path)
     if has_export_columns(table):
         table = adopt_export_table(table)
-    return require_schema(table, schema.PAYMENT_SCHEMA, path).select(*schema.PAYMENT_COLUMNS)
+    return require_schema(table, expected, path).select(*expected.names)
+
+
+def read_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Typed payments, under the library's column names or those of an export's header."""
+    return _read_payments(spark, path, schema.PAYMENT_SCHEMA)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """Payments with their nine graph features."""
-    table = read_table(spark, path)
-    if has_export_columns(table):
-        table = adopt_export_table(table)
-    return require_schema(table, schema.ENRICHED_SCHEMA, path).select(*schema.ENRICHED_SCHEMA.names)
+    """Like ``read_transactions``, for payments that already have their nine graph features."""
+    return _read_payments(spark, path, schema.ENRICHED_SCHEMA)
 
 
 def read_monitor_scores(spark: SparkSession, path: str) -> DataFrame:

@@ -30,7 +30,8 @@ def alert_on_feed(spark: SparkSession, feed: Feed, history: str, output: str) ->
 
 def _known_accounts(payments: DataFrame) -> DataFrame:
     assignment = connected_components(payments)
-    return with_component_columns(assignment, component_flags(payments, assignment).select("component_id", "flagged_count"))
+    flags = component_flags(payments, assignment).select("component_id", "flagged_count")
+    return with_component_columns(assignment, flags)
 
 
 def _alerts(payments: DataFrame, known: DataFrame) -> DataFrame:

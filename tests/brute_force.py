@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+import numpy as np
+
 
 def random_pairs(seed, accounts, edges, prefix="a"):
     rng = random.Random(seed)
@@ -63,3 +65,29 @@ def roc_area(rows):
         for other, other_count in clean.items()
     )
     return right / (flagged.total() * clean.total()) if flagged and clean else None
+
+
+def log_loss(margins):
+    return np.logaddexp(0, -margins).mean()
+
+
+def hinge_loss(margins):
+    return np.maximum(0, 1 - margins).mean()
+
+
+def lowest_loss(loss, values, labels):
+    """The least that a linear model can reach. The hinge is approached through ever sharper logistic curves."""
+    signed = np.column_stack([np.ones(len(labels)), values / values.std(0).clip(1e-12)]) * (2 * labels - 1)[:, None]
+    weights = np.zeros(signed.shape[1])
+    for offset, sharpness in [(0, 1)] if loss is log_loss else [(1, 3**power) for power in range(6)]:
+        for _ in range(20):
+            weights = _newton_step(signed * sharpness, offset * sharpness, weights)
+    return loss(signed @ weights)
+
+
+def _newton_step(signed, offset, weights):
+    wrong = np.exp(-np.logaddexp(0, signed @ weights - offset))
+    curvature, slope = signed.T @ (signed * (wrong * (1 - wrong))[:, None]), signed.T @ wrong
+    dampings = (10.0**power * np.eye(len(weights)) for power in range(-4, 10))
+    tries = (weights + np.linalg.solve(curvature + damping, slope) for damping in dampings)
+    return min(tries, key=lambda tried: log_loss(signed @ tried - offset))

@@ -112,4 +112,5 @@ def by_key(rows, key):
 
 def tuples(rows, *columns):
     """The sorted values of some or all of a DataFrame's columns."""
-    return sorted(map(tuple, rows.select(*columns or ["*"]).collect()), key=lambda row: [(v is not None, v) for v in row])
+    collected = rows.select(*columns or ["*"]).collect()
+    return sorted(map(tuple, collected), key=lambda row: [(cell is not None, cell) for cell in row])

@@ -1,9 +1,9 @@
 from functools import partial
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
-from flowsieve.operators import centrality, in_task, path_search
+from flowsieve.operators import centrality, in_task, path_estimates, path_search
 from flowsieve.operators.centrality import AccountGraph, account_centrality
 from flowsieve.operators.cycles import strong_components
 from flowsieve.operators.regions import cut_at_hubs
@@ -110,7 +110,8 @@ def test_small_sketches_estimate_closeness(spark, setting):
     setting(ROWS_PER_TASK_SETTING, "400")
     pairs = with_leaves(web(700))
     edges = edge_table(spark, pairs)
-    estimated = by_key(account_centrality(edges, partial(path_search.sketched_distance_sums, precision=9)), "account")
+    search = partial(path_estimates.sketched_distance_sums, precision=9)
+    estimated = by_key(account_centrality(edges, search), "account")
     setting(ROWS_PER_TASK_SETTING, "1000000")
     exact = by_key(account_centrality(edges, refuse), "account")
     errors = [abs(estimated[account].closeness / row.closeness - 1) for account, row in exact.items() if row.closeness]
@@ -118,10 +119,11 @@ def test_small_sketches_estimate_closeness(spark, setting):
     assert all(estimated[account].closeness == 0 for account, row in exact.items() if not row.closeness)
 
 
+@patch.object(path_search, "_PAIRS_PER_TASK_ROW", 5000)
 def largest_sampling_error(spark, setting, pairs, samples):
-    """The worst miss of a sampled search as a share of the largest exact value."""
+    """The worst miss of a sampled search, run in one batch, as a share of the largest exact value."""
     setting(ROWS_PER_TASK_SETTING, "1000")
-    edges, search = edge_table(spark, pairs), partial(path_search.sampled_path_sums, samples=samples)
+    edges, search = edge_table(spark, pairs), partial(path_estimates.sampled_path_sums, samples=samples)
     estimated = dict(tuples(path_sums(edges, search), "account", "path_share"))
     setting(ROWS_PER_TASK_SETTING, "1000000")
     exact = dict(tuples(path_sums(edges, refuse), "account", "path_share"))
@@ -141,7 +143,7 @@ def test_the_sample_grows_until_an_even_web_is_estimated_well(spark, setting):
 
 def test_estimates_are_exact_while_sketch_and_sample_hold_everything(spark, tiny_tasks):
     pairs = with_leaves(web(25))
-    assert_exact(path_sums(edge_table(spark, pairs), path_search.estimated_path_sums), pairs)
+    assert_exact(path_sums(edge_table(spark, pairs), path_estimates.estimated_path_sums), pairs)
 
 
 def test_estimates_are_exact_where_no_account_reaches_far(spark, awkward_data):

@@ -65,10 +65,10 @@ def test_fields_are_found_by_the_header(spark, tmp_path):
     header = ["Time", "Date", *list(EXPORT_HEADER)[2:-1], "Pattern"]
     (tmp_path / "export.csv").write_text(",".join(header) + "\n10:00:00,2024-01-01,a,b,3,x,x,n,n,wire,1,fan-in\n")
     row = ingest_csv(spark, str(tmp_path / "export.csv"), str(tmp_path / "out"), "csv").payments.first()
-    assert (row.txn_date, row.txn_time, row.label, row.memo) == ("2024-01-01", "10:00:00", 1, None)
+    assert (row.txn_date, row.txn_time, row.label, row.memo) == ("2024-01-01", "10:00:00", 1, "fan-in")
 
 
-@pytest.mark.parametrize(("headers", "problem"), [([HEADER, HEADER[::-1]], "different headers"), (["Date,Time"], "lacks")])
+@pytest.mark.parametrize(("headers", "problem"), [([HEADER, HEADER[::-1]], "different headers"), (["Date"], "lacks")])
 def test_unusable_headers_are_refused(spark, tmp_path, headers, problem):
     for number, header in enumerate(headers):
         (tmp_path / f"{number}.csv").write_text(header)

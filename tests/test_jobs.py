@@ -68,11 +68,13 @@ def test_drilling_into_the_most_flagged_network(spark, small_payments, tmp_path,
     assert tuples(pictures["flagged"].nodes, "account") == [(account,) for account in flagged]
     (summary,) = read_table(spark, f"{tmp_path}/summary").toArrow().to_pylist()
     assert (summary["node_count"], summary["edge_count"], summary["flagged_edges"]) == (3, 2, len(flagged) - 1)
-    assert [summary["first_flagged"], summary["last_flagged"]] == [datetime(2024, 3, day, 9, tzinfo=UTC) for day in (1, 2)]
+    assert summary["first_flagged"] == datetime(2024, 3, 1, 9, tzinfo=UTC)
+    assert summary["last_flagged"] == datetime(2024, 3, 2, 9, tzinfo=UTC)
 
 
 def test_drilling_into_a_network_by_number(spark, small_payments, tmp_path):
-    assert tuples(export_subgraph(spark, small_payments, str(tmp_path), 2)["full"].edges, "src", "dst") == [("b1", "b2")]
+    second = export_subgraph(spark, small_payments, str(tmp_path), 2)
+    assert tuples(second["full"].edges, "src", "dst") == [("b1", "b2")]
     assert export_subgraph(spark, small_payments, str(tmp_path), 3)["full"].nodes.isEmpty()
     with pytest.raises(ValueError, match="component_no must be at least 1"):
         export_subgraph(spark, small_payments, str(tmp_path), 0)

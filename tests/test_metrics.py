@@ -67,7 +67,8 @@ def test_few_counterparties_are_counted_exactly(spark, awkward_data):
 @pytest.mark.parametrize("payers", [3000, 50_000])
 def test_many_counterparties_are_estimated_whatever_the_repeats_and_layout(spark, payers):
     def estimate(rows, partitions):
-        payments = spark.range(0, rows, 1, partitions).selectExpr(f"string(id % {payers}) AS sender", "'hub' AS receiver")
+        ids = spark.range(0, rows, 1, partitions)
+        payments = ids.selectExpr(f"string(id % {payers}) AS sender", "'hub' AS receiver")
         return estimate_counterparties(payments).where("account = 'hub'").first().payers_estimate
 
     assert estimate(payers, 1) == estimate(3 * payers, 7) == pytest.approx(payers, rel=0.1)

@@ -14,7 +14,7 @@ from flowsieve.operators.timeline import split_point, time_split
 from flowsieve.plans import classification
 from flowsieve.plans.shared_sql import LINKED, SPLIT, account_features, enriched, statement
 from tests import awkward
-from tests.brute_force import roc_area
+from tests.brute_force import hinge_loss, log_loss, lowest_loss, roc_area
 from tests.support import by_key, frame, payment, run_sql, tuples, write_tables
 
 
@@ -22,7 +22,8 @@ from tests.support import by_key, frame, payment, run_sql, tuples, write_tables
 def kept(shared_data):
     """The usable payments with their side of the split and their graph features."""
     select = "SELECT * FROM enriched WHERE isfinite(amount) AND label IN (0, 1)"
-    return run_sql(statement(LINKED, SPLIT, account_features("linked"), enriched("split"), select), shared_data).to_pandas()
+    sql = statement(LINKED, SPLIT, account_features("linked"), enriched("split"), select)
+    return run_sql(sql, shared_data).to_pandas()
 
 
 def feature_values(rows, name):
@@ -30,15 +31,11 @@ def feature_values(rows, name):
     return (rows[column] == value if is_category else rows[column]).to_numpy(float)
 
 
-def lowest_log_loss(values, labels):
-    """The loss at the optimum, by Newton's method on standardised columns."""
-    design = np.column_stack([np.ones(len(labels)), (values - values.mean(0)) / values.std(0).clip(1e-12)])
-    weights = np.zeros(design.shape[1])
-    for _ in range(25):
-        chance = 1 / (1 + np.exp(-design @ weights))
-        curvature = design.T @ (design * (chance * (1 - chance))[:, None]) + np.eye(len(weights)) * 0.01
-        weights -= np.linalg.solve(curvature, design.T @ (chance - labels)) / 2
-    return np.logaddexp(0, (1 - 2 * labels) * (design @ weights)).mean()
+def lowest_baseline_loss(loss, kept):
+    train = kept[kept.is_train]
+    slots = [f"{column}={value}" for column in BASELINE.categories for value in train[column].dropna().unique()]
+    values = np.column_stack([feature_values(train, name) for name in ["amount", *slots]])
+    return lowest_loss(loss, values, train.label.to_numpy())
 
 
 def sides(scores, kept, threshold=0.5):
@@ -50,9 +47,11 @@ def sides(scores, kept, threshold=0.5):
 
 
 def test_unseen_and_null_categories_leave_their_block_empty(spark):
-    kinds = ["wire", "card", "card", "", None]
-    train = frame(spark, (payment(n, "a", "b", payment_type=kind, sender_location=None) for n, kind in enumerate(kinds)))
-    test = frame(spark, (payment(n, "a", "b", payment_type=kind) for n, kind in enumerate(["card", "", "wire", "new", None])))
+    def of_types(*kinds, **changes):
+        return frame(spark, (payment(n, "a", "b", payment_type=kind, **changes) for n, kind in enumerate(kinds)))
+
+    train = of_types("wire", "card", "card", "", None, sender_location=None)
+    test = of_types("card", "", "wire", "new", None)
     encoding = Encoding.fit(train)
     assert [name for _, name in tuples(encoding.slot_names(BASELINE))][3:] == [
         "receiver_location=north",
@@ -69,15 +68,14 @@ def test_vectors_hold_the_listed_slot_values_even_with_a_large_vocabulary(spark,
     encoding = Encoding.fit(rows.where("txn_id < 3000"))
     listed = tuples(encoding.slot_values(rows, BASELINE).where("slot_value != 0"), "txn_id", "slot", "slot_value")
     vectors = encoding.assemble(rows, BASELINE).collect()
-    assert listed == sorted((row.txn_id, *entry) for row in vectors for entry in enumerate(row.features.toArray()) if entry[1])
+    held = [(row.txn_id, slot, value) for row in vectors for slot, value in enumerate(row.features.toArray()) if value]
+    assert listed == sorted(held)
 
 
 def test_logistic_regression(spark, shared_data, kept):
     train, test = sides(classification.logistic_regression_scores(spark, shared_data), kept)
-    rows = kept[kept.is_train]
-    names = ["amount", *(f"{column}={value}" for column in BASELINE.categories for value in rows[column].dropna().unique())]
-    lowest = lowest_log_loss(np.column_stack([feature_values(rows, name) for name in names]), rows.label.to_numpy())
-    assert -mean(np.log(row.score if row.label else 1 - row.score) for row in train) == pytest.approx(lowest, abs=0.001)
+    loss = -mean(np.log(row.score if row.label else 1 - row.score) for row in train)
+    assert loss == pytest.approx(lowest_baseline_loss(log_loss, kept), abs=0.001)
     assert roc_area(test) > 0.65
 
 
@@ -97,10 +95,10 @@ def test_random_forest(spark, shared_data, kept):
     assert roc_area(test) > 0.65
 
 
-def test_the_svm_does_no_worse_than_calling_everything_clean(spark, shared_data, kept):
+def test_linear_svm(spark, shared_data, kept):
     train, _ = sides(classification.linear_svm_scores(spark, shared_data), kept, threshold=0)
-    hinge_loss = mean(max(0, 1 - (2 * row.label - 1) * row.score) for row in train)
-    assert hinge_loss < 2 * mean(row.label for row in train) + 0.001
+    loss = hinge_loss(np.array([(2 * row.label - 1) * row.score for row in train]))
+    assert loss == pytest.approx(lowest_baseline_loss(hinge_loss, kept), abs=0.005)
 
 
 def test_weighting_gives_both_classes_equal_say(spark, shared_data, kept):
@@ -154,8 +152,8 @@ def test_named_coefficients_reproduce_a_good_fit(spark, shared_data, kept):
     for model, rows in ranked_by_model(classification.linear_coefficients(spark, shared_data), "coefficient").items():
         values = np.column_stack([feature_values(train, row.feature_name) for row in rows])
         margins[model] = (2 * labels - 1) * (values @ [row.coefficient for row in rows] + rows[0].intercept)
-    assert np.logaddexp(0, -margins["logistic_regression"]).mean() == pytest.approx(lowest_log_loss(values, labels), abs=0.005)
-    assert np.maximum(0, 1 - margins["linear_svm"]).mean() < 2 * labels.mean() + 0.001
+    for model, loss in {"logistic_regression": log_loss, "linear_svm": hinge_loss}.items():
+        assert loss(margins[model]) == pytest.approx(lowest_loss(loss, values, labels), abs=0.005)
 
 
 def test_neither_test_rows_nor_row_order_change_a_model(spark, awkward_data, tmp_path):
@@ -174,7 +172,8 @@ def test_neither_test_rows_nor_row_order_change_a_model(spark, awkward_data, tmp
 
 @pytest.mark.parametrize("model", ["logistic_regression", "decision_tree", "random_forest", "linear_svm"])
 def test_each_model_separates_what_is_separable_and_survives_saving(spark, tmp_path, model):
-    rows = frame(spark, (payment(n, "a", "b", amount=n % 2 * 900.0 + n, payment_type="xy"[n % 2], label=n % 2) for n in range(60)))
+    classes = [{"amount": 20.0, "payment_type": "card", "label": 0}, {"amount": 900.0, "label": 1}]
+    rows = frame(spark, (payment(n, "a", "b", **classes[n % 2]) for n in range(60)))
     rows = model_input(time_split(rows, split_point(rows)))
     fitted = TrainingSet.encode(rows.where("is_train"), BASELINE).fit(model)
     fitted.save(str(tmp_path))

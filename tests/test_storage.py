@@ -35,12 +35,12 @@ def test_nothing_at_the_location_is_ever_removed(spark, tmp_path):
 
 
 def test_upserts_keep_the_last_row_per_key_and_are_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_UPSERT_PARTS", 2)
+    monkeypatch.setattr(store, "MAX_UNFOLDED_UPSERTS", 2)
     table, expected = StoredTable(spark, str(tmp_path), key=["key"]), {}
     for change in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {"b": None}, {"a": 4}, {}):
         table.upsert(rows(spark, **change))
         expected |= change
-        assert tuples(table.read()) == sorted(expected.items())
+        assert tuples(store.read_table(spark, str(tmp_path))) == sorted(expected.items())
     assert len(store.Versions(spark, str(tmp_path)).current()) == 2
 
 
