@@ -9,12 +9,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsieve.arguments import InputError
 from flowsieve.jobs import experiments, features, ingest, monitors, scoring, triage, updates
 from flowsieve.models.classifiers import ESTIMATORS
 from flowsieve.models.encoding import FEATURE_SETS
 from flowsieve.operators.edges import EDGE_POLICIES
 from flowsieve.plans.catalog import named_queries
 from flowsieve.session import session_builder
+from flowsieve.sources.exports import EXPORT_FORMATS
 from flowsieve.sources.reports import REPORT_FORMATS, write_report
 from flowsieve.streaming import alerts, tables
 from flowsieve.streaming.feed import Feed
@@ -34,6 +36,7 @@ JOBS: tuple[Callable, ...] = (
     experiments.run_experiment,
     experiments.compare_feature_sets,
     experiments.walk_forward,
+    experiments.validate_across_networks,
     experiments.tune_depth,
     scoring.train_detector,
     scoring.score_transactions,
@@ -63,17 +66,17 @@ OPTIONS: dict[str, dict] = {
     "history": {"help": "location of the stored payments"},
     "detector": {"help": "output location of train-detector"},
     "feed": {"help": "Parquet file, or folder in which such files arrive"},
-    "source_format": {"choices": ("csv", "lines"), "help": "CSV files, or a Parquet table of their lines"},
+    "source_format": {"choices": EXPORT_FORMATS, "help": "CSV files, or a Parquet table of their lines"},
     "n": {"type": int, "help": "how many of the largest networks to report"},
     "component_no": {"type": int, "help": "number of the network, from 1"},
     "policy": {"choices": EDGE_POLICIES, "help": "whether an edge's last payment or any payment flags it"},
     "by_month": {"action": "store_true", "help": "partition the table by month"},
     "estimate": {"action": "store_true", "help": "estimate centrality where exact values are too costly"},
-    "feature_set": {"choices": [each.name for each in FEATURE_SETS], "help": "what the models see"},
+    "feature_set": {"choices": list(FEATURE_SETS), "help": "what the models see"},
     "leak_free": {"action": "store_true", "help": "build graph features from the training period only"},
     "enriched": {"action": "store_true", "help": "the source already has the graph features"},
     "model": {"choices": list(ESTIMATORS), "help": "the classifier to train"},
-    "folds": {"type": int, "help": "number of test periods"},
+    "folds": {"type": int, "help": "number of test sets"},
     "depths": {"type": int, "nargs": "+", "help": "the depths to compare"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "data_dir": {"help": "folder that holds the tables as <table>.parquet"},
@@ -107,4 +110,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "feed" in arguments:
         arguments["feed"] = Feed(arguments["feed"], arguments.pop("files_per_batch"), arguments.pop("poll_seconds"))
     job = arguments.pop("job")
-    job(session_builder(f"flowsieve {job.__name__}").getOrCreate(), **arguments)
+    try:
+        job(session_builder(f"flowsieve {job.__name__}").getOrCreate(), **arguments)
+    except (InputError, FileNotFoundError) as refusal:
+        raise SystemExit(f"flowsieve: {refusal}") from None

@@ -20,7 +20,7 @@ class Ingested(NamedTuple):
     file_counts: DataFrame
 
 
-def ingest_csv(spark: SparkSession, source: str, output: str, source_format: str = "lines") -> Ingested:
+def ingest_csv(spark: SparkSession, source: str, output: str, source_format: str = "csv") -> Ingested:
     """Turns CSV exports into typed payments, and sets bad lines aside with their reason.
 
     The source holds ``csv`` files or a table of their ``lines``. Publishes ``payments``, ``quarantine``

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.common import is_finite
-from flowsieve.jobs.experiments import model_input
 from flowsieve.jobs.ingest import INGEST_TABLES, ingest_csv
-from flowsieve.models.classifiers import Classifier, TrainingSet
+from flowsieve.models.classifiers import Classifier, TrainingSet, model_input
 from flowsieve.models.encoding import MULTIMODAL
-from flowsieve.operators.changes import delivered_once
+from flowsieve.operators.changes import accounts_in_batch, delivered_once
 from flowsieve.operators.components import connected_components
-from flowsieve.operators.features import account_features, enrich_from_history, enrich_transactions
+from flowsieve.operators.features import account_features, enrich_transactions, split_and_enrich
 from flowsieve.operators.skew import lookup
-from flowsieve.operators.timeline import split_point, time_split
+from flowsieve.operators.timeline import split_point
 from flowsieve.session import run_concurrently
+from flowsieve.sources.scratch import checkpoint
 from flowsieve.sources.store import StoredTable, Versions, publish
 from flowsieve.sources.tables import read_transactions
 
@@ -36,8 +36,9 @@ class Detector:
         return cls(Classifier.load(spark, folder), spark.read.parquet(f"{folder}/accounts"))
 
     def score(self, payments: DataFrame) -> DataFrame:
-        """The payments that have a finite amount, with their graph features, score and prediction."""
-        return self.classifier.score(enrich_transactions(payments.where(is_finite(F.col("amount"))), self.accounts))
+        """The payments of a batch that have a finite amount, with their graph features, score and prediction."""
+        scorable = payments.where(is_finite(F.col("amount")))
+        return self.classifier.score(enrich_transactions(scorable, accounts_in_batch(self.accounts, scorable)))
 
 
 def unscorable(payments: DataFrame) -> DataFrame:
@@ -60,16 +61,16 @@ def score_transactions(spark: SparkSession, source: str, detector: str, output:
 
     Publishes ``scores`` (which it returns), and as ``unscored`` the payments without a finite amount.
     """
-    payments = delivered_once(read_transactions(spark, source))
-    scores, _ = run_concurrently(
+    loaded, payments = run_concurrently(
         spark,
-        lambda: publish(Detector.load(spark, detector).score(payments), output, "scores"),
-        lambda: publish(unscorable(payments), output, "unscored"),
+        lambda: Detector.load(spark, detector),
+        lambda: checkpoint(delivered_once(read_transactions(spark, source))),
     )
-    return scores
+    publish(unscorable(payments), output, "unscored")
+    return publish(loaded.score(payments), output, "scores")
 
 
-def alerts_from_exports(spark: SparkSession, source: str, output: str, source_format: str = "lines") -> DataFrame:
+def alerts_from_exports(spark: SparkSession, source: str, output: str, source_format: str = "csv") -> DataFrame:
     """Runs the whole chain from CSV exports to alerts on their latest fifth.
 
     Publishes what ingest does, then ``components``, ``enriched``, ``model``, ``scores`` (which it
@@ -86,7 +87,7 @@ def alerts_from_exports(spark: SparkSession, source: str, output: str, source_fo
     components, enriched = run_concurrently(
         spark,
         lambda: stage("components", lambda: connected_components(payments)),
-        lambda: stage("enriched", lambda: _split_and_enrich(payments)),
+        lambda: stage("enriched", lambda: split_and_enrich(payments, split_point(payments))),
     )
     saved_model = Versions(spark, f"{output}/model")
     if not saved_model.exists():
@@ -97,11 +98,6 @@ def alerts_from_exports(spark: SparkSession, source: str, output: str, source_fo
     return scores
 
 
-def _split_and_enrich(payments: DataFrame) -> DataFrame:
-    cut = split_point(payments)
-    return time_split(enrich_from_history(payments, cut), cut)
-
-
 def _score_test_period(enriched: DataFrame, components: DataFrame, model_folder: str) -> DataFrame:
     test = lookup(enriched.where("NOT is_train"), components.withColumnRenamed("account", "sender"), "sender", "txn_id")
     scored = Classifier.load(enriched.sparkSession, model_folder).score(test)

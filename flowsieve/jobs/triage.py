@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.arguments import require_at_least
 from flowsieve.jobs.ingest import ingest_csv
 from flowsieve.operators import triage
 from flowsieve.operators.components import link_components, tag_components
@@ -22,15 +23,13 @@ class Picture(NamedTuple):
     edges: DataFrame
 
 
-def triage_exports(
-    spark: SparkSession, source: str, output: str, n: int = 5, source_format: str = "lines"
-) -> DataFrame:
+def triage_exports(spark: SparkSession, source: str, output: str, n: int = 5, source_format: str = "csv") -> DataFrame:
     """Groups the accounts of CSV exports into networks and reports the n largest, ties included.
 
     Publishes what ingest does, and ``components``, ``top_components`` (which it returns),
     ``flagged_components`` and the one-row ``summary``.
     """
-    triage.require_positive("n", n)
+    require_at_least(1, n=n)
     payments = ingest_csv(spark, source, output, source_format).payments
     edges = checkpoint(collapse_edges(payments))
     assignment = link_components(edges)
@@ -59,7 +58,7 @@ def export_subgraph(
     ``full_edges``, ``flagged_nodes`` and ``flagged_edges``.
     """
     if component_no is not None:
-        triage.require_positive("component_no", component_no)
+        require_at_least(1, component_no=component_no)
     payments = read_transactions(spark, source)
     edges = checkpoint(collapse_edges(payments))
     assignment = link_components(edges)

@@ -18,11 +18,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.arguments import InputError, require_one_of
 from flowsieve.functions.common import is_binary, is_finite
-from flowsieve.models.encoding import Encoding, FeatureSet, nominal
+from flowsieve.models.encoding import MULTIMODAL, Encoding, FeatureSet, nominal
 from flowsieve.session import run_concurrently, task_count
 from flowsieve.sources.local import small_table
-from flowsieve.sources.scratch import checkpoint_as_laid_out
+from flowsieve.sources.scratch import checkpoint, checkpoint_as_laid_out
 
 SEED = 20_240_101
 
@@ -40,9 +41,11 @@ ESTIMATORS = {
 _DESCRIPTION_SCHEMA = "model string, name string, numeric array<string>, categories array<string>, top_features int"
 
 
-def usable_rows(payments: DataFrame) -> DataFrame:
-    """The payments that a model can learn from or be tested on: a finite amount, and label 0 or 1."""
-    return payments.where(is_finite(F.col("amount")) & is_binary(F.col("label")))
+def model_input(payments: DataFrame, *carry: str) -> DataFrame:
+    """Stores the usable payments, those with a finite amount and label 0 or 1, with only what a model needs."""
+    wanted = ("txn_id", "is_train", "label", *MULTIMODAL.columns)
+    usable = payments.where(is_finite(F.col("amount")) & is_binary(F.col("label")))
+    return checkpoint(usable.select(*(name for name in wanted if name in payments.columns), *carry))
 
 
 @dataclass(frozen=True)
@@ -111,7 +114,7 @@ class TrainingSet:
         """
         size = train.count()
         if not size:
-            raise ValueError("no training row has both a finite amount and a label of 0 or 1")
+            raise InputError("no training row has both a finite amount and a label of 0 or 1")
         encoding = encoding or Encoding.fit(train)
         laid_out = (
             encoding.index(train, features.categories)
@@ -129,8 +132,7 @@ class TrainingSet:
 
     def fit(self, model: str, **overrides: Any) -> Classifier:
         """Fits one of ``ESTIMATORS``; ``overrides`` are Spark ML parameters."""
-        if model not in ESTIMATORS:
-            raise ValueError(f"the model must be one of {list(ESTIMATORS)}, not {model!r}")
+        require_one_of(ESTIMATORS, model=model)
         weighting = {"weightCol": "weight"} if "weight" in self.vectors.columns else {}
         estimator, vectors = ESTIMATORS[model](**weighting, **overrides), self.vectors
         if estimator.hasParam("maxIter"):

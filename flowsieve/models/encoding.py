@@ -39,14 +39,7 @@ class FeatureSet:
 BASELINE = FeatureSet("baseline", ("amount",), CATEGORY_COLUMNS)
 GRAPH = FeatureSet("graph", GRAPH_FEATURES, (), top_features=8)
 MULTIMODAL = FeatureSet("multimodal", ("amount", *GRAPH_FEATURES), CATEGORY_COLUMNS)
-FEATURE_SETS = (BASELINE, GRAPH, MULTIMODAL)
-
-
-def feature_set_named(name: str) -> FeatureSet:
-    for features in FEATURE_SETS:
-        if features.name == name:
-            return features
-    raise ValueError(f"the feature set must be one of {[features.name for features in FEATURE_SETS]}, not {name!r}")
+FEATURE_SETS = {features.name: features for features in (BASELINE, GRAPH, MULTIMODAL)}
 
 
 def nominal(values: int) -> dict:

@@ -57,8 +57,13 @@ class AccountGraph:
     def of(cls, edges: DataFrame) -> AccountGraph:
         """Prepares a stored table of distinct edges."""
         links = without_loops(edges).select("src", "dst")
-        steps = lambda: link_components(edges), lambda: _leaf_roles(links), lambda: find_hot_keys(links, "src", "dst")
-        return cls(links, *run_concurrently(edges.sparkSession, *steps))
+        assignment, roles, hot = run_concurrently(
+            edges.sparkSession,
+            lambda: link_components(edges),
+            lambda: _leaf_roles(links),
+            lambda: find_hot_keys(links, "src", "dst"),
+        )
+        return cls(links, assignment, roles, hot)
 
 
 def account_centrality(edges: DataFrame, far_search: FarSearch = exact_path_sums) -> DataFrame:
@@ -152,11 +157,14 @@ def _search_in_tasks(edges: DataFrame, task: list[str], max_steps: float) -> Dat
         return region_path_sums(region, max_steps)
 
     sums = "account string, reach_count long, distance_sum long, path_share double"
-    # The explicit partition count stops Spark from merging partitions that are small but costly.
+    # Placing the groups by number spreads them evenly, and stops Spark from merging small but costly ones.
+    partitions = shuffle_partitions(edges.sparkSession)
+    place = F.pmod(sum(F.col(name) % partitions for name in task), F.lit(partitions)).cast("int")
     return (
         edges.select(*task, "src", "dst", "src_feeders", "dst_drains", "start_lot")
-        .repartition(shuffle_partitions(edges.sparkSession), *task)
-        .groupBy(*task)
+        .withColumn("place", place)
+        .repartitionById(partitions, "place")
+        .groupBy("place", *task)
         .applyInArrow(search, f"{sums}, region long, searched_to double")
     )
 

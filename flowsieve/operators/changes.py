@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.common import is_binary
-from flowsieve.operators.edges import accounts, edge_list
+from flowsieve.operators.edges import linked_payments
 from flowsieve.operators.features import account_features
 from flowsieve.operators.in_task import first_deliveries
 from flowsieve.operators.skew import lookup
 from flowsieve.schema import PAYMENT_COLUMNS
+from flowsieve.sources.scratch import checkpoint
 
 
 def delivered_once(feed: DataFrame) -> DataFrame:
@@ -26,6 +27,12 @@ def _stored_among(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.join(batch.select("txn_id").distinct(), "txn_id", "left_semi")
 
 
+def accounts_in_batch(per_account: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stores the rows of the accounts that a batch names, so that outer joins need not shuffle all the others."""
+    named = batch.select(F.explode(F.array("sender", "receiver")).alias("account")).distinct()
+    return checkpoint(per_account.join(named, "account", "left_semi"))
+
+
 def unseen_payments(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of a batch, which has each id once, whose ``txn_id`` is not stored yet."""
     return batch.join(_stored_among(stored, batch), "txn_id", "left_anti")
@@ -70,7 +77,7 @@ def unusable_reviews(stored: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def refreshed_features(features: DataFrame, history: DataFrame, new_payments: DataFrame) -> DataFrame:
     """New features for the accounts of every network that the new payments touch or found."""
-    touched = features.join(accounts(edge_list(new_payments)), "account", "left_semi").select("component_id").distinct()
+    touched = accounts_in_batch(features, linked_payments(new_payments)).select("component_id").distinct()
     members = lookup(features, touched, "component_id", "account", "left_semi").selectExpr("account AS sender")
     earlier = lookup(history, members, "sender", "txn_id", "left_semi")
     return account_features(earlier.unionByName(new_payments))

@@ -57,7 +57,7 @@ def link_components(links: DataFrame) -> DataFrame:
 def _deal(links: DataFrame, tasks: int, hot: HotKeys, seed: int) -> DataFrame:
     """Sends each link to the task of one of its ends, drawn by lot. A hot account wins only against another."""
     lots = {end: F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}
-    unless_hot = [F.when(hot.tasks_for(end) == 1, lot) for end, lot in lots.items()]
+    unless_hot = [F.when(~hot.is_hot(end), lot) for end, lot in lots.items()]
     return links.repartition(tasks, F.coalesce(F.least(*unless_hot), F.least(*lots.values())))
 
 

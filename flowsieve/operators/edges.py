@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.arguments import require_one_of
 from flowsieve.functions.common import has_both_accounts, is_flagged, total
 
 EDGE_POLICIES = ("last", "any")
@@ -81,8 +82,7 @@ def classify_edges(edges: DataFrame, policy: str = "last") -> DataFrame:
     Under the policy ``last`` the last payment decides, so a clean one hides earlier laundering; under
     ``any`` one flagged payment is enough.
     """
-    if policy not in EDGE_POLICIES:
-        raise ValueError(f"policy must be one of {EDGE_POLICIES}, not {policy!r}")
+    require_one_of(EDGE_POLICIES, policy=policy)
     ever_flagged = F.col("flagged_count") > 0
     flagged = ever_flagged if policy == "any" else F.col("last_label").eqNullSafe(1)
     edge_class = F.when(flagged, "flagged").when(F.col("last_label") == 0, "clean").otherwise("unknown")

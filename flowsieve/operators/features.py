@@ -13,7 +13,7 @@ from flowsieve.operators.components import with_component_columns
 from flowsieve.operators.edges import edge_ends, edge_list, linked_payments
 from flowsieve.operators.path_search import exact_path_sums
 from flowsieve.operators.skew import lookup_ends
-from flowsieve.operators.timeline import Cut, payments_between
+from flowsieve.operators.timeline import Cut, payments_between, time_split
 from flowsieve.schema import GRAPH_FEATURES
 from flowsieve.session import run_concurrently
 from flowsieve.sources.scratch import checkpoint
@@ -57,12 +57,16 @@ def account_features(payments: DataFrame, far_search: FarSearch = exact_path_sum
     return checkpoint(features.select("account", "component_id", *GROUP_FEATURES, *OWN_FEATURES))
 
 
-def enrich_transactions(payments: DataFrame, features: DataFrame) -> DataFrame:
-    """Adds the nine graph features to every payment. A null or unknown account gives zeros."""
+def enrich_transactions(payments: DataFrame, features: DataFrame, with_component: bool = False) -> DataFrame:
+    """Adds the nine graph features to every payment. A null or unknown account gives zeros.
+
+    ``with_component`` also adds the ``component_id`` of the sender or, failing that, of the receiver.
+    """
+    component = F.coalesce("sender_component_id", "receiver_component_id").alias("component_id")
     return (
         lookup_ends(payments, features, ("receiver", "sender"), spread_by="txn_id", how="left")
         .withColumnsRenamed({f"sender_{name}": name for name in GROUP_FEATURES})
-        .select(*payments.columns, *GRAPH_FEATURES)
+        .select(*payments.columns, *GRAPH_FEATURES, *([component] if with_component else []))
         .fillna(0, list(GRAPH_FEATURES))
     )
 
@@ -72,6 +76,11 @@ def enrich_from_history(payments: DataFrame, cut: Cut) -> DataFrame:
     return enrich_transactions(payments, account_features(payments_between(payments, None, cut)))
 
 
+def split_and_enrich(payments: DataFrame, cut: Cut) -> DataFrame:
+    """Adds ``is_train`` and the features of the training period."""
+    return time_split(enrich_from_history(payments, cut), cut)
+
+
 def profile_by_label(enriched: DataFrame) -> DataFrame:
     """Count, mean, minimum and maximum of each graph feature over the clean and the flagged linked payments."""
     summaries = (

@@ -38,7 +38,7 @@ def degrees_before_payment(payments: DataFrame) -> DataFrame:
 
 def _with_earlier_count(ends: DataFrame, hot: HotKeys) -> DataFrame:
     """Adds how many rows the account has in ``earlier`` seconds. Only quiet accounts go through a window."""
-    is_busy = hot.tasks_for("account") > 1
+    is_busy = hot.is_hot("account")
     in_time_order = Window.partitionBy("account").orderBy("event_epoch")
     quiet = ends.where(~is_busy).withColumn("earlier", F.rank().over(in_time_order) - 1)
     if not hot:

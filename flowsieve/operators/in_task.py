@@ -14,8 +14,9 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# How many edges the searches that run together may follow before fewer are tried at once.
+# Limits on how many starts are searched from at once. The others wait their turn.
 _SEARCH_STEPS_IN_MEMORY = 2_000_000
+_PAIR_FLAGS_IN_MEMORY = 2**27
 
 
 def first_deliveries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,33 +79,48 @@ class _Level(NamedTuple):
     share: np.ndarray | None = None
 
 
-def _search(starts: np.ndarray, first: np.ndarray, targets: np.ndarray, room: float) -> tuple[list[_Level], int]:
+def _search(starts: np.ndarray, first: np.ndarray, targets: np.ndarray, seen: np.ndarray) -> tuple[list[_Level], int]:
     """The levels of a breadth-first search from all starts at once, and the number of edges it followed.
 
-    There are no levels if that number exceeds ``room``. Paths are counted as logarithms, since their
-    number can grow exponentially with the distance.
+    Several starts give no levels if these would take too much memory. ``seen`` has a flag for every pair,
+    and is left clear. Paths are counted as logarithms, since their number can grow exponentially.
     """
-    size = len(first) - 1
-    start, account, log_paths = starts, starts, np.zeros(len(starts))
-    seen, levels, steps = np.sort(start * size + account), [_Level(start, account)], 0
+    width = len(starts)
+    lane, account, log_paths = np.arange(width), starts, np.zeros(width)
+    levels, marked, steps = [_Level(starts, starts)], [], 0
     while len(account):
+        marked.append(account * width + lane)
+        seen[marked[-1]] = True
         fan_out = first[account + 1] - first[account]
         steps += fan_out.sum()
-        if steps > room:
-            return [], 0
+        if steps > _SEARCH_STEPS_IN_MEMORY and width > 1:
+            levels = []
+            break
         before = np.repeat(np.arange(len(account)), fan_out)
         edge = np.arange(len(before)) + (first[account + 1] - fan_out.cumsum())[before]
-        pair = start[before] * size + targets[edge]
-        is_new = seen[np.searchsorted(seen, pair) % len(seen)] != pair
+        pair = targets[edge] * width + lane[before]
+        is_new = ~seen[pair]
         before, (pair, after) = before[is_new], np.unique(pair[is_new], return_inverse=True)
         arriving, log_paths = log_paths[before], np.full(len(pair), -np.inf)
         np.logaddexp.at(log_paths, after, arriving)
-        start, account = np.divmod(pair, size)
-        levels.append(_Level(start, account, before, after, np.exp(arriving - log_paths[after])))
-        seen = np.insert(seen, np.searchsorted(seen, pair), pair)
+        account, lane = np.divmod(pair, width)
+        levels.append(_Level(starts[lane], account, before, after, np.exp(arriving - log_paths[after])))
+    seen[np.concatenate(marked)] = False
     return levels, steps
 
 
+def _searches(starts: np.ndarray, first: np.ndarray, targets: np.ndarray) -> Iterator[tuple[list[_Level], int]]:
+    """Covers the starts in order, with searches that are as wide as memory allows."""
+    width = widest = max(1, min(len(starts), _PAIR_FLAGS_IN_MEMORY // len(first)))
+    seen = np.zeros(widest * len(first), dtype=bool)
+    while len(starts):
+        levels, steps = _search(starts[:width], first, targets, seen)
+        if levels:
+            yield levels, steps
+            starts = starts[width:]
+        width = max(1, min(widest, width * _SEARCH_STEPS_IN_MEMORY // (2 * steps)))
+
+
 def _add_paths(sums: np.ndarray, levels: list[_Level], feeders: np.ndarray, drains: np.ndarray) -> None:
     """Walks a search backwards and hands the accounts ``beyond`` each pair towards its start (Brandes, 2001)."""
     reach, distance, through = sums
@@ -122,27 +138,24 @@ def _add_paths(sums: np.ndarray, levels: list[_Level], feeders: np.ndarray, drai
 def region_path_sums(edges: pa.Table, max_steps: float = np.inf) -> pa.Table:
     """What the shortest paths from a region's starts add to each account.
 
-    The starts are the senders with a ``start_lot``. They are taken in its order, as many at a time as
-    memory allows, until ``max_steps`` are spent. All lots below ``searched_to`` have then been done.
+    The starts are the senders with a ``start_lot``. They are taken in its order until ``max_steps`` are
+    spent. Exactly the lots below ``searched_to`` have then been done.
     """
     names, src, dst = _number_accounts(edges)
-    adjacency, sums = _adjacency(src, dst, len(names)), np.zeros((3, len(names)))
+    sums = np.zeros((3, len(names)))
     feeders, drains, lot = np.zeros(len(names)), np.zeros(len(names)), np.ones(len(names))
     feeders[src], drains[dst] = edges["src_feeders"].to_numpy(), edges["dst_drains"].to_numpy()
     lot[src] = edges["start_lot"].fill_null(1).to_numpy()
-    searched_to, stride, spent = 0.0, 1.0, 0
-    while searched_to < 1 and spent < max_steps:
-        until = min(1.0, searched_to + stride)
-        starts = np.flatnonzero((searched_to <= lot) & (lot < until))
-        is_divisible = len(np.unique(lot[starts])) > 1
-        levels, steps = _search(starts, *adjacency, room=_SEARCH_STEPS_IN_MEMORY if is_divisible else np.inf)
-        if levels:
-            _add_paths(sums, levels, feeders, drains)
-            searched_to, spent = until, spent + steps
-        stride *= min(4.0, _SEARCH_STEPS_IN_MEMORY / 2 / (1 + steps)) if levels else 1 / 8
+    starts = np.argsort(lot)[: np.count_nonzero(lot < 1)]
+    lots, done, spent = np.append(lot[starts], 1.0), 0, 0
+    for levels, steps in _searches(starts, *_adjacency(src, dst, len(names))):
+        _add_paths(sums, levels, feeders, drains)
+        done, spent = done + len(levels[0].start), spent + steps
+        if spent >= max_steps and lots[done] > lots[done - 1]:
+            break
     reach, distance = sums[:2].astype(np.int64)
     found = {"account": names, "reach_count": reach, "distance_sum": distance, "path_share": sums[2]}
-    progress = {"region": pa.repeat(edges["region"][0], len(names)), "searched_to": np.full(len(names), searched_to)}
+    progress = {"region": pa.repeat(edges["region"][0], len(names)), "searched_to": np.full(len(names), lots[done])}
     return pa.table(found | progress).filter(sums.any(axis=0))
 
 

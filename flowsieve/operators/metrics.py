@@ -83,24 +83,45 @@ def binned_auc(scored: DataFrame, by: Sequence[str], bins: int = 1000) -> DataFr
     )
 
 
-def threshold_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per distinct score: the true and false alerts, precision and rates if alerts began at that score."""
+def _alerts_per_threshold(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per distinct score: its class sizes, ``tp`` and ``fp`` at or above it, and all ``flagged`` and ``clean``."""
     # Adding zero turns negative zero into zero.
     threshold = (F.col("score") + 0.0).alias("threshold")
     per_score = checkpoint(_rankable(scored).groupBy(*by, threshold).agg(*_class_sizes()))
     totals = per_score.groupBy(*by).agg(F.sum("positives").alias("flagged"), F.sum("negatives").alias("clean"))
-    alerts = {"tp": F.col("positives"), "fp": F.col("negatives")}
     with_totals = lookup(per_score, checkpoint(totals), by, "threshold")
-    return with_running_totals(with_totals, alerts, [F.desc("threshold")], by).select(
+    alerts = {"tp": F.col("positives"), "fp": F.col("negatives")}
+    return with_running_totals(with_totals, alerts, [F.desc("threshold")], by)
+
+
+def threshold_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per distinct score: the true and false alerts, precision and rates if alerts began at that score."""
+    return _alerts_per_threshold(scored, by).select(
         *by,
         "threshold",
-        *alerts,
+        "tp",
+        "fp",
         ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("alert_precision"),
         ratio(F.col("tp"), F.col("flagged")).alias("tp_rate"),
         ratio(F.col("fp"), F.col("clean")).alias("fp_rate"),
     )
 
 
+def precision_summary(scored: DataFrame, by: Sequence[str], budget_percent: int = 1) -> DataFrame:
+    """Average precision, and what is caught if at most ``budget_percent`` of the rows may be alerts.
+
+    With laundering as rare as it is, these tell scorers apart that have the same ROC area.
+    """
+    curve = _alerts_per_threshold(scored, by).withColumn("alerts", F.col("tp") + F.col("fp"))
+    affordable = f"FILTER (WHERE 100 * alerts <= {budget_percent} * (flagged + clean))"
+    return curve.groupBy(*by).agg(
+        F.expr("try_divide(sum(positives * (tp / alerts)), max(flagged)) AS average_precision"),
+        F.expr(f"min(threshold) {affordable} AS budget_threshold"),
+        F.expr(f"coalesce(max(alerts) {affordable}, 0) AS budget_alerts"),
+        F.expr(f"coalesce(max(tp) {affordable}, 0) AS budget_caught"),
+    )
+
+
 def _class_figures(label: int) -> Column:
     """One class's counts, precision, recall and F1, from the confusion matrix. A zero divisor gives 0."""
     correct, missed, wrongly_chosen = map(F.col, ("tp", "fn", "fp") if label == 1 else ("tn", "fp", "fn"))

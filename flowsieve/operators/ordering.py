@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.session import shuffle_partitions
 from flowsieve.sources.scratch import checkpoint
 
 
@@ -38,7 +39,8 @@ def with_running_totals(
         .dropna(how="all", subset=[f"_{name}" for name in totals])
     )
     so_far = Window.partitionBy("_group", "_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
+    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    return one_per_task.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
         *rows.columns,
         *(
             (F.sum(value).over(so_far) + F.coalesce(f"_{name}", F.lit(0))).alias(name)

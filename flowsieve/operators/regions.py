@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flowsieve.operators.components import link_components
 from flowsieve.operators.edges import edge_ends
 from flowsieve.operators.skew import HotKeys, find_hot_keys, lookup, lookup_ends
-from flowsieve.session import MIN_TASKS, rows_per_task, small_row_count, task_count
+from flowsieve.session import MIN_TASKS, rows_per_task, small_row_count
 from flowsieve.sources.scratch import checkpoint
 
 # A region may grow to this multiple of its own edges, which bounds the copies in all regions together.
@@ -40,13 +40,13 @@ class Regions:
 
 def cut_into_regions(edges: DataFrame, hot: HotKeys) -> Regions:
     """Cuts stored, distinct edges that carry their ``component_id``. Further columns are kept."""
-    spark, size = edges.sparkSession, edges.count()
-    region = F.pmod(F.xxhash64("component_id"), F.lit(task_count(spark, 2 * size)))
+    size, small = edges.count(), small_row_count(edges.sparkSession)
+    region = F.pmod(F.xxhash64("component_id"), F.lit(max(MIN_TASKS, math.ceil(size / small))))
     packed = edges.withColumns({"region": region, "is_own": F.lit(True)})
-    giants = edges.groupBy("component_id").count().where(F.col("count") > small_row_count(spark))
-    if size <= small_row_count(spark) or (giants := checkpoint(giants)).isEmpty():
+    giants = edges.groupBy("component_id").count().where(F.col("count") > small)
+    if size <= small or giants.isEmpty():
         return Regions(packed.drop("component_id"), far_reaching=None)
-    spread = find_hot_keys(edges, "component_id")
+    giants, spread = checkpoint(giants), find_hot_keys(edges, "component_id")
     whole = lookup(packed, giants, "component_id", ("src", "dst"), "left_anti", spread).drop("component_id")
     large = lookup(edges, giants, "component_id", ("src", "dst"), "left_semi", spread).drop("component_id")
     cut = cut_at_hubs(checkpoint(large), hot)
@@ -93,7 +93,7 @@ def _with_cells(edges: DataFrame, hot: HotKeys) -> DataFrame:
 
 def _pack(cells: DataFrame, exits: DataFrame) -> DataFrame:
     """Gives each cell a region, which it shares only with cells that have the same first exit."""
-    target = rows_per_task(cells.sparkSession) // 2
+    target = small_row_count(cells.sparkSession)
     first_exits = exits.groupBy(F.col("from_cell").alias("cell")).agg(F.min("cell").alias("first_exit"))
     family = F.when(F.col("size") > target, F.xxhash64("cell", "size")).otherwise(F.xxhash64("first_exit"))
     cells = checkpoint(cells.join(first_exits, "cell", "left").select("cell", "size", family.alias("family")))

@@ -25,8 +25,9 @@ def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _fingerprint(key: Key) -> Column:
-    return F.xxhash64(*(F.col(name).cast("string") for name in _columns(key)))
+def _fingerprint(key: Key) -> str:
+    """SQL for a hash of the key that is the same for equal numbers of different widths."""
+    return f"xxhash64({', '.join(f'string(`{name}`)' for name in _columns(key))})"
 
 
 @dataclass(frozen=True)
@@ -42,9 +43,13 @@ class HotKeys:
         """Over how many tasks the rows with this row's key are to be spread."""
         tasks = F.lit(1)
         for count, fingerprints in self.by_task_count.items():
-            tasks = F.when(_fingerprint(key).isin(fingerprints), count).otherwise(tasks)
+            is_listed = F.expr(f"{_fingerprint(key)} IN ({', '.join(map(str, fingerprints))})")
+            tasks = F.when(is_listed, count).otherwise(tasks)
         return tasks
 
+    def is_hot(self, key: Key) -> Column:
+        return self.tasks_for(key) > 1
+
     def spread(self, rows: DataFrame, key: Key, spread_by: Key, salt: str) -> DataFrame:
         """Gives each row one of its key's salts. It is a hash, so a retried task gives the same."""
         return rows.withColumn(salt, F.pmod(F.xxhash64(*_columns(spread_by)), self.tasks_for(key)).cast("int"))
@@ -70,7 +75,7 @@ def find_hot_keys(rows: DataFrame, *keys: Key, at_most: float = math.inf) -> Hot
     per_task = small_row_count(spark) * fraction
     frequent = (
         rows.sample(fraction, seed=0)
-        .select(F.explode(F.array(*map(_fingerprint, keys))).alias("fingerprint"))
+        .selectExpr(f"explode(array({', '.join(map(_fingerprint, keys))})) AS fingerprint")
         .groupBy("fingerprint")
         .count()
         .where(F.col("count") > per_task)

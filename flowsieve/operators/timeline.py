@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from flowsieve.arguments import InputError
 from flowsieve.functions.common import evaluated_once
 from flowsieve.functions.times import SECONDS_PER_DAY, event_epoch
 from flowsieve.operators.edges import linked_payments
@@ -58,7 +59,7 @@ def split_points(payments: DataFrame, fractions: Sequence[Fraction | float]) ->
     Counts per day, which the calendar bounds, show the day that holds a cut. Only its payments are ranked.
     """
     if not all(0 <= fraction <= 1 for fraction in fractions):
-        raise ValueError(f"fractions must lie between 0 and 1, unlike {fractions}")
+        raise InputError(f"fractions must lie between 0 and 1, unlike {fractions}")
     rows_per_day = sorted(_keys(payments).groupBy("day").count().collect())
     total_rows = sum(rows for _, rows in rows_per_day)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.arguments import require_at_least
 from flowsieve.functions.common import is_flagged, total
 from flowsieve.functions.times import event_timestamp
 from flowsieve.operators.components import component_sizes
@@ -82,14 +83,9 @@ def rank_by_flagged(components: DataFrame) -> DataFrame:
     return with_position(flagged, "flagged_position", [F.desc("flagged_count"), "first_txn_id"])
 
 
-def require_positive(name: str, number: int) -> None:
-    if number < 1:
-        raise ValueError(f"{name} must be at least 1, not {number}")
-
-
 def _with_size_rank(components: DataFrame, n: int) -> DataFrame:
     """Adds ``size_rank`` where it is at most ``n``. Only the ``n`` largest distinct sizes are collected."""
-    require_positive("n", n)
+    require_at_least(1, n=n)
     ranks, larger = [], 0
     for size, count in components.groupBy("node_count").count().orderBy(F.desc("node_count")).take(n):
         if larger < n:
@@ -125,7 +121,7 @@ def headline_figures(components: DataFrame, n: int) -> DataFrame:
 
 def member_pages(assignment: DataFrame, page_size: int = 1000) -> DataFrame:
     """Each component's accounts in order, comma-separated, in pages so that no row grows without bound."""
-    require_positive("page_size", page_size)
+    require_at_least(1, page_size=page_size)
     return (
         with_position(assignment, "position", ["account"], partition_by=["component_id"])
         .groupBy("component_id", F.expr(f"(position - 1) DIV {page_size} + 1").alias("page_no"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.jobs import experiments, scoring
 from flowsieve.models import explain
-from flowsieve.models.classifiers import TrainingSet
+from flowsieve.models.classifiers import TrainingSet, model_input
 from flowsieve.models.encoding import BASELINE, MULTIMODAL
 from flowsieve.operators import features, timeline
 from flowsieve.plans import inputs
@@ -20,7 +20,7 @@ _METRICS = ("tp", "fp", "fn", "tn", "auc", "precision_0", "recall_0", "precision
 def _baseline(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, DataFrame]:
     """The encoded training period, and the usable payments of both periods."""
     payments = inputs.payments(spark, data_dir)
-    rows = experiments.model_input(timeline.time_split(payments, timeline.split_point(payments)))
+    rows = model_input(timeline.time_split(payments, timeline.split_point(payments)))
     return TrainingSet.encode(rows.where("is_train"), BASELINE), rows
 
 
@@ -36,7 +36,7 @@ def _ranked_features(spark: SparkSession, data_dir: str, models: tuple[str, str]
         spark, lambda: features.account_features(payments), lambda: timeline.split_point(payments)
     )
     train = timeline.payments_between(features.enrich_transactions(payments, accounts), None, cut)
-    training = TrainingSet.encode(experiments.model_input(train), MULTIMODAL)
+    training = TrainingSet.encode(model_input(train), MULTIMODAL)
     first, second = map_concurrently(spark, lambda model: explain.ranked_features(training.fit(model)), models)
     return first.unionByName(second)
 
@@ -90,6 +90,14 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumnRenamed("weight", "coefficient")
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much test AUC the leak-free multimodal forest loses when one input column is shuffled."""
+    payments = inputs.payments(spark, data_dir)
+    rows = model_input(features.split_and_enrich(payments, timeline.split_point(payments)))
+    forest = TrainingSet.encode(rows.where("is_train"), MULTIMODAL).fit("random_forest")
+    return explain.shuffled_column_losses(forest, rows.where("NOT is_train"))
+
+
 def baseline_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the four classifiers on the payments' own fields."""
     return _experiment(spark, data_dir, "baseline")
@@ -122,6 +130,12 @@ def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.select("fold", *_ROW_COUNTS, "tp", "fp", "auc")
 
 
+def unseen_network_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The multimodal forest in three folds that share no network, to show whether it generalises."""
+    folds = experiments.validate_across_networks(spark, inputs.path(data_dir, "payments"), scratch_folder(spark))
+    return folds.select("fold", *_ROW_COUNTS, "tp", "fp", "auc")
+
+
 def tune_forest_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three forest depths compared on a validation period, and the best one's test result."""
     return experiments.tune_depth(spark, inputs.path(data_dir, "payments"), scratch_folder(spark))
@@ -137,4 +151,4 @@ def score_new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and alerts for the latest fifth of the CSV exports, by a forest trained on the rest."""
-    return scoring.alerts_from_exports(spark, inputs.path(data_dir, "export_lines"), scratch_folder(spark))
+    return scoring.alerts_from_exports(spark, inputs.path(data_dir, "export_lines"), scratch_folder(spark), "lines")

@@ -6,6 +6,7 @@ from flowsieve.plans.shared_sql import (
     LINKED,
     SPLIT,
     TIMED,
+    TRAINING,
     WITH_NEW_PAYMENTS,
     account_features,
     components,
@@ -16,7 +17,6 @@ from flowsieve.plans.shared_sql import (
 )
 
 _WHOLE_GRAPH = f"{LINKED}, {account_features('linked')}"
-_TRAINING_LINKS = f"{SPLIT}, training AS (SELECT * FROM split WHERE is_train AND {IS_LINKED})"
 
 ACCOUNT_DEGREES = statement(
     LINKED,
@@ -57,7 +57,8 @@ REFRESHED_FEATURES = statement(
 )
 
 ENRICHED_FROM_HISTORY = statement(
-    _TRAINING_LINKS,
+    SPLIT,
+    TRAINING,
     account_features("training"),
     enriched("split"),
     f"SELECT txn_id, is_train, {FEATURES} FROM enriched",
@@ -103,7 +104,8 @@ FEATURES_AT_MONTH_START = statement(
 )
 
 LEAKAGE_AUDIT = statement(
-    _TRAINING_LINKS,
+    SPLIT,
+    TRAINING,
     f"kept AS (SELECT * FROM split WHERE {IS_LINKED})",
     components("members_then", "training"),
     components("members_now", "kept"),

@@ -15,12 +15,12 @@ from flowsieve.sources.scratch import scratch_folder
 
 def ingest_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed payments that ingest stores for the CSV exports."""
-    return ingest_csv(spark, inputs.path(data_dir, "export_lines"), scratch_folder(spark)).payments
+    return ingest_csv(spark, inputs.path(data_dir, "export_lines"), scratch_folder(spark), "lines").payments
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export lines that ingest refuses, with their place and the reason."""
-    return ingest_csv(spark, inputs.path(data_dir, "export_lines"), scratch_folder(spark)).quarantine
+    return ingest_csv(spark, inputs.path(data_dir, "export_lines"), scratch_folder(spark), "lines").quarantine
 
 
 def validate_payments(spark: SparkSession, data_dir: str) -> DataFrame:

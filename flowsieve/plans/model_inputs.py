@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.jobs.experiments import model_input
-from flowsieve.models.encoding import BASELINE, FEATURE_SETS, Encoding
+from flowsieve.models.classifiers import model_input
+from flowsieve.models.drift import input_drift
+from flowsieve.models.encoding import BASELINE, FEATURE_SETS, MULTIMODAL, Encoding
 from flowsieve.operators import timeline
+from flowsieve.operators.features import split_and_enrich
 from flowsieve.plans import inputs
 
 logger = logging.getLogger(__name__)
@@ -58,5 +60,14 @@ def baseline_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of every vector slot of the three feature sets."""
     encoding = Encoding.fit(_split_rows(spark, data_dir).where("is_train"))
-    named = (encoding.slot_names(each).select(F.lit(each.name).alias("feature_set"), "*") for each in FEATURE_SETS)
+    named = (
+        encoding.slot_names(features).select(F.lit(name).alias("feature_set"), "*")
+        for name, features in FEATURE_SETS.items()
+    )
     return reduce(DataFrame.union, named)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input moves after the training period, with graph features frozen at its end."""
+    payments = inputs.payments(spark, data_dir)
+    return input_drift(model_input(split_and_enrich(payments, timeline.split_point(payments))), MULTIMODAL)

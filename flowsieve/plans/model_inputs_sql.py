@@ -1,6 +1,6 @@
 """DuckDB statements of the split and encoding queries."""
 
-from flowsieve.plans.shared_sql import CONTENT, SPLIT, statement
+from flowsieve.plans.shared_sql import CONTENT, FEATURES, SPLIT, TRAINING, account_features, enriched, statement
 from flowsieve.schema import CATEGORY_COLUMNS, GRAPH_FEATURES
 
 _CATEGORY_NAMES = list(CATEGORY_COLUMNS)
@@ -77,3 +77,28 @@ SLOT_NAMES = statement(
     UNION ALL SELECT 'multimodal', slot + 9, name FROM blocks
     """,
 )
+
+INPUT_DRIFT = statement(
+    _VOCABULARY,
+    TRAINING,
+    account_features("training"),
+    enriched("kept"),
+    f"""binned AS (
+        SELECT is_train, column_name, category_value AS bin FROM categories
+        UNION ALL
+        SELECT is_train, column_name, concat(sign(number), ' ', floor(log2(nullif(abs(number), 0)) + 0.5))
+        FROM enriched UNPIVOT (number FOR column_name IN (amount, {FEATURES}))
+    ), bins AS (
+        SELECT column_name, count(*) FILTER (is_train) AS train, count(*) FILTER (NOT is_train) AS test,
+            nullif(sum(train) OVER (PARTITION BY column_name), 0) AS all_train,
+            nullif(sum(test) OVER (PARTITION BY column_name), 0) AS all_test
+        FROM binned GROUP BY column_name, bin
+    )""",
+    """
+    SELECT column_name, count(*) AS bin_count,
+        sum(abs(test / all_test - train / all_train)) / 2 AS shifted_share,
+        sum((later - earlier) * ln(later / earlier)) AS stability_index
+    FROM (SELECT *, (train + 0.5) / all_train AS earlier, (test + 0.5) / all_test AS later FROM bins)
+    GROUP BY column_name
+    """,
+)

@@ -33,6 +33,11 @@ def monitor_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_curve(inputs.monitor_scores(spark, data_dir), ["monitor"])
 
 
+def monitor_alert_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monitor's average precision, and what it catches if only 1% of payments can be looked at."""
+    return metrics.precision_summary(inputs.monitor_scores(spark, data_dir), ["monitor"])
+
+
 def monitor_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitor's headline metrics, as read back from the Parquet, CSV and JSON reports."""
     copies = report_monitors(spark, inputs.path(data_dir, "monitor_scores"), scratch_folder(spark))

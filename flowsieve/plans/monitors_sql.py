@@ -52,6 +52,23 @@ THRESHOLD_CURVE = statement(
     """,
 )
 
+PRECISION_SUMMARY = statement(
+    _used(_RANKABLE),
+    """standing AS (
+        SELECT monitor, label, score + 0.0 AS threshold, count(*) OVER at_or_above AS alerts,
+            count(*) FILTER (label = 1) OVER at_or_above AS caught,
+            100 * alerts <= count(*) OVER (PARTITION BY monitor) AS is_affordable
+        FROM used WINDOW at_or_above AS (PARTITION BY monitor ORDER BY score DESC)
+    )""",
+    """
+    SELECT monitor, avg(caught / alerts) FILTER (label = 1) AS average_precision,
+        min(threshold) FILTER (is_affordable) AS budget_threshold,
+        count(*) FILTER (is_affordable) AS budget_alerts,
+        count(*) FILTER (is_affordable AND label = 1) AS budget_caught
+    FROM standing GROUP BY monitor
+    """,
+)
+
 HEADLINE_METRICS = statement(
     _used(f"{_RANKABLE} AND {_DECIDED}"),
     _AREAS,

@@ -93,7 +93,7 @@ def flagged_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_triage(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The n largest networks of the CSV exports, ties included, with roles, laundering and its time span."""
-    return triage_exports(spark, inputs.path(data_dir, "export_lines"), scratch_folder(spark), n).select(
+    return triage_exports(spark, inputs.path(data_dir, "export_lines"), scratch_folder(spark), n, "lines").select(
         "component_id",
         "component_no",
         "node_count",

@@ -33,6 +33,7 @@ SPLIT = f"""split AS (
         AS is_train
     FROM (SELECT *, {EPOCH} AS event_epoch FROM payments)
 )"""
+TRAINING = f"training AS (SELECT * FROM split WHERE is_train AND {IS_LINKED})"
 
 PARSED_LINES = r"""records AS (
     SELECT *, CASE

@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from flowsieve.arguments import InputError
+
 
 def _fields(**types: DataType) -> list[StructField]:
     return [StructField(name, data_type) for name, data_type in types.items()]
@@ -96,7 +98,7 @@ LABEL_REVIEW_SCHEMA = StructType(
 CASE_ACCOUNT_SCHEMA = StructType(_fields(entry_id=LongType(), case_id=LongType(), account=StringType()))
 
 
-class SchemaError(ValueError):
+class SchemaError(InputError):
     """An input lacks a column or holds it with another type."""
 
 

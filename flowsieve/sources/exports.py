@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowsieve.arguments import require_one_of
 from flowsieve.operators.ordering import with_running_totals
 from flowsieve.operators.skew import lookup
 from flowsieve.schema import (
@@ -24,6 +25,8 @@ from flowsieve.schema import (
 from flowsieve.sources.scratch import checkpoint
 from flowsieve.sources.store import read_table
 
+EXPORT_FORMATS = ("csv", "lines")
+
 
 class Export(NamedTuple):
     """Numbered lines of CSV text, and the names of their fields."""
@@ -32,13 +35,12 @@ class Export(NamedTuple):
     header: tuple[str, ...] = tuple(EXPORT_HEADER)
 
 
-def read_export(spark: SparkSession, path: str, source_format: str = "lines") -> Export:
+def read_export(spark: SparkSession, path: str, source_format: str = "csv") -> Export:
     """Reads ``csv`` files, or a table of ``lines`` whose fields are in the standard order."""
+    require_one_of(EXPORT_FORMATS, source_format=source_format)
     if source_format == "csv":
         return read_csv(spark, path)
-    if source_format == "lines":
-        return Export(require_schema(read_table(spark, path), EXPORT_LINE_SCHEMA, path))
-    raise ValueError(f"the source format must be csv or lines, not {source_format!r}")
+    return Export(require_schema(read_table(spark, path), EXPORT_LINE_SCHEMA, path))
 
 
 def read_csv(spark: SparkSession, path: str) -> Export:

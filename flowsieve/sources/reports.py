@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.arguments import require_one_of
 from flowsieve.sources.store import Versions
 
 REPORT_FORMATS = ("parquet", "csv", "json")
@@ -17,8 +18,7 @@ _CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": True, "nullValue": "\0"}
 
 def write_report(report: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Publishes a report in one of ``REPORT_FORMATS`` and returns it as read back with its schema."""
-    if file_format not in REPORT_FORMATS:
-        raise ValueError(f"the format must be one of {REPORT_FORMATS}, not {file_format!r}")
+    require_one_of(REPORT_FORMATS, file_format=file_format)
     spark, is_csv = report.sparkSession, file_format == "csv"
     with Versions(spark, path).publish() as folder:
         report.write.save(folder, file_format, **(_CSV_OPTIONS if is_csv else {}))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.jobs.scoring import Detector, unscorable
-from flowsieve.operators.changes import delivered_once
+from flowsieve.operators.changes import accounts_in_batch, delivered_once
 from flowsieve.operators.components import connected_components, with_component_columns
 from flowsieve.operators.skew import lookup_ends
 from flowsieve.operators.triage import component_flags
@@ -36,7 +36,7 @@ def _known_accounts(payments: DataFrame) -> DataFrame:
 
 def _alerts(payments: DataFrame, known: DataFrame) -> DataFrame:
     return (
-        lookup_ends(payments, known, ("sender", "receiver"), spread_by="txn_id", how="left")
+        lookup_ends(payments, accounts_in_batch(known, payments), ("sender", "receiver"), "txn_id", how="left")
         .fillna(0, ["sender_flagged_count", "receiver_flagged_count"])
         .selectExpr(
             "txn_id",

@@ -8,6 +8,7 @@ from flowsieve.jobs import experiments, scoring
 from flowsieve.models.classifiers import ESTIMATORS
 from flowsieve.plans import classification, streams
 from flowsieve.plans.model_inputs_sql import DISTINCT_HOLDOUT
+from flowsieve.plans.networks_sql import TAGGED_PAYMENTS
 from flowsieve.plans.shared_sql import EPOCH, PARSED_LINES, components, statement
 from flowsieve.schema import CATEGORY_COLUMNS
 from flowsieve.sources.store import read_table
@@ -99,6 +100,20 @@ def test_walking_forward(spark, shared_data, fifths, output):
         assert report[fold].auc > 0.6
 
 
+def test_no_network_is_in_two_folds(spark, shared_data, fifths, output):
+    report = by_key(classification.unseen_network_validation(spark, shared_data), "fold")
+    scores = {fold: read_table(spark, f"{output}/scores/{fold}").collect() for fold in (1, 2, 3)}
+    usable = sorted(txn_id for fifth in fifths for txn_id in fifth)
+    assert sorted(row.txn_id for rows in scores.values() for row in rows) == usable
+    network = {row["txn_id"]: row["component_id"] for row in run_sql(TAGGED_PAYMENTS, shared_data).to_pylist()}
+    placed = {(network[row.txn_id], row.fold) for rows in scores.values() for row in rows if row.txn_id in network}
+    assert len(placed) == len(dict(placed))
+    for fold, rows in scores.items():
+        assert_follows_from(report[fold], rows)
+        assert report[fold].train_rows == len(usable) - len(rows)
+        assert report[fold].auc > 0.65
+
+
 def test_depth_is_chosen_on_the_validation_period(spark, shared_data, fifths, output):
     report = by_key(classification.tune_forest_depth(spark, shared_data), "max_depth")
     areas = {depth: roc_area(published_scores(spark, output, f"validation/{depth}", fifths[3])) for depth in (3, 5, 8)}

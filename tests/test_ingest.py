@@ -54,7 +54,7 @@ def test_csv_files_are_numbered_in_input_order_across_blocks(spark, setting, tmp
     (source / "b.csv").write_text("\r\n".join([HEADER, "broken", record(amount=204)]))
     (source / "a.csv").write_text("\n".join([HEADER, *(record(amount=line) for line in range(2, 202))]) + "\n")
     for _ in range(2):
-        ingested = ingest_csv(spark, str(source), output, "csv")
+        ingested = ingest_csv(spark, str(source), output)
     stored = read_table(spark, f"{output}/payments")
     assert tuples(stored, "txn_id", "amount") == [(line, line) for line in [*range(2, 202), 204]]
     assert tuples(ingested.quarantine, "line_id", "line_no", "line_text", "reason") == [(203, 2, "broken", "malformed")]
@@ -64,7 +64,7 @@ def test_csv_files_are_numbered_in_input_order_across_blocks(spark, setting, tmp
 def test_fields_are_found_by_the_header(spark, tmp_path):
     header = ["Time", "Date", *list(EXPORT_HEADER)[2:-1], "Pattern"]
     (tmp_path / "export.csv").write_text(",".join(header) + "\n10:00:00,2024-01-01,a,b,3,x,x,n,n,wire,1,fan-in\n")
-    row = ingest_csv(spark, str(tmp_path / "export.csv"), str(tmp_path / "out"), "csv").payments.first()
+    row = ingest_csv(spark, str(tmp_path / "export.csv"), str(tmp_path / "out")).payments.first()
     assert (row.txn_date, row.txn_time, row.label, row.memo) == ("2024-01-01", "10:00:00", 1, "fan-in")
 
 
@@ -73,7 +73,7 @@ def test_unusable_headers_are_refused(spark, tmp_path, headers, problem):
     for number, header in enumerate(headers):
         (tmp_path / f"{number}.csv").write_text(header)
     with pytest.raises(SchemaError, match=problem):
-        ingest_csv(spark, f"{tmp_path}/*.csv", str(tmp_path / "out"), "csv")
+        ingest_csv(spark, f"{tmp_path}/*.csv", str(tmp_path / "out"))
 
 
 def test_parquet_under_the_export_names_gets_ids_and_types(spark, tmp_path):

@@ -50,7 +50,7 @@ def test_the_largest_networks_include_ties(spark):
 
 
 def test_triage_publishes_consistent_tables(spark, awkward_data, tmp_path):
-    triage_exports(spark, f"{awkward_data}/export_lines.parquet", str(tmp_path), n=2)
+    triage_exports(spark, f"{awkward_data}/export_lines.parquet", str(tmp_path), n=2, source_format="lines")
     payments, quarantine, components, top, flagged, (summary,) = (
         read_table(spark, f"{tmp_path}/{name}").collect()
         for name in ("payments", "quarantine", "components", "top_components", "flagged_components", "summary")
@@ -141,5 +141,10 @@ def test_the_command_line_runs_queries_and_streams(spark, awkward_data, tmp_path
     assert landed == len({row["txn_id"] for row in TABLES["payment_feed"]})
 
 
+def test_the_command_line_explains_a_refusal_in_one_line(spark):
+    with pytest.raises(SystemExit, match="^flowsieve: n must be at least 1, not 0$"):
+        cli.main(["triage-exports", "--source", "unread", "--output", "unwritten", "--n", "0"])
+
+
 def test_every_job_and_query_explains_itself():
     assert all(function.__doc__ for function in (*cli.JOBS, *named_queries().values()))

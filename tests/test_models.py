@@ -7,9 +7,9 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from flowsieve.jobs.experiments import model_input
-from flowsieve.models.classifiers import Classifier, TrainingSet
-from flowsieve.models.encoding import BASELINE, Encoding
+from flowsieve.models.classifiers import Classifier, TrainingSet, model_input
+from flowsieve.models.encoding import BASELINE, MULTIMODAL, Encoding
+from flowsieve.models.explain import shuffled_column_losses
 from flowsieve.operators.timeline import split_point, time_split
 from flowsieve.plans import classification
 from flowsieve.plans.shared_sql import LINKED, SPLIT, account_features, enriched, statement
@@ -156,6 +156,21 @@ def test_named_coefficients_reproduce_a_good_fit(spark, shared_data, kept):
         assert loss(margins[model]) == pytest.approx(lowest_loss(loss, values, labels), abs=0.005)
 
 
+def test_only_shuffling_the_deciding_column_loses_accuracy(spark):
+    kinds = ["card", "cash"]
+    rows = [payment(n, "a", "b", amount=float(n // 2), payment_type=kinds[n % 2], label=n % 2) for n in range(400)]
+    rows = model_input(frame(spark, [*rows, payment(400, None, "b", payment_type="card", sender_location=None)]))
+    tree = TrainingSet.encode(rows, BASELINE).fit("decision_tree")
+    losses = dict(tuples(shuffled_column_losses(tree, rows), "column_name", "auc_loss"))
+    assert losses == dict.fromkeys(BASELINE.columns, 0) | {"payment_type": pytest.approx(0.5, abs=0.1)}
+
+
+def test_the_forest_relies_on_the_amount(spark, shared_data):
+    losses = by_key(classification.permutation_importance(spark, shared_data), "column_name")
+    assert losses.keys() == set(MULTIMODAL.columns)
+    assert losses["amount"].auc_loss > 0.01 and losses["amount"].auc + losses["amount"].auc_loss > 0.65
+
+
 def test_neither_test_rows_nor_row_order_change_a_model(spark, awkward_data, tmp_path):
     scores = classification.random_forest_scores(spark, awkward_data)
     train = dict(tuples(scores.where("is_train"), "txn_id", "score"))

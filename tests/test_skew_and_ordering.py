@@ -52,7 +52,7 @@ def test_running_totals_equal_a_window_and_spread_the_hot_group(spark, shuffled_
     totals = with_running_totals(rows, {"so_far": F.col("id"), "place": F.lit(1)}, [F.desc("id")], ["key"])
     window = Window.partitionBy("key").orderBy(F.desc("id"))
     assert_same_rows(totals, rows.withColumns({"so_far": F.sum("id").over(window), "place": F.rank().over(window)}))
-    assert largest_task(totals.where("place > 0")) < ROWS / 3
+    assert largest_task(totals.where("place > 0")) < ROWS / 10
 
 
 def test_positions_over_the_whole_table(spark, shuffled_joins):
