@@ -6,6 +6,7 @@ state, such as the ids seen so far, therefore grows without limit and is kept on
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Streams that start side by side must not see each other's temporary settings.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -59,7 +63,7 @@ class Feed:
 
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
-        with _state_on_disk(spark):
+        with _starting, _state_on_disk(spark):
             query = writer.start(checkpointLocation=f"{output}/progress")
         query.awaitTermination()
 

@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from flowsieve.session import ROWS_PER_TASK_SETTING, session_builder
+from flowsieve.session import session_builder
 from tests import awkward
-from tests.support import TABLE_SCHEMAS, write_tables
+from tests.support import TABLE_SCHEMAS, TINY_TASKS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -56,8 +56,5 @@ def setting(spark):
 
 @pytest.fixture
 def tiny_tasks(setting):
-    """Makes a few hundred rows behave like a large table: keys are hot, and nothing is broadcast or merged."""
-    setting(ROWS_PER_TASK_SETTING, "40")
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    setting("spark.sql.shuffle.partitions", "3")
+    for name, value in TINY_TASKS.items():
+        setting(name, value)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from flowsieve import schema
+from flowsieve.session import ROWS_PER_TASK_SETTING
 
 TABLE_SCHEMAS = {
     "payments": schema.PAYMENT_SCHEMA,
@@ -21,6 +22,14 @@ TABLE_SCHEMAS = {
     "case_accounts": schema.CASE_ACCOUNT_SCHEMA,
 }
 
+# These make a few hundred rows behave like a large table: keys are hot, and nothing is broadcast or merged.
+TINY_TASKS = {
+    ROWS_PER_TASK_SETTING: "40",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 def payment(txn_id, sender, receiver, **changes):
     """A plain, clean payment, made up for the tests, with the given fields changed."""
