@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,8 @@ from flowsieve.functions.common import lot, ratio, total
 from flowsieve.operators.components import link_components, with_component_columns, with_node_count
 from flowsieve.operators.edges import collapse_edges, edge_ends, without_loops
 from flowsieve.operators.in_task import region_path_sums
-from flowsieve.operators.path_search import PATH_SUMS, exact_path_sums
+from flowsieve.operators.path_estimates import estimated_path_sums, sampled_path_sums, sketched_distance_sums
+from flowsieve.operators.path_search import PATH_SUMS, exact_distance_sums, exact_path_sums
 from flowsieve.operators.regions import cut_into_regions
 from flowsieve.operators.skew import HotKeys, find_hot_keys, lookup
 from flowsieve.session import rows_per_task, run_concurrently, shuffle_partitions
@@ -40,8 +42,24 @@ _SEARCH_STEPS_PER_TASK_ROW = 50
 # Betweenness is a floating-point sum, so values this close, relatively, count as equal.
 _TIE_TOLERANCE = 1e-9
 
-# From the edges between non-leaves and the far-reaching accounts to their part of the path sums.
-FarSearch = Callable[[DataFrame, DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class Method:
+    """How the starts that one task cannot cope with are searched.
+
+    ``far_search`` gets the edges between non-leaves and the far-reaching starts. If it ``is_estimate``, it
+    also gets the starts that a region's task had no time for; otherwise further tasks take those on.
+    """
+
+    far_search: Callable[[DataFrame, DataFrame], DataFrame]
+    is_estimate: bool = False
+
+
+EXACT = Method(exact_path_sums)
+EXACT_CLOSENESS = Method(exact_distance_sums)
+ESTIMATED = Method(estimated_path_sums, is_estimate=True)
+ESTIMATED_CLOSENESS = Method(sketched_distance_sums, is_estimate=True)
+ESTIMATED_BETWEENNESS = Method(sampled_path_sums, is_estimate=True)
 
 
 @dataclass(frozen=True)
@@ -66,10 +84,10 @@ class AccountGraph:
         return cls(links, assignment, roles, hot)
 
 
-def account_centrality(edges: DataFrame, far_search: FarSearch = exact_path_sums) -> DataFrame:
+def account_centrality(edges: DataFrame, method: Method = EXACT) -> DataFrame:
     """Each account of a stored edge table with its component and that one's size, and its centrality."""
     graph = AccountGraph.of(edges)
-    return with_centrality(with_node_count(graph.assignment), path_sums(graph, far_search), F.col("node_count"))
+    return with_centrality(with_node_count(graph.assignment), path_sums(graph, method), F.col("node_count"))
 
 
 def key_accounts(payments: DataFrame) -> DataFrame:
@@ -106,7 +124,7 @@ def with_centrality(members: DataFrame, sums: DataFrame, node_count: Column) ->
     )
 
 
-def path_sums(graph: AccountGraph, far_search: FarSearch = exact_path_sums) -> DataFrame:
+def path_sums(graph: AccountGraph, method: Method = EXACT) -> DataFrame:
     """The path sums of every account that has a counterparty."""
     roles, hot = graph.roles, graph.hot
     inner = roles.where("anchor IS NULL")
@@ -114,9 +132,11 @@ def path_sums(graph: AccountGraph, far_search: FarSearch = exact_path_sums) -> D
     core = lookup(graph.edges, senders.toDF("src", "component_id", "src_feeders"), "src", "dst", hot=hot)
     core = checkpoint(lookup(core, inner.selectExpr("account AS dst", "drains AS dst_drains"), "dst", "src", hot=hot))
     regions = cut_into_regions(core, hot)
-    found = _search_regions(regions.edges)
-    if regions.far_reaching is not None:
-        found = found.unionByName(far_search(core, senders.join(regions.far_reaching, "account", "left_semi")))
+    found, left_undone = _search_regions(regions.edges, finish=not method.is_estimate)
+    remaining = [starts for starts in (regions.far_reaching, left_undone) if starts is not None]
+    if remaining:
+        starts = senders.join(reduce(DataFrame.unionByName, remaining), "account", "left_semi")
+        found = found.unionByName(method.far_search(core, starts))
     # Decimals add up the same in any order, so a rerun gives the same bits and so the same models.
     share = F.expr("double(round(sum(CAST(path_share AS DECIMAL(38, 14))), 12)) AS path_share")
     return _restore_leaves(roles, found.groupBy("account").agg(total("reach_count"), total("distance_sum"), share), hot)
@@ -138,18 +158,25 @@ def _leaf_roles(edges: DataFrame) -> DataFrame:
     return checkpoint(roles.join(anchored, "account", "left").fillna(0, anchored.columns[1:]))
 
 
-def _search_regions(region_edges: DataFrame) -> DataFrame:
-    """Gives each region to one task. What that task leaves undone is shared among as many more as it needs."""
+def _search_regions(region_edges: DataFrame, finish: bool) -> tuple[DataFrame, DataFrame | None]:
+    """Gives each region to one task, and returns the sums found and any starts that are left undone.
+
+    To ``finish`` a region, the rest of its starts is shared among as many more tasks as that takes.
+    """
     edges = region_edges.withColumn("start_lot", F.when(F.col("is_own"), lot("src", "search")))
     max_steps = _SEARCH_STEPS_PER_TASK_ROW * rows_per_task(edges.sparkSession)
-    found = checkpoint(_search_in_tasks(edges, ["region"], max_steps))
-    unfinished = found.where(F.col("searched_to") < 1).select("region", "searched_to")
+    first_try = checkpoint(_search_in_tasks(edges, ["region"], max_steps))
+    found = first_try.select("account", *PATH_SUMS)
+    unfinished = first_try.where(F.col("searched_to") < 1).select("region", "searched_to")
     if unfinished.isEmpty():
-        return found.select("account", *PATH_SUMS)
+        return found, None
+    if not finish:
+        undone = lookup(edges, unfinished.distinct(), "region", ("src", "dst")).where("start_lot >= searched_to")
+        return found, undone.selectExpr("src AS account").distinct()
     helpers = unfinished.distinct().selectExpr("*", "explode(sequence(1, floor(1 / searched_to))) AS helper")
     own_lots = F.expr("if(floor(start_lot / searched_to) = helper, start_lot, NULL)")
     copies = lookup(edges, helpers, "region", ("src", "dst")).withColumn("start_lot", own_lots)
-    return found.unionByName(_search_in_tasks(copies, ["region", "helper"], math.inf)).select("account", *PATH_SUMS)
+    return found.unionByName(_search_in_tasks(copies, ["region", "helper"], math.inf).select(found.columns)), None
 
 
 def _search_in_tasks(edges: DataFrame, task: list[str], max_steps: float) -> DataFrame:

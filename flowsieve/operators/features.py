@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.common import is_binary, ratio
-from flowsieve.operators.centrality import AccountGraph, FarSearch, path_sums, with_centrality
+from flowsieve.operators.centrality import EXACT, AccountGraph, Method, path_sums, with_centrality
 from flowsieve.operators.components import with_component_columns
 from flowsieve.operators.edges import edge_ends, edge_list, linked_payments
-from flowsieve.operators.path_search import exact_path_sums
 from flowsieve.operators.skew import lookup_ends
 from flowsieve.operators.timeline import Cut, payments_between, time_split
 from flowsieve.schema import GRAPH_FEATURES
@@ -40,7 +39,7 @@ def group_features(edges: DataFrame, assignment: DataFrame, by: Sequence[str] =
     )
 
 
-def account_features(payments: DataFrame, far_search: FarSearch = exact_path_sums) -> DataFrame:
+def account_features(payments: DataFrame, method: Method = EXACT) -> DataFrame:
     """One row per account: its component, that one's features, and its degree, closeness and betweenness."""
     edges = checkpoint(edge_list(payments).groupBy("src", "dst").agg(F.count("*").alias("txn_count")))
     graph = AccountGraph.of(edges)
@@ -52,7 +51,7 @@ def account_features(payments: DataFrame, far_search: FarSearch = exact_path_sum
             with_component_columns(assignment, group_features(edges, assignment)).join(degrees, "account")
         )
 
-    described, sums = run_concurrently(payments.sparkSession, members, lambda: path_sums(graph, far_search))
+    described, sums = run_concurrently(payments.sparkSession, members, lambda: path_sums(graph, method))
     features = with_centrality(described, sums, F.col("group_node_count"))
     return checkpoint(features.select("account", "component_id", *GROUP_FEATURES, *OWN_FEATURES))
 

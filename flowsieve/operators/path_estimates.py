@@ -1,7 +1,7 @@
 """Estimates that can stand in for the exact searches of ``path_search``.
 
-Exact centrality costs starts times edges where most accounts reach most others. These cost about as much
-as a fixed number of passes over the edges.
+Exact centrality costs starts times edges where most accounts reach most others. Sketches cost one pass
+over the edges per hop, and a sample costs its own size times the edges.
 """
 
 from __future__ import annotations

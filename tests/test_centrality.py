@@ -4,7 +4,7 @@ from unittest.mock import Mock, patch
 import pytest
 
 from flowsieve.operators import centrality, in_task, path_estimates, path_search
-from flowsieve.operators.centrality import AccountGraph, account_centrality
+from flowsieve.operators.centrality import AccountGraph, Method, account_centrality
 from flowsieve.operators.cycles import strong_components
 from flowsieve.operators.regions import cut_at_hubs
 from flowsieve.operators.skew import find_hot_keys
@@ -19,8 +19,8 @@ def edge_table(spark, pairs):
     return checkpoint(spark.createDataFrame(sorted(set(pairs)), "src string, dst string").coalesce(2))
 
 
-def path_sums(edges, far_search):
-    return centrality.path_sums(AccountGraph.of(edges), far_search)
+def path_sums(edges, far_search, is_estimate=False):
+    return centrality.path_sums(AccountGraph.of(edges), Method(far_search, is_estimate))
 
 
 def with_leaves(pairs):
@@ -83,10 +83,22 @@ def test_a_network_larger_than_a_task_is_searched_in_bounded_regions(spark, sett
     assert tuples(regions.where("is_own"), "src", "dst") == sorted(set(pairs))
 
 
-def test_a_costly_region_is_shared_among_tasks(spark, setting, monkeypatch):
+@pytest.fixture
+def impatient_tasks(setting, monkeypatch):
+    """A small web fits one region, but its task stops after a few of the starts."""
     setting(ROWS_PER_TASK_SETTING, "4000")
     monkeypatch.setattr(centrality, "_SEARCH_STEPS_PER_TASK_ROW", 1)
     monkeypatch.setattr(in_task, "_SEARCH_STEPS_IN_MEMORY", 1000)
+
+
+def test_an_estimate_takes_over_the_rest_of_a_costly_region(spark, impatient_tasks):
+    pairs, search = with_leaves(web(60)), Mock(wraps=path_estimates.estimated_path_sums)
+    # Both the sketches and the sample hold all of so small a graph, which makes them exact.
+    assert_exact(path_sums(edge_table(spark, pairs), search, is_estimate=True), pairs)
+    assert 0 < search.call_args.args[1].count() < 55
+
+
+def test_a_costly_region_is_shared_among_tasks(spark, impatient_tasks, monkeypatch):
     monkeypatch.setattr(centrality, "_search_in_tasks", search := Mock(wraps=centrality._search_in_tasks))
     pairs = with_leaves(web(60))
     assert_exact(path_sums(edge_table(spark, pairs), refuse), pairs)
@@ -111,9 +123,9 @@ def test_small_sketches_estimate_closeness(spark, setting):
     pairs = with_leaves(web(700))
     edges = edge_table(spark, pairs)
     search = partial(path_estimates.sketched_distance_sums, precision=9)
-    estimated = by_key(account_centrality(edges, search), "account")
+    estimated = by_key(account_centrality(edges, Method(search, is_estimate=True)), "account")
     setting(ROWS_PER_TASK_SETTING, "1000000")
-    exact = by_key(account_centrality(edges, refuse), "account")
+    exact = by_key(account_centrality(edges, Method(refuse)), "account")
     errors = [abs(estimated[account].closeness / row.closeness - 1) for account, row in exact.items() if row.closeness]
     assert 0 < max(errors) < 0.1
     assert all(estimated[account].closeness == 0 for account, row in exact.items() if not row.closeness)
