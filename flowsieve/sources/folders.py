@@ -13,6 +13,11 @@ class Folder:
         self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme and host, as programs outside Spark need it."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         found = self._files.globStatus(self._as_path(self._path, pattern)) or []
