@@ -1,0 +1,29 @@
+"""Files that tasks write and read themselves, in a folder that every executor can reach.
+
+A task gives each file a new name and reports it in its output rows. Only the rows of the attempt that Spark
+commits are ever read, so the files of failed or repeated attempts do no harm.
+"""
+
+from __future__ import annotations
+
+import re
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub(r"\Afile:/+", "/", uri)
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
+def create_file(uri: str) -> pa.NativeFile:
+    files, path = _locate(uri)
+    files.create_dir(path.rpartition("/")[0])
+    return files.open_output_stream(path, compression=None)
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    files, path = _locate(uri)
+    return files.open_input_file(path)
