@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 
 from flowsieve.llm.batches import cut_bytes, joined_bytes, split_words
 
-MAX_ORDER = 5
+# The most bytes that fit a positive 64-bit integer.
+MAX_ORDER = 7
 
 _WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
 
