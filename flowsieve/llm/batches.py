@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +15,20 @@ CHUNK_BYTES = 2 << 20
 ROW_BYTES = 64
 
 
+def releasing_memory(step: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Makes a task's step hand its freed memory back when it ends. Otherwise each idle worker sits on its peak."""
+
+    def run(*arguments, **options) -> Iterator:
+        yield from step(*arguments, **options)
+        release_memory()
+
+    return run
+
+
+def release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Covers the items with runs that each hold one item and less than ``limit`` besides."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowsieve.functions.common import evaluated_once
-from flowsieve.llm.batches import text_slices
+from flowsieve.llm.batches import release_memory, text_slices
 
 
 def ascii_lower(text: Column | str) -> Column:
@@ -68,11 +68,12 @@ def per_text(step: Callable[..., Mapping[str, Any]], fields: str, also: Sequence
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
-    def in_chunks(*columns: pa.Array) -> pa.Array:
-        results = (step(*(column[rows] for column in columns)) for rows in text_slices(columns[0]))
-        return pa.concat_arrays([pa.record_batch(dict(result), schema).to_struct_array() for result in results])
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        chunks = (batch[rows].flatten() for batch in batches for rows in text_slices(batch.field("text")))
+        yield from (pa.record_batch(dict(step(*columns)), schema).to_struct_array() for columns in chunks)
+        release_memory()
 
-    return F.arrow_udf(in_chunks, struct)(valid_text(), *also)
+    return F.arrow_udf(in_chunks, struct)(F.struct(valid_text(), *also))
 
 
 def valid_text() -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.arguments import require_at_least
-from flowsieve.llm.batches import flattened, offsets, text_chunks
+from flowsieve.llm.batches import flattened, offsets, releasing_memory, text_chunks
 from flowsieve.llm.broadcasts import Shared, broadcast_if_small, broadcast_limit
 from flowsieve.llm.columns import let, per_text, positions, row_key, valid_text, with_document_columns, with_fields
 from flowsieve.llm.perfect_hash import PerfectHash
@@ -109,6 +109,7 @@ def _hash_lines(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, np.ndarray
     return row[is_long], line_no[is_long], np.frombuffer(digests, "<i8").reshape(-1, 2)
 
 
+@releasing_memory
 def _distinct_keys(batches: Iterable[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         row, _, hashes = _hash_lines(chunk["text"], min_chars)
