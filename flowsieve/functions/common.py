@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def columns_of(rows: DataFrame) -> list[Column]:
+    return [named(name) for name in rows.columns]
+
+
 def is_finite(number: Column) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
     return number.isNotNull() & (F.abs(number) < float("inf"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from flowsieve.session import shuffle_partitions, small_row_count
 
-# Only the most frequent keys are salted. Any others join unsalted, with the same result.
-MAX_HOT_KEYS = 10_000
+# A key is hot if it would fill more than one in this many parts of a shuffle partition.
+_PARTS_PER_PARTITION = 4
 
 # How often a key that is just hot enough is expected to show up in the sample.
 _SAMPLED_OCCURRENCES = 100
@@ -65,6 +65,9 @@ NO_HOT_KEYS = HotKeys({})
 def find_hot_keys(rows: DataFrame, *keys: Key, at_most: float = math.inf) -> HotKeys:
     """Estimates which values of the given keys are hot, null included, in one pass over their columns.
 
+    What is hot depends on the rows per shuffle partition, so the number of hot keys and of their copies is at most
+    a few times that of the partitions, however large the table is.
+
     The estimate only steers where rows are processed; no result depends on it. The pass is spared if the
     caller knows that there are ``at_most`` a few rows.
     """
@@ -72,20 +75,22 @@ def find_hot_keys(rows: DataFrame, *keys: Key, at_most: float = math.inf) -> Hot
     if at_most <= small_row_count(spark):
         return NO_HOT_KEYS
     fraction = min(1.0, _SAMPLED_OCCURRENCES / small_row_count(spark))
-    per_task = small_row_count(spark) * fraction
+    parts = _PARTS_PER_PARTITION * shuffle_partitions(spark) * len(keys)
+    # The rollup's total comes first. Fewer than ``parts`` keys can each have more than one part of it.
     frequent = (
         rows.sample(fraction, seed=0)
         .selectExpr(f"explode(array({', '.join(map(_fingerprint, keys))})) AS fingerprint")
-        .groupBy("fingerprint")
+        .rollup("fingerprint")
         .count()
-        .where(F.col("count") > per_task)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .where(F.col("count") > small_row_count(spark) * fraction)
+        .orderBy(F.desc("count"), "fingerprint")
+        .take(parts)
     )
-    most_tasks = 4 * shuffle_partitions(spark)
     by_task_count = defaultdict(list)
-    for fingerprint, count in frequent:
-        by_task_count[min(2 ** math.ceil(math.log2(count / per_task)), most_tasks)].append(fingerprint)
+    for fingerprint, count in frequent[1:]:
+        tasks = count / max(small_row_count(spark) * fraction, frequent[0]["count"] / parts)
+        if tasks > 1:
+            by_task_count[2 ** math.ceil(math.log2(tasks))].append(fingerprint)
     return HotKeys(dict(by_task_count))
 
 

@@ -26,6 +26,10 @@ class Folder:
     def contains(self, relative_path: str) -> bool:
         return self._files.exists(self._as_path(self._path, relative_path))
 
+    def size(self) -> int:
+        """The bytes of all files below it."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def touch(self, relative_path: str) -> None:
         """Creates an empty file, and fails if there already is one."""
         self._files.create(self._as_path(self._path, relative_path), False).close()

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from flowsieve.sources.folders import Folder
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -63,9 +65,28 @@ def checkpoint(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame
     little cost, and gives the optimizer a true size.
     """
     reader = reader or rows.sparkSession
-    folder = scratch_folder(reader)
+    return _store(rows, scratch_folder(reader), reader)
+
+
+def checkpoint_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stores what ``build`` returns, and removes all other scratch data that it has made."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _store(build(), folder, spark)
+
+
+def release(*tables: DataFrame) -> None:
+    """Removes the files of tables that a checkpoint has returned. Any other table is left alone."""
+    for table in tables:
+        if table in _folder_of:
+            Folder(table.sparkSession, _folder_of.pop(table)).remove()
+
+
+def _store(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(folder)
-    return reader.read.schema(rows.schema).parquet(folder)
+    stored = reader.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
 
 
 def checkpoint_as_laid_out(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ and counts only once its marker file exists, so readers see the old state or the
     edges/00000001-full/                      the whole table
     edges/00000002-upsert.src.dst-batch-0/    rows that replace those with the same src and dst
     edges/00000003-upsert.src.dst-batch-1/    no marker: stopped halfway, and ignored
+    edges/00000004-upsert.src.dst-batch-1/
+    edges/00000005-upsert.src.dst~2~16/       stands for all folders from number 2 on, and has 16 buckets
 """
 
 from __future__ import annotations
@@ -19,19 +21,34 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.functions.common import columns_of
+from flowsieve.sources.buckets import BUCKET, bucket_count, touched_part, write_bucketed
 from flowsieve.sources.folders import Folder
 
 MARKER = "_COMMITTED"
-MAX_UNFOLDED_UPSERTS = 16
 
-_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|append|upsert(?:\.\w+)+)(?:-(?P<batch>[\w.-]+))?")
+# A write is merged with those after it once they are this many times its size. So a row is rewritten a
+# logarithmic number of times, and a table is read from a logarithmic number of folders.
+MERGE_RATIO = 3
+
+_NAME = re.compile(
+    r"(?P<number>\d{8})-(?P<kind>full|append|upsert(?:\.\w+)+)(?:-(?P<batch>[\w.-]+)|~(?P<since>\d+)~(?P<buckets>\d+))?"
+)
 
 
 class Version(NamedTuple):
+    """One folder. It stands for the writes from number ``since`` to its own."""
+
     name: str
-    number: str
+    number: int
     kind: str
-    batch: str | None
+    since: int
+    buckets: int
+
+    @classmethod
+    def of(cls, match: re.Match) -> Version:
+        since = 0 if match["kind"] == "full" else int(match["since"] or match["number"])
+        return cls(match.string, int(match["number"]), match["kind"], since, int(match["buckets"] or 1))
 
 
 class Versions:
@@ -41,9 +58,9 @@ class Versions:
         self._path = path
         self._folder = Folder(spark, path)
 
-    def _attempts(self) -> list[Version]:
-        matches = map(_NAME.fullmatch, self._folder.names("[0-9]" * 8 + "-*"))
-        return [Version(match.string, **match.groupdict()) for match in matches if match]
+    def _attempts(self, ending: str = "") -> list[Version]:
+        matches = map(_NAME.fullmatch, self._folder.names("[0-9]" * 8 + "-*" + ending))
+        return [Version.of(match) for match in matches if match]
 
     def _is_committed(self, version: Version) -> bool:
         return self._folder.contains(f"{version.name}/{MARKER}")
@@ -52,15 +69,16 @@ class Versions:
         return any(map(self._is_committed, self._attempts()))
 
     def has_batch(self, batch: str) -> bool:
-        return any(self._is_committed(version) for version in self._attempts() if version.batch == batch)
+        named = (version for version in self._attempts(f"-{batch}") if version.name[9:] == f"{version.kind}-{batch}")
+        return any(map(self._is_committed, named))
 
     def current(self) -> list[Version]:
-        """The writes that make up the present state: the last full one and all after it, in order."""
-        newest_first = []
-        for version in filter(self._is_committed, reversed(self._attempts())):
-            newest_first.append(version)
-            if version.kind == "full":
-                break
+        """The folders that make up the present state, in order."""
+        newest_first: list[Version] = []
+        for version in reversed(self._attempts()):
+            is_covered = newest_first and version.number >= newest_first[-1].since
+            if not is_covered and self._is_committed(version):
+                newest_first.append(version)
         if not newest_first:
             raise FileNotFoundError(f"nothing has been published at {self._path}")
         return newest_first[::-1]
@@ -75,7 +93,7 @@ class Versions:
     @contextmanager
     def publish(self, kind: str = "full", batch: str | None = None) -> Iterator[str]:
         """Yields a new folder to write to, and commits it if the block ends without an error."""
-        number = 1 + max((int(version.number) for version in self._attempts()), default=0)
+        number = 1 + max((version.number for version in self._attempts()), default=0)
         name = "-".join(filter(None, [f"{number:08d}", kind, batch]))
         if not _NAME.fullmatch(name):
             raise ValueError(f"{name!r} needs key columns and a batch name made of letters, digits and '_'")
@@ -86,26 +104,34 @@ class Versions:
 class StoredTable:
     """A Parquet table that can be replaced, and either appended to or, given a key, upserted into.
 
-    A write that names its ``batch`` takes effect once, however often it is repeated.
+    A write that names its ``batch`` takes effect once, however often it is repeated. Small writes are merged
+    as they gather. A large table with a key is laid out by it when ``matching`` first needs that.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
         self._spark = spark
         self._versions = Versions(spark, path)
         self._key = list(key)
+        self._opened: dict[Version, DataFrame] = {}
+        self._small: set[Version] = set()
 
     def exists(self) -> bool:
         return self._versions.exists()
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the DataFrame."""
-        versions = self._versions.current()
-        first, *later = map(self._versions.folder, versions)
-        _, *key = versions[-1].kind.split(".")
-        if not (key and later):
-            return self._spark.read.parquet(first, *later)
-        base = self._spark.read.parquet(first)
-        return _overlay(base, [self._spark.read.schema(base.schema).parquet(folder) for folder in later], key)
+        return _combined(self._versions.current(), self._open)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The table's rows whose key is that of one of the given, stored rows. Only their buckets are read."""
+        keys = rows.select(*self._key)
+
+        def part(version: Version) -> DataFrame:
+            stored = self._open(version)
+            near = stored if version.buckets == 1 else touched_part(stored, keys, version.buckets)
+            return near.join(keys.distinct(), self._key, "left_semi").select(*columns_of(stored))
+
+        return _combined(self._laid_out(), part)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publishes the rows as the whole table and returns them as read back."""
@@ -121,33 +147,70 @@ class StoredTable:
         self._write_once(rows, "append", batch)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Inserts or replaces rows by key; the key must be unique and not null in ``rows``.
+        """Inserts or replaces rows by key; the key must be unique and not null in ``rows``."""
+        self._write_once(rows, ".".join(["upsert", *self._key]), batch)
 
-        Only the given rows are written, until enough upserts have gathered to be worth folding together.
-        """
-        if self.exists() and len(self._versions.current()) > MAX_UNFOLDED_UPSERTS:
-            self._write_once(_overlay(self.read(), [rows], self._key), "full", batch)
-        else:
-            self._write_once(rows, ".".join(["upsert", *self._key]), batch)
+    def _open(self, version: Version) -> DataFrame:
+        """A committed folder never changes, so its files are listed only once."""
+        if version not in self._opened:
+            self._opened[version] = self._spark.read.parquet(self._versions.folder(version))
+        return self._opened[version]
 
     def _write_once(self, rows: DataFrame, kind: str, batch: str | None) -> None:
         if batch is None or not self._versions.has_batch(batch):
             with self._versions.publish(kind, batch) as folder:
                 rows.write.parquet(folder)
+        versions = self._versions.current()
+        sizes = [Folder(self._spark, self._versions.folder(version)).size() for version in versions]
+        outgrown = [at for at, size in enumerate(sizes[:-1]) if MERGE_RATIO * size <= sum(sizes[at + 1 :])]
+        if outgrown:
+            self._merge(versions[outgrown[0] :])
+
+    def _laid_out(self) -> list[Version]:
+        """The current folders, once none of them is both large and without buckets."""
+        versions = self._versions.current()
+        for at, version in enumerate(versions):
+            if version.buckets == 1 and version not in self._small:
+                if bucket_count(self._open(version)) > 1:
+                    self._merge(versions[at:])
+                    return self._versions.current()
+                self._small.add(version)
+        return versions
+
+    def _merge(self, versions: list[Version]) -> None:
+        """Writes one folder that stands for these, which are the last ones."""
+        rows = _combined(versions, self._open)
+        written = reduce(DataFrame.union, (self._open(version).select() for version in versions))
+        buckets = max(1, bucket_count(written)) if self._key else 1
+        with self._versions.publish(f"{versions[0].kind}~{versions[0].since}~{buckets}") as folder:
+            if buckets == 1:
+                rows.hint("rebalance").write.parquet(folder)
+            else:
+                write_bucketed(rows, folder, self._key, buckets)
+        for version in versions:
+            del self._opened[version]
+            self._small.discard(version)
+
+
+def _combined(versions: list[Version], read: Callable[[Version], DataFrame]) -> DataFrame:
+    first, *later = (read(version).drop(BUCKET) for version in versions)
+    _, *key = versions[-1].kind.split(".")
+    return _overlay(first, later, key) if key and later else _stacked([first, *later])
+
+
+def _stacked(tables: list[DataFrame]) -> DataFrame:
+    """A column that only some of the writes have is null in the others."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
 def _overlay(base: DataFrame, upserts: list[DataFrame], key: list[str]) -> DataFrame:
     """The base with the upserted rows in place of its own; for each key the last one wins."""
     changes = upserts[0]
     if len(upserts) > 1:
-        numbered = (rows.withColumn("_number", F.lit(number)) for number, rows in enumerate(upserts))
-        changes = (
-            reduce(DataFrame.unionByName, numbered)
-            .groupBy(*key)
-            .agg(F.max_by(F.struct(*base.columns), "_number").alias("_row"))
-            .select("_row.*")
-        )
-    return base.join(changes, key, "left_anti").unionByName(changes).select(*base.columns)
+        numbered = _stacked([rows.withColumn("_number", F.lit(number)) for number, rows in enumerate(upserts)])
+        last = F.max_by(F.struct(*columns_of(numbered.drop("_number"))), "_number")
+        changes = numbered.groupBy(*key).agg(last.alias("_row")).select("_row.*")
+    return _stacked([base.join(changes, key, "left_anti").select(*columns_of(base)), changes])
 
 
 def publish(rows: DataFrame, output: str, name: str) -> DataFrame:

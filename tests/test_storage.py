@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 
 from flowsieve.session import run_concurrently
 from flowsieve.sources import store
+from flowsieve.sources.local import small_table
 from flowsieve.sources.reports import REPORT_FORMATS, for_display, write_report
-from flowsieve.sources.scratch import CHECKPOINT_DIR_SETTING, checkpoint, checkpoint_root, scratch_scope
+from flowsieve.sources.scratch import CHECKPOINT_DIR_SETTING, checkpoint, checkpoint_root, release, scratch_scope
 from flowsieve.sources.store import StoredTable
 from tests.support import assert_same_rows, tuples
 
 
 def rows(spark, **values):
-    return spark.createDataFrame(values.items(), "key string, value int").coalesce(1)
+    return small_table(spark, values.items(), "key string, value int").coalesce(1)
 
 
 def test_a_failed_write_leaves_the_old_table_and_a_rerun_replaces_it(spark, tmp_path):
@@ -34,16 +35,37 @@ def test_nothing_at_the_location_is_ever_removed(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists() and tuples(first) == [("a", 1)]
 
 
-def test_upserts_keep_the_last_row_per_key_and_are_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_UNFOLDED_UPSERTS", 2)
+def test_upserts_keep_the_last_row_per_key_and_are_folded(spark, tmp_path):
     table, expected = StoredTable(spark, str(tmp_path), key=["key"]), {}
-    for change in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {"b": None}, {"a": 4}, {}):
+    for change in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {"b": None}, {"a": 4}, {}, {"d": 5}):
         table.upsert(rows(spark, **change))
         expected |= change
         assert tuples(store.read_table(spark, str(tmp_path))) == sorted(expected.items())
     assert len(store.Versions(spark, str(tmp_path)).current()) == 2
 
 
+def test_small_appends_are_merged_without_rewriting_a_large_one(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.append(spark.range(100_000))
+    for number in range(9):
+        table.append(spark.range(-number - 1, -number, 1, 1), f"batch-{number}")
+    table.append(spark.range(1), "batch-0")
+    first, *later = store.Versions(spark, str(tmp_path)).current()
+    assert first.number == 1 and len(later) <= 4
+    assert table.read().count() == table.read().distinct().count() == 100_009
+
+
+def test_a_lookup_in_a_laid_out_table_sees_later_upserts(spark, tmp_path, tiny_tasks):
+    table = StoredTable(spark, str(tmp_path), key=["key"])
+    table.replace(rows(spark, **{f"k{number}": 0 for number in range(400)}))
+    assert tuples(table.matching(rows(spark, k7=0, absent=0))) == [("k7", 0)]
+    table.upsert(rows(spark, **{f"k{number}": 1 for number in range(100)}))
+    table.upsert(rows(spark, k8=2))
+    assert tuples(table.matching(rows(spark, k7=0, k8=0, k300=0))) == [("k300", 0), ("k7", 1), ("k8", 2)]
+    assert [version.buckets for version in store.Versions(spark, str(tmp_path)).current()] == [10, 3]
+    assert store.read_table(spark, str(tmp_path)).agg(F.count("*"), F.sum("value")).first() == (400, 101)
+
+
 def test_a_named_batch_is_written_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     for batch in ("batch-11", "batch-1", "batch-11"):
@@ -79,6 +101,14 @@ def test_scratch_data_goes_to_the_named_folder_and_a_scope_removes_only_its_own(
     assert outside.exists() and not any(file.exists() for file in inside)
 
 
+def test_only_a_checkpoint_itself_can_be_released(spark, tmp_path):
+    published, stored = StoredTable(spark, str(tmp_path)).replace(rows(spark, a=1)), checkpoint(rows(spark, b=2))
+    release(published, stored.select("key"))
+    assert tuples(published.union(stored)) == [("a", 1), ("b", 2)]
+    release(stored)
+    assert not Path(stored.inputFiles()[0].removeprefix("file://")).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://host"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
