@@ -28,12 +28,30 @@ class Detector:
     """A saved classifier with the account features that it was trained on."""
 
     classifier: Classifier
-    accounts: DataFrame
+    accounts: StoredTable
+
+    @classmethod
+    def train(cls, payments: DataFrame, path: str, model: str = "random_forest") -> Detector:
+        accounts = account_features(payments)
+        training = TrainingSet.encode(model_input(enrich_transactions(payments, accounts)), MULTIMODAL)
+        return cls._save(training.fit(model), accounts, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Detector:
         folder = Versions(spark, path).latest()
-        return cls(Classifier.load(spark, folder), spark.read.parquet(f"{folder}/accounts"))
+        return cls(Classifier.load(spark, folder), _stored_accounts(spark, folder))
+
+    @classmethod
+    def _save(cls, classifier: Classifier, accounts: DataFrame, path: str) -> Detector:
+        spark = accounts.sparkSession
+        with Versions(spark, path).publish() as folder:
+            stored = _stored_accounts(spark, folder)
+            run_concurrently(spark, lambda: classifier.save(folder), lambda: stored.replace(accounts))
+        return cls(classifier, stored)
+
+    def copy_to(self, path: str) -> None:
+        """Makes this the detector that loads from another location. A stop leaves the one before it in place."""
+        self._save(self.classifier, self.accounts.read(), path)
 
     def score(self, payments: DataFrame) -> DataFrame:
         """The payments of a batch that have a finite amount, with their graph features, score and prediction."""
@@ -41,6 +59,10 @@ class Detector:
         return self.classifier.score(enrich_transactions(scorable, accounts_in_batch(self.accounts, scorable)))
 
 
+def _stored_accounts(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/accounts", key=["account"])
+
+
 def unscorable(payments: DataFrame) -> DataFrame:
     """The payments that a detector leaves out."""
     return payments.where(~is_finite(F.col("amount")))
@@ -48,12 +70,7 @@ def unscorable(payments: DataFrame) -> DataFrame:
 
 def train_detector(spark: SparkSession, source: str, output: str, model: str = "random_forest") -> Detector:
     """Trains a multimodal classifier on the whole history and saves it with its encoding and features."""
-    payments = read_transactions(spark, source)
-    accounts = account_features(payments)
-    classifier = TrainingSet.encode(model_input(enrich_transactions(payments, accounts)), MULTIMODAL).fit(model)
-    with Versions(spark, output).publish() as folder:
-        run_concurrently(spark, lambda: classifier.save(folder), lambda: accounts.write.parquet(f"{folder}/accounts"))
-    return Detector(classifier, accounts)
+    return Detector.train(read_transactions(spark, source), output, model)
 
 
 def score_transactions(spark: SparkSession, source: str, detector: str, output: str) -> DataFrame:

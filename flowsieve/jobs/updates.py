@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.operators import changes
-from flowsieve.operators.components import connected_components, reassigned_accounts
+from flowsieve.operators.components import connected_components, merge_links
 from flowsieve.operators.features import account_features
 from flowsieve.session import run_concurrently
 from flowsieve.sources.scratch import checkpoint
@@ -20,28 +20,51 @@ def _history(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/payments", key=["txn_id"])
 
 
-def stored_assignment(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/components", key=["account"])
+class StoredComponents:
+    """The stored ``assignment`` of accounts to networks, of which a batch reads only the parts that it touches.
 
+    The accounts of an absorbed network are found in ``members``, a log of the assignment's rows laid out by network.
+    Its outdated rows do no harm, since the name of an absorbed network is never asked for again.
+    """
 
-def _stored_features(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/account_features", key=["account"])
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.assignment = StoredTable(spark, f"{output}/components", key=["account"])
+        self._members = StoredTable(spark, f"{output}/members", key=["component_id"])
 
+    def replace(self, payments: DataFrame) -> DataFrame:
+        rows = connected_components(payments)
+        if self._members.exists():
+            self._members.replace(rows)
+        return self.assignment.replace(rows)
 
-def _not_yet_reviewed(payments: DataFrame) -> DataFrame:
-    return payments.selectExpr("*", "label AS old_label", "bigint(NULL) AS review_id", "timestamp(NULL) AS reviewed_at")
+    def merge(self, payments: DataFrame, batch: str | None = None) -> None:
+        if not self.assignment.exists():
+            self.assignment.upsert(connected_components(payments), batch)
+            return
+        self._members.read_or_build(self.assignment.read)
+        changed = merge_links(payments, self.assignment.matching, lambda ids: self._members.matching(ids).distinct())
+        changed = checkpoint(changed.drop("old_component_id"))
+        # The log goes first: after a stop in between, a rerun finds the same changes and completes them.
+        self._members.append(changed, batch)
+        self.assignment.upsert(changed, batch)
+
+
+def _stored_features(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/account_features", key=["account"])
 
 
 def store_history(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Stores payments as the table ``payments`` that deliveries and label reviews will update."""
-    payments = read_transactions(spark, source).withColumn("merge_action", F.lit("kept"))
-    return _history(spark, output).replace(_not_yet_reviewed(payments))
+    return _history(spark, output).replace(changes.as_history(read_transactions(spark, source), "kept"))
 
 
 def merge_feed(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Merges delivered payments into the stored history: new ids are inserted and known ones replaced."""
-    history = _history(spark, output)
-    history.upsert(_not_yet_reviewed(changes.merged_payments(history.read(), read_transactions(spark, source))))
+    """Merges delivered payments into the stored history: new ids are inserted and known ones replaced.
+
+    A payment that is delivered again unchanged keeps its verdict.
+    """
+    history, feed = _history(spark, output), read_transactions(spark, source)
+    history.upsert(changes.merged_payments(history.matching(feed), feed))
     return history.read()
 
 
@@ -51,7 +74,7 @@ def apply_reviews(spark: SparkSession, source: str, output: str) -> DataFrame:
     Publishes the reviews that cannot be used as ``unusable_reviews``.
     """
     history, reviews = _history(spark, output), read_label_reviews(spark, source)
-    before = history.read()
+    before = history.matching(reviews)
     run_concurrently(
         spark,
         lambda: history.upsert(changes.reviewed_payments(before, reviews)),
@@ -62,14 +85,14 @@ def apply_reviews(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def store_components(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Stores every account's network as the table ``components``."""
-    return stored_assignment(spark, output).replace(connected_components(read_transactions(spark, source)))
+    return StoredComponents(spark, output).replace(read_transactions(spark, source))
 
 
 def update_components(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Folds a batch of payments into the stored ``components``, without going back to earlier payments."""
-    assignment = stored_assignment(spark, output)
-    assignment.upsert(reassigned_accounts(assignment.read(), read_transactions(spark, source)).drop("old_component_id"))
-    return assignment.read()
+    components = StoredComponents(spark, output)
+    components.merge(read_transactions(spark, source))
+    return components.assignment.read()
 
 
 def store_account_features(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -83,11 +106,11 @@ def update_account_features(spark: SparkSession, source: str, output: str) -> Da
 
     Their accounts are marked ``is_refreshed``. Payments whose id is already stored are skipped.
     """
-    features, links = _stored_features(spark, output), StoredTable(spark, f"{output}/links")
+    features, links = _stored_features(spark, output), StoredTable(spark, f"{output}/links", key=["txn_id"])
     batch = changes.delivered_once(read_transactions(spark, source).select(*_LINK_COLUMNS))
-    new_links = checkpoint(changes.unseen_payments(batch, links.read()))
+    new_links = checkpoint(changes.unseen_payments(batch, links))
     if not new_links.isEmpty():
-        refreshed = changes.refreshed_features(features.read(), links.read(), new_links)
+        refreshed = changes.refreshed_features(features, links.read(), new_links)
         features.upsert(refreshed.withColumn("is_refreshed", F.lit(True)))
         # The links go last: after a stop in between, a rerun still takes them for new and refreshes again.
         links.append(new_links)

@@ -6,60 +6,53 @@ Both follow from three *path sums* per account:
 * ``distance_sum``: the fewest hops from each of them, added up;
 * ``path_share``: over all ordered pairs of other accounts, the share of their shortest paths through it.
 
-The sums add up over the accounts at which paths start, so each start is handled in the cheapest way:
-
-1. A *leaf* has a single counterparty, its anchor, and needs no search. It is counted at the anchor as a
-   *feeder* if it pays and as a *drain* if it is paid. This keeps a star linear in its size.
-2. Most other accounts reach little, and are searched from inside their region's task.
-3. The far-reaching ones are left to a search by joins, which may be exact or an estimate.
+The sums add up over the accounts at which paths start. A *leaf* has a single counterparty, its anchor, and needs
+no search: it is counted at the anchor as a *feeder* if it pays and as a *drain* if it is paid. The other accounts
+are all searched from, with the ``lobes`` of hubs split off, or sampled as described in ``path_estimates``.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.common import lot, ratio, total
+from flowsieve.functions.common import ratio
 from flowsieve.operators.components import link_components, with_component_columns, with_node_count
 from flowsieve.operators.edges import collapse_edges, edge_ends, without_loops
-from flowsieve.operators.in_task import region_path_sums
-from flowsieve.operators.path_estimates import estimated_path_sums, sampled_path_sums, sketched_distance_sums
-from flowsieve.operators.path_search import PATH_SUMS, exact_distance_sums, exact_path_sums
-from flowsieve.operators.regions import cut_into_regions
+from flowsieve.operators.lobes import search_around_hubs
+from flowsieve.operators.path_estimates import Accuracy, estimate_path_sums
+from flowsieve.operators.path_search import PATH_SUMS, PathSearch, add_up
 from flowsieve.operators.skew import HotKeys, find_hot_keys, lookup
-from flowsieve.session import rows_per_task, run_concurrently, shuffle_partitions
+from flowsieve.session import run_concurrently
 from flowsieve.sources.scratch import checkpoint
 
-# How many edges a task follows, per row that it may hold, before it leaves the rest to other tasks.
-_SEARCH_STEPS_PER_TASK_ROW = 50
+# With this many payers and as many payees, leaves aside, an account links enough pairs to look for its lobes.
+TWO_WAY_HUB_DEGREE = 200
 
 # Betweenness is a floating-point sum, so values this close, relatively, count as equal.
 _TIE_TOLERANCE = 1e-9
 
+_LEAF_COUNTS = ("feeders", "drains", "two_way_leaves")
+
 
 @dataclass(frozen=True)
 class Method:
-    """How the starts that one task cannot cope with are searched.
+    """Which sums are needed, and the ``accuracy`` to estimate them to. Without one they are exact."""
 
-    ``far_search`` gets the edges between non-leaves and the far-reaching starts. If it ``is_estimate``, it
-    also gets the starts that a region's task had no time for; otherwise further tasks take those on.
-    """
+    with_distances: bool = True
+    with_shares: bool = True
+    accuracy: Accuracy | None = None
 
-    far_search: Callable[[DataFrame, DataFrame], DataFrame]
-    is_estimate: bool = False
 
+EXACT = Method()
+EXACT_CLOSENESS = Method(with_shares=False)
+ESTIMATED_CLOSENESS = Method(with_shares=False, accuracy=Accuracy())
+ESTIMATED_BETWEENNESS = Method(with_distances=False, accuracy=Accuracy())
 
-EXACT = Method(exact_path_sums)
-EXACT_CLOSENESS = Method(exact_distance_sums)
-ESTIMATED = Method(estimated_path_sums, is_estimate=True)
-ESTIMATED_CLOSENESS = Method(sketched_distance_sums, is_estimate=True)
-ESTIMATED_BETWEENNESS = Method(sampled_path_sums, is_estimate=True)
+# As a model's input, betweenness needs a bound by its own value, which a sample of fixed size can meet.
+ESTIMATED = Method(accuracy=Accuracy(absolute=0.005, of_own=0.25, of_largest=0.0))
 
 
 @dataclass(frozen=True)
@@ -72,12 +65,12 @@ class AccountGraph:
     hot: HotKeys
 
     @classmethod
-    def of(cls, edges: DataFrame) -> AccountGraph:
-        """Prepares a stored table of distinct edges."""
+    def of(cls, edges: DataFrame, known: DataFrame | None = None) -> AccountGraph:
+        """Prepares a stored table of distinct edges, whose assignment may be ``known`` already."""
         links = without_loops(edges).select("src", "dst")
         assignment, roles, hot = run_concurrently(
             edges.sparkSession,
-            lambda: link_components(edges),
+            lambda: link_components(edges) if known is None else known,
             lambda: _leaf_roles(links),
             lambda: find_hot_keys(links, "src", "dst"),
         )
@@ -86,7 +79,10 @@ class AccountGraph:
 
 def account_centrality(edges: DataFrame, method: Method = EXACT) -> DataFrame:
     """Each account of a stored edge table with its component and that one's size, and its centrality."""
-    graph = AccountGraph.of(edges)
+    return _centrality(AccountGraph.of(edges), method)
+
+
+def _centrality(graph: AccountGraph, method: Method) -> DataFrame:
     return with_centrality(with_node_count(graph.assignment), path_sums(graph, method), F.col("node_count"))
 
 
@@ -100,11 +96,15 @@ def key_accounts(payments: DataFrame) -> DataFrame:
         .groupBy("account")
         .agg(F.sum("flagged_count").alias("flagged_rows"))
     )
-    members = account_centrality(edges).select("account", "component_id", "betweenness")
+    assignment = link_components(edges)
+    suspect = assignment.join(flagged_rows, "account", "left_semi").select("component_id").distinct()
+    assignment = checkpoint(with_component_columns(assignment, suspect))
+    edges = checkpoint(lookup(edges, assignment.selectExpr("account AS src"), "src", "dst", "left_semi"))
+    members = _centrality(AccountGraph.of(edges, assignment), EXACT).select("account", "component_id", "betweenness")
     members = checkpoint(members.join(flagged_rows, "account", "left").fillna(0, ["flagged_rows"]))
-    peaks = members.groupBy("component_id").agg(F.max("betweenness").alias("peak"), F.max("flagged_rows").alias("most"))
+    peaks = members.groupBy("component_id").agg(F.max("betweenness").alias("peak"))
     return (
-        with_component_columns(members.where("betweenness > 0"), peaks.where("most > 0"))
+        with_component_columns(members.where("betweenness > 0"), peaks)
         .where(F.col("betweenness") >= F.col("peak") * (1 - _TIE_TOLERANCE))
         .select(*members.columns)
     )
@@ -119,8 +119,8 @@ def with_centrality(members: DataFrame, sums: DataFrame, node_count: Column) ->
     return (
         members.join(sums, "account", "left")
         .fillna(0, list(PATH_SUMS))
-        .withColumn("closeness", ratio(reach * reach, F.col("distance_sum") * others))
-        .withColumn("betweenness", ratio(F.col("path_share"), others * (others - 1)))
+        .withColumn("closeness", F.least(ratio(reach * reach, F.col("distance_sum") * others), F.lit(1.0)))
+        .withColumn("betweenness", F.least(ratio(F.col("path_share"), others * (others - 1)), F.lit(1.0)))
     )
 
 
@@ -128,26 +128,30 @@ def path_sums(graph: AccountGraph, method: Method = EXACT) -> DataFrame:
     """The path sums of every account that has a counterparty."""
     roles, hot = graph.roles, graph.hot
     inner = roles.where("anchor IS NULL")
-    senders = inner.join(graph.assignment, "account").select("account", "component_id", "feeders")
-    core = lookup(graph.edges, senders.toDF("src", "component_id", "src_feeders"), "src", "dst", hot=hot)
-    core = checkpoint(lookup(core, inner.selectExpr("account AS dst", "drains AS dst_drains"), "dst", "src", hot=hot))
-    regions = cut_into_regions(core, hot)
-    found, left_undone = _search_regions(regions.edges, finish=not method.is_estimate)
-    remaining = [starts for starts in (regions.far_reaching, left_undone) if starts is not None]
-    if remaining:
-        starts = senders.join(reduce(DataFrame.unionByName, remaining), "account", "left_semi")
-        found = found.unionByName(method.far_search(core, starts))
-    # Decimals add up the same in any order, so a rerun gives the same bits and so the same models.
-    share = F.expr("double(round(sum(CAST(path_share AS DECIMAL(38, 14))), 12)) AS path_share")
-    return _restore_leaves(roles, found.groupBy("account").agg(total("reach_count"), total("distance_sum"), share), hot)
+    members = inner.join(graph.assignment, "account").select("account", "component_id", *_LEAF_COUNTS)
+    senders = members.selectExpr("account AS src", "component_id", "feeders AS src_feeders", "feeders AS src_feeder_hops")
+    core = lookup(graph.edges, senders, "src", "dst", hot=hot)
+    core = lookup(core, inner.selectExpr("account AS dst", "drains AS dst_drains"), "dst", "src", hot=hot)
+    if method.accuracy:
+        found = estimate_path_sums(core, members, hot, method.accuracy, method.with_distances, method.with_shares)
+        return _restore_leaves(roles, add_up(found, "account"), hot, to_drains="feeders")
+    hubs = inner.where(F.expr("least(payers - feeders, payees - drains)") >= TWO_WAY_HUB_DEGREE).select("account")
+    stored, lacks_hubs = run_concurrently(roles.sparkSession, lambda: checkpoint(core), hubs.isEmpty)
+    if lacks_hubs:
+        found = PathSearch(stored, hot, method.with_shares).from_all()
+    else:
+        found = search_around_hubs(stored, hubs, hot, method.with_shares)
+    return _restore_leaves(roles, add_up(found, "account"), hot, to_drains="reach_count + feeders")
 
 
 def _leaf_roles(edges: DataFrame) -> DataFrame:
-    """Per account: its anchor if it is a leaf, whether it pays and is paid, and the leaves that it anchors."""
+    """Per account: its anchor if it is a leaf, whom it pays and is paid by, and the leaves that it anchors."""
     roles = edge_ends(edges).groupBy("account").agg(
         F.when(F.min("counterparty") == F.max("counterparty"), F.min("counterparty")).alias("anchor"),
         F.max("is_sent").cast("int").alias("pays"),
         (~F.min("is_sent")).cast("int").alias("is_paid"),
+        F.count_if("is_sent").alias("payees"),
+        F.count_if(~F.col("is_sent")).alias("payers"),
     )
     roles = checkpoint(roles)
     anchored = roles.where("anchor IS NOT NULL").groupBy(F.col("anchor").alias("account")).agg(
@@ -158,46 +162,11 @@ def _leaf_roles(edges: DataFrame) -> DataFrame:
     return checkpoint(roles.join(anchored, "account", "left").fillna(0, anchored.columns[1:]))
 
 
-def _search_regions(region_edges: DataFrame, finish: bool) -> tuple[DataFrame, DataFrame | None]:
-    """Gives each region to one task, and returns the sums found and any starts that are left undone.
+def _restore_leaves(roles: DataFrame, found: DataFrame, hot: HotKeys, to_drains: str) -> DataFrame:
+    """Completes the sums with the paths that start or end at a leaf next to the account itself.
 
-    To ``finish`` a region, the rest of its starts is shared among as many more tasks as that takes.
+    ``to_drains`` counts the accounts whose paths on to the drains are still missing from the share.
     """
-    edges = region_edges.withColumn("start_lot", F.when(F.col("is_own"), lot("src", "search")))
-    max_steps = _SEARCH_STEPS_PER_TASK_ROW * rows_per_task(edges.sparkSession)
-    first_try = checkpoint(_search_in_tasks(edges, ["region"], max_steps))
-    found = first_try.select("account", *PATH_SUMS)
-    unfinished = first_try.where(F.col("searched_to") < 1).select("region", "searched_to")
-    if unfinished.isEmpty():
-        return found, None
-    if not finish:
-        undone = lookup(edges, unfinished.distinct(), "region", ("src", "dst")).where("start_lot >= searched_to")
-        return found, undone.selectExpr("src AS account").distinct()
-    helpers = unfinished.distinct().selectExpr("*", "explode(sequence(1, floor(1 / searched_to))) AS helper")
-    own_lots = F.expr("if(floor(start_lot / searched_to) = helper, start_lot, NULL)")
-    copies = lookup(edges, helpers, "region", ("src", "dst")).withColumn("start_lot", own_lots)
-    return found.unionByName(_search_in_tasks(copies, ["region", "helper"], math.inf).select(found.columns)), None
-
-
-def _search_in_tasks(edges: DataFrame, task: list[str], max_steps: float) -> DataFrame:
-    def search(region: pa.Table) -> pa.Table:
-        return region_path_sums(region, max_steps)
-
-    sums = "account string, reach_count long, distance_sum long, path_share double"
-    # Placing the groups by number spreads them evenly, and stops Spark from merging small but costly ones.
-    partitions = shuffle_partitions(edges.sparkSession)
-    place = F.pmod(sum(F.col(name) % partitions for name in task), F.lit(partitions)).cast("int")
-    return (
-        edges.select(*task, "src", "dst", "src_feeders", "dst_drains", "start_lot")
-        .withColumn("place", place)
-        .repartitionById(partitions, "place")
-        .groupBy("place", *task)
-        .applyInArrow(search, f"{sums}, region long, searched_to double")
-    )
-
-
-def _restore_leaves(roles: DataFrame, found: DataFrame, hot: HotKeys) -> DataFrame:
-    """Completes the sums with the paths that start or end at a leaf next to the account itself."""
     # Whoever reaches an anchor passes through it to each of its drains, except from a leaf to itself.
     sums = checkpoint(
         roles.join(found, "account", "left")
@@ -209,7 +178,7 @@ def _restore_leaves(roles: DataFrame, found: DataFrame, hot: HotKeys) -> DataFra
             "is_paid",
             "reach_count + feeders AS reach_count",
             "distance_sum + feeders AS distance_sum",
-            "path_share + (double(reach_count + feeders) * drains - two_way_leaves) AS path_share",
+            f"path_share + (double({to_drains}) * drains - two_way_leaves) AS path_share",
         )
     )
     # A paid leaf is reached from its anchor, and one hop later than the anchor from everyone but itself.

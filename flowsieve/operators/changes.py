@@ -5,44 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.common import is_binary
+from flowsieve.functions.common import columns_of, is_binary, named
 from flowsieve.operators.edges import linked_payments
 from flowsieve.operators.features import account_features
-from flowsieve.operators.in_task import first_deliveries
 from flowsieve.operators.skew import lookup
-from flowsieve.schema import PAYMENT_COLUMNS
 from flowsieve.sources.scratch import checkpoint
+from flowsieve.sources.store import StoredTable
 
 
 def delivered_once(feed: DataFrame) -> DataFrame:
     """One row per ``txn_id``; rows that share one are copies. It works on streams too."""
-    if not feed.isStreaming:
-        return feed.distinct()
-    # A stream does not combine rows before this shuffle, so a flood of copies would meet in one task.
-    return feed.mapInArrow(first_deliveries, feed.schema).dropDuplicates(["txn_id"])
+    return feed.dropDuplicates(["txn_id"]) if feed.isStreaming else feed.distinct()
 
 
-def _stored_among(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows whose id is in the batch. Asked this way, a small batch never shuffles the table."""
-    return stored.join(batch.select("txn_id").distinct(), "txn_id", "left_semi")
+def accounts_in_batch(per_account: StoredTable, batch: DataFrame) -> DataFrame:
+    """Stores the rows of the accounts that a batch names, so that outer joins need not touch all the others."""
+    return checkpoint(per_account.matching(batch.select(F.explode(F.array("sender", "receiver")).alias("account"))))
 
 
-def accounts_in_batch(per_account: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stores the rows of the accounts that a batch names, so that outer joins need not shuffle all the others."""
-    named = batch.select(F.explode(F.array("sender", "receiver")).alias("account")).distinct()
-    return checkpoint(per_account.join(named, "account", "left_semi"))
+def unseen_payments(batch: DataFrame, stored: StoredTable) -> DataFrame:
+    """The rows of a batch, which has each id once, whose ``txn_id`` is not stored yet."""
+    return batch.join(stored.matching(batch), "txn_id", "left_anti")
 
 
-def unseen_payments(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of a batch, which has each id once, whose ``txn_id`` is not stored yet."""
-    return batch.join(_stored_among(stored, batch), "txn_id", "left_anti")
+def as_history(payments: DataFrame, merge_action: str) -> DataFrame:
+    """Adds the columns that a stored history has, for payments that nobody has reviewed yet."""
+    unreviewed = {"old_label": F.col("label"), "review_id": F.expr("bigint(NULL)"), "reviewed_at": F.expr("timestamp(NULL)")}
+    return payments.withColumns({"merge_action": F.lit(merge_action)} | unreviewed)
 
 
 def merged_payments(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """The delivered payments, with a ``merge_action`` of updated or inserted."""
-    known = _stored_among(stored, feed).select("txn_id", F.lit("updated").alias("merge_action"))
-    delivered = delivered_once(feed.select(*PAYMENT_COLUMNS))
-    return delivered.join(known, "txn_id", "left").fillna("inserted", ["merge_action"])
+    """The history's rows for the delivered payments, with a ``merge_action`` of updated or inserted.
+
+    A delivery that equals the stored one keeps the verdict on it; one that restates the payment does not. A column
+    that only the feed has, such as the time of delivery, is not part of the history.
+    """
+    content = stored.drop("merge_action", "old_label", "review_id", "reviewed_at")
+    delivered = content.limit(0).unionByName(feed, allowMissingColumns=True).select(*columns_of(content))
+    as_delivered = [F.col("old_label").alias(name) if name == "label" else named(name) for name in content.columns]
+    known = stored.select("txn_id", F.struct("*").alias("_stored"), F.struct(*as_delivered).alias("_before"))
+    is_repeat = F.col("_before").eqNullSafe(F.struct(*columns_of(content)))
+    verdict = {
+        name: F.when(is_repeat, F.col("_stored")[name]).otherwise(F.col(name))
+        for name in ("label", "review_id", "reviewed_at")
+    }
+    return (
+        as_history(delivered_once(delivered), "inserted")
+        .join(known, "txn_id", "left")
+        .where(~is_repeat | (F.col("_stored.merge_action") == "kept"))
+        .withColumns(verdict | {"merge_action": F.expr("if(_stored IS NULL, 'inserted', 'updated')")})
+        .select(*columns_of(stored))
+    )
 
 
 def reviewed_payments(stored: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -66,7 +79,7 @@ def reviewed_payments(stored: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def unusable_reviews(stored: DataFrame, reviews: DataFrame) -> DataFrame:
     """The reviews with an invalid verdict or of an unknown payment, and which of the two it is."""
-    known = _stored_among(stored, reviews).select("txn_id", F.lit(True).alias("is_known"))
+    known = stored.select("txn_id", F.lit(True).alias("is_known"))
     reason = F.when(~is_binary(F.col("label")), "bad_label").when(F.col("is_known").isNull(), "unknown_payment")
     return (
         lookup(reviews, known, "txn_id", "review_id", "left")
@@ -75,10 +88,10 @@ def unusable_reviews(stored: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def refreshed_features(features: DataFrame, history: DataFrame, new_payments: DataFrame) -> DataFrame:
+def refreshed_features(features: StoredTable, history: DataFrame, new_payments: DataFrame) -> DataFrame:
     """New features for the accounts of every network that the new payments touch or found."""
     touched = accounts_in_batch(features, linked_payments(new_payments)).select("component_id").distinct()
-    members = lookup(features, touched, "component_id", "account", "left_semi").selectExpr("account AS sender")
+    members = lookup(features.read(), touched, "component_id", "account", "left_semi").selectExpr("account AS sender")
     earlier = lookup(history, members, "sender", "txn_id", "left_semi")
     return account_features(earlier.unionByName(new_payments))
 

@@ -6,6 +6,7 @@ on partitioning. An *assignment* is a table of ``account`` and ``component_id``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -15,7 +16,7 @@ from flowsieve.operators.edges import accounts, distinct_edges, without_loops
 from flowsieve.operators.in_task import block_roots
 from flowsieve.operators.skew import HotKeys, find_hot_keys, lookup, lookup_ends
 from flowsieve.session import rows_per_task, small_row_count, task_count
-from flowsieve.sources.scratch import checkpoint
+from flowsieve.sources.scratch import checkpoint, checkpoint_alone
 
 
 def connected_components(payments: DataFrame) -> DataFrame:
@@ -31,8 +32,11 @@ def link_components(links: DataFrame) -> DataFrame:
     the links of the next pass. The graph shrinks by a constant factor each time, however long its
     chains are, so the number of passes grows only with the logarithm of its size.
     """
+    return checkpoint_alone(links.sparkSession, partial(_contract, links.select("src", "dst")))
+
+
+def _contract(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
-    links = links.select("src", "dst")
     size = links.count()
     tasks = task_count(spark, size)
     passes: list[tuple[DataFrame, int]] = []
@@ -48,9 +52,10 @@ def link_components(links: DataFrame) -> DataFrame:
         tasks = task_count(spark, size, at_least=1)
     # The few links that are left fit one block, whose roots are therefore final.
     assignment = _roots(links.repartition(1)).toDF("account", "component_id")
-    for earlier, size in reversed(passes):
+    for depth, (earlier, size) in enumerate(reversed(passes)):
         hot = find_hot_keys(earlier, "component_id", at_most=size)
-        assignment = checkpoint(_relabel(earlier, assignment, "left", hot).drop("old_component_id"))
+        renames = checkpoint(assignment) if depth else assignment
+        assignment = _relabel(earlier, renames, "left", hot).drop("old_component_id")
     return assignment
 
 
@@ -86,33 +91,47 @@ def _relabel(assignment: DataFrame, renames: DataFrame, how: str, hot: HotKeys |
 
 
 def scoped_components(links: DataFrame, scope: str) -> DataFrame:
-    """Like ``link_components``, for each value of the non-null column ``scope`` and in the same passes."""
+    """Like ``link_components``, for each value of the non-null column ``scope``, all in the same passes."""
     prefix = F.concat(F.hex(F.col(scope).cast("string")), F.lit(":"))
     scoped = links.select(*(F.concat(prefix, end).alias(end) for end in ("src", "dst")))
     scope_text = F.unhex(F.substring_index("account", ":", 1)).cast("string")
     name_start = F.instr("account", ":") + 1
-    return link_components(scoped).select(
+    return link_components(checkpoint(scoped)).select(
         scope_text.cast(links.schema[scope].dataType).alias(scope),
         *(F.substr(name, name_start).alias(name) for name in ("account", "component_id")),
     )
 
 
 def reassigned_accounts(assignment: DataFrame, new_payments: DataFrame) -> DataFrame:
-    """The rows of an assignment that new payments add or change, with their ``old_component_id``.
+    """The rows of an assignment that new payments add or change, with their ``old_component_id``."""
+
+    def rows_of(keys: DataFrame) -> DataFrame:
+        return lookup(assignment, keys, keys.columns, "account", "left_semi")
+
+    return merge_links(new_payments, rows_of, rows_of)
+
+
+def merge_links(
+    new_payments: DataFrame,
+    by_account: Callable[[DataFrame], DataFrame],
+    by_component: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Like ``reassigned_accounts``, with functions that fetch the assignment's rows for some accounts or components.
 
     Each known account stands for its whole component, so no earlier payment is needed and only a graph
     of the batch's size is solved.
     """
     edges = checkpoint(distinct_edges(new_payments))
     involved = accounts(edges)
-    known = checkpoint(assignment.join(involved, "account", "left_semi"))
+    known = checkpoint(by_account(involved))
     links = lookup_ends(edges, known, how="left").select(
         *(F.coalesce(f"{end}_component_id", end).alias(end) for end in ("src", "dst"))
     )
     merged = link_components(checkpoint(links.distinct()))
-    newcomers = merged.join(involved.join(known, "account", "left_anti"), "account", "left_semi")
-    moved = _relabel(assignment, merged.where(F.col("account") != F.col("component_id")), "inner")
-    return moved.unionByName(newcomers, allowMissingColumns=True)
+    strangers = involved.join(known, "account", "left_anti")
+    absorbed = checkpoint(merged.where("account != component_id").join(strangers, "account", "left_anti"))
+    moved = _relabel(checkpoint(by_component(absorbed.selectExpr("account AS component_id"))), absorbed, "inner")
+    return moved.unionByName(merged.join(strangers, "account", "left_semi"), allowMissingColumns=True)
 
 
 def tag_components(edges: DataFrame, assignment: DataFrame, spread_by: str = "dst") -> DataFrame:

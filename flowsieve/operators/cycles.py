@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from flowsieve.operators.regions import cut_at_hubs
 from flowsieve.operators.skew import HotKeys, find_hot_keys, lookup, lookup_ends
 from flowsieve.operators.traversal import Traversal
 from flowsieve.session import map_concurrently, shuffle_partitions
-from flowsieve.sources.scratch import checkpoint
+from flowsieve.sources.scratch import checkpoint, checkpoint_alone, release
 
 
 def circular_groups(payments: DataFrame) -> DataFrame:
@@ -70,20 +71,23 @@ def _groups_by_joins(edges: DataFrame, hot: HotKeys) -> list[DataFrame]:
     the same, the account is on a cycle with that lot's owner. Members of one group learn the same two
     lots, so edges between accounts that differ are dropped before lots are drawn again.
     """
-    found = []
+    spark, found, remaining = edges.sparkSession, [], checkpoint(edges)
     for draw in itertools.count():
-        edges = checkpoint(_without_dead_ends(checkpoint(edges), hot))
+        edges = checkpoint(_without_dead_ends(remaining, hot))
+        release(remaining)
         if edges.isEmpty():
             break
-        lowest = checkpoint(_lowest_lots(edges, draw))
+        lowest = checkpoint_alone(spark, partial(_lowest_lots, edges, draw))
         members = lowest.where("upstream = downstream").select("account", "upstream")
         names = members.groupBy("upstream").agg(F.min("account").alias("group_id"), F.count("*").alias("size"))
-        found.append(lookup(members, names.where("size > 1"), "upstream", "account").select("account", "group_id"))
-        edges = (
+        named = lookup(members, names.where("size > 1"), "upstream", "account")
+        found.append(checkpoint(named.select("account", "group_id")))
+        remaining = checkpoint(
             lookup_ends(edges, lowest.where("upstream != downstream"), hot=hot)
             .where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
             .select("src", "dst")
         )
+        release(edges, lowest)
     return found
 
 

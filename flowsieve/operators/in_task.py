@@ -19,12 +19,6 @@ _SEARCH_STEPS_IN_MEMORY = 2_000_000
 _PAIR_FLAGS_IN_MEMORY = 2**27
 
 
-def first_deliveries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps one row per ``txn_id`` within each batch."""
-    for batch in batches:
-        yield batch.take(np.unique(batch["txn_id"].to_numpy(), return_index=True)[1])
-
-
 def _number_accounts(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The accounts in byte order, and both ends of every edge as positions in that list."""
     ends = pa.concat_arrays(edges["src"].chunks + edges["dst"].chunks).dictionary_encode()
@@ -68,11 +62,11 @@ def block_roots(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[
 class _Level(NamedTuple):
     """The (start, account) pairs at one distance, and the edges that lead to them from the level before.
 
-    For each edge: the position of its pair ``before`` and ``after``, and its ``share`` of the shortest
-    paths of the pair after it.
+    A start is given by its ``lane``, its position among the starts of the search. For each edge: the position
+    of its pair ``before`` and ``after``, and its ``share`` of the shortest paths of the pair after it.
     """
 
-    start: np.ndarray
+    lane: np.ndarray
     account: np.ndarray
     before: np.ndarray | None = None
     after: np.ndarray | None = None
@@ -87,7 +81,7 @@ def _search(starts: np.ndarray, first: np.ndarray, targets: np.ndarray, seen: np
     """
     width = len(starts)
     lane, account, log_paths = np.arange(width), starts, np.zeros(width)
-    levels, marked, steps = [_Level(starts, starts)], [], 0
+    levels, marked, steps = [_Level(lane, starts)], [], 0
     while len(account):
         marked.append(account * width + lane)
         seen[marked[-1]] = True
@@ -104,7 +98,7 @@ def _search(starts: np.ndarray, first: np.ndarray, targets: np.ndarray, seen: np
         arriving, log_paths = log_paths[before], np.full(len(pair), -np.inf)
         np.logaddexp.at(log_paths, after, arriving)
         account, lane = np.divmod(pair, width)
-        levels.append(_Level(starts[lane], account, before, after, np.exp(arriving - log_paths[after])))
+        levels.append(_Level(lane, account, before, after, np.exp(arriving - log_paths[after])))
     seen[np.concatenate(marked)] = False
     return levels, steps
 
@@ -121,42 +115,68 @@ def _searches(starts: np.ndarray, first: np.ndarray, targets: np.ndarray) -> Ite
         width = max(1, min(widest, width * _SEARCH_STEPS_IN_MEMORY // (2 * steps)))
 
 
-def _add_paths(sums: np.ndarray, levels: list[_Level], feeders: np.ndarray, drains: np.ndarray) -> None:
+class _Accounts(NamedTuple):
+    """Per account, the columns of its edges that are described in ``path_search``."""
+
+    src_feeders: np.ndarray
+    src_feeder_hops: np.ndarray
+    dst_drains: np.ndarray
+    scale: np.ndarray
+    tally: np.ndarray
+
+
+def _add_paths(sums: np.ndarray, levels: list[_Level], accounts: _Accounts) -> None:
     """Walks a search backwards and hands the accounts ``beyond`` each pair towards its start (Brandes, 2001)."""
-    reach, distance, through = sums
-    beyond = np.zeros(0)
+    reach, distance, through, onward = sums
+    starts, beyond = levels[0].account, np.zeros(0)
+    scale, first_slot = accounts.scale[starts].astype(float), accounts.tally[starts] * len(accounts.tally)
+    feeders, feeder_hops = scale * accounts.src_feeders[starts], scale * accounts.src_feeder_hops[starts]
     for hops in range(len(levels) - 1, 0, -1):
-        start, account, before, after, share = levels[hops]
-        origins = 1 + feeders[start]
-        np.add.at(reach, account, origins)
-        np.add.at(distance, account, origins * hops + feeders[start])
-        np.add.at(through, account, origins * beyond)
-        beyond = np.bincount(before, share * (1 + drains[account] + beyond)[after], len(levels[hops - 1].start))
-    through[levels[0].start] += feeders[levels[0].start] * beyond
+        lane, account, before, after, share = levels[hops]
+        origins, slot = (scale + feeders)[lane], first_slot[lane] + account
+        np.add.at(reach, slot, origins)
+        np.add.at(distance, slot, origins * hops + feeder_hops[lane])
+        np.add.at(through, slot, origins * beyond)
+        handed_back = share * (1 + accounts.dst_drains[account] + beyond)[after]
+        beyond = np.bincount(before, handed_back, len(levels[hops - 1].lane))
+    through[first_slot + starts] += feeders * beyond
+    onward[first_slot + starts] = beyond
 
 
 def region_path_sums(edges: pa.Table, max_steps: float = np.inf) -> pa.Table:
-    """What the shortest paths from a region's starts add to each account.
+    """What the shortest paths from a region's starts add to each account, by the starts' tallies.
 
     The starts are the senders with a ``start_lot``. They are taken in its order until ``max_steps`` are
     spent. Exactly the lots below ``searched_to`` have then been done.
     """
     names, src, dst = _number_accounts(edges)
-    sums = np.zeros((3, len(names)))
-    feeders, drains, lot = np.zeros(len(names)), np.zeros(len(names)), np.ones(len(names))
-    feeders[src], drains[dst] = edges["src_feeders"].to_numpy(), edges["dst_drains"].to_numpy()
+    accounts = _Accounts(*np.zeros((len(_Accounts._fields), len(names)), np.int64))
+    for name, values in accounts._asdict().items():
+        values[dst if name.startswith("dst") else src] = edges[name].to_numpy()
+    sums, lot = np.zeros((4, (accounts.tally.max() + 1) * len(names))), np.ones(len(names))
     lot[src] = edges["start_lot"].fill_null(1).to_numpy()
     starts = np.argsort(lot)[: np.count_nonzero(lot < 1)]
     lots, done, spent = np.append(lot[starts], 1.0), 0, 0
     for levels, steps in _searches(starts, *_adjacency(src, dst, len(names))):
-        _add_paths(sums, levels, feeders, drains)
-        done, spent = done + len(levels[0].start), spent + steps
+        _add_paths(sums, levels, accounts)
+        done, spent = done + len(levels[0].lane), spent + steps
         if spent >= max_steps and lots[done] > lots[done - 1]:
             break
-    reach, distance = sums[:2].astype(np.int64)
-    found = {"account": names, "reach_count": reach, "distance_sum": distance, "path_share": sums[2]}
-    progress = {"region": pa.repeat(edges["region"][0], len(names)), "searched_to": np.full(len(names), lots[done])}
-    return pa.table(found | progress).filter(sums.any(axis=0))
+    slots = np.flatnonzero(sums.any(axis=0))
+    tally, account = np.divmod(slots, len(names))
+    reach, distance, onward = np.rint(sums[[0, 1, 3]][:, slots]).astype(np.int64)
+    return pa.table(
+        {
+            "account": names.take(account),
+            "tally": tally,
+            "reach_count": reach,
+            "distance_sum": distance,
+            "path_share": sums[2, slots],
+            "onward": onward,
+            "region": pa.repeat(edges["region"][0], len(slots)),
+            "searched_to": np.full(len(slots), lots[done]),
+        }
+    )
 
 
 def _finishing_order(start: int, first: list[int], targets: list[int], visited: list[bool]) -> list[int]:

@@ -1,137 +1,184 @@
-"""Estimates that can stand in for the exact searches of ``path_search``.
+"""Path sums from a sample of each component's starts, by one method at every size.
 
-Exact centrality costs starts times edges where most accounts reach most others. Sketches cost one pass
-over the edges per hop, and a sample costs its own size times the edges.
+The sample is a series of *draws* of about ``Accuracy.starts / 8`` starts each. A start is in every draw whose number
+is its ``phase`` modulo its ``period``, a power of two that shrinks with the accounts it stands for, and counts
+``period`` times there. So each draw is an unbiased estimate (Brandes and Pich, 2007), and the mean of as many draws
+as the longest period is exact. The draws follow from account names alone: neither row order nor partitioning nor
+the size of a task changes an estimate.
 """
 
 from __future__ import annotations
 
-import itertools
+import math
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.common import lot, total
-from flowsieve.operators.components import with_component_columns
-from flowsieve.operators.edges import edge_ends
-from flowsieve.operators.path_search import PATH_SUMS, search_in_batches
-from flowsieve.operators.skew import lookup
-from flowsieve.operators.traversal import Traversal
-from flowsieve.session import shuffle_partitions, small_row_count
-from flowsieve.sources.scratch import checkpoint
+from flowsieve.operators.path_search import PathSearch, add_up
+from flowsieve.operators.skew import HotKeys, find_hot_keys, lookup, lookup_ends
+from flowsieve.session import run_concurrently
+from flowsieve.sources.scratch import checkpoint, release
 
-_SAMPLE_GROWTH = 4
+# The first sample has this many draws. Draws are summed in as many tallies, whose spread shows the error.
+_TALLIES = 8
 
+# Closeness is settled once its tolerance is this many standard errors; that fails once in a thousand.
+_CLOSENESS_ERRORS = 3.3
 
-def estimated_path_sums(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Estimates each sum by the method that suits it: distances by sketches, and shares from a sample."""
-    shares = sampled_path_sums(edges, starts).select("account", "path_share")
-    return sketched_distance_sums(edges, starts).unionByName(shares, allowMissingColumns=True)
+# An allowance for the squared relative spread of the distances to one account.
+_DISTANCE_VARIANCE = 0.25
 
+# The largest of many estimated standard errors overstates the true one, so two suffice. A single one needs more.
+_ERRORS_PER_ACCOUNT = 2
+_ERRORS_PER_SUM = 4
 
-def sampled_path_sums(edges: DataFrame, starts: DataFrame, samples: int = 256, tolerance: float = 0.2) -> DataFrame:
-    """Estimates the sums from a growing sample of each component's starts (Brandes and Pich, 2007).
 
-    The sample is quadrupled until that moves no account's share by more than ``tolerance`` times the
-    component's largest. A network with clear go-betweens settles at once; an evenly woven one may end up
-    being searched in full.
-    """
-    ends = edge_ends(edges, "component_id", "dst_drains").groupBy("account", "component_id")
-    described = checkpoint(ends.agg(F.expr("max(if(is_sent, 0, dst_drains)) AS drains")))
-    starts = checkpoint(starts)
-    weights = starts.groupBy("component_id").agg(F.sum(1 + F.col("feeders")).alias("component_weight"))
-
-    def estimate(components: DataFrame, size: int) -> DataFrame:
-        drawn = _draw(with_component_columns(starts, components), size)
-        return checkpoint(search_in_batches(edges, drawn, with_shares=True).join(described, "account"))
-
-    settled = []
-    coarse = estimate(weights.where(F.col("component_weight") > _SAMPLE_GROWTH * samples), samples)
-    while not weights.isEmpty():
-        samples *= _SAMPLE_GROWTH
-        fine = estimate(weights, samples)
-        not_in_full = weights.where(F.col("component_weight") > samples)
-        weights = checkpoint(not_in_full.join(_still_moving(coarse, fine, tolerance), "component_id", "left_semi"))
-        settled.append(lookup(fine, weights, "component_id", "account", "left_anti").select("account", *PATH_SUMS))
-        coarse = fine
-    return reduce(DataFrame.unionByName, settled)
-
-
-def _draw(starts: DataFrame, size: int) -> DataFrame:
-    """About ``size`` starts per component, the same in every run.
-
-    A start's chance grows with the feeders that it stands for. Its sums are to be scaled by the inverse
-    of that chance, which leaves the estimate unbiased.
-    """
-    chance = F.least(F.lit(1.0), size * (1.0 + F.col("feeders")) / F.col("component_weight"))
-    return starts.where(lot("account", "draw") < chance).withColumn("scale", 1 / chance)
+@dataclass(frozen=True)
+class Accuracy:
+    """The errors to stay within, with high probability. A sample grows until it does, up to a full search.
 
+    Closeness may miss by the fraction ``closeness``. Betweenness may miss by ``absolute``, plus ``of_own`` times
+    its own value, plus ``of_largest`` times the largest in its component; a component's sum by ``of_sum``.
+    The first sample has ``starts`` to twice as many starts, so smaller components are exact.
+    """
 
-def _still_moving(coarse: DataFrame, fine: DataFrame, tolerance: float) -> DataFrame:
-    """The components in which two estimates disagree, counting the paths that end at drains too."""
-    share = "path_share + reach_count * drains"
-    return (
-        fine.selectExpr("account", "component_id", f"{share} AS fine")
-        .join(coarse.selectExpr("account", f"{share} AS coarse"), "account", "left")
-        .groupBy("component_id")
-        .agg(F.expr("max(abs(fine - coalesce(coarse, 0))) AS shift"), F.max("fine").alias("largest"))
-        .where(F.col("shift") > tolerance * F.col("largest"))
-    )
+    starts: int = 1024
+    closeness: float = 0.1
+    absolute: float = 0.0
+    of_own: float = 0.0
+    of_largest: float = 0.25
+    of_sum: float = 0.25
 
 
-def sketched_distance_sums(edges: DataFrame, starts: DataFrame, precision: int = 10) -> DataFrame:
-    """Estimates the sums behind closeness without listing any pairs (Boldi and Vigna, 2013).
+def estimate_path_sums(
+    edges: DataFrame, members: DataFrame, hot: HotKeys, accuracy: Accuracy, with_distances: bool, with_shares: bool
+) -> DataFrame:
+    """Estimates what ``PathSearch.from_all`` gives, but with the paths on to an account's drains in its share.
 
-    Each account keeps a sketch of ``2 ** precision`` entries for the set of starts within so many hops,
-    and passes it on whenever it has grown. The growth at each hop counts the starts at that distance.
+    ``members`` are the graph's accounts, each with its component and the numbers of its leaves.
     """
-    graph = Traversal(edges)
-    starts = checkpoint(starts)
-    itself = _sketches(starts.withColumn("member", F.lit(0)), precision)
-    state = checkpoint(itself.selectExpr("*", "1L AS reach_count", "0L AS distance_sum", "true AS has_grown"))
-    for hops in itertools.count(1):
-        senders = state.where("has_grown").select("account", "sketch")
-        sender_count = senders.count()
-        if not sender_count:
-            break
-        # A full sketch takes the room of many ordinary rows.
-        arriving = graph.step(senders, sender_count * 2**precision // 8).select("account", "sketch")
-        if hops == 1:
-            arriving = arriving.unionByName(_sketches(_numbered_feeders(starts), precision))
-        state = checkpoint(_absorb(state, arriving, hops, precision))
-    # A start's own sketch also holds itself and its feeders, which are not part of a search's result.
-    own = starts.selectExpr("account", "-1 - feeders AS reach_count", "-feeders AS distance_sum")
-    return state.select(*own.columns).unionByName(own).withColumn("path_share", F.lit(0.0))
-
-
-def _numbered_feeders(starts: DataFrame) -> DataFrame:
-    """One ``member`` row per feeder. They are made in runs, so that a hub's are not all made by one task."""
-    run = small_row_count(starts.sparkSession)
-    return (
-        starts.where("feeders > 0")
-        .selectExpr("account", "feeders", f"explode(sequence(1, feeders, {run}L)) AS first")
-        .repartition(shuffle_partitions(starts.sparkSession), "account", "first")
-        .selectExpr("account", f"explode(sequence(first, least(first + {run - 1}, feeders))) AS member")
-    )
-
-
-def _sketches(members: DataFrame, precision: int) -> DataFrame:
-    sketch = F.theta_sketch_agg(F.xxhash64("account", "member"), precision)
-    return members.groupBy("account").agg(sketch.alias("sketch"))
-
-
-def _absorb(state: DataFrame, arriving: DataFrame, hops: int, precision: int) -> DataFrame:
-    reach = F.theta_sketch_estimate("sketch")
-    return (
-        state.unionByName(arriving, allowMissingColumns=True)
-        .groupBy("account")
-        .agg(F.theta_union_agg("sketch", precision).alias("sketch"), total("reach_count"), total("distance_sum"))
-        .select(
-            "account",
-            "sketch",
-            reach.alias("reach_count"),
-            (F.col("distance_sum") + hops * (reach - F.col("reach_count"))).alias("distance_sum"),
-            (reach != F.col("reach_count")).alias("has_grown"),
+    sample = _Sample(edges, members, hot, accuracy, with_shares)
+    wanted = [sample.distance_sums] * with_distances + [sample.path_shares] * with_shares
+    return reduce(DataFrame.unionByName, run_concurrently(edges.sparkSession, *wanted)).withColumn("onward", F.lit(0))
+
+
+def _times_drawn(first: int, end: int) -> Column:
+    """How often a start counts in the draws from ``first`` up to ``end``."""
+    return F.expr(f"period * (({end} + period - 1 - phase) DIV period - ({first} + period - 1 - phase) DIV period)")
+
+
+class _Sample:
+    def __init__(self, edges: DataFrame, members: DataFrame, hot: HotKeys, accuracy: Accuracy, with_shares: bool):
+        self._hot, self._accuracy = hot, accuracy
+        self._large = find_hot_keys(members, "component_id")
+        weights = members.groupBy("component_id").agg(F.sum(1 + F.col("feeders")).alias("weight"))
+        rarity = F.col("weight") * _TALLIES / (accuracy.starts * (1.0 + F.col("feeders")))
+        self._members = checkpoint(
+            self._by_component(members, weights)
+            .withColumn("period", F.pow(2, F.greatest(F.floor(F.log2(rarity)), F.lit(0))).cast("long"))
+            .withColumn("phase", F.pmod(F.xxhash64("account", F.lit("draw")), "period"))
+        )
+        self._edges = checkpoint(
+            lookup(edges, self._members.selectExpr("account AS src", "period", "phase"), "src", "dst", hot=hot)
+        )
+        self._first = checkpoint(self._draws(self._edges, 0, _TALLIES, with_shares))
+
+    def _by_component(self, accounts: DataFrame, components: DataFrame, how: str = "inner") -> DataFrame:
+        return lookup(accounts, components, "component_id", "account", how, self._large)
+
+    def _draws(self, edges: DataFrame, first: int, end: int, with_shares: bool) -> DataFrame:
+        """The sums of some draws. Starts that every sample holds are tallied apart, as they add no error."""
+        tally = F.when(F.col("period") > _TALLIES, F.col("phase") % _TALLIES).otherwise(_TALLIES)
+        found = PathSearch(edges, self._hot, with_shares).from_chosen(_times_drawn(first, end), tally)
+        return add_up(found, "account", "tally")
+
+    def distance_sums(self) -> DataFrame:
+        """Settles the accounts that enough sampled starts reach, and searches on for the others (Cohen et al., 2014).
+
+        Whatever lies downstream of a settled account is settled too. The settled ones can therefore leave the
+        graph without changing a distance, and each larger sample searches a smaller graph.
+        """
+        settled, members, edges, found, draws = [], self._members, self._edges, self._first, _TALLIES
+        while True:
+            judged = checkpoint(self._judge_distances(members, add_up(found, "account"), draws))
+            settled.append(judged.where("is_settled").selectExpr("account", "reach_count", "distance_sum"))
+            members = judged.where("NOT is_settled").select(members.columns)
+            if members.isEmpty():
+                return reduce(DataFrame.unionByName, settled).withColumn("path_share", F.lit(0.0))
+            edges = checkpoint(lookup_ends(edges, members.select("account"), how="left_semi", hot=self._hot))
+            draws *= _TALLIES
+            found = self._draws(edges, 0, draws, with_shares=False)
+
+    def _judge_distances(self, members: DataFrame, found: DataFrame, draws: int) -> DataFrame:
+        """Scales the sums by how much of its component a sample has caught, which cancels most of its error."""
+        own = _times_drawn(0, draws) * (1 + F.col("feeders"))
+        caught = self._members.groupBy("component_id").agg(F.sum(own).alias("caught"), F.max("period").alias("longest"))
+        reached = F.try_divide(F.col("reach_count") + own, F.col("caught"))
+        sampled = F.least(draws / F.col("longest"), F.lit(1.0))
+        variance = F.try_divide((1 - sampled) * (1 - reached + _DISTANCE_VARIANCE), sampled * reached * F.col("weight"))
+        is_precise = F.coalesce(variance <= (self._accuracy.closeness / _CLOSENESS_ERRORS) ** 2, F.lit(False))
+        scale = F.try_divide("weight", "caught")
+        scaled = {name: F.round(F.col(name) * scale).cast("long") for name in ("reach_count", "distance_sum")}
+        return (
+            self._by_component(members.join(found, "account", "left").fillna(0, list(scaled)), caught)
+            .withColumn("is_settled", (sampled == 1) | is_precise)
+            .withColumns(scaled)
+        )
+
+    def path_shares(self) -> DataFrame:
+        """Adds draws for the components whose errors are still too large. No draw is searched twice."""
+        settled, members, found, draws = [], self._members, self._first, _TALLIES
+        while True:
+            tallied = checkpoint(self._tallied_shares(members, found, draws))
+            shaky = checkpoint(self._draws_needed(tallied, draws).where(F.col("needed") > draws))
+            settled.append(self._by_component(tallied, shaky, "left_anti").select("account", "path_share"))
+            needed = shaky.agg(F.min("needed")).first()[0]
+            if needed is None:
+                shares = reduce(DataFrame.unionByName, settled)
+                return shares.selectExpr("account", "0L AS reach_count", "0L AS distance_sum", "path_share")
+            members = self._by_component(self._members, shaky, "left_semi")
+            edges = checkpoint(lookup(self._edges, shaky, "component_id", ("src", "dst"), "left_semi"))
+            earlier, draws = draws, 2 ** math.ceil(math.log2(needed))
+            found = checkpoint(add_up(found.unionByName(self._draws(edges, earlier, draws, True)), "account", "tally"))
+            release(edges)
+
+    def _tallied_shares(self, members: DataFrame, found: DataFrame, draws: int) -> DataFrame:
+        """Per account: what the draws give on average and by tally, and its whole ``share``."""
+        share = F.expr("path_share + double(reach_count) * drains")
+        among_leaves = F.expr("double(feeders) * drains - two_way_leaves")
+        tallies = [F.sum(F.when(F.col("tally") == tally, share).otherwise(0)) for tally in range(_TALLIES)]
+        return members.join(found, "account", "left").groupBy("account", "component_id", "weight", "period").agg(
+            (F.sum(share) / draws).alias("path_share"),
+            (F.coalesce(F.sum(share), F.lit(0)) / draws + F.max(among_leaves)).alias("share"),
+            F.array(*(tally * _TALLIES / draws for tally in tallies)).alias("tallies"),
+        )
+
+    def _draws_needed(self, tallied: DataFrame, draws: int) -> DataFrame:
+        """Per component, how many draws would bring its errors within bounds."""
+        accuracy, tallies = self._accuracy, [F.col("tallies")[tally] for tally in range(_TALLIES)]
+        allowed = accuracy.absolute * F.col("weight") ** 2 + accuracy.of_own * F.col("share")
+        error = _ERRORS_PER_ACCOUNT * _standard_error(tallies)
+        components = tallied.groupBy("component_id").agg(
+            F.max(F.struct((error - allowed).alias("excess"), error.alias("error"), allowed.alias("allowed"))).alias("worst"),
+            F.max("share").alias("largest"),
+            F.sum("share").alias("sum"),
+            F.array(*map(F.sum, tallies)).alias("tallies"),
+            F.max("period").alias("longest"),
         )
-    )
+        # Even tallies that agree may have missed a start with a single path.
+        unseen = F.col("longest") / draws
+        errors = [F.col("worst.error") + unseen, _ERRORS_PER_SUM * _standard_error(tallies) + unseen]
+        bounds = [F.col("worst.allowed") + accuracy.of_largest * F.col("largest"), accuracy.of_sum * F.col("sum")]
+        overshoot = F.greatest(*(error / F.greatest(bound, F.lit(1e-6)) for error, bound in zip(errors, bounds)))
+        # The variance falls with 1 / draws - 1 / longest, since no start is drawn twice in one period.
+        with_repeats = draws * overshoot**2
+        needed = F.least(with_repeats / (1 + with_repeats / F.col("longest")), "longest")
+        return components.select("component_id", needed.alias("needed"))
+
+
+def _standard_error(tallies: list[Column]) -> Column:
+    """That of the mean of independent estimates."""
+    spread = sum(tally * tally for tally in tallies) - sum(tallies) ** 2 / _TALLIES
+    return F.sqrt(F.greatest(spread, F.lit(0.0)) / (_TALLIES * (_TALLIES - 1)))

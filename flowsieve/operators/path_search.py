@@ -1,91 +1,186 @@
-"""Path sums by joins, for start accounts that reach more of the graph than one task can hold.
+"""Path sums from any choice of weighted start accounts, in a graph of any size.
 
-Every search takes the stored edges between non-leaves, with the number of ``dst_drains``, and the start
-accounts, with their number of ``feeders``; both carry their ``component_id``. It returns rows that add
-up to the starts' path sums.
+The graph is a stored table of edges with their ``component_id``, in which each account also stands for others
+that hang on it alone: ``src_feeders`` accounts whose paths all enter the graph at ``src``, after ``src_feeder_hops``
+hops altogether, and ``dst_drains`` accounts that can be reached only through ``dst``.
+
+A start that reaches little is searched from inside its region's task, and a far-reaching one by joins. Both give
+the same sums, so the size of a task changes no result.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.common import lot, total
+from flowsieve.operators.in_task import region_path_sums
+from flowsieve.operators.regions import Regions, cut_into_regions
+from flowsieve.operators.skew import HotKeys, lookup
 from flowsieve.operators.traversal import Traversal
 from flowsieve.session import rows_per_task, shuffle_partitions
-from flowsieve.sources.scratch import checkpoint
+from flowsieve.sources.scratch import checkpoint, checkpoint_alone, release
 
 PATH_SUMS = ("reach_count", "distance_sum", "path_share")
 
-# Starts are searched in batches that aim at this many (start, account) pairs per row that a task holds.
+# How many edges a task follows, per row that it may hold, before it leaves the rest to other tasks.
+_SEARCH_STEPS_PER_TASK_ROW = 50
+
+# Far-reaching starts are searched in batches that aim at this many (start, account) pairs per row that a task holds.
 _PAIRS_PER_TASK_ROW = 50
 _MAX_BATCH_GROWTH = 16
 
+# Numbers of paths whose logarithms lie in one band of this width can be added as plain doubles.
+_LOG_BAND = 500
+
+_START_COLUMNS = ("start", "feeders", "feeder_hops", "scale", "tally")
+
+
+class PathSearch:
+    """Any number of searches in one graph. Without ``with_shares`` the far ones leave ``path_share`` out."""
+
+    def __init__(self, edges: DataFrame, hot: HotKeys, with_shares: bool = True) -> None:
+        self.edges, self.hot, self._with_shares = edges, hot, with_shares
+
+    @cached_property
+    def _regions(self) -> Regions:
+        return cut_into_regions(self.edges, self.hot)
 
-def exact_path_sums(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Searches from every start."""
-    return search_in_batches(edges, starts.withColumn("scale", F.lit(1)), with_shares=True)
+    def from_all(self) -> DataFrame:
+        return self.from_chosen(F.lit(1), F.lit(0))
 
+    def from_chosen(self, scale: Column, tally: Column) -> DataFrame:
+        """Rows that ``add_up`` to each account's path sums, kept apart by ``tally``.
 
-def exact_distance_sums(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Searches from every start, for closeness only: ``path_share`` is left at 0, which halves the work."""
-    return search_in_batches(edges, starts.withColumn("scale", F.lit(1)), with_shares=False)
+        Both arguments are whole numbers that follow from an edge's ``src`` columns. A start counts ``scale`` times,
+        or not at all for 0, and towards a ``tally`` from 0 to a few. ``onward`` is how many accounts a start reaches.
+        """
+        chosen = {"scale": scale, "tally": tally}
+        found = _search_regions(self._regions.edges.withColumns(chosen))
+        if self._regions.far_reaching is None:
+            return found
+        starts = (
+            self.edges.withColumns(chosen)
+            .where("scale > 0")
+            .selectExpr("src AS account", "src_feeders AS feeders", "src_feeder_hops AS feeder_hops", *chosen)
+            .distinct()
+            .join(self._regions.far_reaching, "account", "left_semi")
+        )
+        return found.unionByName(search_by_joins(self.edges, starts, self._with_shares))
+
+
+def add_up(found: DataFrame, *by: str) -> DataFrame:
+    # Decimals add up the same in any order, so a rerun gives the same bits and so the same models.
+    share = F.expr("coalesce(double(round(sum(CAST(path_share AS DECIMAL(38, 14))), 12)), 0) AS path_share")
+    return found.groupBy(*by).agg(total("reach_count"), total("distance_sum"), share, total("onward"))
+
+
+def _search_regions(region_edges: DataFrame) -> DataFrame:
+    """Gives each region to one task. The starts that it has no time for are shared among as many more as that takes."""
+    edges = region_edges.withColumn("start_lot", F.when(F.expr("is_own AND scale > 0"), lot("src", "search")))
+    max_steps = _SEARCH_STEPS_PER_TASK_ROW * rows_per_task(edges.sparkSession)
+    first_try = checkpoint(_search_in_tasks(edges, ["region"], max_steps))
+    found = first_try.drop("region", "searched_to")
+    unfinished = first_try.where(F.col("searched_to") < 1).select("region", "searched_to")
+    if unfinished.isEmpty():
+        return found
+    helpers = unfinished.distinct().selectExpr("*", "explode(sequence(1, floor(1 / searched_to))) AS helper")
+    own_lots = F.expr("if(floor(start_lot / searched_to) = helper, start_lot, NULL)")
+    copies = lookup(edges, helpers, "region", ("src", "dst")).withColumn("start_lot", own_lots)
+    return found.unionByName(_search_in_tasks(copies, ["region", "helper"], math.inf).select(found.columns))
+
+
+def _search_in_tasks(edges: DataFrame, task: list[str], max_steps: float) -> DataFrame:
+    def search(region: pa.Table) -> pa.Table:
+        return region_path_sums(region, max_steps)
+
+    sums = "account string, tally long, reach_count long, distance_sum long, path_share double, onward long"
+    # Placing the groups by number spreads them evenly, and stops Spark from merging small but costly ones.
+    partitions = shuffle_partitions(edges.sparkSession)
+    place = F.pmod(sum(F.col(name) % partitions for name in task), F.lit(partitions)).cast("int")
+    return (
+        edges.select(*task, "src", "dst", "src_feeders", "src_feeder_hops", "dst_drains", "scale", "tally", "start_lot")
+        .withColumn("place", place)
+        .repartitionById(partitions, "place")
+        .groupBy("place", *task)
+        .applyInArrow(search, f"{sums}, region long, searched_to double")
+    )
 
 
 class _Level(NamedTuple):
-    """The (start, account) pairs at one distance, with their number of shortest ``paths``."""
+    """The (start, account) pairs at one distance, with the logarithm of their number of shortest paths."""
 
     pairs: DataFrame
     size: int
 
 
-def search_in_batches(edges: DataFrame, starts: DataFrame, with_shares: bool) -> DataFrame:
-    """The starts' path sums, each multiplied by its start's ``scale``.
+def search_by_joins(edges: DataFrame, starts: DataFrame, with_shares: bool) -> DataFrame:
+    """Searches in batches, whose pairs are removed from the scratch folder before the next one begins.
 
-    Batches bound the stored pairs: the first one assumes the worst, and the others go by the one before.
+    The first batch assumes that every start reaches everything, and the others go by the one before.
     """
-    spark, graph = edges.sparkSession, Traversal(edges)
-    starts = checkpoint(starts.select("account", "feeders", "scale", lot("account", "batch").alias("lot")))
+    spark, graph = edges.sparkSession, Traversal(edges.select("src", "dst", "dst_drains"))
+    starts = checkpoint(starts.withColumn("lot", lot("account", "batch")))
     budget = _PAIRS_PER_TASK_ROW * rows_per_task(spark) * shuffle_partitions(spark)
     done, share = 0.0, budget / max(1, starts.count() * edges.count())
-    sums = starts.selectExpr("account", "0L AS reach_count", "0L AS distance_sum", "0D AS path_share")
+    zeros = ("0L AS reach_count", "0L AS distance_sum", "0D AS path_share", "0L AS onward")
+    sums = starts.selectExpr("account", "tally", *zeros)
     while done < 1:
         levels = _walk_out(graph, starts.where((F.col("lot") >= done) & (F.col("lot") < done + share)))
-        for part in _distance_sums(levels) + (_walk_back(graph, levels) if with_shares else []):
-            sums = sums.unionByName(part, allowMissingColumns=True)
-        sums = checkpoint(sums.groupBy("account").agg(*map(total, PATH_SUMS)))
+        earlier, sums = sums, checkpoint_alone(spark, partial(_add_batch, sums, graph, levels, with_shares))
+        release(earlier, *(level.pairs for level in levels))
         pairs = sum(level.size for level in levels)
         done, share = done + share, share * min(_MAX_BATCH_GROWTH, budget / max(1, pairs))
     return sums
 
 
+def _add_batch(sums: DataFrame, graph: Traversal, levels: list[_Level], with_shares: bool) -> DataFrame:
+    parts = [sums, *_distance_sums(levels), *(_walk_back(graph, levels) if with_shares else [])]
+    return add_up(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), "account", "tally")
+
+
+def add_log_paths(arrivals: DataFrame, pair: Iterable[str], carry: Iterable[str] = ()) -> DataFrame:
+    """Per pair, the logarithm of the sum of the numbers whose logarithms are ``log_paths``, however large they are."""
+    band = F.floor(F.col("log_paths") / _LOG_BAND) * _LOG_BAND
+    per_band = arrivals.groupBy(*pair, *carry, band.alias("band")).agg(
+        (F.log(F.sum(F.exp(F.col("log_paths") - band))) + F.max(band)).alias("log_paths")
+    )
+    added = F.aggregate(
+        F.collect_list("log_paths"),
+        F.lit(-math.inf),
+        lambda so_far, more: F.greatest(so_far, more) + F.log1p(F.exp(-F.abs(so_far - more))),
+    )
+    return per_band.groupBy(*pair).agg(*(F.max(name).alias(name) for name in carry), added.alias("log_paths"))
+
+
 def _walk_out(graph: Traversal, starts: DataFrame) -> list[_Level]:
     """The levels of a breadth-first search from all starts at once."""
-    seen = starts.selectExpr("account AS start", "account", "feeders", "scale", "1D AS paths")
-    levels = [_Level(seen, seen.count())]
+    seen = starts.withColumn("start", F.col("account")).selectExpr(*_START_COLUMNS, "account", "0D AS log_paths")
+    levels, pair = [_Level(seen, seen.count())], ["start", "account"]
     while True:
-        pairs = checkpoint(
-            graph.step(*levels[-1])
-            .groupBy("start", "account", "feeders", "scale")
-            .agg(total("paths"))
-            .join(seen, ["start", "account"], "left_anti")
-        )
+        pairs = checkpoint(add_log_paths(graph.step(*levels[-1]), pair, _START_COLUMNS[1:]).join(seen, pair, "left_anti"))
         size = pairs.count()
         if not size:
+            release(pairs)
             return levels
         levels.append(_Level(pairs, size))
         seen = seen.unionByName(pairs)
 
 
 def _distance_sums(levels: list[_Level]) -> list[DataFrame]:
-    """A start's feeders reach what it reaches, one hop later."""
+    """A start's feeders reach what it reaches, after their own hops."""
     return [
         level.pairs.selectExpr(
             "account",
+            "tally",
             "scale * (1 + feeders) AS reach_count",
-            f"scale * ((1 + feeders) * {hops} + feeders) AS distance_sum",
+            f"scale * ((1 + feeders) * {hops} + feeder_hops) AS distance_sum",
         )
         for hops, level in enumerate(levels[1:], start=1)
     ]
@@ -98,13 +193,15 @@ def _walk_back(graph: Traversal, levels: list[_Level]) -> list[DataFrame]:
     for hops, level in reversed(list(enumerate(levels[:-1]))):
         handed_back = checkpoint(
             graph.step(*level)
-            .join(later.selectExpr("start", "account", "paths AS all_paths", "beyond"), ["start", "account"])
-            .groupBy("start", F.col("src").alias("account"), "feeders", "scale")
-            .agg(F.expr("sum(paths / all_paths * (1 + dst_drains + beyond)) AS beyond"))
+            .join(later.selectExpr("start", "account", "log_paths AS log_all", "beyond"), ["start", "account"])
+            .groupBy(*_START_COLUMNS, F.col("src").alias("account"))
+            .agg(F.expr("sum(exp(log_paths - log_all) * (1 + dst_drains + beyond)) AS beyond"))
         )
         # The start itself lies between others only on the paths of its feeders.
-        origins = "(1 + feeders)" if hops else "feeders"
-        shares.append(handed_back.selectExpr("account", f"scale * {origins} * beyond AS path_share"))
+        origins, onward = ("(1 + feeders)", "0L") if hops else ("feeders", "bigint(round(beyond))")
+        shares.append(
+            handed_back.selectExpr("account", "tally", f"scale * {origins} * beyond AS path_share", f"{onward} AS onward")
+        )
         beyond = handed_back.select("start", "account", "beyond")
         later = level.pairs.join(beyond, ["start", "account"], "left").fillna(0.0, ["beyond"])
     return shares

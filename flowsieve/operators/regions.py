@@ -20,7 +20,7 @@ from flowsieve.operators.components import link_components
 from flowsieve.operators.edges import edge_ends
 from flowsieve.operators.skew import HotKeys, find_hot_keys, lookup, lookup_ends
 from flowsieve.session import MIN_TASKS, rows_per_task, small_row_count
-from flowsieve.sources.scratch import checkpoint
+from flowsieve.sources.scratch import checkpoint, release
 
 # A region may grow to this multiple of its own edges, which bounds the copies in all regions together.
 MAX_GROWTH = 32
@@ -125,7 +125,8 @@ def _borrow_downstream(own: DataFrame, exits: DataFrame) -> DataFrame:
         if borrowed.isEmpty():
             return members
         known = members.selectExpr("region", "cell", "size", "is_own", "false AS is_new")
-        members = checkpoint(_measured(known.unionByName(borrowed)))
+        earlier, members = members, checkpoint(_measured(known.unionByName(borrowed)))
+        release(earlier, borrowed)
 
 
 def _measured(members: DataFrame) -> DataFrame:

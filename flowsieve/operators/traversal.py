@@ -11,17 +11,27 @@ from pyspark.sql import functions as F
 
 from flowsieve.operators.skew import HotKeys, find_hot_keys, join_many_to_many
 from flowsieve.session import small_row_count
-from flowsieve.sources.scratch import checkpoint
+from flowsieve.sources.buckets import BUCKET, bucket_count, touched_part, write_bucketed
+from flowsieve.sources.scratch import checkpoint, release, scratch_folder
 
 _HOPS_BETWEEN_FOLDS = 6
 
 
 class Traversal:
-    """Walks a stored table of ``src``, ``dst`` edges, which may carry further columns."""
+    """Walks a stored table of ``src``, ``dst`` edges, which may carry further columns.
+
+    A large table is laid out by ``src`` once, so that a hop reads only the buckets that its frontier is in.
+    """
 
     def __init__(self, edges: DataFrame) -> None:
         self._edges = edges
         self._small = small_row_count(edges.sparkSession)
+        self._buckets, self._folder = bucket_count(edges), scratch_folder(edges.sparkSession)
+
+    @cached_property
+    def _bucketed(self) -> DataFrame:
+        write_bucketed(self._edges, self._folder, ["src"], self._buckets)
+        return self._edges.sparkSession.read.parquet(self._folder)
 
     @cached_property
     def _busy_senders(self) -> HotKeys:
@@ -34,10 +44,13 @@ class Traversal:
         not shuffle the edges.
         """
         frontier = frontier.withColumnRenamed("account", "src")
+        edges = self._edges
+        if 0 < at_most < self._buckets:
+            edges = touched_part(self._bucketed, frontier.select("src"), self._buckets).drop(BUCKET)
         if at_most <= self._small:
-            moved = self._edges.join(F.broadcast(frontier), "src")
+            moved = edges.join(F.broadcast(frontier), "src")
         else:
-            moved = join_many_to_many(self._edges, frontier, "src", ("dst", frontier.columns), self._busy_senders)
+            moved = join_many_to_many(edges, frontier, "src", ("dst", frontier.columns), self._busy_senders)
         return moved.withColumnRenamed("dst", "account")
 
     def spread_minimum(
@@ -54,7 +67,7 @@ class Traversal:
             return checkpoint(values.groupBy(*key).agg(F.min("value").alias("value")))
 
         known = frontier = smallest(seeds)
-        size = frontier.count()
+        size, stored = frontier.count(), [known]
         for hop in itertools.count(1):
             moved = self.step(frontier, size)
             offers = smallest((moved if where is None else moved.where(where)).withColumn("value", passed_on))
@@ -63,8 +76,11 @@ class Traversal:
                 break
             frontier = self._improvements(offers, size, known, key)
             known = known.unionByName(offers)
+            stored += [offers, frontier]
             if hop % _HOPS_BETWEEN_FOLDS == 0:
-                known = smallest(known)
+                known, frontier = smallest(known), checkpoint(frontier)
+                release(*stored)
+                stored = [known, frontier]
         return known.groupBy(*key).agg(F.min("value").alias("value"))
 
     def _improvements(self, offers: DataFrame, size: int, known: DataFrame, key: list[str]) -> DataFrame:

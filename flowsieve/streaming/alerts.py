@@ -19,12 +19,11 @@ def alert_on_feed(spark: SparkSession, feed: Feed, history: str, output: str) ->
 
     The history's networks are stored as ``known_accounts`` on the first run, and reused after that.
     """
-    known = StoredTable(spark, f"{output}/known_accounts").read_or_build(
-        lambda: _known_accounts(read_transactions(spark, history))
-    )
-    alerts = StoredTable(spark, f"{output}/alerts")
     payments = delivered_once(feed.read(spark).select("txn_id", "sender", "receiver"))
-    feed.process(payments, output, lambda arrived, batch: alerts.append(_alerts(arrived, known), batch))
+    known = StoredTable(spark, f"{output}/known_accounts", key=["account"])
+    known.read_or_build(lambda: _known_accounts(read_transactions(spark, history)))
+    alerts = StoredTable(spark, f"{output}/alerts")
+    feed.process(payments, output, "alerts", lambda arrived, batch: alerts.append(_alerts(arrived, known), batch))
     return alerts
 
 
@@ -34,7 +33,7 @@ def _known_accounts(payments: DataFrame) -> DataFrame:
     return with_component_columns(assignment, flags)
 
 
-def _alerts(payments: DataFrame, known: DataFrame) -> DataFrame:
+def _alerts(payments: DataFrame, known: StoredTable) -> DataFrame:
     return (
         lookup_ends(payments, accounts_in_batch(known, payments), ("sender", "receiver"), "txn_id", how="left")
         .fillna(0, ["sender_flagged_count", "receiver_flagged_count"])
@@ -61,5 +60,5 @@ def score_feed(spark: SparkSession, feed: Feed, detector: str, output: str) -> S
         scores.append(loaded.score(payments), batch)
         unscored.append(unscorable(payments), batch)
 
-    feed.process(delivered_once(feed.read(spark)), output, score)
+    feed.process(delivered_once(feed.read(spark)), output, "scores", score)
     return scores

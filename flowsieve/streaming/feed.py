@@ -7,13 +7,17 @@ state, such as the ids seen so far, therefore grows without limit and is kept on
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from flowsieve.schema import FEED_SCHEMA
+from flowsieve.schema import FEED_SCHEMA, require_schema
 from flowsieve.sources.scratch import checkpoint, scratch_scope
 
 _STATE_SETTINGS = {
@@ -39,32 +43,46 @@ class Feed:
     poll_seconds: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(FEED_SCHEMA)
+        """The stream with all columns of the files. Files with a missing or mistyped column are refused."""
+        reader = spark.readStream.schema(self._checked_schema(spark))
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches only that path.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 
+    def _checked_schema(self, spark: SparkSession) -> StructType:
+        while True:
+            try:
+                return require_schema(spark.read.parquet(self.path), FEED_SCHEMA, self.path).schema
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+            if not self.poll_seconds:
+                return FEED_SCHEMA
+            time.sleep(self.poll_seconds)
+
     def process(
-        self, stream: DataFrame, output: str, handle: Callable[[DataFrame, str], None], mode: str = "append"
+        self, stream: DataFrame, output: str, job: str, handle: Callable[[DataFrame, str], None], mode: str = "append"
     ) -> None:
-        """Calls ``handle`` with each batch of a stream and the batch's name, and keeps progress in ``output``.
+        """Calls ``handle`` with each batch of a stream and a name that no batch of another stream has.
 
+        Each ``job`` keeps its own progress in ``output``, so several can share that location.
         After a stop the last batch comes again under the same name, so writes that are keyed by that name
         happen once. The batch is stored first: the handler can then read it many times, and gets the
         adaptive execution that a stateful stream's own session turns off.
         """
-        spark = stream.sparkSession
+        spark, stream_id = stream.sparkSession, Future()
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(spark):
-                handle(checkpoint(batch, reader=spark), f"batch-{batch_id}")
+                handle(checkpoint(batch, reader=spark), f"{stream_id.result()}-batch-{batch_id}")
 
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
         with _starting, _state_on_disk(spark):
-            query = writer.start(checkpointLocation=f"{output}/progress")
+            query = writer.start(checkpointLocation=f"{output}/progress/{job}")
+        stream_id.set_result(query.id)
         query.awaitTermination()
 
 

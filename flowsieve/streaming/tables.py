@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.common import is_flagged, rejection_reason
 from flowsieve.functions.times import SECONDS_PER_DAY, event_epoch, utc_day
-from flowsieve.jobs.updates import stored_assignment
+from flowsieve.jobs.updates import StoredComponents
 from flowsieve.operators.changes import delivered_once, unseen_payments
-from flowsieve.operators.components import connected_components, reassigned_accounts
 from flowsieve.operators.degrees import account_degrees, account_roles
 from flowsieve.operators.edges import collapse_edges, combine_edges
 from flowsieve.operators.timeline import with_event_epoch
+from flowsieve.session import run_concurrently
+from flowsieve.sources.scratch import checkpoint
 from flowsieve.sources.store import StoredTable
 from flowsieve.sources.tables import read_transactions
 from flowsieve.streaming.feed import Feed
@@ -36,7 +37,7 @@ def land_feed(spark: SparkSession, feed: Feed, output: str) -> Landed:
         landed.quarantine.append(payments.where("reason IS NOT NULL"), batch)
 
     checked = {"event_time": F.timestamp_seconds(event_epoch()), "reason": rejection_reason()}
-    feed.process(delivered_once(feed.read(spark)).withColumns(checked), output, land)
+    feed.process(delivered_once(feed.read(spark)).withColumns(checked), output, "payments", land)
     return landed
 
 
@@ -45,16 +46,9 @@ def track_components(spark: SparkSession, feed: Feed, output: str) -> StoredTabl
 
     A link that comes twice changes nothing, so this stream needs no state.
     """
-    assignment = stored_assignment(spark, output)
-
-    def merge(payments: DataFrame, batch: str) -> None:
-        if assignment.exists():
-            assignment.upsert(reassigned_accounts(assignment.read(), payments).drop("old_component_id"), batch)
-        else:
-            assignment.upsert(connected_components(payments), batch)
-
-    feed.process(feed.read(spark).select("sender", "receiver"), output, merge)
-    return assignment
+    components = StoredComponents(spark, output)
+    feed.process(feed.read(spark).select("sender", "receiver"), output, "components", components.merge)
+    return components.assignment
 
 
 def track_degrees(spark: SparkSession, feed: Feed, output: str) -> StoredTable:
@@ -62,21 +56,27 @@ def track_degrees(spark: SparkSession, feed: Feed, output: str) -> StoredTable:
     degrees = StoredTable(spark, f"{output}/degrees", key=["account"])
     payments = delivered_once(feed.read(spark).select("txn_id", "sender", "receiver", "posted_at"))
     counts = account_degrees(payments, F.max("posted_at").alias("last_posted_at"))
-    feed.process(account_roles(counts), output, degrees.upsert, mode="update")
+    feed.process(account_roles(counts), output, "degrees", degrees.upsert, mode="update")
     return degrees
 
 
 def track_edges(spark: SparkSession, feed: Feed, history: str, output: str) -> StoredTable:
-    """Keeps ``edges`` current, starting from those of the history. Restated payments are skipped."""
+    """Keeps ``edges`` current, starting from those of the history. Payments in ``history_ids`` are skipped."""
+    arriving = delivered_once(feed.read(spark).select("txn_id", "sender", "receiver", "label"))
     payments = read_transactions(spark, history)
     edges = StoredTable(spark, f"{output}/edges", key=["src", "dst"])
-    edges.read_or_build(lambda: collapse_edges(payments))
+    history_ids = StoredTable(spark, f"{output}/history_ids", key=["txn_id"])
+    run_concurrently(
+        spark,
+        lambda: edges.read_or_build(lambda: collapse_edges(payments)),
+        lambda: history_ids.read_or_build(lambda: payments.select("txn_id")),
+    )
 
     def add(arrived: DataFrame, batch: str) -> None:
-        added = collapse_edges(unseen_payments(arrived, payments))
-        edges.upsert(combine_edges(edges.read().join(added, ["src", "dst"], "left_semi"), added), batch)
+        added = checkpoint(collapse_edges(unseen_payments(arrived, history_ids)))
+        edges.upsert(combine_edges(edges.matching(added), added), batch)
 
-    feed.process(delivered_once(feed.read(spark).select("txn_id", "sender", "receiver", "label")), output, add)
+    feed.process(arriving, output, "edges", add)
     return edges
 
 
@@ -93,5 +93,5 @@ def track_days(spark: SparkSession, feed: Feed, output: str) -> StoredTable:
         F.min(flagged_time).alias("first_flagged"),
         F.max(flagged_time).alias("last_flagged"),
     )
-    feed.process(counts, output, days.upsert, mode="update")
+    feed.process(counts, output, "days", days.upsert, mode="update")
     return days

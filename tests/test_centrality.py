@@ -1,26 +1,29 @@
-from functools import partial
-from unittest.mock import Mock, patch
+import math
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from flowsieve.operators import centrality, in_task, path_estimates, path_search
 from flowsieve.operators.centrality import AccountGraph, Method, account_centrality
 from flowsieve.operators.cycles import strong_components
+from flowsieve.operators.path_estimates import Accuracy
 from flowsieve.operators.regions import cut_at_hubs
 from flowsieve.operators.skew import find_hot_keys
 from flowsieve.plans import graph_features, graph_features_sql
 from flowsieve.session import ROWS_PER_TASK_SETTING
-from flowsieve.sources.scratch import checkpoint
+from flowsieve.sources.local import small_table
+from flowsieve.sources.scratch import checkpoint, scratch_folder, scratch_scope
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, run_sql, tuples
 
 
 def edge_table(spark, pairs):
-    return checkpoint(spark.createDataFrame(sorted(set(pairs)), "src string, dst string").coalesce(2))
+    return checkpoint(small_table(spark, sorted(set(pairs)), "src string, dst string").coalesce(2))
 
 
-def path_sums(edges, far_search, is_estimate=False):
-    return centrality.path_sums(AccountGraph.of(edges), Method(far_search, is_estimate))
+def path_sums(edges, method=centrality.EXACT):
+    return centrality.path_sums(AccountGraph.of(edges), method)
 
 
 def with_leaves(pairs):
@@ -50,8 +53,10 @@ def assert_exact(sums, pairs):
     assert {account: tuple(values) for account, *values in sums.where("reach_count != 0").collect()} == expected
 
 
-def refuse(edges, starts):
-    raise AssertionError("no account should need a search by joins")
+@pytest.fixture
+def far_search(monkeypatch):
+    monkeypatch.setattr(path_search, "search_by_joins", search := Mock(wraps=path_search.search_by_joins))
+    return search
 
 
 def test_known_shapes(spark):
@@ -65,17 +70,19 @@ def test_known_shapes(spark):
     assert {account: (row.closeness, row.betweenness) for account, row in found.items()} == expected
 
 
-def test_a_two_way_star_needs_no_search(spark):
+def test_a_two_way_star_needs_no_search(spark, far_search):
     leaves = 200_000
     star = spark.range(leaves).selectExpr("stack(2, 'hub', string(id), string(id), 'hub') AS (src, dst)")
-    sums = path_sums(checkpoint(star), refuse).groupBy(*path_search.PATH_SUMS).count()
+    sums = path_sums(checkpoint(star)).groupBy(*path_search.PATH_SUMS).count()
     assert tuples(sums) == [(leaves, leaves, leaves * (leaves - 1), 1), (leaves, 2 * leaves - 1, 0, leaves)]
+    far_search.assert_not_called()
 
 
-def test_a_network_larger_than_a_task_is_searched_in_bounded_regions(spark, setting):
+def test_a_network_larger_than_a_task_is_searched_in_bounded_regions(spark, setting, far_search):
     setting(ROWS_PER_TASK_SETTING, "60")
     pairs = collection_network()
-    assert_exact(path_sums(edge_table(spark, with_leaves(pairs)), refuse), with_leaves(pairs))
+    assert_exact(path_sums(edge_table(spark, with_leaves(pairs))), with_leaves(pairs))
+    far_search.assert_not_called()
 
     edges = edge_table(spark, pairs)
     regions = cut_at_hubs(edges, find_hot_keys(edges, "src", "dst")).edges
@@ -87,78 +94,97 @@ def test_a_network_larger_than_a_task_is_searched_in_bounded_regions(spark, sett
 def impatient_tasks(setting, monkeypatch):
     """A small web fits one region, but its task stops after a few of the starts."""
     setting(ROWS_PER_TASK_SETTING, "4000")
-    monkeypatch.setattr(centrality, "_SEARCH_STEPS_PER_TASK_ROW", 1)
+    monkeypatch.setattr(path_search, "_SEARCH_STEPS_PER_TASK_ROW", 1)
     monkeypatch.setattr(in_task, "_SEARCH_STEPS_IN_MEMORY", 1000)
 
 
-def test_an_estimate_takes_over_the_rest_of_a_costly_region(spark, impatient_tasks):
-    pairs, search = with_leaves(web(60)), Mock(wraps=path_estimates.estimated_path_sums)
-    # Both the sketches and the sample hold all of so small a graph, which makes them exact.
-    assert_exact(path_sums(edge_table(spark, pairs), search, is_estimate=True), pairs)
-    assert 0 < search.call_args.args[1].count() < 55
-
-
-def test_a_costly_region_is_shared_among_tasks(spark, impatient_tasks, monkeypatch):
-    monkeypatch.setattr(centrality, "_search_in_tasks", search := Mock(wraps=centrality._search_in_tasks))
+def test_a_costly_region_is_shared_among_tasks(spark, impatient_tasks, far_search, monkeypatch):
+    monkeypatch.setattr(path_search, "_search_in_tasks", search := Mock(wraps=path_search._search_in_tasks))
     pairs = with_leaves(web(60))
-    assert_exact(path_sums(edge_table(spark, pairs), refuse), pairs)
+    assert_exact(path_sums(edge_table(spark, pairs)), pairs)
     assert search.call_args.args[0].select("helper").distinct().count() > 1
+    far_search.assert_not_called()
 
 
-def test_far_reaching_accounts_are_searched_by_joins(spark, tiny_tasks):
+def test_far_reaching_accounts_are_searched_by_joins_in_bounded_space(spark, tiny_tasks, far_search, monkeypatch):
     pairs = with_leaves([*web(40), ("w1", "small0"), *brute_force.random_pairs(1, 5, 8, prefix="small")])
     pairs += brute_force.random_pairs(2, 5, 8, prefix="apart")
-    searched = []
+    walk_out, live_tables = path_search._walk_out, []
 
-    def search(edges, starts):
-        searched.extend(row.account for row in starts.collect())
-        return path_search.exact_path_sums(edges, starts)
+    def counting(graph, starts):
+        live_tables.append(len(list(Path(scratch_folder(spark).removeprefix("file:")).parent.iterdir())))
+        return walk_out(graph, starts)
 
-    assert_exact(path_sums(edge_table(spark, pairs), search), pairs)
+    monkeypatch.setattr(path_search, "_walk_out", counting)
+    monkeypatch.setattr(path_search, "_PAIRS_PER_TASK_ROW", 7)
+    with scratch_scope(spark):
+        assert_exact(path_sums(edge_table(spark, pairs)), pairs)
+        searched = [row.account for row in far_search.call_args.args[1].collect()]
     assert "w1" in searched and not any(account.startswith("apart") for account in searched)
+    assert len(live_tables) > 2 and len(set(live_tables[1:])) == 1
 
 
-def test_small_sketches_estimate_closeness(spark, setting):
-    setting(ROWS_PER_TASK_SETTING, "400")
-    pairs = with_leaves(web(700))
-    edges = edge_table(spark, pairs)
-    search = partial(path_estimates.sketched_distance_sums, precision=9)
-    estimated = by_key(account_centrality(edges, Method(search, is_estimate=True)), "account")
-    setting(ROWS_PER_TASK_SETTING, "1000000")
-    exact = by_key(account_centrality(edges, Method(refuse)), "account")
-    errors = [abs(estimated[account].closeness / row.closeness - 1) for account, row in exact.items() if row.closeness]
-    assert 0 < max(errors) < 0.1
-    assert all(estimated[account].closeness == 0 for account, row in exact.items() if not row.closeness)
+def test_the_search_by_joins_counts_paths_beyond_the_range_of_doubles(spark):
+    arrivals = [("a", 2000.0), ("a", 2000.0), ("a", 0.0), ("b", 499.5), ("b", 500.5)]
+    added = path_search.add_log_paths(small_table(spark, arrivals, "account string, log_paths double"), ["account"])
+    assert dict(tuples(added)) == pytest.approx({"a": 2000 + math.log(2), "b": 499.5 + math.log(1 + math.e)})
 
 
-@patch.object(path_search, "_PAIRS_PER_TASK_ROW", 5000)
-def largest_sampling_error(spark, setting, pairs, samples):
-    """The worst miss of a sampled search, run in one batch, as a share of the largest exact value."""
-    setting(ROWS_PER_TASK_SETTING, "1000")
-    edges, search = edge_table(spark, pairs), partial(path_estimates.sampled_path_sums, samples=samples)
-    estimated = dict(tuples(path_sums(edges, search), "account", "path_share"))
-    setting(ROWS_PER_TASK_SETTING, "1000000")
-    exact = dict(tuples(path_sums(edges, refuse), "account", "path_share"))
-    assert sum(estimated.values()) == pytest.approx(sum(exact.values()), rel=0.1)
-    assert all(estimated[account] == 0 for account, share in exact.items() if not share)
-    return max(abs(estimated[account] - share) for account, share in exact.items()) / max(exact.values())
+def test_lobes_of_several_hubs_change_no_sum(spark, monkeypatch):
+    monkeypatch.setattr(centrality, "TWO_WAY_HUB_DEGREE", 6)
+    pairs = [("hub0", "hub1"), ("hub1", "w0"), ("w1", "hub0"), ("w2", "hub1"), *web(8)]
+    for lobe in range(45):
+        hub, own = f"hub{lobe % 3}", brute_force.random_pairs(lobe, 4, 6, prefix=f"l{lobe}-")
+        pairs += own + [(hub, own[0][0]), (own[1][1], hub), (own[2][0], hub)][lobe % 5 == 0 : 1 + lobe % 7]
+    assert_exact(path_sums(edge_table(spark, with_leaves(pairs))), with_leaves(pairs))
 
 
-def test_a_small_sample_is_enough_around_a_hub(spark, setting):
-    triangles = [pair for n in range(800) for pair in (("hub", f"a{n}"), (f"a{n}", f"b{n}"), (f"b{n}", "hub"))]
-    assert 0 < largest_sampling_error(spark, setting, with_leaves(triangles), samples=100) < 0.25
+def test_a_hub_with_many_triangles_has_its_closed_form(spark, far_search):
+    n = 100_000
+    corners = "'hub', 'a' || id, 'a' || id, 'b' || id, 'b' || id, 'hub'"
+    sums = path_sums(checkpoint(spark.range(n).selectExpr(f"stack(3, {corners}) AS (src, dst)")))
+    assert tuples(sums.groupBy(*path_search.PATH_SUMS).count()) == [
+        (2 * n, 3 * n, 4 * n * (n - 1) + n, 1),
+        (2 * n, 5 * n - 2, 2 * n - 1, n),
+        (2 * n, 7 * n - 4, 2 * n - 1, n),
+    ]
+    far_search.assert_not_called()
+
+
+def assert_within_bounds(estimated, exact):
+    """Also checks that these are estimates at all."""
+    estimated, exact = by_key(estimated, "account"), by_key(exact, "account")
+    errors = [abs(estimated[account].closeness / row.closeness - 1) for account, row in exact.items() if row.closeness]
+    assert 0 < sorted(errors)[len(errors) * 95 // 100] < 0.1
+    misses = [estimated[account].betweenness - row.betweenness for account, row in exact.items()]
+    assert max(map(abs, misses)) <= 0.25 * max(row.betweenness for row in exact.values())
+    assert abs(sum(misses)) <= 0.25 * sum(row.betweenness for row in exact.values())
+    for account, row in exact.items():
+        assert bool(estimated[account].closeness) == bool(row.closeness)
+        assert row.betweenness or not estimated[account].betweenness
 
 
-def test_the_sample_grows_until_an_even_web_is_estimated_well(spark, setting):
-    assert largest_sampling_error(spark, setting, with_leaves(web(700)), samples=80) < 0.25
+def test_the_sample_grows_until_an_even_web_is_estimated_well(spark, monkeypatch):
+    monkeypatch.setattr(path_estimates, "_times_drawn", drawn := Mock(wraps=path_estimates._times_drawn))
+    upstream_chain = [(f"u{step}", f"u{step + 1}") for step in range(30)] + [("u30", "w1")]
+    edges = edge_table(spark, with_leaves(web(1500) + upstream_chain))
+    assert_within_bounds(account_centrality(edges, Method(accuracy=Accuracy(starts=256))), account_centrality(edges))
+    assert any(first > 0 for (first, _), _ in drawn.call_args_list)
 
 
-def test_estimates_are_exact_while_sketch_and_sample_hold_everything(spark, tiny_tasks):
-    pairs = with_leaves(web(25))
-    assert_exact(path_sums(edge_table(spark, pairs), path_estimates.estimated_path_sums), pairs)
+def test_a_small_sample_is_enough_around_a_hub_and_no_task_size_changes_it(spark, setting, far_search, monkeypatch):
+    monkeypatch.setattr(path_search, "_PAIRS_PER_TASK_ROW", 5000)
+    triangles = [pair for n in range(800) for pair in (("hub", f"a{n}"), (f"a{n}", f"b{n}"), (f"b{n}", "hub"))]
+    edges, method = edge_table(spark, with_leaves(triangles)), Method(accuracy=Accuracy(starts=256))
+    in_tasks = checkpoint(account_centrality(edges, method))
+    assert_within_bounds(in_tasks, account_centrality(edges))
+    far_search.assert_not_called()
+    setting(ROWS_PER_TASK_SETTING, "1000")
+    assert_same_rows(account_centrality(edges, method), in_tasks)
+    assert 0 < far_search.call_args_list[0].args[1].count() < 512
 
 
-def test_estimates_are_exact_where_no_account_reaches_far(spark, awkward_data):
+def test_estimates_are_exact_in_small_networks(spark, awkward_data):
     closeness = graph_features.approx_closeness(spark, awkward_data)
     exact = run_sql(graph_features_sql.CLOSENESS, awkward_data).select(["account", "closeness"])
     assert_same_rows(closeness.selectExpr("account", "closeness_estimate AS closeness"), exact)

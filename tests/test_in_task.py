@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowsieve.operators import in_task
+from flowsieve.operators.path_search import PATH_SUMS
 from tests import brute_force
 
 names = st.sampled_from(["", "7", "007", "é", "Ａ", "\U0001f4b0", *"abcdefgh"])
@@ -16,7 +17,7 @@ thoroughly = settings(max_examples=200, deadline=None, database=None)
 
 
 def region(pairs, start_lot=lambda account: random.Random(account).random()):
-    shared = {"region": 0, "src_feeders": 0, "dst_drains": 0}
+    shared = {"region": 0, "src_feeders": 0, "src_feeder_hops": 0, "dst_drains": 0, "scale": 1, "tally": 0}
     return pa.Table.from_pylist([{"src": src, "dst": dst, "start_lot": start_lot(src)} | shared for src, dst in pairs])
 
 
@@ -25,9 +26,10 @@ def as_dict(table):
 
 
 def assert_path_sums(pairs):
-    expected = {account: sums for account, sums in brute_force.path_sums(pairs).items() if sums[0]}
-    found = as_dict(in_task.region_path_sums(region(pairs)).drop_columns(["region", "searched_to"]))
-    assert found == {account: pytest.approx(sums) for account, sums in expected.items()}
+    reached = brute_force.shortest_paths(pairs)
+    expected = {account: (*sums, len(reached[account]) - 1) for account, sums in brute_force.path_sums(pairs).items()}
+    found = as_dict(in_task.region_path_sums(region(pairs)).select(["account", *PATH_SUMS, "onward"]))
+    assert found == {account: pytest.approx(sums) for account, sums in expected.items() if any(sums)}
 
 
 @thoroughly
@@ -69,7 +71,7 @@ def test_path_counts_beyond_the_range_of_doubles():
         for side in "lr"
         for pair in ((f"joint{step}", f"{side}{step}"), (f"{side}{step}", f"joint{step + 1}"))
     ]
-    found = as_dict(in_task.region_path_sums(region(pairs, start_lot={"joint0": 0.5}.get)))
+    found = as_dict(in_task.region_path_sums(region(pairs, start_lot={"joint0": 0.5}.get)).select(["account", *PATH_SUMS]))
     assert found["joint1"][2] == pytest.approx(3 * (diamonds - 1))
     assert found[f"l{diamonds - 1}"][2] == pytest.approx(0.5)
 

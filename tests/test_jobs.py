@@ -116,6 +116,22 @@ def test_verdicts_may_be_applied_in_any_batches(spark, awkward_data, tmp_path):
     assert {txn_id for reason, txn_id, _ in unusable if reason == "unknown_payment"} == {999_999}
 
 
+def test_a_verdict_survives_a_redelivery_but_not_a_restatement(spark, small_payments, tmp_path):
+    delivered = [payment(3, "a1", "a2"), payment(9, "x", "y", amount=float("nan")), payment(10, "x", "z")]
+    verdicts = [{"review_id": row["txn_id"], "txn_id": row["txn_id"], "label": 1} for row in delivered]
+    output = f"{tmp_path}/out"
+    updates.store_history(spark, small_payments, output)
+    updates.merge_feed(spark, write_table(tmp_path / "first.parquet", "payments", delivered[1:]), output)
+    updates.apply_reviews(spark, write_table(tmp_path / "reviews.parquet", "label_reviews", verdicts), output)
+    delivered[2]["amount"] = 11.0
+    merged = updates.merge_feed(spark, write_table(tmp_path / "again.parquet", "payments", delivered), output)
+    assert tuples(merged.where("merge_action != 'kept'"), "txn_id", "label", "review_id") == [
+        (3, 1, 3),
+        (9, 1, 9),
+        (10, 0, None),
+    ]
+
+
 def test_networks_may_be_updated_in_any_batches(spark, awkward_data, tmp_path):
     updates.store_components(spark, f"{awkward_data}/payments.parquet", str(tmp_path))
     for batch in in_two_batches(tmp_path, "payment_feed"):

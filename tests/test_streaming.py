@@ -1,16 +1,20 @@
 """Each stream is stopped in the middle of a batch, restarted and given more files, and must still be right."""
 
+from datetime import datetime
 from functools import partial, partialmethod
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from flowsieve.plans import streams_sql
+from flowsieve.jobs import updates
+from flowsieve.plans import networks_sql, streams_sql
+from flowsieve.schema import SchemaError
+from flowsieve.session import ROWS_PER_TASK_SETTING
 from flowsieve.sources.folders import Folder
 from flowsieve.streaming import alerts, tables
 from flowsieve.streaming.feed import Feed
 from tests import awkward
-from tests.support import assert_same_rows, run_sql, write_table
+from tests.support import assert_same_rows, frame, payment, run_sql, write_table
 
 FEED = awkward.tables()["payment_feed"]
 
@@ -75,8 +79,53 @@ def test_tables_that_start_from_the_history(interrupted, awkward_data, job, stat
     assert_same_rows(stored, run_sql(statement, awkward_data))
 
 
+def test_streams_that_share_an_output_are_both_complete(spark, awkward_data, tmp_path):
+    feed, output = Feed(f"{awkward_data}/payment_feed.parquet"), str(tmp_path)
+    updates.store_components(spark, f"{awkward_data}/payments.parquet", output)
+    landed = tables.land_feed(spark, feed, output)
+    assignment = tables.track_components(spark, feed, output).read()
+    assert sum(table.read().count() for table in landed) == len({row["txn_id"] for row in FEED})
+    assert_same_rows(assignment, run_sql(networks_sql.MERGED_COMPONENTS, awkward_data).drop_columns("old_component_id"))
+
+
+def test_a_feed_without_a_column_is_refused_and_a_further_one_is_kept(spark, tmp_path):
+    delivered = frame(spark, FEED, "payment_feed")
+    delivered.drop("label").write.parquet(f"{tmp_path}/short")
+    with pytest.raises(SchemaError, match="label must be int but is missing"):
+        tables.land_feed(spark, Feed(f"{tmp_path}/short"), f"{tmp_path}/out")
+    delivered.selectExpr("*", "'app' AS `Ordered by.`").write.parquet(f"{tmp_path}/wide")
+    assert tables.land_feed(spark, Feed(f"{tmp_path}/wide"), f"{tmp_path}/out").accepted.read().first()["Ordered by."]
+
+
+def bytes_read(spark):
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(of_file_system.getBytesRead() for of_file_system in statistics)
+
+
+@pytest.mark.parametrize("table", ["edges", "components"])
+def test_a_small_batch_reads_a_small_part_of_the_history(spark, setting, tmp_path, table):
+    setting(ROWS_PER_TASK_SETTING, "2000")
+    setting("parquet.hadoop.vectored.io.enabled", "false")
+    history, feed, output = f"{tmp_path}/history", tmp_path / "feed", f"{tmp_path}/out"
+    pairs = spark.range(60_000).selectExpr("id AS txn_id", "sha2(string(id), 512) AS sender", "string(id) AS receiver")
+    pairs.crossJoin(frame(spark, [payment(0, "", "")]).drop(*pairs.columns)).write.parquet(history)
+    if table == "components":
+        updates.store_components(spark, history, output)
+    job = partial(tables.track_edges, history=history) if table == "edges" else tables.track_components
+    feed.mkdir()
+    for number in range(2):
+        arriving = payment(-1 - number, "7", str(8 + number), posted_at=datetime(2024, 11, 1))
+        write_table(feed / f"{number}.parquet", "payment_feed", [arriving])
+        before = bytes_read(spark)
+        stored = job(spark, Feed(str(feed)), output=output)
+    for_batch, before = bytes_read(spark) - before, bytes_read(spark)
+    rows = stored.read().toArrow()
+    assert for_batch < (bytes_read(spark) - before) / 4
+    assert len(rows) == 60_002 if table == "edges" else len(rows["component_id"].unique()) == 59_998
+
+
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_data, tmp_path):
     before = spark.conf.getAll
     tables.track_days(spark, Feed(f"{awkward_data}/payment_feed.parquet"), str(tmp_path))
-    assert list(tmp_path.glob("progress/state/**/*.changelog"))
+    assert list(tmp_path.glob("progress/days/state/**/*.changelog"))
     assert spark.conf.getAll == before
