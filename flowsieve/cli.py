@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.arguments import InputError
-from flowsieve.jobs import experiments, features, ingest, monitors, scoring, triage, updates
+from flowsieve.jobs import experiments, features, ingest, insight, monitors, retraining, scoring, triage, updates
 from flowsieve.models.classifiers import ESTIMATORS
 from flowsieve.models.encoding import FEATURE_SETS
 from flowsieve.operators.edges import EDGE_POLICIES
@@ -29,15 +28,21 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str, file_f
 
 JOBS: tuple[Callable, ...] = (
     ingest.ingest_csv,
+    ingest.ingest_csv_files,
     triage.triage_exports,
     triage.export_subgraph,
     triage.export_flagged_graph,
     features.write_features,
+    experiments.split_by_time,
     experiments.run_experiment,
+    experiments.time_models,
     experiments.compare_feature_sets,
     experiments.walk_forward,
     experiments.validate_across_networks,
     experiments.tune_depth,
+    insight.report_detection,
+    insight.explain_scores,
+    retraining.retrain_and_promote,
     scoring.train_detector,
     scoring.score_transactions,
     scoring.alerts_from_exports,
@@ -64,6 +69,9 @@ OPTIONS: dict[str, dict] = {
     "source": {"help": "location of the input"},
     "output": {"help": "location under which the results are published"},
     "history": {"help": "location of the stored payments"},
+    "deliveries": {"help": "location of the delivered payments"},
+    "reviews": {"help": "location of the label reviews"},
+    "by": {"help": "the column to report by"},
     "detector": {"help": "output location of train-detector"},
     "feed": {"help": "Parquet file, or folder in which such files arrive"},
     "source_format": {"choices": EXPORT_FORMATS, "help": "CSV files, or a Parquet table of their lines"},
@@ -105,8 +113,6 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("flowsieve").setLevel(logging.INFO)
     if "feed" in arguments:
         arguments["feed"] = Feed(arguments["feed"], arguments.pop("files_per_batch"), arguments.pop("poll_seconds"))
     job = arguments.pop("job")

@@ -14,11 +14,12 @@ _FIELD_PATTERN = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _DECIMAL_PATTERN = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def raw_fields(line: Column, width: int) -> Column:
-    """The line's fields, still quoted, or null unless it is a well-formed record of that many fields."""
-    is_record = line.rlike(rf"\A{_FIELD_PATTERN}(?:,{_FIELD_PATTERN}){{{width - 1}}}\z")
+def raw_fields(line: Column) -> Column:
+    """The line's fields, still quoted, or null unless it is a well-formed record."""
+    is_record = line.rlike(rf"\A{_FIELD_PATTERN}(?:,{_FIELD_PATTERN})*+\z")
+    is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD_PATTERN}),"))
-    return F.when(is_record, F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",")))
+    return F.when(is_plain, F.split(line, ",")).when(is_record, with_quotes)
 
 
 def field_text(raw: Column) -> Column:

@@ -5,12 +5,18 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowsieve.operators.quality import accepted_payments, counts_per_file, parse_lines, rejected_lines
-from flowsieve.session import run_concurrently, spread_out
+from flowsieve.operators.quality import parse_lines, parse_records, split_parsed
+from flowsieve.operators.skew import lookup
+from flowsieve.schema import REQUIRED_HEADER, SchemaError, export_columns
+from flowsieve.session import map_concurrently, spread_out
+from flowsieve.sources.csv_records import describe_files, read_records
 from flowsieve.sources.exports import read_export
+from flowsieve.sources.local import small_table
 from flowsieve.sources.store import publish
 
+MAX_COLUMNS = 1000
 INGEST_TABLES = ("payments", "quarantine", "file_counts")
 
 
@@ -23,15 +29,37 @@ class Ingested(NamedTuple):
 def ingest_csv(spark: SparkSession, source: str, output: str, source_format: str = "csv") -> Ingested:
     """Turns CSV exports into typed payments, and sets bad lines aside with their reason.
 
-    The source holds ``csv`` files or a table of their ``lines``. Publishes ``payments``, ``quarantine``
-    and ``file_counts``.
+    The source holds ``csv`` files with one header and one record per line, or a table of their ``lines``. Further
+    fields keep their names. Publishes ``payments``, ``quarantine`` and ``file_counts``.
     """
     export = read_export(spark, source, source_format)
-    parsed = parse_lines(spread_out(export.lines, "line_id"), export.header)
+    return _publish(parse_lines(spread_out(export.lines, "line_id"), export.header), "line_text", output)
 
-    def set_aside() -> tuple[DataFrame, DataFrame]:
-        quarantine = publish(rejected_lines(parsed), output, "quarantine")
-        return quarantine, publish(counts_per_file(export.lines, quarantine), output, "file_counts")
 
-    payments, rest = run_concurrently(spark, lambda: publish(accepted_payments(parsed), output, "payments"), set_aside)
-    return Ingested(payments, *rest)
+def ingest_csv_files(spark: SparkSession, source: str, output: str) -> Ingested:
+    """Like ingest-csv, for files whose headers differ and whose quoted fields may hold line breaks.
+
+    Ids rise by file name and then by record. Also publishes ``files``, with the reason for each that is refused
+    for its header, and ``columns``, with the column that each header name fills.
+    """
+    records = read_records(spark, source)
+    files = publish(describe_files(records), output, "files").where("refusal IS NULL")
+    found = [name for (name,) in files.select(F.explode("header")).distinct().take(MAX_COLUMNS + 1)]
+    if len(found) > MAX_COLUMNS:
+        raise SchemaError(f"the headers in {source} have more than {MAX_COLUMNS} different names")
+    names = [*REQUIRED_HEADER, *sorted(set(found) - set(REQUIRED_HEADER))]
+    columns = dict(zip(names, export_columns(names)))
+    publish(small_table(spark, columns.items(), "header_name string, column_name string"), output, "columns")
+    parsed = parse_records(
+        lookup(records.where("record_no > 1"), files, "file_name", "record_no"),
+        txn_id=F.col("records_before") + F.col("record_no"),
+        text=F.when(~F.col("is_oversized"), F.col("text")),
+        width=F.size("header"),
+        places={column: F.array_position("header", name).cast("int") - 1 for name, column in columns.items()},
+    )
+    return _publish(parsed.select("file_name", "record_no", "text", "payment", "reason"), "text", output)
+
+
+def _publish(parsed: DataFrame, text: str, output: str) -> Ingested:
+    tables = dict(zip(INGEST_TABLES, split_parsed(parsed, text)))
+    return Ingested(*map_concurrently(parsed.sparkSession, lambda name: publish(tables[name], output, name), tables))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
@@ -19,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.arguments import InputError, require_one_of
-from flowsieve.functions.common import is_binary, is_finite
+from flowsieve.functions.common import columns_of, is_binary, is_finite
 from flowsieve.models.encoding import MULTIMODAL, Encoding, FeatureSet, nominal
-from flowsieve.session import run_concurrently, task_count
+from flowsieve.session import run_concurrently
 from flowsieve.sources.local import small_table
 from flowsieve.sources.scratch import checkpoint, checkpoint_as_laid_out
 
@@ -38,14 +39,25 @@ ESTIMATORS = {
     "linear_svm": partial(LinearSVC, **_LINEAR_SETTINGS),
 }
 
+# Training rows are laid out by their number alone, so that no setting of the session can change a model.
+_ROWS_PER_PARTITION = 250_000
+_MIN_PARTITIONS = 8
+
+# A linear model makes hundreds of cheap passes, in which a smaller task costs more than it saves.
+_MIN_ROWS_PER_PASS = 100_000
+
 _DESCRIPTION_SCHEMA = "model string, name string, numeric array<string>, categories array<string>, top_features int"
 
 
+def usable_payments(payments: DataFrame) -> DataFrame:
+    """Those with a finite amount and a label of 0 or 1."""
+    return payments.where(is_finite(F.col("amount")) & is_binary(F.col("label")))
+
+
 def model_input(payments: DataFrame, *carry: str) -> DataFrame:
-    """Stores the usable payments, those with a finite amount and label 0 or 1, with only what a model needs."""
+    """Stores the usable payments with only what a model needs."""
     wanted = ("txn_id", "is_train", "label", *MULTIMODAL.columns)
-    usable = payments.where(is_finite(F.col("amount")) & is_binary(F.col("label")))
-    return checkpoint(usable.select(*(name for name in wanted if name in payments.columns), *carry))
+    return checkpoint(usable_payments(payments).select(*(name for name in wanted if name in payments.columns), *carry))
 
 
 @dataclass(frozen=True)
@@ -69,7 +81,7 @@ class Classifier:
             score, threshold = vector_to_array(F.col("probability"))[1], 0.5
         return (
             self.model.transform(vectors)
-            .select(*vectors.drop("features").columns, score.alias("score"), raw_score.alias("raw_score"))
+            .select(*columns_of(vectors.drop("features", "score")), score.alias("score"), raw_score.alias("raw_score"))
             .withColumn("prediction", (F.col("score") > threshold).cast("int"))
         )
 
@@ -118,7 +130,7 @@ class TrainingSet:
         encoding = encoding or Encoding.fit(train)
         laid_out = (
             encoding.index(train, features.categories)
-            .repartition(task_count(train.sparkSession, size), "txn_id")
+            .repartition(max(_MIN_PARTITIONS, math.ceil(size / _ROWS_PER_PARTITION)), "txn_id")
             .sortWithinPartitions("txn_id")
         )
         vectors = encoding.to_vectors(laid_out, features).select("label", "features").withMetadata("label", nominal(2))
@@ -136,6 +148,5 @@ class TrainingSet:
         weighting = {"weightCol": "weight"} if "weight" in self.vectors.columns else {}
         estimator, vectors = ESTIMATORS[model](**weighting, **overrides), self.vectors
         if estimator.hasParam("maxIter"):
-            # A linear model makes hundreds of cheap passes, in which a small task costs more than it saves.
-            vectors = vectors.coalesce(task_count(vectors.sparkSession, self.size, at_least=2))
+            vectors = vectors.coalesce(max(2, math.ceil(self.size / _MIN_ROWS_PER_PASS)))
         return Classifier(model, self.features, self.encoding, estimator.fit(vectors))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.common import total
+from flowsieve.functions.common import columns_of, total
 from flowsieve.operators.ordering import with_position
 from flowsieve.operators.skew import find_hot_keys, lookup
 from flowsieve.schema import CATEGORY_COLUMNS, GRAPH_FEATURES
@@ -17,6 +18,11 @@ from flowsieve.session import small_row_count
 from flowsieve.sources.local import small_table
 from flowsieve.sources.scratch import checkpoint
 
+# A vocabulary of up to this many values becomes part of the plan, and needs no join.
+MAX_INLINE_VALUES = 500
+
+_VOCABULARY_COLUMNS = "column_name string, category_value string, category_index int"
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -56,41 +62,58 @@ class Encoding:
     """The category values of the training rows, each with its index.
 
     A column's ``k`` values are numbered from 0 by falling frequency, ties in byte order. Null and unseen
-    values get index ``k``, which leaves the column's block all zero. Empty text is a value. The
+    values get index ``k``, which leaves the column's block all zero. Empty text is a value. A large
     vocabulary is a table and stays one, however many values there are.
     """
 
     def __init__(self, vocabulary: DataFrame) -> None:
         self.vocabulary = vocabulary
-        self.widths = dict.fromkeys(CATEGORY_COLUMNS, 0) | dict(vocabulary.groupBy("column_name").count().collect())
+        known = vocabulary.take(MAX_INLINE_VALUES + 1)
+        self._inline = sorted(known, key=lambda row: row.category_index) if len(known) <= MAX_INLINE_VALUES else None
+        if self._inline is None:
+            widths = dict(vocabulary.groupBy("column_name").count().collect())
+        else:
+            widths = Counter(row.column_name for row in known)
+        self.widths = {name: widths.get(name, 0) for name in CATEGORY_COLUMNS}
 
     @classmethod
     def fit(cls, train: DataFrame) -> Encoding:
         counts = _category_counts(train, "train_rows").where(F.col("category_value").isNotNull())
-        ranked = with_position(counts, "position", [F.desc("train_rows"), "category_value"], ["column_name"])
-        vocabulary = ranked.selectExpr("column_name", "category_value", "int(position - 1) AS category_index")
-        return cls(checkpoint(vocabulary))
+        order = [F.desc("train_rows"), "category_value"]
+        first = counts.orderBy("column_name", *order).take(MAX_INLINE_VALUES + 1)
+        if len(first) <= MAX_INLINE_VALUES:
+            by_column = groupby(first, lambda row: row.column_name)
+            ranks = [(name, row.category_value, index) for name, rows in by_column for index, row in enumerate(rows)]
+            return cls(small_table(train.sparkSession, ranks, _VOCABULARY_COLUMNS))
+        ranked = with_position(counts, "position", order, ["column_name"])
+        return cls(checkpoint(ranked.selectExpr("column_name", "category_value", "int(position - 1) AS category_index")))
 
     def index(self, rows: DataFrame, categories: tuple[str, ...]) -> DataFrame:
         """Adds ``<category>_index`` for each category, and ``has_unseen_category``."""
-        small = small_row_count(rows.sparkSession)
-        indexed, is_unseen = rows, F.lit(False)
+        joined, indexes, is_unseen = rows, {}, F.lit(False)
         for name in categories:
             index, width = f"{name}_index", self.widths[name]
-            values = self.vocabulary.where(F.col("column_name") == name)
-            values = values.selectExpr(f"category_value AS {name}", f"category_index AS {index}")
-            if width <= small:
-                indexed = indexed.join(F.broadcast(values), name, "left")
+            if self._inline is None:
+                joined, found = self._join_index(joined, rows, name), F.col(index)
             else:
-                indexed = lookup(indexed, values, name, "txn_id", "left", find_hot_keys(rows, name))
-            indexed = indexed.fillna(width, [index]).withMetadata(index, nominal(width + 1))
+                values = F.lit([row.category_value for row in self._inline if row.column_name == name])
+                found = F.nullifzero(F.array_position(values.cast("array<string>"), F.col(name))).cast("int") - 1
+            indexes[index] = F.coalesce(found, F.lit(width)).alias(index, metadata=nominal(width + 1))
             is_unseen = is_unseen | (F.col(index) == width)
+        indexed = joined.select(*columns_of(rows.drop(*indexes)), *indexes.values())
         return indexed.withColumn("has_unseen_category", is_unseen)
 
+    def _join_index(self, joined: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+        values = self.vocabulary.where(F.col("column_name") == name)
+        values = values.selectExpr(f"category_value AS {name}", f"category_index AS {name}_index")
+        if self.widths[name] <= small_row_count(rows.sparkSession):
+            return joined.join(F.broadcast(values), name, "left")
+        return lookup(joined, values, name, "txn_id", "left", find_hot_keys(rows, name))
+
     def assemble(self, rows: DataFrame, features: FeatureSet) -> DataFrame:
         """Adds the vector column ``features``, and ``has_unseen_category``."""
         vectors = self.to_vectors(self.index(rows, features.categories), features)
-        return vectors.select(*rows.columns, "has_unseen_category", "features")
+        return vectors.select(*columns_of(rows), "has_unseen_category", "features")
 
     def to_vectors(self, indexed: DataFrame, features: FeatureSet) -> DataFrame:
         """Adds ``features`` to rows that have their indexes. No row moves."""
@@ -104,14 +127,15 @@ class Encoding:
     def vector_size(self, features: FeatureSet) -> int:
         return len(features.numeric) + sum(self.widths[name] for name in features.categories)
 
-    def _first_slots(self, features: FeatureSet) -> dict[str, int]:
+    def first_slots(self, features: FeatureSet) -> dict[str, int]:
+        """Where each category's block begins in the vector."""
         widths = (self.widths[name] for name in features.categories)
         return dict(zip(features.categories, accumulate(widths, initial=len(features.numeric))))
 
     def slot_names(self, features: FeatureSet) -> DataFrame:
         """``slot`` and ``feature_name``: a numeric column's name, or ``column=value``."""
         spark = self.vocabulary.sparkSession
-        blocks = small_table(spark, self._first_slots(features).items(), "column_name string, first_slot int")
+        blocks = small_table(spark, self.first_slots(features).items(), "column_name string, first_slot int")
         values = self.vocabulary.join(F.broadcast(blocks), "column_name")
         return small_table(spark, enumerate(features.numeric), "slot int, feature_name string").union(
             values.selectExpr("first_slot + category_index", "column_name || '=' || category_value")
@@ -124,7 +148,7 @@ class Encoding:
         ]
         blocks = [
             f"struct({first_slot} + nullif({name}_index, {self.widths[name]}) AS slot, 1D AS slot_value)"
-            for name, first_slot in self._first_slots(features).items()
+            for name, first_slot in self.first_slots(features).items()
         ]
         entries = self.index(rows, features.categories).selectExpr(
             *rows.columns, f"inline(array({', '.join(numeric + blocks)}))"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.functions.common import columns_of
 from flowsieve.operators.edges import edge_ends, edge_list
 
 
@@ -15,7 +16,7 @@ def account_degrees(payments: DataFrame, *further: Column) -> DataFrame:
     """
     sent = F.col("is_sent")
     return (
-        edge_ends(edge_list(payments, "*"), *payments.columns)
+        edge_ends(edge_list(payments, "*"), *columns_of(payments))
         .groupBy("account")
         .agg(
             F.count_if(~sent).alias("in_degree"),

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.common import is_binary, ratio
+from flowsieve.functions.common import columns_of, is_binary, ratio
 from flowsieve.operators.centrality import EXACT, AccountGraph, Method, path_sums, with_centrality
 from flowsieve.operators.components import with_component_columns
 from flowsieve.operators.edges import edge_ends, edge_list, linked_payments
@@ -20,19 +18,21 @@ from flowsieve.sources.scratch import checkpoint
 GROUP_FEATURES = ("group_node_count", "group_edge_count", "group_bidirect_ratio")
 OWN_FEATURES = ("degree", "closeness", "betweenness")
 
+_ENDS = ("sender", "receiver")
+
 
-def group_features(edges: DataFrame, assignment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def group_features(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     """Per component: accounts, distinct edges, and the share of edges whose reverse exists.
 
-    A loop counts as an edge but never as reciprocated. With ``by``, each group is a graph of its own.
+    A loop counts as an edge but never as reciprocated.
     """
     per_account = (
-        edges.groupBy(*by, F.least("src", "dst").alias("account"), F.greatest("src", "dst"))
+        edges.groupBy(F.least("src", "dst").alias("account"), F.greatest("src", "dst"))
         .count()
-        .groupBy(*by, "account")
+        .groupBy("account")
         .agg(F.sum("count").alias("edges"), F.count_if(F.col("count") == 2).alias("two_way_pairs"))
     )
-    return assignment.join(per_account, [*by, "account"], "left").groupBy(*by, "component_id").agg(
+    return assignment.join(per_account, "account", "left").groupBy("component_id").agg(
         F.count("*").alias("group_node_count"),
         F.sum("edges").alias("group_edge_count"),
         ratio(2 * F.sum("two_way_pairs"), F.sum("edges")).alias("group_bidirect_ratio"),
@@ -57,16 +57,18 @@ def account_features(payments: DataFrame, method: Method = EXACT) -> DataFrame:
 
 
 def enrich_transactions(payments: DataFrame, features: DataFrame, with_component: bool = False) -> DataFrame:
-    """Adds the nine graph features to every payment. A null or unknown account gives zeros.
+    """Adds the nine graph features to every payment. Its other columns stay, and an unknown account gives zeros.
 
     ``with_component`` also adds the ``component_id`` of the sender or, failing that, of the receiver.
     """
-    component = F.coalesce("sender_component_id", "receiver_component_id").alias("component_id")
-    return (
-        lookup_ends(payments, features, ("receiver", "sender"), spread_by="txn_id", how="left")
-        .withColumnsRenamed({f"sender_{name}": name for name in GROUP_FEATURES})
-        .select(*payments.columns, *GRAPH_FEATURES, *([component] if with_component else []))
-        .fillna(0, list(GRAPH_FEATURES))
+    payments, packed = payments.drop(*GRAPH_FEATURES), features.select("account", F.struct("*").alias("_features"))
+    added = {name: F.col(f"sender__features.{name}") for name in GROUP_FEATURES}
+    added |= {f"{end}_{name}": F.col(f"{end}__features.{name}") for name in OWN_FEATURES for end in _ENDS}
+    component = F.coalesce(*(f"{end}__features.component_id" for end in _ENDS)).alias("component_id")
+    return lookup_ends(payments, packed, _ENDS[::-1], spread_by="txn_id", how="left").select(
+        *columns_of(payments),
+        *(F.coalesce(added[name], F.lit(0)).alias(name) for name in GRAPH_FEATURES),
+        *([component] if with_component else []),
     )
 
 

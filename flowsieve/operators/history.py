@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.common import is_flagged
-from flowsieve.functions.times import utc_month
-from flowsieve.operators.components import link_components, scoped_components, with_node_count
+from flowsieve.operators.components import link_components, with_node_count
 from flowsieve.operators.edges import edge_ends, edge_list, reversed_edges, without_loops
-from flowsieve.operators.features import GROUP_FEATURES, group_features
 from flowsieve.operators.ordering import with_running_totals
-from flowsieve.operators.skew import HotKeys, find_hot_keys, lookup, lookup_ends
+from flowsieve.operators.skew import HotKeys, find_hot_keys, lookup
 from flowsieve.operators.timeline import Cut, time_split, timed_links
 from flowsieve.session import map_concurrently
 from flowsieve.sources.scratch import checkpoint
@@ -50,61 +47,6 @@ def _with_earlier_count(ends: DataFrame, hot: HotKeys) -> DataFrame:
     return quiet.unionByName(lookup(busy, earlier, ("account", "event_epoch"), "txn_id"))
 
 
-def _monthly_links(payments: DataFrame) -> DataFrame:
-    month = utc_month(F.col("event_epoch")).alias("month")
-    return checkpoint(edge_list(timed_links(payments), "txn_id", "label", month))
-
-
-def _edges_by_month(links: DataFrame) -> DataFrame:
-    """Each edge once for every active month from its ``first_month`` on. The calendar bounds the months."""
-    edges = checkpoint(
-        links.groupBy("src", "dst").agg(
-            F.min("month").alias("first_month"),
-            F.min(F.when(is_flagged(), F.col("month"))).alias("first_flagged_month"),
-        )
-    )
-    months = [row.month for row in links.select("month").distinct().collect()]
-    since_first = F.filter(F.lit(months).cast("array<date>"), lambda month: month >= F.col("first_month"))
-    return edges.withColumn("month", F.explode(since_first))
-
-
-def monthly_growth(payments: DataFrame) -> DataFrame:
-    """Per active month: the accounts, networks, largest network and flagged networks at its end."""
-    edges = _edges_by_month(_monthly_links(payments))
-    flagged_senders = (
-        edges.where(F.col("first_flagged_month") <= F.col("month"))
-        .selectExpr("month", "src AS account", "true AS is_flagged")
-        .distinct()
-    )
-    return (
-        scoped_components(edges, "month")
-        .join(flagged_senders, ["month", "account"], "left")
-        .groupBy("month", "component_id")
-        .agg(F.count("*").alias("size"), F.max("is_flagged").alias("is_flagged"))
-        .groupBy(F.col("month").alias("month_start"))
-        .agg(
-            F.sum("size").alias("account_count"),
-            F.count("*").alias("component_count"),
-            F.max("size").alias("largest_size"),
-            F.count_if("is_flagged").alias("flagged_components"),
-        )
-    )
-
-
-def features_at_month_start(payments: DataFrame) -> DataFrame:
-    """Per timed payment: its sender's network when the month began, and whether the receiver was in it."""
-    links = _monthly_links(payments)
-    earlier_edges = _edges_by_month(links).where(F.col("first_month") < F.col("month"))
-    assignment = scoped_components(earlier_edges, "month")
-    networks = group_features(earlier_edges, assignment, by=["month"])
-    described = checkpoint(lookup(assignment, networks, ("month", "component_id"), "account"))
-    return lookup_ends(links, described, spread_by="txn_id", how="left", also_on=["month"]).selectExpr(
-        "txn_id",
-        *(f"coalesce(src_{name}, 0) AS {name}" for name in GROUP_FEATURES),
-        "coalesce(src_component_id = dst_component_id, false) AS already_linked",
-    )
-
-
 def leakage_audit(payments: DataFrame, cut: Cut) -> DataFrame:
     """Per side of the cut: the payments whose sender or edge looks different in the training graph."""
     edges = checkpoint(

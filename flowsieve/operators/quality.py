@@ -2,61 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.common import evaluated_once, is_binary, is_finite, rejection_reason
+from flowsieve.functions.common import columns_of, evaluated_once, is_binary, is_finite, rejection_reason
 from flowsieve.functions.csv_text import field_text, parse_decimal, parse_label, raw_fields
 from flowsieve.functions.times import event_epoch
-from flowsieve.schema import (
-    CATEGORY_COLUMNS,
-    EXPORT_HEADER,
-    EXPORT_LINE_SCHEMA,
-    PAYMENT_COLUMNS,
-    PAYMENT_CONTENT,
-    export_columns,
-)
+from flowsieve.schema import CATEGORY_COLUMNS, EXPORT_HEADER, PAYMENT_COLUMNS, export_columns
 from flowsieve.sources.scratch import checkpoint
 
 
 def parse_lines(lines: DataFrame, header: Sequence[str] = tuple(EXPORT_HEADER)) -> DataFrame:
-    """Adds the payment columns to every line but a file's first, and a ``reason`` if it is refused.
+    """Parses every line but a file's first as ``parse_records`` does. ``header`` names the fields in their order."""
+    places = {column: F.lit(place) for place, column in enumerate(export_columns(header))}
+    return parse_records(lines.where("line_no != 1"), F.col("line_id"), F.col("line_text"), F.lit(len(header)), places)
 
-    ``header`` names the fields in their order.
+
+def parse_records(
+    records: DataFrame, txn_id: Column, text: Column, width: Column, places: Mapping[str, Column]
+) -> DataFrame:
+    """Adds the typed ``payment`` with all its further fields to each record, and a ``reason`` if it is refused.
+
+    ``places`` gives each column's place among the ``width`` fields, or -1 if the record has none for it.
     """
     fields = F.col("fields")
-    columns = {"txn_id": F.col("line_id"), "memo": F.lit(None).cast("string")}
-    columns |= {column: field_text(fields[header.index(name)]) for name, column in export_columns(header).items()}
+    columns = dict.fromkeys(PAYMENT_COLUMNS, F.lit(None).cast("string")) | {"txn_id": txn_id}
+    columns |= {column: field_text(F.get(fields, place)) for column, place in places.items()}
+    checked = {"sender": columns["sender"], "receiver": columns["receiver"], "label": parse_label(columns["label"])}
+    typed = columns | {name: F.col(name) for name in (*checked, "amount")}
     return (
-        lines.where(F.col("line_no") != 1)
-        .withColumn("fields", evaluated_once(raw_fields(F.col("line_text"), len(header))))
-        .withColumns(columns)
-        .withColumn("amount", evaluated_once(parse_decimal(F.col("amount"))))
-        .withColumn("label", parse_label(F.col("label")))
-        .withColumn("reason", F.when(fields.isNull(), "malformed").otherwise(rejection_reason()))
-        .drop("fields")
+        records.withColumn("fields", evaluated_once(raw_fields(text)))
+        .withColumn("amount", evaluated_once(parse_decimal(columns["amount"])))
+        .withColumns(checked)
+        .select(
+            *records.columns,
+            F.struct(*(value.alias(name) for name, value in typed.items())).alias("payment"),
+            F.when(F.array_size(fields) == width, rejection_reason()).otherwise("malformed").alias("reason"),
+        )
     )
 
 
-def accepted_payments(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select(*PAYMENT_COLUMNS)
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select(*EXPORT_LINE_SCHEMA.names, "reason")
-
-
-def counts_per_file(lines: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Each file's accepted and rejected records, without parsing the lines again."""
-    records = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") != 1).alias("records"))
-    refused = rejected.groupBy("file_name").agg(F.count("*").alias("rejected_count"))
-    return (
-        records.join(refused, "file_name", "left")
-        .fillna(0, ["rejected_count"])
-        .selectExpr("file_name", "records - rejected_count AS accepted_count", "rejected_count")
+def split_parsed(parsed: DataFrame, text: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The accepted payments, the rejected records, and the numbers of both per file, from one pass of parsing."""
+    is_accepted = F.col("reason").isNull()
+    stored = checkpoint(
+        parsed.withColumns({"payment": F.when(is_accepted, F.col("payment")), text: F.when(~is_accepted, F.col(text))})
+    )
+    counts = stored.groupBy("file_name").agg(
+        F.count_if(is_accepted).alias("accepted_count"), F.count("reason").alias("rejected_count")
     )
+    return stored.where(is_accepted).select("payment.*"), stored.where(~is_accepted).drop("payment"), counts
 
 
 def rule_violations(payments: DataFrame) -> DataFrame:
@@ -75,7 +72,7 @@ def rule_violations(payments: DataFrame) -> DataFrame:
         for rule in rules
     ]
     summary = checkpoint(
-        payments.groupBy(*PAYMENT_CONTENT)
+        payments.groupBy(*_content(payments))
         .agg(F.count("*").alias("copies"), F.min("txn_id").alias("first_id"), F.max("txn_id").alias("last_id"))
         .withColumns(rules)
         .agg(
@@ -95,11 +92,16 @@ def rule_violations(payments: DataFrame) -> DataFrame:
     )
 
 
+def _content(payments: DataFrame) -> list[Column]:
+    """Two payments that agree in all of these are the same payment booked twice."""
+    return columns_of(payments.drop("txn_id"))
+
+
 def _first_repeat(payments: DataFrame, some_repeat: int | None) -> int | None:
     """The lowest id that repeats an earlier payment. It cannot exceed that of a repeat already known."""
     if some_repeat is None:
         return None
     # Spark keeps two rows per group before this window's shuffle, so a mass of copies does no harm.
-    copy_no = F.row_number().over(Window.partitionBy(*PAYMENT_CONTENT).orderBy("txn_id"))
+    copy_no = F.row_number().over(Window.partitionBy(*_content(payments)).orderBy("txn_id"))
     early = payments.where(F.col("txn_id") <= some_repeat).withColumn("copy_no", copy_no)
     return early.where(F.col("copy_no") == 2).agg(F.min("txn_id")).first()[0]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowsieve.arguments import InputError
-from flowsieve.functions.common import evaluated_once
+from flowsieve.functions.common import columns_of, evaluated_once
 from flowsieve.functions.times import SECONDS_PER_DAY, event_epoch
 from flowsieve.operators.edges import linked_payments
 from flowsieve.operators.ordering import with_position
@@ -39,6 +39,11 @@ def _moment() -> Column:
     return F.coalesce("event_epoch", F.lit(_UNREADABLE))
 
 
+def _loose_day() -> Column:
+    """The day of any payment with a readable time. It is cheap, and often spares reading the time strictly."""
+    return F.unix_date(F.col("txn_date").try_cast("date"))
+
+
 @dataclass(frozen=True)
 class Cut:
     """A place in the time order: after the first ``rows`` payments, of which the last has the given key."""
@@ -52,6 +57,11 @@ class Cut:
         """Whether a payment with its ``event_epoch`` is among the first ``rows``."""
         return (_moment() < self.moment) | ((_moment() == self.moment) & (F.col("txn_id") <= self.txn_id))
 
+    def with_epoch_from_here(self, payments: DataFrame) -> DataFrame:
+        """Adds an ``event_epoch`` that places payments right against this cut and later ones, at less cost."""
+        is_earlier_day = _loose_day() < self.moment // SECONDS_PER_DAY
+        return payments.withColumn("event_epoch", evaluated_once(F.when(~is_earlier_day, event_epoch())))
+
 
 def split_points(payments: DataFrame, fractions: Sequence[Fraction | float]) -> list[Cut]:
     """The cut after ``floor(fraction * N)`` payments for each fraction.
@@ -81,8 +91,7 @@ def _keys(payments: DataFrame) -> DataFrame:
 
 def _keys_of_day(payments: DataFrame, day: int) -> DataFrame:
     if day != _UNREADABLE // SECONDS_PER_DAY:
-        # A loose reading of the date is cheap, and spares the strict one for all other days.
-        payments = payments.where(F.unix_date(F.col("txn_date").try_cast("date")) == day)
+        payments = payments.where(_loose_day() == day)
     return _keys(payments).where(F.col("day") == day).drop("day")
 
 
@@ -104,10 +113,10 @@ def time_split(payments: DataFrame, cut: Cut) -> DataFrame:
 
 
 def payments_between(payments: DataFrame, start: Cut | None, end: Cut | None) -> DataFrame:
-    """The payments after one cut and up to another. None leaves that side open."""
+    """The payments after one cut and up to another. None leaves one of the two sides open."""
     after_start = F.lit(True) if start is None else ~start.is_before()
     up_to_end = F.lit(True) if end is None else end.is_before()
-    return with_event_epoch(payments).where(after_start & up_to_end).drop("event_epoch")
+    return (start or end).with_epoch_from_here(payments).where(after_start & up_to_end).drop("event_epoch")
 
 
 def distinct_holdout(payments: DataFrame, cut: Cut) -> DataFrame:
@@ -117,12 +126,12 @@ def distinct_holdout(payments: DataFrame, cut: Cut) -> DataFrame:
     the training period only the cut's own second has to be compared.
     """
     return (
-        time_split(payments, cut)
+        cut.with_epoch_from_here(payments)
         .where(_moment() >= cut.moment)
-        .groupBy(*payments.drop("txn_id").columns)
-        .agg(F.min("txn_id").alias("txn_id"), F.count("*").alias("copy_count"), F.max("is_train").alias("seen"))
-        .where(~F.col("seen"))
-        .select(*payments.columns, "copy_count")
+        .groupBy(*columns_of(payments.drop("txn_id")))
+        .agg(F.min("txn_id").alias("txn_id"), F.count("*").alias("copy_count"), F.max(cut.is_before()).alias("_seen"))
+        .where(~F.col("_seen"))
+        .select(*columns_of(payments), "copy_count")
     )
 
 

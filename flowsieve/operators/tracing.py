@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.arrays import count_below
+from flowsieve.functions.common import columns_of
 from flowsieve.functions.times import SECONDS_PER_DAY, utc_day
 from flowsieve.operators.edges import collapse_edges, distinct_edges, edge_ends, edge_list, without_loops
 from flowsieve.operators.skew import find_hot_keys, lookup, lookup_ends
@@ -49,7 +50,7 @@ def induced_transactions(payments: DataFrame, case_accounts: DataFrame) -> DataF
         .transform(lookup, members, ("case_id", "account"), "rarer", "left_semi")
         .select("case_id", "sender", "receiver")
     )
-    return lookup(payments, case_edges, ("sender", "receiver"), "txn_id", hot=hot).select("case_id", *payments.columns)
+    return lookup(payments, case_edges, ("sender", "receiver"), "txn_id", hot=hot).select("case_id", *columns_of(payments))
 
 
 def nearest_flagged(payments: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.jobs import experiments, scoring
+from flowsieve.jobs import experiments, insight, retraining, scoring
 from flowsieve.models import explain
 from flowsieve.models.classifiers import TrainingSet, model_input
 from flowsieve.models.encoding import BASELINE, MULTIMODAL
@@ -141,6 +141,28 @@ def tune_forest_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.tune_depth(spark, inputs.path(data_dir, "payments"), scratch_folder(spark))
 
 
+def model_timing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seconds that each multimodal classifier takes on its own to train and to score."""
+    return experiments.time_models(spark, inputs.path(data_dir, "payments"), scratch_folder(spark))
+
+
+def scheme_detection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well forests with and without graph features catch each scheme of the densely woven payments."""
+    report = insight.report_detection(spark, inputs.path(data_dir, "woven_payments"), scratch_folder(spark), "scheme")
+    return report.withColumnRenamed("group_auc", "scheme_auc")
+
+
+def explain_payment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each test payment's log-odds comes from its amount, its network and its categories."""
+    return insight.explain_scores(spark, inputs.path(data_dir, "payments"), scratch_folder(spark))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving forest against one retrained with the feed and the reviews, and which of the two now serves."""
+    sources = (inputs.path(data_dir, table) for table in ("payments", "payment_feed", "label_reviews"))
+    return retraining.retrain_and_promote(spark, *sources, scratch_folder(spark))
+
+
 def score_new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed, scored by a forest that was trained on the whole history, saved and loaded again."""
     detector = scratch_folder(spark)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.operators import centrality, cycles, history, subgroups, tracing, triage
+from flowsieve.operators import centrality, cycles, monthly, subgroups, tracing, triage
 from flowsieve.operators.components import connected_components
 from flowsieve.plans import inputs
 
@@ -60,7 +60,7 @@ def location_silo_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_component_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How networks form, merge and take in laundering, month by month."""
-    return history.monthly_growth(inputs.payments(spark, data_dir))
+    return monthly.monthly_growth(inputs.payments(spark, data_dir))
 
 
 def component_alert_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.jobs.experiments import split_by_time
 from flowsieve.models.classifiers import model_input
 from flowsieve.models.drift import input_drift
 from flowsieve.models.encoding import BASELINE, FEATURE_SETS, MULTIMODAL, Encoding
 from flowsieve.operators import timeline
 from flowsieve.operators.features import split_and_enrich
 from flowsieve.plans import inputs
-
-logger = logging.getLogger(__name__)
+from flowsieve.sources.scratch import scratch_folder
 
 
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +23,9 @@ def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which side of the exact 80/20 split by time each payment is on. The two counts are logged."""
-    payments = inputs.payments(spark, data_dir)
-    cut = timeline.split_point(payments)
-    logger.info("%d of %d payments are in the training period", cut.rows, cut.total_rows)
-    return timeline.time_split(payments, cut).select("txn_id", "event_epoch", "is_train")
+    """Which side of the exact 80/20 split by time each payment is on."""
+    split = split_by_time(spark, inputs.path(data_dir, "payments"), scratch_folder(spark))
+    return split.select("txn_id", "event_epoch", "is_train")
 
 
 def approx_split_point(spark: SparkSession, data_dir: str) -> DataFrame:

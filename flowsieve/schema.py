@@ -45,8 +45,6 @@ PAYMENT_SCHEMA = StructType(
     )
 )
 PAYMENT_COLUMNS = tuple(PAYMENT_SCHEMA.names)
-
-# Two payments that agree in all of these are the same payment booked twice.
 PAYMENT_CONTENT = PAYMENT_COLUMNS[1:]
 
 # The header names of a bank's export, in file order, and the payment column that each one fills.
@@ -64,6 +62,7 @@ EXPORT_HEADER = {
     "Is_laundering": "label",
     "Memo": "memo",
 }
+REQUIRED_HEADER = tuple(EXPORT_HEADER)[:-1]
 
 _GRAPH_FEATURE_FIELDS = _fields(
     group_node_count=LongType(),
@@ -102,14 +101,24 @@ class SchemaError(InputError):
     """An input lacks a column or holds it with another type."""
 
 
-def export_columns(header: Sequence[str]) -> dict[str, str]:
-    """The payment column that each field of an export fills. Without a memo, the first further field is it."""
-    missing = [name for name, column in EXPORT_HEADER.items() if name not in header and column != "memo"]
+def export_columns(header: Sequence[str]) -> list[str]:
+    """The column that each field of an export fills.
+
+    A further field keeps its name. Only a name that is empty or taken, whatever the case, gets underscores added.
+    """
+    missing = [name for name in REQUIRED_HEADER if name not in header]
     if missing:
         raise SchemaError(f"the export's header lacks {', '.join(missing)}")
-    columns = {name: column for name, column in EXPORT_HEADER.items() if name in header}
-    further = [name for name in header if name not in EXPORT_HEADER and name not in GRAPH_FEATURES]
-    return columns if "Memo" in header else columns | dict.fromkeys(further[:1], "memo")
+    taken, standard, columns = {"", *PAYMENT_COLUMNS}, dict(EXPORT_HEADER), []
+    for name in header:
+        if name in standard:
+            name = standard.pop(name)
+        else:
+            while name.lower() in taken:
+                name += "_"
+        taken.add(name.lower())
+        columns.append(name)
+    return columns
 
 
 def require_schema(table: DataFrame, expected: StructType, name: str) -> DataFrame:

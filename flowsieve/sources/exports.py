@@ -18,6 +18,7 @@ from flowsieve.schema import (
     ENRICHED_SCHEMA,
     EXPORT_HEADER,
     EXPORT_LINE_SCHEMA,
+    PAYMENT_COLUMNS,
     SchemaError,
     export_columns,
     require_schema,
@@ -45,20 +46,24 @@ def read_export(spark: SparkSession, path: str, source_format: str = "csv") -> E
 
 def read_csv(spark: SparkSession, path: str) -> Export:
     """Reads CSV files that share one header as text, leaving every field as it was written."""
-    # A large file is read in blocks by many tasks; within a block the generated ids are consecutive.
-    text = checkpoint(
-        spark.read.text(path).selectExpr(
+    lines = _in_input_order(read_placed_lines(spark, path)).select(*EXPORT_LINE_SCHEMA.names)
+    headers = lines.where(F.col("line_no") == 1).select("line_text").distinct().take(2)
+    if len(headers) > 1:
+        raise SchemaError(f"the files in {path} have different headers: {headers[0][0]!r}, {headers[1][0]!r}")
+    return Export(lines, tuple(next(csv.reader(headers[0])))) if headers else Export(lines)
+
+
+def read_placed_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Stores each line with its file, the ``block`` of the file that a task has read, and its ``place`` there."""
+    # Within a block the generated ids are consecutive.
+    return checkpoint(
+        spark.read.text(path, **options).selectExpr(
             "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS place",
             "value AS line_text",
         )
     )
-    lines = _in_input_order(text).select(*EXPORT_LINE_SCHEMA.names)
-    headers = lines.where(F.col("line_no") == 1).select("line_text").distinct().take(2)
-    if len(headers) > 1:
-        raise SchemaError(f"the files in {path} have different headers: {headers[0][0]!r}, {headers[1][0]!r}")
-    return Export(lines, tuple(next(csv.reader(headers[0])))) if headers else Export(lines)
 
 
 def has_export_columns(table: DataFrame) -> bool:
@@ -67,13 +72,12 @@ def has_export_columns(table: DataFrame) -> bool:
 
 def adopt_export_table(table: DataFrame) -> DataFrame:
     """Gives a Parquet table with an export's column names the library's names, types and row ids."""
-    placed = table.selectExpr("*", "_metadata.file_path AS file_name", "0 AS block", "_metadata.row_index AS place")
-    adopted = _in_input_order(placed).withColumnsRenamed({"line_id": "txn_id", **export_columns(table.columns)})
-    if "memo" not in adopted.columns:
-        adopted = adopted.withColumn("memo", F.lit(None))
-    return adopted.select(
-        *(F.col(field.name).try_cast(field.dataType) for field in ENRICHED_SCHEMA if field.name in adopted.columns)
-    )
+    place = ("_metadata.file_path AS file_name", "0 AS block", "_metadata.row_index AS place")
+    fields = {column: F.col("row")[name] for name, column in zip(table.columns, export_columns(table.columns))}
+    columns = dict.fromkeys(PAYMENT_COLUMNS, F.lit(None)) | {"txn_id": F.col("line_id")} | fields
+    typed = {field.name: columns[field.name].try_cast(field.dataType) for field in ENRICHED_SCHEMA if field.name in columns}
+    numbered = _in_input_order(table.selectExpr("struct(*) AS row", *place))
+    return numbered.select(*(value.alias(name) for name, value in (columns | typed).items()))
 
 
 def _in_input_order(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Readers for the input tables. Each refuses a table with a missing or mistyped column."""
+"""Readers for the input tables. Each refuses a missing or mistyped column, and passes further ones through."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flowsieve import schema
+from flowsieve.functions.common import columns_of
 from flowsieve.schema import require_schema
 from flowsieve.sources.exports import adopt_export_table, has_export_columns
 from flowsieve.sources.store import read_table
@@ -15,7 +16,7 @@ def _read_payments(spark: SparkSession, path: str, expected: StructType) -> Data
     table = read_table(spark, path)
     if has_export_columns(table):
         table = adopt_export_table(table)
-    return require_schema(table, expected, path).select(*expected.names)
+    return require_schema(table, expected, path).select(*expected.names, *columns_of(table.drop(*expected.names)))
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """The jobs that train and score: their reports must follow from the scores that they publish."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from flowsieve.jobs import experiments, scoring
+from flowsieve.jobs import experiments, features, scoring
 from flowsieve.models.classifiers import ESTIMATORS
 from flowsieve.plans import classification, streams
 from flowsieve.plans.model_inputs_sql import DISTINCT_HOLDOUT
 from flowsieve.plans.networks_sql import TAGGED_PAYMENTS
 from flowsieve.plans.shared_sql import EPOCH, PARSED_LINES, components, statement
-from flowsieve.schema import CATEGORY_COLUMNS
+from flowsieve.schema import CATEGORY_COLUMNS, GRAPH_FEATURES
 from flowsieve.sources.store import read_table
 from flowsieve.sources.tables import read_transactions
 from flowsieve.streaming.alerts import score_feed
@@ -61,10 +63,10 @@ def assert_follows_from(report, scores):
 @pytest.mark.parametrize(
     ("query", "feature_set", "top_features"),
     [
-        pytest.param(classification.baseline_experiment, "baseline", 10, marks=pytest.mark.exhaustive),
-        pytest.param(classification.graph_experiment, "graph", 8, marks=pytest.mark.exhaustive),
-        pytest.param(classification.multimodal_experiment, "multimodal", 10, marks=pytest.mark.exhaustive),
-        pytest.param(classification.leak_free_experiment, "multimodal", 10),
+        (classification.baseline_experiment, "baseline", 10),
+        (classification.graph_experiment, "graph", 8),
+        (classification.multimodal_experiment, "multimodal", 10),
+        (classification.leak_free_experiment, "multimodal", 10),
     ],
 )
 def test_an_experiment(spark, shared_data, fifths, holdout, output, query, feature_set, top_features):
@@ -75,7 +77,69 @@ def test_an_experiment(spark, shared_data, fifths, holdout, output, query, featu
     assert min(report["logistic_regression"].auc, report["random_forest"].auc) > 0.65
     named = read_table(spark, f"{output}/top_features").groupBy("model").count()
     assert dict(tuples(named)) == dict.fromkeys(ESTIMATORS, top_features)
-    assert read_table(spark, f"{output}/metrics").where("fit_seconds > 0 AND score_seconds > 0").count() == 4
+    timed = tuples(read_table(spark, f"{output}/metrics"), "start_seconds", "fit_seconds", "score_seconds", "model")
+    assert [model for _, fit, score, model in timed if fit > 0 and score > 0] == list(ESTIMATORS)
+    assert all(sum(before[:3]) <= after[0] for before, after in pairwise(timed))
+
+
+def test_an_experiment_on_a_stored_table_of_estimated_features(spark, shared_data, tmp_path):
+    source = f"{shared_data}/woven_payments.parquet"
+    enriched = features.write_features(spark, source, str(tmp_path), estimate=True)
+    assert_same_rows(enriched.drop(*GRAPH_FEATURES), read_transactions(spark, source))
+    metrics = experiments.run_experiment(spark, f"{tmp_path}/enriched", f"{tmp_path}/out", "graph", enriched=True)
+    report = by_key(metrics, "model")["random_forest"]
+    assert_follows_from(report, read_table(spark, f"{tmp_path}/out/scores/graph/random_forest").collect())
+    assert not (tmp_path / "out" / "enriched").exists()
+
+
+def test_the_split_publishes_its_counts(spark, shared_data, tmp_path):
+    split = experiments.split_by_time(spark, f"{shared_data}/payments.parquet", str(tmp_path))
+    counts = read_table(spark, f"{tmp_path}/split").first()
+    assert (counts.total_rows, counts.train_rows) == (split.count(), split.where("is_train").count())
+    assert counts.train_rows == counts.total_rows * 4 // 5
+
+
+def test_detection_by_scheme_follows_from_the_scores(spark, shared_data, output):
+    report = classification.scheme_detection_report(spark, shared_data).collect()
+    for feature_set in ("baseline", "multimodal"):
+        scores = read_table(spark, f"{output}/scores/{feature_set}").fillna("unknown", "scheme").collect()
+        rows = {row.scheme: row for row in report if row.feature_set == feature_set}
+        assert "channel" in scores[0] and rows.keys() == {score.scheme for score in scores}
+        for scheme, row in rows.items():
+            assert_follows_from(row, [score for score in scores if score.scheme == scheme])
+            against_clean = [score for score in scores if score.scheme == scheme or not score.label]
+            assert (row.scheme_auc, row.overall_auc) == pytest.approx((roc_area(against_clean), roc_area(scores)))
+
+
+def test_explanations_add_up_to_the_log_odds(spark, shared_data, fifths, output):
+    explained = classification.explain_payment_scores(spark, shared_data)
+    enriched = features.write_features(spark, f"{shared_data}/payments.parquet", output)
+    rows, terms = explained.join(enriched, ["txn_id", "label"]).collect(), read_table(spark, f"{output}/terms").collect()
+    assert sorted(row.txn_id for row in rows) == fifths[4]
+    for row in rows[:300]:
+        inputs, log_odds = Counter(), terms[0].intercept
+        for term in terms:
+            column, is_slot, value = term.feature_name.partition("=")
+            slot_value = row[column] == value if is_slot else row[column]
+            inputs[column] += term.coefficient * (slot_value - term.training_mean)
+            log_odds += term.coefficient * slot_value
+        parts = [sum(inputs[name] for name in names) for names in (["amount"], GRAPH_FEATURES, CATEGORY_COLUMNS)]
+        assert row[2:9] == pytest.approx((log_odds, log_odds - sum(parts), *parts, *inputs.most_common(1)[0]))
+    assert roc_area(explained.withColumn("score", F.round("log_odds", 2)).collect()) > 0.65
+
+
+def test_the_better_model_is_promoted(spark, shared_data, fifths, output):
+    report = by_key(classification.retrain_and_promote(spark, shared_data), "model_role")
+    scores = {role: read_table(spark, f"{output}/scores/{role}") for role in report}
+    for role, row in report.items():
+        assert_follows_from(row, scores[role].collect())
+    learned = {txn_id for fifth in fifths[:4] for txn_id in fifth}
+    assert report["incumbent"].train_rows == len(learned) < report["challenger"].train_rows
+    assert learned.isdisjoint(row.txn_id for row in scores["incumbent"].collect())
+    winner = "challenger" if report["challenger"].auc > report["incumbent"].auc else "incumbent"
+    assert [role for role, row in report.items() if row.is_serving] == [winner] and report[winner].auc > 0.6
+    tested = read_table(spark, f"{output}/payments").join(scores[winner], "txn_id", "left_semi")
+    assert_same_rows(scoring.Detector.load(spark, f"{output}/serving").score(tested).select(scores[winner].columns), scores[winner])
 
 
 def test_all_models_on_all_feature_sets(spark, shared_data, holdout, output):

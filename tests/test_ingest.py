@@ -2,9 +2,12 @@
 
 import pytest
 
-from flowsieve.jobs.ingest import ingest_csv
+from flowsieve.jobs.features import write_features
+from flowsieve.jobs.ingest import ingest_csv, ingest_csv_files
 from flowsieve.operators.quality import parse_lines, rule_violations
-from flowsieve.schema import EXPORT_HEADER, SchemaError
+from flowsieve.operators.timeline import distinct_holdout, split_point
+from flowsieve.schema import EXPORT_HEADER, GRAPH_FEATURES, PAYMENT_COLUMNS, SchemaError
+from flowsieve.sources import csv_records
 from flowsieve.sources.store import read_table
 from flowsieve.sources.tables import read_transactions
 from tests.support import by_key, frame, payment, tuples
@@ -21,7 +24,7 @@ def parse(spark, texts):
         {"line_id": number, "file_name": "f.csv", "line_no": number, "line_text": text}
         for number, text in enumerate([HEADER, *texts], start=1)
     ]
-    return by_key(parse_lines(frame(spark, lines, "export_lines")), "line_text")
+    return by_key(parse_lines(frame(spark, lines, "export_lines")).select("*", "payment.*"), "line_text")
 
 
 def test_each_refusal_names_its_first_reason(spark):
@@ -65,7 +68,7 @@ def test_fields_are_found_by_the_header(spark, tmp_path):
     header = ["Time", "Date", *list(EXPORT_HEADER)[2:-1], "Pattern"]
     (tmp_path / "export.csv").write_text(",".join(header) + "\n10:00:00,2024-01-01,a,b,3,x,x,n,n,wire,1,fan-in\n")
     row = ingest_csv(spark, str(tmp_path / "export.csv"), str(tmp_path / "out")).payments.first()
-    assert (row.txn_date, row.txn_time, row.label, row.memo) == ("2024-01-01", "10:00:00", 1, "fan-in")
+    assert (row.txn_date, row.txn_time, row.label, row.Pattern) == ("2024-01-01", "10:00:00", 1, "fan-in")
 
 
 @pytest.mark.parametrize(("headers", "problem"), [([HEADER, HEADER[::-1]], "different headers"), (["Date"], "lacks")])
@@ -84,6 +87,47 @@ def test_parquet_under_the_export_names_gets_ids_and_types(spark, tmp_path):
     assert tuples(read, "txn_id", "sender", "memo") == [(number + 1, str(number), None) for number in range(20)]
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_further_columns_survive_ingest_and_enrichment_and_tell_payments_apart(spark, tmp_path, file_format):
+    source, further = tmp_path / "export.csv", ["Kind", "Ref no.", "label_"]
+    source.write_text("\n".join([f"{HEADER},Kind,Ref no.,label", *(f"{record()},k,{ref},x" for ref in range(2))]))
+    if file_format == "csv":
+        ingest_csv(spark, str(source), str(tmp_path))
+    else:
+        spark.read.csv(str(source), header=True).write.parquet(f"{tmp_path}/payments")
+    enriched = write_features(spark, f"{tmp_path}/payments", str(tmp_path))
+    assert enriched.columns == [*PAYMENT_COLUMNS, *GRAPH_FEATURES, *further]
+    holdout = distinct_holdout(enriched, split_point(enriched, 0)).collect()
+    assert sorted([row[name] for name in further] for row in holdout) == [["k", "0", "x"], ["k", "1", "x"]]
+
+
+def test_files_with_their_own_headers_and_line_breaks_in_fields(spark, setting, tmp_path, monkeypatch):
+    setting("spark.sql.files.maxPartitionBytes", "1500")
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 3000)
+    memo = f'a ""b""\r\n\n{HEADER}\n' * 12
+    contents = {
+        "a": "\ufeff" + "\r\n".join([HEADER, record(memo=f'"{memo}"'), "", record(amount="n/a"), record(amount=4)]),
+        "b": "\n".join(["", '"Fee, net",' + HEADER.removesuffix(",Memo"), "0.5," + record(amount=6)[:-1], '"cut\n']),
+        "c": "\n".join([f"{HEADER},Memo", f"{record()},"]),
+        "d": "\n".join([HEADER, record(memo='"' + "long\n" * 1000 + '"'), record(amount=12)]),
+        "e": "",
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "in" / f"{name}.csv").write_bytes(content.encode())
+    payments, quarantine, _ = ingest_csv_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert tuples(payments, "txn_id", "amount", "memo", "Fee, net") == [
+        (2, 1.5, memo.replace('""', '"'), None),
+        (4, 4, None, None),
+        (6, 6, None, "0.5"),
+        (12, 12, None, None),
+    ]
+    rejected = {(row.file_name[-5], row.record_no, row.reason) for row in quarantine.collect()}
+    assert rejected == {("a", 3, "bad_amount"), ("b", 3, "malformed"), ("d", 2, "malformed")}
+    files = tuples(read_table(spark, f"{tmp_path}/out/files"), "file_name", "refusal")
+    assert [refusal for _, refusal in files] == [None, None, "repeated_name", None]
+
+
 def test_a_missing_or_mistyped_column_is_refused(spark, tmp_path):
     payments = frame(spark, [payment(1, "a", "b")])
     payments.drop("sender").withColumn("label", payments.label.cast("string")).write.parquet(f"{tmp_path}/t")
