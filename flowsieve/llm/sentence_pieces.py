@@ -42,10 +42,10 @@ from flowsieve.llm.broadcasts import Shared
 from flowsieve.llm.columns import unused_name, valid_text
 from flowsieve.llm.piece_lattice import segment_words
 from flowsieve.llm.piece_model import SPACE_MARK, PieceModel
-from flowsieve.llm.shared_files import create_file, open_file
 from flowsieve.session import MIN_TASKS
 from flowsieve.sources.folders import Folder
 from flowsieve.sources.scratch import checkpoint, scratch_folder
+from flowsieve.sources.shared_files import create_file, open_file
 
 MAX_WORD_CHARS = 512
 WORDS_PER_PLACE = 200_000

@@ -26,12 +26,12 @@ from flowsieve.arguments import InputError
 from flowsieve.llm.batches import CHUNK_BYTES, cut_bytes, list_lengths, offsets, slices, text_chunks
 from flowsieve.llm.broadcasts import Shared
 from flowsieve.llm.columns import valid_text
-from flowsieve.llm.shared_files import create_file, open_file
 from flowsieve.llm.text_encoder import TextEncoder
 from flowsieve.llm.token_blocks import BLOCK_IDS, WIDTH_PERCENTILE, decode_blocks, encode_blocks
 from flowsieve.operators.ordering import with_running_totals
 from flowsieve.sources.folders import Folder
 from flowsieve.sources.scratch import checkpoint
+from flowsieve.sources.shared_files import create_file, open_file
 from flowsieve.sources.store import Versions
 
 MAGIC = b"PFORIDS1"
