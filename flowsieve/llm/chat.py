@@ -42,7 +42,7 @@ def format_conversations(
 
     Events may arrive in any order, and identical ones count once. Those of an unknown or null kind are ignored, as
     are other columns. Ties in ``seq`` put deltas last, and ties in ``turn`` go by role and text. A null role or
-    text is empty, a null turn or seq comes first, and a null id is an id like any other.
+    text is empty, a null seq comes first, a null turn falls into part -1, and a null id is an id like any other.
     """
     require_at_least(1, turns_per_part=turns_per_part)
     return _render(final_messages(events, turns_per_part), trained_role)

@@ -63,8 +63,11 @@ def test_nulls_ties_and_clashing_columns(spark):
         (None, 1, 3, None, "delta", "assistant", "never started"),
         (None, 2, 4, 2, None, "user", "no kind"),
     ]
-    (page,) = read_back(format_conversations(with_clashes(event_log(spark, events), "part", "log"))).collect()
-    assert page.turns == [("", ""), ("user", "a+"), ("user", "b"), ("assistant", "never started")]
+    pages = read_back(format_conversations(with_clashes(event_log(spark, events), "part", "log")))
+    assert tuples(pages, "part", "turns") == [
+        (-1, [("", "")]),
+        (0, [("user", "a+"), ("user", "b"), ("assistant", "never started")]),
+    ]
     assert format_conversations(event_log(spark, [])).isEmpty()
 
 
