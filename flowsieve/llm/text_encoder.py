@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import batched
 
 import numpy as np
@@ -9,11 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from flowsieve.llm.batches import concatenated, split_words
+from flowsieve.llm.batches import concatenated, offsets, split_words
 
 MEMO_BYTES = 64 << 20
 
-_TEXTS_PER_CALL = 256
+# New words are encoded many at a time, with this word between them, which halves the cost of each.
+_WORDS_PER_CALL = 512
+_SEPARATOR = "~"
 
 # Texts with every kind of ASCII white space, next to letters, digits and marks.
 _SPACING_PROBES = ["a b", " The  cat\tsat,\n\non 12 mats .\r\n", "x\x0by\x0c(z) 's é ́ "]
@@ -31,18 +34,29 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.string()), self._by_library([])
+        separator_ids = self._ids_of(_SEPARATOR)
+        self._separator_id = separator_ids[0] if len(separator_ids) == 1 else -1
         self._is_word_wise = self._by_word(pa.array(_SPACING_PROBES)) == self._by_library(_SPACING_PROBES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for null."""
         return self._by_word(texts) if self._is_word_wise else self._by_library(texts.fill_null("").to_pylist())
 
-    def _by_library(self, texts: list[str]) -> pa.ListArray:
-        encode = self._tokenizer.encode_batch_fast
-        calls = (encode(some, add_special_tokens=False) for some in batched(texts, _TEXTS_PER_CALL))
-        id_lists = pa.list_(pa.uint32())
-        parts = [pa.array([encoding.ids for encoding in encodings], id_lists) for encodings in calls]
-        return pa.chunked_array(parts, id_lists).combine_chunks()
+    def _ids_of(self, text: str) -> list[int]:
+        # One text per call keeps the library's own threads from competing with other tasks.
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _by_library(self, texts: Sequence[str]) -> pa.ListArray:
+        return pa.array(map(self._ids_of, texts), pa.list_(pa.uint32()))
+
+    def _in_one_call(self, words: Sequence[str]) -> pa.ListArray:
+        """The ids of each word. If the words hold the separator themselves, they are encoded one by one."""
+        ids = np.array(self._ids_of(f" {_SEPARATOR} ".join(words)), np.uint32)
+        separators = np.flatnonzero(ids == self._separator_id)
+        if len(separators) != len(words) - 1:
+            return self._by_library(words)
+        sizes = np.diff(separators, prepend=-1, append=len(ids)) - 1
+        return pa.ListArray.from_arrays(offsets(sizes), np.delete(ids, separators))
 
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
         words, row = split_words(texts)
@@ -57,7 +71,7 @@ class TextEncoder:
         place[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
         new_words = distinct.filter(place < 0)
         place[place < 0] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, self._by_library(new_words.to_pylist())])
+        ids = pa.concat_arrays([self._ids, *map(self._in_one_call, batched(new_words.to_pylist(), _WORDS_PER_CALL))])
         if self._words.nbytes + self._ids.nbytes < MEMO_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(place)

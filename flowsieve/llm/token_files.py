@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.arguments import InputError
-from flowsieve.llm.batches import CHUNK_BYTES, cut_bytes, list_lengths, offsets, slices, text_chunks
+from flowsieve.llm.batches import CHUNK_BYTES, cut_bytes, list_lengths, offsets, releasing_memory, slices, text_chunks
 from flowsieve.llm.broadcasts import Shared
 from flowsieve.llm.columns import valid_text
 from flowsieve.llm.text_encoder import TextEncoder
@@ -103,6 +103,7 @@ class TokenFile:
         return decode_blocks(data, bounds[:-1] - bounds[0])[skipped : skipped + stop - start]
 
 
+@releasing_memory
 def _write_part(
     batches: Iterable[pa.RecordBatch], encoder: Shared, folder: str, end_id: int, percentile: float
 ) -> Iterator[pa.RecordBatch]:

@@ -50,7 +50,7 @@ def test_the_encoder_equals_the_library_even_when_its_memo_is_full(name, monkeyp
     encoder, library = TextEncoder(Path(path).read_text()), Tokenizer.from_file(path)
 
     @settings(deadline=None)
-    @given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\tab'sΣ\u0301\u00a0\x1c"))))
+    @given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\t~ab'sΣ\u0301\u00a0\x1c"))))
     def compare(texts):
         expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
         assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
