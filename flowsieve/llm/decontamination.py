@@ -73,13 +73,12 @@ def winnow(words: Column, window_words: int, gram_words: int) -> Column:
             return F.slice(hashes, start + 1, per_window)
 
         def changes(minima: Column) -> Column:
-            # The choice changes when the minimum does, or when the chosen k-gram has left the window.
-            starts = F.filter(
-                positions(F.size(minima)),
-                lambda start: (start == 0) | (minima[start] != minima[start - 1]) | (minima[start] == hashes[start - 1]),
-            )
+            def is_new(start: Column) -> Column:
+                """The choice changes when the minimum does, or when the chosen k-gram has left the window."""
+                return (start == 0) | (minima[start] != minima[start - 1]) | (minima[start] == hashes[start - 1])
+
             return F.transform(
-                starts,
+                F.filter(positions(F.size(minima)), is_new),
                 lambda start: F.struct(
                     minima[start].alias("fingerprint"),
                     (start + F.array_position(in_window(start), minima[start]).cast("int") - 1).alias("position"),
@@ -89,7 +88,10 @@ def winnow(words: Column, window_words: int, gram_words: int) -> Column:
         window_starts = positions(F.size(hashes) - per_window + 1)
         return let(F.transform(window_starts, lambda start: F.array_min(in_window(start))), changes)
 
-    return let(_gram_hashes(words, F.lit(gram_words)), choose)
+    hashes = _gram_hashes(words, F.lit(gram_words))
+    if per_window == 1:
+        return F.transform(hashes, lambda only, at: F.struct(only.alias("fingerprint"), at.alias("position")))
+    return let(hashes, choose)
 
 
 def _words() -> Column:

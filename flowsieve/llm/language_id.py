@@ -101,11 +101,11 @@ def _sample(labelled: DataFrame, sample_size: int) -> dict[str, np.ndarray]:
         raise InputError(f"lang must have at most {min(MAX_LANGUAGES, sample_size)} values")
     quota = sample_size // max(1, len(sizes))
     # Only about twice the quota reaches the shuffle, however many rows a language has.
-    rates = small_table(rows.sparkSession, ((lang, 2 * quota / size) for lang, size in sizes), "lang string, rate double")
+    rates = [(lang, 2 * quota / size) for lang, size in sizes]
     start = F.floor(lot("text", "excerpt") * F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))).cast("int")
     excerpts = (
         rows.withColumn("lot", lot("text", "sample"))
-        .join(F.broadcast(rates), "lang")
+        .join(F.broadcast(small_table(rows.sparkSession, rates, "lang string, rate double")), "lang")
         .where((F.col("lot") < F.col("rate")) & F.col("text").rlike(_LETTER))
         .select("lang", "lot", F.substr("text", start + 1, F.lit(EXCERPT_CHARS)).cast("binary").alias("excerpt"))
         .distinct()

@@ -53,6 +53,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 10, min_documents: i
     A key of at least ``min_chars`` code points that is in at least ``min_documents`` rows keeps its lines only in
     the smallest ``doc_id`` that has it. A null text counts as one empty line and stays null. Rows that share that
     id all keep the line. Rows without an id are not counted, and keep no repeated line.
+
+    Rarer keys are left out of the index: their lines find a foreign fingerprint, and stay.
     """
     return drop_indexed_lines(docs, build_line_index(docs, min_chars, min_documents), min_documents)
 

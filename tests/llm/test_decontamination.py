@@ -53,11 +53,12 @@ def brute_force(items):
 def test_every_shared_window_is_found_despite_ties_and_short_items(spark, setting, broadcast_bytes, gram_words):
     setting(BROADCAST_BYTES_SETTING, str(broadcast_bytes))
     items = [(size, prose(-size, size, vocabulary=2)) for size in (6, 7, 9, 10, 11, 25, 40)]
-    items += [(1, "SHORT"), (2, "école İstanbul"), (2, "école İstanbul"), (3, "ÉCOLE ÉCOLE"), (4, "same, opening-line")]
+    items += [(1, "SHORT"), (2, "école İstanbul"), (2, "école İstanbul"), (3, "ÉCOLE ÉCOLE"), (4, "same, opening")]
     items += [(None, "repeated row"), (5, None), (8, "..."), (12, "t0 " * 12), (13, LONG_TEXT[5000:5400])]
     rows = ODD_ROWS + [(number, prose(number, number, vocabulary=2)) for number in range(120)] + [(1, "t0 " * 99)]
     docs = with_clashes(documents(spark, rows), "spans", "hits", "window", "n_hit")
-    found, search = find_contamination(docs, benchmark(spark, items), gram_words=gram_words).collect(), brute_force(items)
+    found = find_contamination(docs, benchmark(spark, items), gram_words=gram_words).collect()
+    search = brute_force(items)
     assert len(found) == len(rows)
     for row in found:
         hit = [word for span in row.spans for word in range(*span)]

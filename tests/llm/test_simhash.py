@@ -74,7 +74,8 @@ def test_the_grids_lose_no_link(spark, distance, groups, points_per_part):
             prints.add(bits := bits ^ sum(1 << bit for bit in rng.sample(range(64), distance + rng.randint(0, 1))))
     prints |= {sum(1 << bit for bit in rng.sample(range(20), 5)) for _ in range(80)}
     table = small_table(spark, [(signed(bits),) for bits in prints], "fingerprint long")
-    links = [(src % 2**64, dst % 2**64) for src, dst in hamming_links(table, distance, groups, points_per_part).collect()]
+    found = hamming_links(table, distance, groups, points_per_part).collect()
+    links = [(src % 2**64, dst % 2**64) for src, dst in found]
     assert classes(prints, links) == classes(prints, close_pairs(prints, distance))
 
 

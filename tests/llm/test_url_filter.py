@@ -53,7 +53,8 @@ def test_sites_subdomains_and_odd_urls(spark):
     pages = with_clashes(small_table(spark, [row[:1] for row in expected], "url string"), "host", "rule", "token")
     rules = rule_table(spark, [*queries.SITE_RULES.items(), ("org/", "allow"), (None, None)])
     judged = filter_urls(pages, rules, default="block").collect()
-    assert in_any_order((row.url, row.host, row.path, row.rule, row.verdict) for row in judged) == in_any_order(expected)
+    found = [(row.url, row.host, row.path, row.rule, row.verdict) for row in judged]
+    assert in_any_order(found) == in_any_order(expected)
     assert_clashes_survive(judged)
 
 
