@@ -42,7 +42,8 @@ def retrain_and_promote(spark: SparkSession, source: str, deliveries: str, revie
 
     def trial(role: str) -> tuple[Detector, tuple, float | None]:
         detector = Detector.train(periods[role], f"{output}/models/{role}")
-        scores = publish(detector.score(test).select("txn_id", "label", "score", "prediction"), output, f"scores/{role}")
+        scored = detector.score(test).select("txn_id", "label", "score", "prediction")
+        scores = publish(scored, output, f"scores/{role}")
         return detector, (*_sizes(usable_payments(periods[role])), *_sizes(scores)), auc(scores, []).first().auc
 
     detectors, sizes, areas = zip(*map_concurrently(spark, trial, periods))

@@ -31,13 +31,14 @@ def explain_log_odds(linear: Classifier, terms: DataFrame, payments: DataFrame)
     features, encoding = linear.features, linear.encoding
     _, coefficients, means = np.array(sorted(terms.select("slot", "coefficient", "training_mean").collect())).T
     inputs = {
-        name: float(coefficients[slot]) * (F.col(name) - float(means[slot])) for slot, name in enumerate(features.numeric)
+        name: float(coefficients[slot]) * (F.col(name) - float(means[slot]))
+        for slot, name in enumerate(features.numeric)
     }
     for name, first in encoding.first_slots(features).items():
         block = slice(first, first + encoding.widths[name])
         by_index = np.append(coefficients[block], 0) - coefficients[block] @ means[block]
         inputs[name] = F.lit(by_index.tolist())[F.col(f"{name}_index")]
-    parts = {part: sum((inputs[name] for name in names if name in inputs), F.lit(0.0)) for part, names in _PARTS.items()}
+    parts = {part: sum(inputs.get(name, F.lit(0.0)) for name in names) for part, names in _PARTS.items()}
     base = F.lit(float(linear.model.intercept + coefficients @ means))
     top = F.least(*(F.struct((-value).alias("negated"), F.lit(name).alias("input")) for name, value in inputs.items()))
     return encoding.index(payments, features.categories).select(

@@ -52,7 +52,7 @@ ESTIMATED_CLOSENESS = Method(with_shares=False, accuracy=Accuracy())
 ESTIMATED_BETWEENNESS = Method(with_distances=False, accuracy=Accuracy())
 
 # As a model's input, betweenness needs a bound by its own value, which a sample of fixed size can meet.
-ESTIMATED = Method(accuracy=Accuracy(absolute=0.005, of_own=0.25, of_largest=0.0))
+ESTIMATED = Method(accuracy=Accuracy(starts=2048, absolute=0.005, of_own=0.25, of_largest=0.0))
 
 
 @dataclass(frozen=True)
@@ -129,7 +129,9 @@ def path_sums(graph: AccountGraph, method: Method = EXACT) -> DataFrame:
     roles, hot = graph.roles, graph.hot
     inner = roles.where("anchor IS NULL")
     members = inner.join(graph.assignment, "account").select("account", "component_id", *_LEAF_COUNTS)
-    senders = members.selectExpr("account AS src", "component_id", "feeders AS src_feeders", "feeders AS src_feeder_hops")
+    senders = members.selectExpr(
+        "account AS src", "component_id", "feeders AS src_feeders", "feeders AS src_feeder_hops"
+    )
     core = lookup(graph.edges, senders, "src", "dst", hot=hot)
     core = lookup(core, inner.selectExpr("account AS dst", "drains AS dst_drains"), "dst", "src", hot=hot)
     if method.accuracy:

@@ -30,8 +30,8 @@ def unseen_payments(batch: DataFrame, stored: StoredTable) -> DataFrame:
 
 def as_history(payments: DataFrame, merge_action: str) -> DataFrame:
     """Adds the columns that a stored history has, for payments that nobody has reviewed yet."""
-    unreviewed = {"old_label": F.col("label"), "review_id": F.expr("bigint(NULL)"), "reviewed_at": F.expr("timestamp(NULL)")}
-    return payments.withColumns({"merge_action": F.lit(merge_action)} | unreviewed)
+    unreviewed = {"review_id": F.expr("bigint(NULL)"), "reviewed_at": F.expr("timestamp(NULL)")}
+    return payments.withColumns({"merge_action": F.lit(merge_action), "old_label": F.col("label")} | unreviewed)
 
 
 def merged_payments(stored: DataFrame, feed: DataFrame) -> DataFrame:

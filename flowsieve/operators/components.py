@@ -32,10 +32,10 @@ def link_components(links: DataFrame) -> DataFrame:
     the links of the next pass. The graph shrinks by a constant factor each time, however long its
     chains are, so the number of passes grows only with the logarithm of its size.
     """
-    return checkpoint_alone(links.sparkSession, partial(_contract, links.select("src", "dst")))
+    return checkpoint_alone(links.sparkSession, partial(_merge_in_passes, links.select("src", "dst")))
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _merge_in_passes(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     size = links.count()
     tasks = task_count(spark, size)

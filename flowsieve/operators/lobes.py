@@ -41,7 +41,8 @@ def search_around_hubs(edges: DataFrame, hubs: DataFrame, hot: HotKeys, with_sha
 
     # What each lobe sends to its hub and takes from it, and then what all lobes and the trunk do together.
     copies = lobes.where("account = lobe").select(F.concat(F.lit(_COPY), "lobe").alias("account"), "hub")
-    per_lobe = checkpoint(add_up(PathSearch(apart, busy_copies, with_shares).from_all(), "account").join(copies, "account"))
+    on_their_own = PathSearch(apart, busy_copies, with_shares).from_all()
+    per_lobe = checkpoint(add_up(on_their_own, "account").join(copies, "account"))
     per_hub = per_lobe.groupBy(F.col("hub").alias("account")).agg(*map(total, _SUMS))
     trunk = _standing_for(placed.where(is_trunk).select(edges.columns), per_hub, hot)
     in_trunk = checkpoint(PathSearch(trunk, hot, with_shares).from_all())
@@ -61,7 +62,8 @@ def search_around_hubs(edges: DataFrame, hubs: DataFrame, hot: HotKeys, with_sha
 
 def _lobes(edges: DataFrame, hubs: DataFrame, hot: HotKeys) -> DataFrame:
     """Each ``account`` of a ``lobe``, with its ``hub``. A lobe with over half of a hub's edges stays in the trunk."""
-    marked = checkpoint(lookup_ends(edges.select("src", "dst"), hubs.selectExpr("account", "true AS is_hub"), how="left", hot=hot))
+    marks = hubs.selectExpr("account", "true AS is_hub")
+    marked = checkpoint(lookup_ends(edges.select("src", "dst"), marks, how="left", hot=hot))
     # An edge to a hub becomes a loop, which keeps its other account from getting lost.
     links = marked.where("src_is_hub IS NULL OR dst_is_hub IS NULL").selectExpr(
         "if(src_is_hub, dst, src) AS src",

@@ -34,11 +34,12 @@ def monthly_growth(payments: DataFrame) -> DataFrame:
     """Per active month: the accounts, networks, largest network and flagged networks at its end."""
     changed = _merge(_with_earlier_networks(_links(_by_month(payments))), "month")
     is_result = F.col("account") == F.col("component_id")
+    had_flags, has_flags = F.col("before.flagged") > 0, F.col("after.flagged") > 0
     changes = changed.groupBy("month").agg(
         F.count_if(F.col("before.nodes") == 0).alias("accounts"),
         (F.count_if(is_result) - F.count_if(F.col("before.nodes") > 0)).alias("networks"),
         F.max("after.nodes").alias("largest"),
-        (F.count_if(is_result & F.expr("after.flagged > 0")) - F.count_if(F.expr("before.flagged > 0"))).alias("flagged"),
+        (F.count_if(is_result & has_flags) - F.count_if(had_flags)).alias("flagged"),
     )
     # The calendar bounds the rows of this window.
     so_far = Window.orderBy("month")

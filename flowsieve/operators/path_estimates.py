@@ -160,8 +160,9 @@ class _Sample:
         accuracy, tallies = self._accuracy, [F.col("tallies")[tally] for tally in range(_TALLIES)]
         allowed = accuracy.absolute * F.col("weight") ** 2 + accuracy.of_own * F.col("share")
         error = _ERRORS_PER_ACCOUNT * _standard_error(tallies)
+        by_excess = F.struct((error - allowed).alias("excess"), error.alias("error"), allowed.alias("allowed"))
         components = tallied.groupBy("component_id").agg(
-            F.max(F.struct((error - allowed).alias("excess"), error.alias("error"), allowed.alias("allowed"))).alias("worst"),
+            F.max(by_excess).alias("worst"),
             F.max("share").alias("largest"),
             F.sum("share").alias("sum"),
             F.array(*map(F.sum, tallies)).alias("tallies"),

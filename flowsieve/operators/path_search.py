@@ -164,7 +164,8 @@ def _walk_out(graph: Traversal, starts: DataFrame) -> list[_Level]:
     seen = starts.withColumn("start", F.col("account")).selectExpr(*_START_COLUMNS, "account", "0D AS log_paths")
     levels, pair = [_Level(seen, seen.count())], ["start", "account"]
     while True:
-        pairs = checkpoint(add_log_paths(graph.step(*levels[-1]), pair, _START_COLUMNS[1:]).join(seen, pair, "left_anti"))
+        reached = add_log_paths(graph.step(*levels[-1]), pair, _START_COLUMNS[1:])
+        pairs = checkpoint(reached.join(seen, pair, "left_anti"))
         size = pairs.count()
         if not size:
             release(pairs)
@@ -199,9 +200,8 @@ def _walk_back(graph: Traversal, levels: list[_Level]) -> list[DataFrame]:
         )
         # The start itself lies between others only on the paths of its feeders.
         origins, onward = ("(1 + feeders)", "0L") if hops else ("feeders", "bigint(round(beyond))")
-        shares.append(
-            handed_back.selectExpr("account", "tally", f"scale * {origins} * beyond AS path_share", f"{onward} AS onward")
-        )
+        share = f"scale * {origins} * beyond AS path_share"
+        shares.append(handed_back.selectExpr("account", "tally", share, f"{onward} AS onward"))
         beyond = handed_back.select("start", "account", "beyond")
         later = level.pairs.join(beyond, ["start", "account"], "left").fillna(0.0, ["beyond"])
     return shares

@@ -50,7 +50,8 @@ def induced_transactions(payments: DataFrame, case_accounts: DataFrame) -> DataF
         .transform(lookup, members, ("case_id", "account"), "rarer", "left_semi")
         .select("case_id", "sender", "receiver")
     )
-    return lookup(payments, case_edges, ("sender", "receiver"), "txn_id", hot=hot).select("case_id", *columns_of(payments))
+    within_cases = lookup(payments, case_edges, ("sender", "receiver"), "txn_id", hot=hot)
+    return within_cases.select("case_id", *columns_of(payments))
 
 
 def nearest_flagged(payments: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def describe_files(records: DataFrame) -> DataFrame:
     return (
         with_running_totals(files, {"up_to": F.col("record_count")}, ["file_name"])
         .withColumn("header", names)
-        .select("file_name", "header", refusal.alias("refusal"), "record_count", F.expr("up_to - record_count AS records_before"))
+        .withColumn("refusal", refusal)
+        .selectExpr("file_name", "header", "refusal", "record_count", "up_to - record_count AS records_before")
     )
 
 
@@ -68,14 +69,15 @@ def _with_total_in_file(lines: DataFrame, name: str, value: Column) -> DataFrame
     """Adds the running total of a value within each file. No task sees more than one block of it at a time."""
     block = ["file_name", "block"]
     up_to_block = F.sum("own").over(Window.partitionBy("file_name").orderBy("block"))
-    carried = lines.groupBy(*block).agg(F.sum(value).alias("own")).select(*block, (up_to_block - F.col("own")).alias(name))
+    per_block = lines.groupBy(*block).agg(F.sum(value).alias("own"))
+    carried = per_block.select(*block, (up_to_block - F.col("own")).alias(name))
     in_block = Window.partitionBy(*block).orderBy("place")
     return lines.join(carried, block).withColumn(name, F.col(name) + F.sum(value).over(in_block))
 
 
 def _put_together(parts: DataFrame) -> DataFrame:
-    size = F.sum(F.octet_length("text") + 1)
-    sized = lookup(parts, parts.groupBy(*_RECORD).agg((size > MAX_RECORD_BYTES).alias("is_oversized")), _RECORD, "place")
+    is_oversized = F.sum(F.octet_length("text") + 1) > MAX_RECORD_BYTES
+    sized = lookup(parts, parts.groupBy(*_RECORD).agg(is_oversized.alias("is_oversized")), _RECORD, "place")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "place", "text"))).text, "\n")
     joined = sized.where("NOT is_oversized").groupBy(*_RECORD, "is_oversized").agg(text.alias("text"))
     return joined.unionByName(sized.where("is_oversized").select(joined.columns))

@@ -75,7 +75,8 @@ def adopt_export_table(table: DataFrame) -> DataFrame:
     place = ("_metadata.file_path AS file_name", "0 AS block", "_metadata.row_index AS place")
     fields = {column: F.col("row")[name] for name, column in zip(table.columns, export_columns(table.columns))}
     columns = dict.fromkeys(PAYMENT_COLUMNS, F.lit(None)) | {"txn_id": F.col("line_id")} | fields
-    typed = {field.name: columns[field.name].try_cast(field.dataType) for field in ENRICHED_SCHEMA if field.name in columns}
+    known = (field for field in ENRICHED_SCHEMA if field.name in columns)
+    typed = {field.name: columns[field.name].try_cast(field.dataType) for field in known}
     numbered = _in_input_order(table.selectExpr("struct(*) AS row", *place))
     return numbered.select(*(value.alias(name) for name, value in (columns | typed).items()))
 

@@ -131,7 +131,7 @@ class StoredTable:
             near = stored if version.buckets == 1 else touched_part(stored, keys, version.buckets)
             return near.join(keys.distinct(), self._key, "left_semi").select(*columns_of(stored))
 
-        return _combined(self._laid_out(), part)
+        return _combined(self.lay_out(), part)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publishes the rows as the whole table and returns them as read back."""
@@ -150,6 +150,17 @@ class StoredTable:
         """Inserts or replaces rows by key; the key must be unique and not null in ``rows``."""
         self._write_once(rows, ".".join(["upsert", *self._key]), batch)
 
+    def lay_out(self) -> list[Version]:
+        """Gives buckets to any large folder that has none, and returns the current folders."""
+        versions = self._versions.current()
+        for at, version in enumerate(versions):
+            if version.buckets == 1 and version not in self._small:
+                if bucket_count(self._open(version)) > 1:
+                    self._merge(versions[at:])
+                    return self._versions.current()
+                self._small.add(version)
+        return versions
+
     def _open(self, version: Version) -> DataFrame:
         """A committed folder never changes, so its files are listed only once."""
         if version not in self._opened:
@@ -166,17 +177,6 @@ class StoredTable:
         if outgrown:
             self._merge(versions[outgrown[0] :])
 
-    def _laid_out(self) -> list[Version]:
-        """The current folders, once none of them is both large and without buckets."""
-        versions = self._versions.current()
-        for at, version in enumerate(versions):
-            if version.buckets == 1 and version not in self._small:
-                if bucket_count(self._open(version)) > 1:
-                    self._merge(versions[at:])
-                    return self._versions.current()
-                self._small.add(version)
-        return versions
-
     def _merge(self, versions: list[Version]) -> None:
         """Writes one folder that stands for these, which are the last ones."""
         rows = _combined(versions, self._open)

@@ -114,7 +114,8 @@ def test_detection_by_scheme_follows_from_the_scores(spark, shared_data, output)
 def test_explanations_add_up_to_the_log_odds(spark, shared_data, fifths, output):
     explained = classification.explain_payment_scores(spark, shared_data)
     enriched = features.write_features(spark, f"{shared_data}/payments.parquet", output)
-    rows, terms = explained.join(enriched, ["txn_id", "label"]).collect(), read_table(spark, f"{output}/terms").collect()
+    rows = explained.join(enriched, ["txn_id", "label"]).collect()
+    terms = read_table(spark, f"{output}/terms").collect()
     assert sorted(row.txn_id for row in rows) == fifths[4]
     for row in rows[:300]:
         inputs, log_odds = Counter(), terms[0].intercept
@@ -139,7 +140,8 @@ def test_the_better_model_is_promoted(spark, shared_data, fifths, output):
     winner = "challenger" if report["challenger"].auc > report["incumbent"].auc else "incumbent"
     assert [role for role, row in report.items() if row.is_serving] == [winner] and report[winner].auc > 0.6
     tested = read_table(spark, f"{output}/payments").join(scores[winner], "txn_id", "left_semi")
-    assert_same_rows(scoring.Detector.load(spark, f"{output}/serving").score(tested).select(scores[winner].columns), scores[winner])
+    serving = scoring.Detector.load(spark, f"{output}/serving")
+    assert_same_rows(serving.score(tested).select(scores[winner].columns), scores[winner])
 
 
 def test_all_models_on_all_feature_sets(spark, shared_data, holdout, output):

@@ -71,7 +71,8 @@ def test_path_counts_beyond_the_range_of_doubles():
         for side in "lr"
         for pair in ((f"joint{step}", f"{side}{step}"), (f"{side}{step}", f"joint{step + 1}"))
     ]
-    found = as_dict(in_task.region_path_sums(region(pairs, start_lot={"joint0": 0.5}.get)).select(["account", *PATH_SUMS]))
+    from_first_joint = region(pairs, start_lot={"joint0": 0.5}.get)
+    found = as_dict(in_task.region_path_sums(from_first_joint).select(["account", *PATH_SUMS]))
     assert found["joint1"][2] == pytest.approx(3 * (diamonds - 1))
     assert found[f"l{diamonds - 1}"][2] == pytest.approx(0.5)
 
