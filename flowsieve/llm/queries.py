@@ -16,7 +16,7 @@ from flowsieve.llm.language_id import identify_language, train_language_model
 from flowsieve.llm.line_dedup import remove_repeated_lines
 from flowsieve.llm.piece_model import SPACE_MARK, load_piece_model
 from flowsieve.llm.repetition import judge_repetition
-from flowsieve.llm.sentence_pieces import decode_pieces, encode_pieces
+from flowsieve.llm.sentence_pieces import encode_pieces
 from flowsieve.llm.simhash import near_duplicate_groups
 from flowsieve.llm.token_files import read_token_files, write_token_files
 from flowsieve.llm.toxicity import score_toxicity, train_toxicity_model
@@ -82,7 +82,7 @@ def verified_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     """Each document's SentencePiece ``ids``, their number, and whether decoding them gives the text back."""
     model = load_piece_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     expected = F.xxhash64(F.replace("text", F.lit(SPACE_MARK), F.lit(" "))).alias("expected")
-    decoded = decode_pieces(encode_pieces(docs.select("doc_id", "text", expected), model), model)
+    decoded = encode_pieces(docs.select("doc_id", "text", expected), model, decode_again=True)
     n_tokens = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens")
     return decoded.select("doc_id", "ids", n_tokens, (F.xxhash64("text") == F.col("expected")).alias("round_trip"))
 

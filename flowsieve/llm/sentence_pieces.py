@@ -17,15 +17,14 @@ import math
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from flowsieve.llm.batches import (
@@ -35,6 +34,8 @@ from flowsieve.llm.batches import (
     joined_bytes,
     list_lengths,
     offsets,
+    release_memory,
+    releasing_memory,
     slices,
     text_chunks,
 )
@@ -56,12 +57,16 @@ _PAIR_SLOTS = 1 << 20
 _COMPRESSED = {"compression": "zstd", "use_threads": False}
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, words_per_place: int = WORDS_PER_PLACE) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, decode_again: bool = False, words_per_place: int = WORDS_PER_PLACE
+) -> DataFrame:
     """Replaces each row's ``text`` by its piece ``ids``, which are those that the SentencePiece library gives.
 
     A null text gives null and an empty one no ids; ``doc_id`` is not needed. A word ends wherever no piece
     holds the two characters on either side. Only a run of over ``MAX_WORD_CHARS`` characters without such a
     place is cut by force: it still decodes exactly, but no piece spans the cut.
+
+    ``decode_again`` applies ``decode_pieces`` within the same tasks, which spares each a second Python worker.
     """
     spark = docs.sparkSession
     shared, folder = Shared(spark, model), Folder(spark, scratch_folder(spark)).uri
@@ -85,9 +90,10 @@ def encode_pieces(docs: DataFrame, model: PieceModel, words_per_place: int = WOR
         .groupBy("block")
         .agg(F.sort_array(F.collect_list(F.struct("shard", "ids"))).ids.alias("answers"))
     )
-    encoded = StructType([rows.schema["row"], StructField("ids", ArrayType(IntegerType()))])
-    filled = by_block.mapInArrow(partial(_fill_blocks, unknown_id=model.unknown_id), encoded)
-    return filled.select("row.*", "ids").drop(filler)
+    columns = StructType([rows.schema["row"]]).add("ids", ArrayType(IntegerType())).add("text", BinaryType())
+    filled = by_block.mapInArrow(lambda batches: _fill_blocks(batches, shared.value, decode_again), columns)
+    decoded = [_as_text(F.col("text")).alias("text")] if decode_again else []
+    return filled.select("row.*", "ids", *decoded).drop(filler)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -98,11 +104,16 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """
     shared = Shared(encoded.sparkSession, model)
 
-    def decode(ids: pa.Array) -> pa.Array:
-        runs = slices(list_lengths(ids) + 1, CHUNK_BYTES // 4)
-        return pa.concat_arrays([_decode(ids[rows], shared.value) for rows in runs])
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        chunks = (ids[rows] for ids in batches for rows in slices(list_lengths(ids) + 1, CHUNK_BYTES // 4))
+        yield from (_decode(ids, shared.value) for ids in chunks)
+        release_memory()
+
+    return encoded.withColumn("text", _as_text(F.arrow_udf(decode, "binary")("ids")))
+
 
-    return encoded.withColumn("text", F.make_valid_utf8(F.arrow_udf(decode, "binary")("ids").cast("string")))
+def _as_text(data: Column) -> Column:
+    return F.make_valid_utf8(data.cast("string"))
 
 
 def _decode(ids: pa.ListArray, model: PieceModel) -> pa.Array:
@@ -160,6 +171,7 @@ def _cut_words(texts: list[str], is_break: np.ndarray) -> tuple[pa.Array, np.nda
     return cut_bytes(data, character_starts[cuts]), np.searchsorted(cuts, text_starts)
 
 
+@releasing_memory
 def _park_blocks(batches: Iterable[pa.RecordBatch], model: PieceModel, folder: str) -> Iterator[pa.RecordBatch]:
     """Writes each block's file and yields its vocabulary. A word's number tells its shard and its index there."""
     normalize, is_break = _normalizer(model), _word_breaks(model)
@@ -206,6 +218,7 @@ def _answer(requests: pa.Table, segmented: pa.Table, model: PieceModel) -> pa.Ta
     asked = [_unpack(packed) for packed in requests["words"]]
     found = pc.index_in(pa.concat_arrays(asked), segmented["word"])
     packed = [_pack(ids.take(found[start:stop])) for start, stop in pairwise(offsets([len(words) for words in asked]))]
+    release_memory()
     return requests.select(["block", "shard"]).append_column("ids", pa.array(packed, pa.binary()))
 
 
@@ -216,7 +229,8 @@ def _spell_paths(paths: pa.ListArray, model: PieceModel) -> pa.ListArray:
     return concatenated(pa.array(spelled, pa.list_(pa.int32())).take(symbols.indices), offsets(list_lengths(paths)))
 
 
-def _fill_blocks(batches: Iterable[pa.RecordBatch], unknown_id: int) -> Iterator[pa.RecordBatch]:
+@releasing_memory
+def _fill_blocks(batches: Iterable[pa.RecordBatch], model: PieceModel, decode: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, answers in zip(batch["block"].to_pylist(), batch["answers"]):
             shards = [_unpack(packed) for packed in answers]
@@ -227,7 +241,9 @@ def _fill_blocks(batches: Iterable[pa.RecordBatch], unknown_id: int) -> Iterator
                     index, shard = np.divmod(numbers.flatten().to_numpy(), _SHARDS)
                     by_word = word_ids.take(shard_starts[shard] + index)
                     ids = concatenated(by_word, offsets(list_lengths(numbers)), numbers.is_null())
-                    yield pa.record_batch({"row": chunk["row"], "ids": _fuse_unknown(ids, unknown_id)})
+                    ids = _fuse_unknown(ids, model.unknown_id)
+                    text = _decode(ids, model) if decode else pa.nulls(len(ids), pa.binary())
+                    yield pa.record_batch({"row": chunk["row"], "ids": ids, "text": text})
 
 
 def _fuse_unknown(ids: pa.ListArray, unknown_id: int) -> pa.ListArray:
