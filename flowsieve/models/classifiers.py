@@ -119,15 +119,14 @@ class TrainingSet:
 
     @classmethod
     def encode(cls, train: DataFrame, features: FeatureSet, encoding: Encoding | None = None) -> TrainingSet:
-        """Encodes stored, usable rows, with an encoding learned from them unless one is given.
+        """Encodes usable rows, with an encoding learned from them unless one is given.
 
         A forest draws its samples by partition and position. The rows are therefore laid out by
         ``txn_id``, so that neither the input's layout nor a retried task can change a model.
         """
-        size = train.count()
+        size, encoding = run_concurrently(train.sparkSession, train.count, lambda: encoding or Encoding.fit(train))
         if not size:
             raise InputError("no training row has both a finite amount and a label of 0 or 1")
-        encoding = encoding or Encoding.fit(train)
         laid_out = (
             encoding.index(train, features.categories)
             .repartition(max(_MIN_PARTITIONS, math.ceil(size / _ROWS_PER_PARTITION)), "txn_id")
