@@ -59,7 +59,8 @@ def drop_near_duplicates(
     _, groups = _groups(docs, shingle_words, max_distance)
     key, copy = unused_name(docs, "_key"), unused_name(docs, "_copy")
     keepers = groups.groupBy("group").agg(F.min("first").row_key.alias(key))
-    kept = docs.withColumn(key, row_key()).join(keepers, key, "left_semi")
+    # With keys of the very same type, the join leaves the rows partitioned as the window needs them.
+    kept = docs.withColumn(key, row_key().cast(keepers.schema[key].dataType)).join(keepers.select(key), key)
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(copy) == 1).drop(key, copy)
 

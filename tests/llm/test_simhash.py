@@ -90,9 +90,16 @@ def test_odd_rows_are_grouped_by_their_own_texts_and_one_of_each_group_stays(spa
     assert in_any_order(near_duplicate_groups(docs).collect()) == in_any_order(expected)
     kept = drop_near_duplicates(docs).collect()
     assert sorted((row.doc_id for row in kept), key=str) == [-4, 1, 11, 3, 3, 5, 7, 8, None]
+    assert list(kept[0].asDict()) == docs.columns and len(kept[0]) == len(docs.columns)
     assert_clashes_survive(kept)
 
 
+def test_texts_are_shuffled_only_once(spark, shared_data, tiny_tasks, capsys):
+    drop_near_duplicates(queries.read_input(spark, shared_data, "documents")).explain()
+    above_the_join, _ = capsys.readouterr().out.split("SortMergeJoin")
+    assert "Window" in above_the_join and "Exchange" not in above_the_join
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
