@@ -43,9 +43,6 @@ ESTIMATORS = {
 _ROWS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 8
 
-# A linear model makes hundreds of cheap passes, in which a smaller task costs more than it saves.
-_MIN_ROWS_PER_PASS = 100_000
-
 _DESCRIPTION_SCHEMA = "model string, name string, numeric array<string>, categories array<string>, top_features int"
 
 
@@ -147,5 +144,6 @@ class TrainingSet:
         weighting = {"weightCol": "weight"} if "weight" in self.vectors.columns else {}
         estimator, vectors = ESTIMATORS[model](**weighting, **overrides), self.vectors
         if estimator.hasParam("maxIter"):
-            vectors = vectors.coalesce(max(2, math.ceil(self.size / _MIN_ROWS_PER_PASS)))
+            # A linear model makes hundreds of cheap passes, in which a small task costs more than it saves.
+            vectors = vectors.coalesce(math.ceil(self.size / _ROWS_PER_PARTITION))
         return Classifier(model, self.features, self.encoding, estimator.fit(vectors))
