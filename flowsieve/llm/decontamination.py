@@ -4,10 +4,15 @@ Of the k-gram hashes in each window of words, the smallest is kept as a fingerpr
 alone, so a document and an item that share a window share its fingerprint, while neighbouring windows mostly
 choose the same one. Fingerprints are joined, each hit is extended to the windows around it, and these are
 compared word for word. No shared window is missed, and no hash collision is reported.
+
+One pass over the texts finds all hits. A bitmap of the benchmark's fingerprints, whose size is fixed, stops most
+other fingerprints where they arise, so only the few words behind a likely hit ever leave their task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +24,13 @@ from flowsieve.sources.scratch import checkpoint
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
-# ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
+# ASCII letters and digits, and everything beyond ASCII. Java matches a list of characters faster than ranges.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
+
+_WINDOWS_PER_BLOCK = 256
+
+# The bitmap has at most this many rows of 64 bits, however large the benchmark is.
+_BITMAP_ROWS = 1 << 19
 
 
 def find_contamination(
@@ -38,12 +48,7 @@ def find_contamination(
     """
     require_at_least(1, window_words=window_words, gram_words=gram_words)
     windows = checkpoint(_item_windows(benchmark, window_words, gram_words))
-    hits = broadcast_if_small(checkpoint(_fingerprint_hits(docs, windows, gram_words)))
-    candidates = (
-        docs.select(row_key().alias("row_key"), "text")
-        .join(hits, "row_key")
-        .select("row_key", F.inline(let(_words(), lambda words: _extend(words, F.col("hits")))))
-    )
+    candidates = _candidates(docs, windows, window_words, gram_words)
     # A passage that a document holds many times, or that many items hold, is paired with its items only once.
     items = broadcast_if_small(windows.select("window", "item_id"))
     occurring = candidates.join(items, "window", "left_semi").groupBy("row_key", "window")
@@ -55,52 +60,75 @@ def find_contamination(
         .select("row_key", _merged(F.col("spans")).alias("spans"), F.sort_array("item_ids").alias("item_ids"))
     )
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
+    # Words are counted ahead of the join, so that it moves no text unless the caller keeps that column.
+    counted = docs.withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long"))
     return (
-        with_document_columns(docs, broadcast_if_small(checkpoint(found)))
+        with_document_columns(counted, broadcast_if_small(checkpoint(found)))
         .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
-        .withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long"))
         .withColumns({"n_hit": n_hit, "contaminated": F.size("spans") > 0})
     )
 
 
-def winnow(words: Column, window_words: int, gram_words: int) -> Column:
-    """The ``fingerprint`` and ``position`` of each k-gram that is the leftmost smallest of some window."""
-    gram_words = min(gram_words, window_words)
-    per_window = window_words - gram_words + 1
+def winnow(texts: DataFrame, window_lengths: Sequence[int], gram_words: int) -> DataFrame:
+    """The ``fingerprint`` and ``position`` of each k-gram that is the leftmost smallest of some window.
+
+    ``texts`` has a ``row_key`` and ``words``. A result also has the ``start`` of the first window that chooses it, and
+    a ``block`` in which the words from there on, for two of the longest windows, follow the first ``lead`` words.
+
+    Each window is a row, since Spark compiles expressions over rows but interprets those over arrays.
+    """
+    longest = max(window_lengths)
+    nearby = {at: F.xxhash64(F.get("block", F.col("lead") + at)) for at in range(-1, longest)}
+    rows, words = _as_columns(_window_starts(texts, 2 * longest), "word", nearby)
+    kept, choices = ("row_key", "block", "lead", "start"), []
+    for length in window_lengths:
+        size = min(gram_words, length)
+        hashes = {at: F.xxhash64(*(words[at + step] for step in range(size))) for at in range(-1, length - size + 1)}
+        rows, grams = _as_columns(rows, f"gram{length}", hashes)
+        choices.append(F.when(F.col("lead") + length <= F.size("block"), _new_choice(*grams.values())))
+    return rows.select(*kept, F.inline(F.array(*choices))).where("fingerprint IS NOT NULL")
+
+
+def _window_starts(texts: DataFrame, overlap: int) -> DataFrame:
+    """One row per word. Its ``block`` has the word before it and ``overlap`` more, and is small for any text."""
+
+    def blocks(words: Column) -> Column:
+        numbers = positions(F.ceil((F.size(words) - 1) / _WINDOWS_PER_BLOCK).cast("int"))
+        return F.transform(numbers, lambda n: F.slice(words, n * _WINDOWS_PER_BLOCK + 1, _WINDOWS_PER_BLOCK + overlap))
+
+    return (
+        texts.select("row_key", F.posexplode(let(F.array_prepend("words", ""), blocks)).alias("number", "block"))
+        .selectExpr("*", f"explode(sequence(1, least({_WINDOWS_PER_BLOCK}, size(block) - 1))) AS lead")
+        .withColumn("start", F.col("number") * _WINDOWS_PER_BLOCK + F.col("lead") - 1)
+    )
 
-    def choose(hashes: Column) -> Column:
-        def in_window(start: Column) -> Column:
-            return F.slice(hashes, start + 1, per_window)
 
-        def changes(minima: Column) -> Column:
-            def is_new(start: Column) -> Column:
-                """The choice changes when the minimum does, or when the chosen k-gram has left the window."""
-                return (start == 0) | (minima[start] != minima[start - 1]) | (minima[start] == hashes[start - 1])
+def _as_columns(rows: DataFrame, prefix: str, values: dict[int, Column]) -> tuple[DataFrame, dict[int, Column]]:
+    """Makes the values columns, so that each is computed once however often it is used."""
+    named = {f"{prefix}_{at + 1}": value for at, value in values.items()}
+    return rows.withColumns(named), dict(zip(values, map(F.col, named)))
 
-            return F.transform(
-                F.filter(positions(F.size(minima)), is_new),
-                lambda start: F.struct(
-                    minima[start].alias("fingerprint"),
-                    (start + F.array_position(in_window(start), minima[start]).cast("int") - 1).alias("position"),
-                ),
-            )
 
-        window_starts = positions(F.size(hashes) - per_window + 1)
-        return let(F.transform(window_starts, lambda start: F.array_min(in_window(start))), changes)
+def _new_choice(gone: Column, *grams: Column) -> Column:
+    """A window's leftmost smallest k-gram, or null if the window before, which began with ``gone``, chose it too."""
 
-    hashes = _gram_hashes(words, F.lit(gram_words))
-    if per_window == 1:
-        return F.transform(hashes, lambda only, at: F.struct(only.alias("fingerprint"), at.alias("position")))
-    return let(hashes, choose)
+    def smallest(*hashes: Column) -> Column:
+        return F.least(*hashes) if len(hashes) > 1 else hashes[0]
+
+    chosen, before = smallest(*grams), smallest(gone, *grams[:-1])
+    offset = F.coalesce(*(F.when(gram == chosen, at) for at, gram in enumerate(grams)))
+    is_new = (F.col("start") == 0) | (chosen != before) | (chosen == gone)
+    return F.when(is_new, F.struct(chosen.alias("fingerprint"), (F.col("start") + offset).alias("position")))
 
 
 def _words() -> Column:
     return F.regexp_extract_all(ascii_lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
 
 
-def _gram_hashes(words: Column, gram_words: Column) -> Column:
+def _gram_hashes(words: Column, gram_words: int) -> Column:
+    """The same hashes as in ``winnow``."""
     starts = positions(F.size(words) - gram_words + 1)
-    return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, gram_words)))
+    return F.transform(starts, lambda at: F.xxhash64(*(F.xxhash64(words[at + step]) for step in range(gram_words))))
 
 
 def _item_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
@@ -115,12 +143,13 @@ def _item_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> D
         return F.transform(starts, lambda start: F.slice(words, start + 1, window_words))
 
     length = F.size("words")
-    tiers = F.lit([2**power for power in range(window_words.bit_length())] + [window_words])
+    tiers = [2**power for power in range(window_words.bit_length())] + [window_words]
+    hashes = (F.when(F.col("tier") == n, _gram_hashes(F.slice("words", 1, n), min(n, gram_words))) for n in tiers)
     return (
         benchmark.select("item_id", F.explode(let(_words(), windows)).alias("words"))
         .distinct()
-        .withColumn("tier", F.array_max(F.filter(tiers, lambda tier: tier <= length)))
-        .withColumn("hashes", _gram_hashes(F.slice("words", 1, F.col("tier")), F.least("tier", F.lit(gram_words))))
+        .withColumn("tier", F.array_max(F.filter(F.lit(tiers), lambda tier: tier <= length)))
+        .withColumn("hashes", F.coalesce(*hashes))
         .select(
             "item_id",
             F.array_join("words", " ").alias("window"),
@@ -132,32 +161,35 @@ def _item_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> D
     )
 
 
-def _fingerprint_hits(docs: DataFrame, windows: DataFrame, gram_words: int) -> DataFrame:
-    """Per document with a shared fingerprint, the ``hits``: the spans at which an item's window would have to stand."""
-    tiers = sorted(windows.agg(F.collect_set("tier")).first()[0]) or [gram_words]
+def _candidates(docs: DataFrame, windows: DataFrame, window_words: int, gram_words: int) -> DataFrame:
+    """Per shared fingerprint, the ``span`` where an item's window would have to stand, and the ``window`` there."""
+    tiers = sorted({window_words, *windows.agg(F.collect_set("tier")).first()[0]})
     # However many items have a fingerprint, it stands in few ways in their windows.
-    known = windows.groupBy("fingerprint").agg(F.collect_set(F.struct("offset", "length")).alias("placements"))
-    chosen = let(_words(), lambda words: F.concat(*(winnow(words, tier, gram_words) for tier in tiers)))
-    start = F.col("position") - F.col("offset")
+    placements = F.collect_set(F.struct("offset", "length")).alias("placements")
+    known = checkpoint(windows.groupBy("fingerprint").agg(placements))
+    chosen = winnow(docs.select(row_key().alias("row_key"), _words().alias("words")), tiers, gram_words)
+    following = F.slice("block", F.col("lead") + 1, F.col("position") - F.col("start") + window_words)
     return (
-        docs.select(row_key().alias("row_key"), "text")
-        .select("row_key", F.inline(chosen))
-        .join(broadcast_if_small(checkpoint(known)), "fingerprint")
-        .select("row_key", "position", F.inline("placements"))
-        .groupBy("row_key")
-        .agg(F.collect_set(F.struct(start.alias("start"), (start + F.col("length")).alias("stop"))).alias("hits"))
+        _possibly_known(chosen, known)
+        .select("row_key", "fingerprint", "position", F.col("start").alias("first"), following.alias("words"))
+        .join(broadcast_if_small(known), "fingerprint")
+        .select("*", F.inline("placements"))
+        .withColumn("start", F.col("position") - F.col("offset"))
+        .where("start >= first AND start + length <= first + size(words)")
+        .selectExpr(
+            "row_key",
+            "struct(start, start + length AS stop) AS span",
+            "array_join(slice(words, start - first + 1, length), ' ') AS window",
+        )
     )
 
 
-def _extend(words: Column, hits: Column) -> Column:
-    """The document's own words at each hit that lies within it."""
-    return F.transform(
-        F.filter(hits, lambda span: (span.start >= 0) & (span.stop <= F.size(words))),
-        lambda span: F.struct(
-            span.alias("span"),
-            F.array_join(F.slice(words, span.start + 1, span.stop - span.start), " ").alias("window"),
-        ),
-    )
+def _possibly_known(chosen: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose fingerprint is ``known``, and the few others that share its last bits."""
+    slot = F.expr(f"shiftright(fingerprint, 6) & {_BITMAP_ROWS - 1}").alias("slot")
+    bit = F.expr("shiftleft(1L, int(fingerprint & 63))")
+    bitmap = known.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
+    return chosen.select("*", slot).join(F.broadcast(bitmap), "slot").where(bit.bitwiseAND(F.col("bits")) != 0)
 
 
 def _merged(spans: Column) -> Column:

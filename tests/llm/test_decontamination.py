@@ -3,7 +3,6 @@ import re
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from flowsieve.llm import queries
 from flowsieve.llm.broadcasts import BROADCAST_BYTES_SETTING
@@ -69,12 +68,27 @@ def test_every_shared_window_is_found_despite_ties_and_short_items(spark, settin
 
 
 def test_winnowing_keeps_few_fingerprints_but_one_in_every_window(spark):
-    chosen = documents(spark, [(1, prose(9, 3000))]).select(F.inline(winnow(F.split("text", " "), 10, 5)))
-    positions = [row.position for row in chosen.collect()]
+    texts = documents(spark, [(1, prose(9, 3000))]).selectExpr("doc_id AS row_key", "split(text, ' ') AS words")
+    positions = [row.position for row in winnow(texts, [10], 5).select("position").collect()]
     assert {after - before for before, after in zip([-1, *positions], [*positions, 2996])} <= set(range(1, 7))
     assert len(positions) / 3000 == pytest.approx(2 / 7, abs=0.03)
 
 
+def test_a_passage_is_found_at_every_place_of_a_text(spark):
+    items, filler = [(1, prose(-1, 10)), (2, prose(-2, 7))], LONG_TEXT.split()
+    rows = [(at, " ".join([*filler[:at], items[0][1], "and", items[1][1]])) for at in range(530)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items)).select("doc_id", "spans")
+    assert dict(found.collect()) == {at: [(at, at + 10), (at + 11, at + 18)] for at, _ in rows}
+
+
+def test_a_report_shuffles_no_text_even_if_its_findings_are_too_many_to_broadcast(spark, setting, shared_data, capsys):
+    setting(BROADCAST_BYTES_SETTING, "0")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    queries.benchmark_overlap(spark, shared_data).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
     assert find_contamination(documents(spark, ODD_ROWS), benchmark(spark, [])).where("contaminated").isEmpty()
