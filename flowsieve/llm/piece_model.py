@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
+from typing import Any
 
 from flowsieve.arguments import InputError
 
@@ -19,9 +20,13 @@ RANK_STEP = 1 << 32
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A unigram or BPE vocabulary. Pieces hold plain spaces in place of the space mark."""
+    """A unigram or BPE vocabulary. Pieces hold plain spaces in place of the space mark.
+
+    ``serialized`` is the model file, and ``verbatim`` one whose pieces spell a text character for character.
+    """
 
     serialized: bytes
+    verbatim: bytes
     is_bpe: bool
     ids: dict[str, int]
     scores: dict[str, float]
@@ -70,6 +75,7 @@ def load_piece_model(path: str) -> PieceModel:
     fixed = {kinds.CONTROL: b"", kinds.UNKNOWN: trainer.unk_surface.encode()}
     return PieceModel(
         serialized=serialized,
+        verbatim=_verbatim(ModelProto.FromString(serialized)),
         is_bpe=trainer.model_type == trainer.BPE,
         ids=ids,
         scores={piece: model.pieces[number].score for piece, number in ids.items()},
@@ -84,6 +90,17 @@ def load_piece_model(path: str) -> PieceModel:
     )
 
 
+def _verbatim(model: Any) -> bytes:
+    """Takes normalisation and byte pieces out of a parsed model file."""
+    model.ClearField("normalizer_spec")
+    model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.remove_extra_whitespaces = False
+    model.trainer_spec.byte_fallback = False
+    for entry in model.pieces:
+        if entry.type == entry.BYTE:
+            entry.type = entry.CONTROL
+    return model.SerializeToString()
+
+
 def _merges(piece: str, ranks: Mapping[str, int]) -> list[int]:
     cuts, made = list(range(len(piece) + 1)), []
     while possible := [

@@ -17,6 +17,7 @@ import math
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import batched, pairwise
 
 import numpy as np
@@ -63,8 +64,8 @@ def encode_pieces(
     """Replaces each row's ``text`` by its piece ``ids``, which are those that the SentencePiece library gives.
 
     A null text gives null and an empty one no ids; ``doc_id`` is not needed. A word ends wherever no piece
-    holds the two characters on either side. Only a run of over ``MAX_WORD_CHARS`` characters without such a
-    place is cut by force: it still decodes exactly, but no piece spans the cut.
+    holds the two characters on either side. A run of over ``MAX_WORD_CHARS`` characters without such a place is
+    divided where the library ends a piece, which keeps its lattices small and changes no id.
 
     ``decode_again`` applies ``decode_pieces`` within the same tasks, which spares each a second Python worker.
     """
@@ -156,7 +157,23 @@ def _word_breaks(model: PieceModel) -> np.ndarray:
     return is_break
 
 
-def _cut_words(texts: list[str], is_break: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def _run_divider(model: PieceModel) -> Callable[[str], np.ndarray]:
+    """Finds places in a long run, about ``MAX_WORD_CHARS`` apart, that no piece of its best path spans."""
+    library = cache(lambda: SentencePieceProcessor(model_proto=model.verbatim))
+
+    def divide(run: str) -> np.ndarray:
+        ends = np.cumsum([len(piece) for piece in library().encode_as_pieces(run)])
+        wanted = np.arange(MAX_WORD_CHARS, len(run), MAX_WORD_CHARS)
+        found = ends[np.searchsorted(ends, wanted)]
+        # Only unknown characters form a piece this long, and those may be cut anywhere.
+        return np.where(found - wanted < MAX_WORD_CHARS, found, wanted)
+
+    return divide
+
+
+def _cut_words(
+    texts: list[str], is_break: np.ndarray, divide: Callable[[str], np.ndarray]
+) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and the offsets of each text's words."""
     joined, text_starts = "".join(texts), offsets([len(text) for text in texts])
     is_cut = np.ones(len(joined) + 1, bool)
@@ -165,7 +182,8 @@ def _cut_words(texts: list[str], is_break: np.ndarray) -> tuple[pa.Array, np.nda
     cuts = np.flatnonzero(is_cut)
     overlong = np.flatnonzero(np.diff(cuts) > MAX_WORD_CHARS)
     if len(overlong):
-        cuts = np.union1d(cuts, np.concatenate([np.arange(cuts[at], cuts[at + 1], MAX_WORD_CHARS) for at in overlong]))
+        within = [cuts[at] + divide(joined[cuts[at] : cuts[at + 1]]) for at in overlong]
+        cuts = np.union1d(cuts, np.concatenate(within))
     data = np.frombuffer(joined.encode(), np.uint8)
     character_starts = np.flatnonzero(np.append((data & 0xC0) != 0x80, True))
     return cut_bytes(data, character_starts[cuts]), np.searchsorted(cuts, text_starts)
@@ -174,10 +192,11 @@ def _cut_words(texts: list[str], is_break: np.ndarray) -> tuple[pa.Array, np.nda
 @releasing_memory
 def _park_blocks(batches: Iterable[pa.RecordBatch], model: PieceModel, folder: str) -> Iterator[pa.RecordBatch]:
     """Writes each block's file and yields its vocabulary. A word's number tells its shard and its index there."""
-    normalize, is_break = _normalizer(model), _word_breaks(model)
+    normalize, is_break, divide = _normalizer(model), _word_breaks(model), _run_divider(model)
 
     def cut(chunk: pa.RecordBatch) -> tuple[pa.Array, pa.Array, np.ndarray, pa.DictionaryArray]:
-        words, bounds = _cut_words([normalize(text) if text else "" for text in chunk["text"].to_pylist()], is_break)
+        texts = [normalize(text) if text else "" for text in chunk["text"].to_pylist()]
+        words, bounds = _cut_words(texts, is_break, divide)
         # The copy of the other columns lets go of the texts that arrived in the same buffer.
         return pa.concat_arrays([chunk["row"]]), chunk["text"].is_null(), bounds, words.dictionary_encode()
 

@@ -46,12 +46,20 @@ def test_viterbi_gives_the_ids_of_a_unigram_model_when_blocks_fall_into_several_
         model.pieces.add(piece=piece, score=-rng.randint(64, 600) / 64)
     path = tmp_path / "unigram.model"
     path.write_bytes(model.SerializeToString())
-    rows = drawn_texts("aaabbbccc  xy", 400)
+    rows = [*drawn_texts("aaabbbccc  xy", 400), (1, "".join(rng.choices("abc", k=8 * MAX_WORD_CHARS)))]
     encoded = encode_pieces(documents(spark, rows), load_piece_model(str(path)), words_per_place=12)
     assert in_any_order(encoded.collect()) == by_library(str(path), rows)
 
 
-def test_every_text_comes_back_even_if_a_word_is_cut_by_force(spark):
+def test_very_long_runs_without_a_break_get_the_ids_of_the_library(spark, bpe_file):
+    rng, length = random.Random(4), 6 * MAX_WORD_CHARS
+    runs = ["inter" * length, "=" * length, "x" + " " * length, "é" + "".join(rng.choices("acgt", k=length)) + "😀"]
+    rows = [*enumerate(runs), *((size, "a" * size) for size in range(MAX_WORD_CHARS - 2, MAX_WORD_CHARS + 4))]
+    encoded = encode_pieces(documents(spark, rows), load_piece_model(bpe_file))
+    assert in_any_order(encoded.collect()) == by_library(bpe_file, rows)
+
+
+def test_every_text_comes_back_even_if_a_long_run_is_divided(spark):
     rows = [*ODD_ROWS, (1, "inter" * 3 * MAX_WORD_CHARS), (2, "  two spaces ▁ and a mark ")]
     checked = queries.verified_pieces(documents(spark, rows)).collect()
     assert [row.round_trip for row in checked] == [True] * len(rows)
