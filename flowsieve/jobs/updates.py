@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.operators import changes
 from flowsieve.operators.components import connected_components, merge_links
+from flowsieve.operators.edges import linked_payments
 from flowsieve.operators.features import account_features
 from flowsieve.session import run_concurrently
 from flowsieve.sources.scratch import checkpoint
@@ -49,8 +53,49 @@ class StoredComponents:
         self.assignment.upsert(changed, batch)
 
 
-def _stored_features(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/account_features", key=["account"])
+class StoredFeatures:
+    """The stored ``features`` of accounts, of which a batch reads only those of the networks that it touches.
+
+    For that the accounts are also logged by network, as in ``StoredComponents``, and the links are kept both by id and
+    by sender. The first update builds these two further tables.
+    """
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.features = StoredTable(spark, f"{output}/account_features", key=["account"])
+        self._links = StoredTable(spark, f"{output}/links", key=["txn_id"])
+        self._members = StoredTable(spark, f"{output}/accounts_by_network", key=["component_id"])
+        self._sent = StoredTable(spark, f"{output}/links_by_sender", key=["sender"])
+
+    def replace(self, payments: DataFrame) -> DataFrame:
+        links = self._links.replace(payments.select(*_LINK_COLUMNS))
+        features = self.features.replace(account_features(links).withColumn("is_refreshed", F.lit(False)))
+        for table, build in self._lookups():
+            if table.exists():
+                table.replace(build())
+        return features
+
+    def merge(self, payments: DataFrame) -> None:
+        new = checkpoint(changes.unseen_payments(changes.delivered_once(payments.select(*_LINK_COLUMNS)), self._links))
+        if new.isEmpty():
+            return
+        missing = [partial(table.replace, build()) for table, build in self._lookups() if not table.exists()]
+        run_concurrently(new.sparkSession, *missing)
+        touched = changes.accounts_in_batch(self.features, linked_payments(new))
+        members = checkpoint(self._members.matching(touched).distinct())
+        earlier = checkpoint(self._sent.matching(members.selectExpr("account AS sender")))
+        added = checkpoint(linked_payments(new).join(earlier, "txn_id", "left_anti"))
+        refreshed = checkpoint(account_features(earlier.unionByName(added)))
+        # The ids go last: after a stop in between, a rerun still takes the payments for new and completes the writes.
+        self._members.append(refreshed.select(*members.columns).join(members, members.columns, "left_anti"))
+        self.features.upsert(refreshed.withColumn("is_refreshed", F.lit(True)))
+        self._sent.append(added)
+        self._links.append(new)
+
+    def _lookups(self) -> list[tuple[StoredTable, Callable[[], DataFrame]]]:
+        return [
+            (self._members, lambda: self.features.read().select("account", "component_id")),
+            (self._sent, lambda: linked_payments(self._links.read())),
+        ]
 
 
 def store_history(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -97,8 +142,7 @@ def update_components(spark: SparkSession, source: str, output: str) -> DataFram
 
 def store_account_features(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Stores every account's graph features as ``account_features``, and the ``links`` behind them."""
-    links = publish(read_transactions(spark, source).select(*_LINK_COLUMNS), output, "links")
-    return _stored_features(spark, output).replace(account_features(links).withColumn("is_refreshed", F.lit(False)))
+    return StoredFeatures(spark, output).replace(read_transactions(spark, source))
 
 
 def update_account_features(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -106,12 +150,6 @@ def update_account_features(spark: SparkSession, source: str, output: str) -> Da
 
     Their accounts are marked ``is_refreshed``. Payments whose id is already stored are skipped.
     """
-    features, links = _stored_features(spark, output), StoredTable(spark, f"{output}/links", key=["txn_id"])
-    batch = changes.delivered_once(read_transactions(spark, source).select(*_LINK_COLUMNS))
-    new_links = checkpoint(changes.unseen_payments(batch, links))
-    if not new_links.isEmpty():
-        refreshed = changes.refreshed_features(features, links.read(), new_links)
-        features.upsert(refreshed.withColumn("is_refreshed", F.lit(True)))
-        # The links go last: after a stop in between, a rerun still takes them for new and refreshes again.
-        links.append(new_links)
-    return features.read()
+    stored = StoredFeatures(spark, output)
+    stored.merge(read_transactions(spark, source))
+    return stored.features.read()

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.common import columns_of, is_binary, named
-from flowsieve.operators.edges import linked_payments
-from flowsieve.operators.features import account_features
 from flowsieve.operators.skew import lookup
 from flowsieve.sources.scratch import checkpoint
 from flowsieve.sources.store import StoredTable
@@ -88,14 +86,6 @@ def unusable_reviews(stored: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def refreshed_features(features: StoredTable, history: DataFrame, new_payments: DataFrame) -> DataFrame:
-    """New features for the accounts of every network that the new payments touch or found."""
-    touched = accounts_in_batch(features, linked_payments(new_payments)).select("component_id").distinct()
-    members = lookup(features.read(), touched, "component_id", "account", "left_semi").selectExpr("account AS sender")
-    earlier = lookup(history, members, "sender", "txn_id", "left_semi")
-    return account_features(earlier.unionByName(new_payments))
-
-
 def merge_log(reassigned: DataFrame, old_components: DataFrame) -> DataFrame:
     """One row per network into which two or more old ones were merged, from the accounts that moved.
 

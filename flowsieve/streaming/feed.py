@@ -14,8 +14,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from flowsieve.schema import FEED_SCHEMA, require_schema
 from flowsieve.sources.scratch import checkpoint, scratch_scope
@@ -27,6 +28,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By type, made-up values that Spark reads in place of a column that a file lacks. Null would pass for data.
+_ABSENT = {
+    "bigint": "-7305816422907413851L",
+    "int": "-1730581642",
+    "double": "-7.305816422907413E301",
+    "string": "'absent column 7305816422907413851'",
+    "timestamp": "TIMESTAMP '9730-05-08 16:42:29.074138Z'",
+}
+
 # Streams that start side by side must not see each other's temporary settings.
 _starting = threading.Lock()
 
@@ -43,13 +53,17 @@ class Feed:
     poll_seconds: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The stream with all columns of the files. Files with a missing or mistyped column are refused."""
-        reader = spark.readStream.schema(self._checked_schema(spark))
+        """The stream with all columns of the files. Files with a missing or mistyped column are refused.
+
+        A later file that lacks a column which the job reads stops the stream before any of its batch is stored.
+        """
+        reader = spark.readStream.schema(_marking_absence(self._checked_schema(spark)))
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches only that path.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
+        arriving = reader.parquet(f"{parent}{slash}{{{name}}}")
+        return arriving.withColumns({field.name: _required(field) for field in FEED_SCHEMA})
 
     def _checked_schema(self, spark: SparkSession) -> StructType:
         while True:
@@ -86,6 +100,17 @@ class Feed:
         query.awaitTermination()
 
 
+def _marking_absence(schema: StructType) -> StructType:
+    defaults = {field.name: {"EXISTS_DEFAULT": _ABSENT[field.dataType.simpleString()]} for field in FEED_SCHEMA}
+    return StructType([StructField(field.name, field.dataType, metadata=defaults.get(field.name)) for field in schema])
+
+
+def _required(field: StructField) -> Column:
+    value, absent = F.col(field.name), F.expr(_ABSENT[field.dataType.simpleString()])
+    refusal = F.concat(F.col("_metadata.file_path"), F.lit(f": {field.name} is missing"))
+    return F.when(value == absent, F.raise_error(refusal)).otherwise(value)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fills in the state settings that the session leaves open, just long enough for a stream to copy them."""

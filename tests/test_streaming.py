@@ -1,8 +1,10 @@
 """Each stream is stopped in the middle of a batch, restarted and given more files, and must still be right."""
 
+import itertools
 from datetime import datetime
 from functools import partial, partialmethod
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -97,6 +99,19 @@ def test_a_feed_without_a_column_is_refused_and_a_further_one_is_kept(spark, tmp
     assert tables.land_feed(spark, Feed(f"{tmp_path}/wide"), f"{tmp_path}/out").accepted.read().first()["Ordered by."]
 
 
+def test_a_later_file_without_a_column_stops_the_stream_before_it_lands(spark, tmp_path):
+    folder, output = tmp_path / "feed", f"{tmp_path}/out"
+    folder.mkdir()
+    write_table(folder / "0.parquet", "payment_feed", FEED[::2])
+    accepted = tables.land_feed(spark, Feed(str(folder)), output).accepted
+    landed = accepted.read().count()
+    write_table(tmp_path / "whole.parquet", "payment_feed", FEED[1::2])
+    pq.write_table(pq.read_table(tmp_path / "whole.parquet").drop_columns("label"), folder / "1.parquet")
+    with pytest.raises(StreamingQueryException, match="1.parquet: label is missing"):
+        tables.land_feed(spark, Feed(str(folder)), output)
+    assert accepted.read().count() == landed
+
+
 def bytes_read(spark):
     statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
     return sum(of_file_system.getBytesRead() for of_file_system in statistics)
@@ -124,6 +139,30 @@ def test_a_small_batch_reads_a_small_part_of_the_history(spark, setting, tmp_pat
     assert len(rows) == 60_002 if table == "edges" else len(rows["component_id"].unique()) == 59_998
 
 
+def test_a_stopped_feature_update_is_completed_from_a_small_part_of_the_history(spark, setting, tmp_path, monkeypatch):
+    setting("parquet.hadoop.vectored.io.enabled", "false")
+    stored, commit = updates.StoredFeatures(spark, str(tmp_path)), Folder.touch
+    pairs = spark.range(90_000).selectExpr("id AS txn_id", "sha2(string(id), 512) AS sender", "string(id) AS receiver")
+    stored.replace(pairs)
+    setting(ROWS_PER_TASK_SETTING, "5000")
+    batch, commits = frame(spark, [payment(-1, "7", "8")]), itertools.count(1)
+
+    def stopping_at_the_last_append(self, marker):
+        if "-append" in marker and next(commits) == 3:
+            raise OSError("stopped for the test")
+        commit(self, marker)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped for the test"):
+        patch.setattr(Folder, "touch", stopping_at_the_last_append)
+        stored.merge(batch)
+    before = bytes_read(spark)
+    stored.merge(batch)
+    for_batch, before = bytes_read(spark) - before, bytes_read(spark)
+    rows = stored.features.read().toArrow()
+    assert for_batch < (bytes_read(spark) - before) / 4
+    assert sorted(rows.filter(rows["is_refreshed"])["degree"].to_pylist()) == [1, 1, 2, 2] and len(rows) == 180_000
+
+
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_data, tmp_path):
     before = spark.conf.getAll
     tables.track_days(spark, Feed(f"{awkward_data}/payment_feed.parquet"), str(tmp_path))
