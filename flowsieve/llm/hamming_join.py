@@ -70,7 +70,8 @@ def hamming_links(
 ) -> DataFrame:
     """Distinct ``src``, ``dst`` links that connect a stored table of distinct fingerprints just as all close pairs do.
 
-    A cell gives fewer links than it has points, however many of its pairs are close.
+    A cell gives fewer links than it has points, however many of its pairs are close. Those that belong together
+    are chained in ascending order, so that no fingerprint gathers the links of a large group.
     """
     if not 0 <= max_distance < SEGMENTS:
         raise InputError(f"max_distance must be from 0 to {SEGMENTS - 1}, not {max_distance}")
@@ -114,8 +115,9 @@ def _link_tiles(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterato
         for tiles in slices(sizes, _POINTS_AT_ONCE):
             points, prints = (field.to_numpy() for field in batch["members"][tiles].flatten().flatten())
             root = _roots(points.view(np.uint64), prints.view(np.uint64), sizes[tiles], max_distance)
-            moved = root != np.arange(len(root))
-            yield pa.record_batch({"src": prints[moved], "dst": prints[root[moved]]})
+            order = np.lexsort((prints, root))
+            chain, is_linked = prints[order], np.diff(root[order]) == 0
+            yield pa.record_batch({"src": chain[1:][is_linked], "dst": chain[:-1][is_linked]})
 
 
 def _roots(points: np.ndarray, prints: np.ndarray, sizes: np.ndarray, max_distance: int) -> np.ndarray:
