@@ -8,10 +8,11 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.arguments import require_at_least
+from flowsieve.llm.broadcasts import broadcast_if_small
 from flowsieve.llm.columns import per_text, row_key, unused_name
 from flowsieve.llm.hamming_join import hamming_links
 from flowsieve.operators.components import link_components
@@ -55,14 +56,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keeps exactly one row of each of the ``near_duplicate_groups``, with all its columns: that of the smallest id."""
-    _, groups = _groups(docs, shingle_words, max_distance)
-    key, copy = unused_name(docs, "_key"), unused_name(docs, "_copy")
+    """Keeps exactly one row of each of the ``near_duplicate_groups``, with all its columns: that of the smallest id.
+
+    While the keys of the rows that go are few enough to broadcast, the texts stay where they are. Rows that are equal
+    in id and text are thinned out in their own tasks before any of them meet.
+    """
+    prints, groups = _groups(docs, shingle_words, max_distance)
+    key = unused_name(docs, "_key")
     keepers = groups.groupBy("group").agg(F.min("first").row_key.alias(key))
-    # With keys of the very same type, the join leaves the rows partitioned as the window needs them.
-    kept = docs.withColumn(key, row_key().cast(keepers.schema[key].dataType)).join(keepers.select(key), key)
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    copies = prints.groupBy(F.col("row_key").alias(key)).count()
+    surplus = checkpoint(copies.join(keepers, key, "left").where("group IS NULL OR count > 1"))
+    keyed, repeated = docs.withColumn(key, row_key()), surplus.where("group IS NOT NULL").select(key)
+    kept = keyed.join(broadcast_if_small(surplus.select(key)), key, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(broadcast_if_small(repeated), key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

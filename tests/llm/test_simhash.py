@@ -1,4 +1,6 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -6,6 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from flowsieve.llm import queries
+from flowsieve.llm.broadcasts import BROADCAST_BYTES_SETTING
 from flowsieve.llm.hamming_join import cheapest_grouping, embed, hamming_links
 from flowsieve.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from flowsieve.sources.local import small_table
@@ -94,10 +97,22 @@ def test_odd_rows_are_grouped_by_their_own_texts_and_one_of_each_group_stays(spa
     assert_clashes_survive(kept)
 
 
-def test_texts_are_shuffled_only_once(spark, shared_data, tiny_tasks, capsys):
-    drop_near_duplicates(queries.read_input(spark, shared_data, "documents")).explain()
-    above_the_join, _ = capsys.readouterr().out.split("SortMergeJoin")
-    assert "Window" in above_the_join and "Exchange" not in above_the_join
+@pytest.mark.parametrize("broadcast_bytes, shuffles", [(10**7, 0), (0, 1)])
+def test_texts_are_shuffled_at_most_once(spark, setting, shared_data, capsys, broadcast_bytes, shuffles):
+    setting(BROADCAST_BYTES_SETTING, str(broadcast_bytes))
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = drop_near_duplicates(queries.read_input(spark, shared_data, "documents"))
+    kept.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*text#", capsys.readouterr().out)) == shuffles
+    firsts = {first for *_, first in by_brute_force(table_rows(shared_data, "documents", "doc_id", "text"))}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(firsts)
+
+
+def test_no_fingerprint_gathers_the_links_of_a_large_group(spark):
+    prints = [(signed(1 << left | 1 << right),) for left in range(64) for right in range(left)]
+    links = hamming_links(small_table(spark, prints, "fingerprint long"), 4, groups=5).collect()
+    degrees = Counter(end for link in links for end in link)
+    assert len(degrees) == len(prints) and max(degrees.values()) <= 2 * 5
 
 
 def test_an_empty_table_has_no_groups(spark):
