@@ -90,6 +90,17 @@ def test_a_network_larger_than_a_task_is_searched_in_bounded_regions(spark, sett
     assert tuples(regions.where("is_own"), "src", "dst") == sorted(set(pairs))
 
 
+def test_small_cells_upstream_of_a_large_one_need_no_search_by_joins(spark, setting):
+    setting(ROWS_PER_TASK_SETTING, "2500")
+    upstream = [("hub", "w1"), *((f"payer{number}", "hub") for number in range(60))]
+    edges = edge_table(spark, web(900) + upstream)
+    regions = cut_at_hubs(edges, find_hot_keys(edges, "src", "dst"))
+    assert regions.far_reaching is None
+    assert tuples(regions.edges.where("is_own"), "src", "dst") == tuples(edges)
+    of_payer = regions.edges.where("is_own AND src = 'payer0'").first().region
+    assert set(web(900)) <= set(tuples(regions.edges.where(f"region = {of_payer}"), "src", "dst"))
+
+
 @pytest.fixture
 def impatient_tasks(setting, monkeypatch):
     """A small web fits one region, but its task stops after a few of the starts."""
