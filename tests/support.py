@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -123,3 +125,10 @@ def tuples(rows, *columns):
     """The sorted values of some or all of a DataFrame's columns."""
     collected = rows.select(*columns or ["*"]).collect()
     return sorted(map(tuple, collected), key=lambda row: [(cell is not None, cell) for cell in row])
+
+
+def plan_of(rows):
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()

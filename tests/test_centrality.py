@@ -10,12 +10,13 @@ from flowsieve.operators.cycles import strong_components
 from flowsieve.operators.path_estimates import Accuracy
 from flowsieve.operators.regions import cut_at_hubs
 from flowsieve.operators.skew import find_hot_keys
+from flowsieve.operators.traversal import Traversal
 from flowsieve.plans import graph_features, graph_features_sql
 from flowsieve.session import ROWS_PER_TASK_SETTING
 from flowsieve.sources.local import small_table
 from flowsieve.sources.scratch import checkpoint, scratch_folder, scratch_scope
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, run_sql, tuples
+from tests.support import assert_same_rows, by_key, plan_of, run_sql, tuples
 
 
 def edge_table(spark, pairs):
@@ -135,6 +136,13 @@ def test_far_reaching_accounts_are_searched_by_joins_in_bounded_space(spark, tin
     assert len(live_tables) > 2 and len(set(live_tables[1:])) == 1
 
 
+def test_a_wide_frontier_is_not_broadcast_however_well_it_compresses(spark):
+    frontier = checkpoint(spark.range(200_000).selectExpr("string(id % 50) AS start", "'a' AS account"))
+    moved = Traversal(edge_table(spark, [("a", "b"), *web(2000)])).step(frontier, 200_000)
+    assert "Broadcast" not in plan_of(moved)
+    assert tuples(moved.groupBy("src", "account").count()) == [("a", "b", 200_000)]
+
+
 def test_the_search_by_joins_counts_paths_beyond_the_range_of_doubles(spark):
     arrivals = [("a", 2000.0), ("a", 2000.0), ("a", 0.0), ("b", 499.5), ("b", 500.5)]
     added = path_search.add_log_paths(small_table(spark, arrivals, "account string, log_paths double"), ["account"])
