@@ -203,6 +203,15 @@ def test_a_small_sample_is_enough_around_a_hub_and_no_task_size_changes_it(spark
     assert 0 < far_search.call_args_list[0].args[1].count() < 512
 
 
+def test_a_growing_closeness_sample_cuts_the_graph_only_once(spark, monkeypatch):
+    monkeypatch.setattr(path_search, "cut_into_regions", cut := Mock(wraps=path_search.cut_into_regions))
+    pairs = [(sender, receiver) for sender, receiver in collection_network() if sender != receiver]
+    sums = by_key(path_sums(edge_table(spark, pairs), Method(with_shares=False, accuracy=Accuracy(32))), "account")
+    cut.assert_called_once()
+    in_meshes = {account: tuple(sums[:2]) for account, sums in brute_force.path_sums(pairs).items() if "-" in account}
+    assert {account: sums[account][1:3] for account in in_meshes} == in_meshes
+
+
 def test_estimates_are_exact_in_small_networks(spark, awkward_data):
     closeness = graph_features.approx_closeness(spark, awkward_data)
     exact = run_sql(graph_features_sql.CLOSENESS, awkward_data).select(["account", "closeness"])
