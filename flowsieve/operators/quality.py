@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from flowsieve.functions.common import columns_of, evaluated_once, is_binary, is_finite, rejection_reason
 from flowsieve.functions.csv_text import field_text, parse_decimal, parse_label, raw_fields
 from flowsieve.functions.times import event_epoch
+from flowsieve.operators.skew import find_hot_keys, lookup
 from flowsieve.schema import CATEGORY_COLUMNS, EXPORT_HEADER, PAYMENT_COLUMNS, export_columns
+from flowsieve.session import task_count
 from flowsieve.sources.scratch import checkpoint
 
 
@@ -67,25 +69,24 @@ def rule_violations(payments: DataFrame) -> DataFrame:
         "unreadable_time": event_epoch().isNull(),
     }
     findings = [
-        f"struct('{rule}' AS rule_name, sum(copies) FILTER (WHERE {rule}) AS bad_rows,"
-        f" min(first_id) FILTER (WHERE {rule}) AS first_txn_id)"
+        f"struct('{rule}' AS rule_name, count_if({rule}) AS bad_rows,"
+        f" min(txn_id) FILTER (WHERE {rule}) AS first_txn_id)"
         for rule in rules
     ]
     summary = checkpoint(
-        payments.groupBy(*_content(payments))
-        .agg(F.count("*").alias("copies"), F.min("txn_id").alias("first_id"), F.max("txn_id").alias("last_id"))
-        .withColumns(rules)
-        .agg(
-            F.expr(f"array({', '.join(findings)}) AS findings"),
-            F.expr("sum(copies) AS total_rows"),
-            F.expr("sum(copies - 1) AS repeats"),
-            F.expr("min(last_id) FILTER (WHERE copies > 1) AS some_repeat"),
-        )
+        payments.withColumns(rules).selectExpr(f"array({', '.join(findings)}) AS findings", "count(*) AS total_rows")
+    )
+    suspects = _possible_copies(payments, summary.first().total_rows)
+    repeats, some_repeat = (
+        suspects.groupBy(*_content(suspects))
+        .agg(F.count("*").alias("copies"), F.max("txn_id").alias("last_id"))
+        .selectExpr("sum(copies - 1)", "min(last_id) FILTER (WHERE copies > 1)")
+        .first()
     )
     repeated = F.struct(
         F.lit("repeated_payment").alias("rule_name"),
-        F.col("repeats").alias("bad_rows"),
-        F.lit(_first_repeat(payments, summary.first().some_repeat)).cast("long").alias("first_txn_id"),
+        F.lit(repeats).cast("long").alias("bad_rows"),
+        F.lit(_first_repeat(suspects, some_repeat)).cast("long").alias("first_txn_id"),
     )
     return summary.select(F.inline(F.concat("findings", F.array(repeated))), "total_rows").fillna(
         0, ["bad_rows", "total_rows"]
@@ -97,6 +98,22 @@ def _content(payments: DataFrame) -> list[Column]:
     return columns_of(payments.drop("txn_id"))
 
 
+def _possible_copies(payments: DataFrame, size: int) -> DataFrame:
+    """The payments that share a hash of their fields with another. Only these need to be compared in full."""
+    hashed = payments.withColumn("_hash", F.xxhash64(*_content(payments.select(*PAYMENT_COLUMNS))))
+    # Nearly all hashes occur once, so counting them ahead of the shuffle would only fill memory.
+    hot = find_hot_keys(hashed, "_hash", at_most=size)
+    shared = checkpoint(
+        hot.spread(hashed, "_hash", "txn_id", "_salt")
+        .repartition(task_count(payments.sparkSession, size), "_hash", "_salt")
+        .groupBy("_hash", "_salt")
+        .count()
+        .where((F.col("count") > 1) | hot.is_hot("_hash"))
+        .select("_hash")
+    )
+    return checkpoint(lookup(hashed, shared, "_hash", "txn_id", "left_semi", hot, shared.count()).drop("_hash"))
+
+
 def _first_repeat(payments: DataFrame, some_repeat: int | None) -> int | None:
     """The lowest id that repeats an earlier payment. It cannot exceed that of a repeat already known."""
     if some_repeat is None:
