@@ -32,7 +32,8 @@ _ENDS = ("low", "high")
 
 def monthly_growth(payments: DataFrame) -> DataFrame:
     """Per active month: the accounts, networks, largest network and flagged networks at its end."""
-    changed = _merge(_with_earlier_networks(_links(_by_month(payments))), "month")
+    links = _links(_by_month(payments))
+    changed = _merge(_with_earlier_networks(_changing(links)), "month")
     is_result = F.col("account") == F.col("component_id")
     had_flags, has_flags = F.col("before.flagged") > 0, F.col("after.flagged") > 0
     changes = changed.groupBy("month").agg(
@@ -43,7 +44,8 @@ def monthly_growth(payments: DataFrame) -> DataFrame:
     )
     # The calendar bounds the rows of this window.
     so_far = Window.orderBy("month")
-    return changes.select(
+    every_month = links.select("month").distinct().join(changes, "month", "left").fillna(0)
+    return every_month.select(
         F.col("month").alias("month_start"),
         F.sum("accounts").over(so_far).alias("account_count"),
         F.sum("networks").over(so_far).alias("component_count"),
@@ -88,6 +90,11 @@ def _links(dated: DataFrame) -> DataFrame:
     )
 
 
+def _changing(links: DataFrame) -> DataFrame:
+    """The links that add something to their network. Most only repeat a dealing of an earlier month."""
+    return links.where(F.greatest(*_ADDED) > 0)
+
+
 def halvings(sizes: Sequence[tuple[date, int]], path: str = "") -> Iterator[tuple[date, str]]:
     """Each month with the halves that it falls into, one after another: 0 for the earlier, and 1 for the later."""
     if len(sizes) < 2:
