@@ -58,12 +58,14 @@ def features_at_month_start(payments: DataFrame) -> DataFrame:
     """Per timed payment: its sender's network when the month began, and whether the receiver was in it."""
     dated = checkpoint(_by_month(payments))
     network = F.when(F.col("goes_up"), F.col("low_figures")).otherwise(F.col("high_figures"))
-    return lookup(dated, _with_earlier_networks(_links(dated)), (*_ENDS, "month"), "txn_id").select(
+    links = _links(dated)
+    placed = _with_earlier_networks(links).withColumn("same_network", F.col("low_id") == F.col("high_id"))
+    return lookup(dated, placed, (*_ENDS, "month"), "txn_id", dimension_rows=links.count()).select(
         "txn_id",
         network.nodes.alias("group_node_count"),
         network.edges.alias("group_edge_count"),
         ratio(network.two_way, network.edges).alias("group_bidirect_ratio"),
-        ((F.col("low_id") == F.col("high_id")) & (network.nodes > 0)).alias("already_linked"),
+        (F.col("same_network") & (network.nodes > 0)).alias("already_linked"),
     )
 
 
@@ -123,7 +125,7 @@ def _with_earlier_networks(links: DataFrame) -> DataFrame:
 def _halve(rows: DataFrame, depth: int) -> DataFrame:
     """Gives the later half of each span of months the networks that its earlier half leaves."""
     spans, is_earlier = rows.withColumn("span", F.left("path", F.lit(depth))), F.substring("path", depth + 1, 1) == "0"
-    changed = checkpoint(_merge(spans.where(is_earlier), "span").drop("before"))
+    changed = checkpoint(_merge(_changing(spans.where(is_earlier)), "span").drop("before"))
     later = lookup_ends(spans.where(~is_earlier), changed, ("low_id", "high_id"), _ENDS, "left", also_on=["span"])
     updated = later.withColumns(
         {f"{end}_id": F.coalesce(f"{end}_id_component_id", f"{end}_id") for end in _ENDS}

@@ -18,3 +18,16 @@ def test_growth_skips_mere_repeats_but_reports_their_months(spark, monkeypatch):
     growth = tuples(monthly.monthly_growth(standing_order(spark)))
     assert growth == [(date(2024, month, 1), 2, 1, 2, int(month >= 3)) for month in range(1, 5)]
     assert tuples(halved.call_args.args[0], "month") == [(date(2024, 1, 1),), (date(2024, 3, 1),)]
+
+
+def test_mere_repeats_get_their_features_without_being_merged(spark, monkeypatch):
+    merge, merged = monthly._merge, set()
+
+    def recording(rows, scope):
+        merged.update(row.month.month for row in rows.collect())
+        return merge(rows, scope)
+
+    monkeypatch.setattr(monthly, "_merge", recording)
+    features = tuples(monthly.features_at_month_start(standing_order(spark)))
+    assert features == [(1, 0, 0, 0, False), *((month, 2, 1, 0, True) for month in (2, 3, 4))]
+    assert merged == {1, 3}
