@@ -58,6 +58,23 @@ def test_the_encoder_equals_the_library_even_when_its_memo_is_full(name, monkeyp
     compare()
 
 
+def test_case_and_closing_marks_do_not_make_a_word_new():
+    encoder = TextEncoder(Path(queries.tokenizer_file(queries.WORD_TOKENIZER)).read_text())
+    encoder.encode(pa.array(["größe zebra , ?!"]))
+    remembered, texts = len(encoder._words), ["Größe, GRÖßE?! Zebra ZEBRA, zebra?!"]
+    assert encoder.encode(pa.array(texts)).to_pylist() == library_ids(texts)
+    assert len(encoder._words) == remembered
+
+
+@pytest.mark.parametrize("added", [[], ["b."], ["Ab"]])
+def test_every_latin_character_is_encoded_as_by_the_library_wherever_it_stands(added):
+    library = Tokenizer.from_file(queries.tokenizer_file(queries.WORD_TOKENIZER))
+    library.add_special_tokens(added)
+    texts = [f"{c} Ab{c} {c}b. A{c}s!) ab.{c} ab{c}., A<|endoftext|>{c}" for c in map(chr, range(0x370))]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert TextEncoder(library.to_str()).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_odd_rows_are_all_stored_in_order_and_any_range_can_be_read(spark, tmp_path, tiny_tasks):
     docs = with_clashes(documents(spark, ODD_ROWS), "ids", "text_hash")
     manifest = write_token_files(docs, str(tmp_path), queries.tokenizer_file(queries.WORD_TOKENIZER), end_id=1)
