@@ -3,13 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from flowsieve.models import classifiers
 from flowsieve.models.classifiers import Classifier, TrainingSet, model_input
 from flowsieve.models.encoding import BASELINE
-from flowsieve.models.split_counts import bootstraps
+from flowsieve.models.split_counts import bootstraps, fields_for, pack
 from tests.brute_force import roc_area
 from tests.support import frame, payment, tuples
 
@@ -56,3 +57,17 @@ def test_equal_rows_are_drawn_independently(copies):
     drawn = np.array(list(bootstraps(np.array(copies), ([seed] for seed in range(4000)))))
     assert drawn.mean(axis=0) == pytest.approx(copies, rel=0.05)
     assert drawn.var(axis=0) == pytest.approx(copies, rel=0.1)
+
+
+def test_cells_wider_than_a_word_are_packed_in_the_order_of_their_columns():
+    highest, draw = [0, 127, 128, 70_000, *[31] * 10, 1], random.Random(2)
+    fields, cells = fields_for(highest), [highest, *([draw.randint(0, most) for most in highest] for _ in range(200))]
+    rows = [{"block": 3, "copies": sum(cell), "word_0": 0, "word_1": 0} for cell in cells]
+    for row, cell in zip(rows, cells):
+        for value, field in zip(cell, fields):
+            row[field.word] |= value << field.shift
+    (block,), cells = pack(pa.Table.from_pylist(rows), fields).to_pylist(), np.array(sorted(cells))
+    keys = [np.frombuffer(column, f"u{len(column) // len(cells)}") for column in block["keys"]]
+    assert [column.itemsize for column in keys] == [1, 1, 2, 4, *[1] * 10]
+    assert np.array_equal(np.column_stack(keys), 2 * cells[:, :-1] + cells[:, -1:])
+    assert np.array_equal(np.frombuffer(block["copies"], np.int64), cells.sum(axis=1))
