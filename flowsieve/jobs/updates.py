@@ -57,7 +57,8 @@ class StoredFeatures:
     """The stored ``features`` of accounts, of which a batch reads only those of the networks that it touches.
 
     For that the accounts are also logged by network, as in ``StoredComponents``, and the links are kept both by id and
-    by sender. The first update builds these two further tables.
+    by sender. The first update builds these two further tables. By sender, the payments of a pair are one counted row;
+    only those that an update adds keep their ids, so that a rerun knows them.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -67,24 +68,25 @@ class StoredFeatures:
         self._sent = StoredTable(spark, f"{output}/links_by_sender", key=["sender"])
 
     def replace(self, payments: DataFrame) -> DataFrame:
-        links = self._links.replace(payments.select(*_LINK_COLUMNS))
-        features = self.features.replace(account_features(links).withColumn("is_refreshed", F.lit(False)))
+        self._links.replace_laid_out(payments.select(*_LINK_COLUMNS))
+        features = self.features.replace_laid_out(account_features(payments).withColumn("is_refreshed", F.lit(False)))
         for table, build in self._lookups():
             if table.exists():
-                table.replace(build())
+                table.replace_laid_out(build())
         return features
 
     def merge(self, payments: DataFrame) -> None:
         new = checkpoint(changes.unseen_payments(changes.delivered_once(payments.select(*_LINK_COLUMNS)), self._links))
         if new.isEmpty():
             return
-        missing = [partial(table.replace, build()) for table, build in self._lookups() if not table.exists()]
+        missing = [partial(table.replace_laid_out, build()) for table, build in self._lookups() if not table.exists()]
         run_concurrently(new.sparkSession, *missing)
         touched = changes.accounts_in_batch(self.features, linked_payments(new))
         members = checkpoint(self._members.matching(touched).distinct())
         earlier = checkpoint(self._sent.matching(members.selectExpr("account AS sender")))
-        added = checkpoint(linked_payments(new).join(earlier, "txn_id", "left_anti"))
-        refreshed = checkpoint(account_features(earlier.unionByName(added)))
+        added = checkpoint(linked_payments(new).join(earlier, "txn_id", "left_anti").selectExpr("*", "1L AS txn_count"))
+        links = earlier.unionByName(added, allowMissingColumns=True)
+        refreshed = account_features(links, copies=F.coalesce("txn_count", F.lit(1)))
         # The ids go last: after a stop in between, a rerun still takes the payments for new and completes the writes.
         self._members.append(refreshed.select(*members.columns).join(members, members.columns, "left_anti"))
         self.features.upsert(refreshed.withColumn("is_refreshed", F.lit(True)))
@@ -94,9 +96,13 @@ class StoredFeatures:
     def _lookups(self) -> list[tuple[StoredTable, Callable[[], DataFrame]]]:
         return [
             (self._members, lambda: self.features.read().select("account", "component_id")),
-            (self._sent, lambda: linked_payments(self._links.read())),
+            (self._sent, self._counted_pairs),
         ]
 
+    def _counted_pairs(self) -> DataFrame:
+        pairs = linked_payments(self._links.read()).groupBy("sender", "receiver").agg(F.count("*").alias("txn_count"))
+        return checkpoint(pairs.selectExpr("bigint(NULL) AS txn_id", "*"))
+
 
 def store_history(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Stores payments as the table ``payments`` that deliveries and label reviews will update."""

@@ -14,7 +14,7 @@ from flowsieve.schema import PAYMENT_COLUMNS
 from flowsieve.sources.store import StoredTable, Versions, read_table
 from flowsieve.sources.tables import read_features
 from tests import awkward
-from tests.support import assert_same_rows, payment, run_sql, tuples, write_table
+from tests.support import assert_same_rows, frame, payment, run_sql, tuples, write_table
 
 TABLES = awkward.tables()
 
@@ -147,6 +147,15 @@ def test_account_features_may_be_updated_in_any_batches(spark, awkward_data, tmp
     assert_same_rows(refreshed.select(expected.column_names), expected)
 
 
+def test_repeated_payments_are_kept_by_sender_as_one_row(spark, tmp_path):
+    stored = updates.StoredFeatures(spark, str(tmp_path))
+    stored.replace(frame(spark, (payment(number, "a", "b") for number in range(50))))
+    for _ in range(2):
+        stored.merge(frame(spark, [payment(7, "a", "x"), payment(50, "a", "b")]))
+    assert tuples(stored.features.read(), "account", "degree", "is_refreshed") == [("a", 51, True), ("b", 51, True)]
+    assert read_table(spark, f"{tmp_path}/links_by_sender").count() == 2
+
+
 def test_the_command_line_runs_queries_and_streams(spark, awkward_data, tmp_path):
     query = ["--name", "monitor_auc", "--data-dir", awkward_data, "--file-format", "json"]
     cli.main(["run-query", *query, "--output", f"{tmp_path}/areas"])

@@ -66,6 +66,14 @@ def test_a_lookup_in_a_laid_out_table_sees_later_upserts(spark, tmp_path, tiny_t
     assert store.read_table(spark, str(tmp_path)).agg(F.count("*"), F.sum("value")).first() == (400, 101)
 
 
+def test_a_table_can_be_laid_out_in_its_first_write(spark, tmp_path, tiny_tasks):
+    table = StoredTable(spark, str(tmp_path), key=["key"])
+    written = rows(spark, **{f"k{number}": number for number in range(100)})
+    assert_same_rows(table.replace_laid_out(written), written)
+    assert tuples(table.matching(rows(spark, k7=0, absent=0))) == [("k7", 7)]
+    assert [folder.name for folder in tmp_path.iterdir()] == ["00000001-full~0~3"]
+
+
 def test_a_named_batch_is_written_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     for batch in ("batch-11", "batch-1", "batch-11"):
