@@ -1,7 +1,14 @@
 """Adding account features to payments when the accounts are too many to broadcast."""
 
-from flowsieve.operators.features import GROUP_FEATURES, OWN_FEATURES, enrich_transactions
-from tests.support import payments_along, plan_of, tuples
+from flowsieve.operators.features import (
+    GROUP_FEATURES,
+    OWN_FEATURES,
+    enrich_from_history,
+    enrich_transactions,
+    split_and_enrich,
+)
+from flowsieve.operators.timeline import split_point, time_split
+from tests.support import assert_same_rows, payments_along, plan_of, tuples
 
 
 def test_payments_are_not_sorted_to_meet_their_accounts(spark, tiny_tasks):
@@ -12,3 +19,12 @@ def test_payments_are_not_sorted_to_meet_their_accounts(spark, tiny_tasks):
     assert "Sort" not in plan_of(enriched)
     expected = [*((number, number + 1, 8, number + 1) for number in range(50)), (50, 0, 4, 0), (51, 5, 0, 5)]
     assert tuples(enriched, "txn_id", "sender_degree", "receiver_degree", "group_node_count") == expected
+
+
+def test_times_are_read_before_payments_meet_their_accounts(spark):
+    payments = payments_along(spark, [("a", "b"), ("b", "c"), ("a", "b"), (None, "c"), ("c", "d")])
+    cut = split_point(payments)
+    enriched = split_and_enrich(payments, cut)
+    after_the_joins, _ = plan_of(enriched.select("is_train", "sender_degree")).split("Join", 1)
+    assert "txn_time" not in after_the_joins
+    assert_same_rows(enriched, time_split(enrich_from_history(payments, cut), cut))
