@@ -106,7 +106,7 @@ class StoredFeatures:
 
 def store_history(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Stores payments as the table ``payments`` that deliveries and label reviews will update."""
-    return _history(spark, output).replace(changes.as_history(read_transactions(spark, source), "kept"))
+    return _history(spark, output).replace_laid_out(changes.as_history(read_transactions(spark, source), "kept"))
 
 
 def merge_feed(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -104,6 +104,14 @@ def test_the_feed_may_be_merged_in_any_batches(spark, awkward_data, tmp_path):
     assert_same_rows(merged.select(*PAYMENT_COLUMNS), expected)
 
 
+def test_a_large_history_is_written_once_before_its_first_update(spark, tmp_path, tiny_tasks):
+    known = write_table(tmp_path / "known.parquet", "payments", [payment(number, "a", "b") for number in range(100)])
+    delivered = write_table(tmp_path / "delivered.parquet", "payments", [payment(100, "a", "c")])
+    updates.store_history(spark, known, str(tmp_path))
+    assert updates.merge_feed(spark, delivered, str(tmp_path)).count() == 101
+    assert len(list(tmp_path.glob("payments/*-full*"))) == 1
+
+
 def test_verdicts_may_be_applied_in_any_batches(spark, awkward_data, tmp_path):
     stored = updates.store_history(spark, f"{awkward_data}/payments.parquet", str(tmp_path))
     for batch in in_two_batches(tmp_path, "label_reviews"):
