@@ -46,9 +46,8 @@ class Detector:
         spark = accounts.sparkSession
         with Versions(spark, path).publish() as folder:
             stored = _stored_accounts(spark, folder)
-            run_concurrently(spark, lambda: classifier.save(folder), lambda: stored.replace(accounts))
-            # Done here, so that jobs that score with the detector never write to it.
-            stored.lay_out()
+            # Laid out here, so that jobs that score with the detector never write to it.
+            run_concurrently(spark, lambda: classifier.save(folder), lambda: stored.replace_laid_out(accounts))
         return cls(classifier, stored)
 
     def copy_to(self, path: str) -> None:
