@@ -5,10 +5,13 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import Bucketizer
 
 from flowsieve.models import classifiers
 from flowsieve.models.classifiers import Classifier, TrainingSet, model_input
+from flowsieve.models.counted_trees import CountedRows
 from flowsieve.models.encoding import BASELINE
 from flowsieve.models.split_counts import bootstraps, fields_for, pack
 from tests.brute_force import roc_area
@@ -71,3 +74,15 @@ def test_cells_wider_than_a_word_are_packed_in_the_order_of_their_columns():
     assert [column.itemsize for column in keys] == [1, 1, 2, 4, *[1] * 10]
     assert np.array_equal(np.column_stack(keys), 2 * cells[:, :-1] + cells[:, -1:])
     assert np.array_equal(np.frombuffer(block["copies"], np.int64), cells.sum(axis=1))
+
+
+def test_numbers_are_binned_by_whole_columns(spark, monkeypatch):
+    monkeypatch.setattr(Bucketizer, "transform", lambda *_: pytest.fail("each number was binned on its own"))
+    rows = spark.range(30).selectExpr("id AS txn_id", "id % 3 - 1D AS amount", "int(id < 3) AS label")
+    counted, cells = CountedRows.of(rows, 30, ("amount",), {}, bins=32), {}
+    for block in counted.blocks.collect():
+        cells |= {divmod(key, 2): copies for key, copies in zip(block["keys"][0], np.frombuffer(block.copies, "i8"))}
+    assert counted.thresholds == [[-0.5, 0.5]]
+    assert cells == {(number, label): 1 if label else 9 for number in range(3) for label in (0, 1)}
+    with pytest.raises(PythonException, match="null or NaN"):
+        CountedRows.of(rows.replace(1.0, None, "amount"), 30, ("amount",), {}, bins=32)
