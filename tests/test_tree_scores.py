@@ -9,6 +9,7 @@ from pyspark.errors import PythonException
 from flowsieve.models import classifiers
 from flowsieve.models.classifiers import Classifier, TrainingSet, model_input
 from flowsieve.models.encoding import BASELINE, Encoding
+from flowsieve.models.explain import shuffled_column_losses
 from tests.support import frame, payment, tuples
 
 
@@ -43,3 +44,12 @@ def test_trees_from_counts_score_without_vectors(spark, rows, monkeypatch, model
 def test_a_loaded_forest_scores_without_vectors(spark, rows, monkeypatch, tmp_path):
     TrainingSet.encode(rows.where("txn_id < 1900"), BASELINE).fit("random_forest").save(str(tmp_path))
     assert_scores_as_spark_ml(Classifier.load(spark, str(tmp_path)), rows, monkeypatch)
+
+
+def test_shuffled_columns_are_scored_without_a_copy_of_the_row_for_each(rows, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_CACHED_TREE_ROWS", 0)
+    forest = TrainingSet.encode(rows.where("txn_id < 1900"), BASELINE).fit("random_forest", numTrees=20)
+    expected = tuples(shuffled_column_losses(Classifier(forest.name, BASELINE, forest.encoding, forest.model), rows))
+    monkeypatch.setattr(Classifier, "score_encoded", lambda *_: pytest.fail("each copy was scored on its own"))
+    assert tuples(shuffled_column_losses(forest, rows)) == expected
+    assert {name for name, _, loss in expected if loss} == {"amount", "payment_type"}
