@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsieve.functions.times import event_epoch, event_timestamp
+from flowsieve.operators import timeline
 from flowsieve.operators.timeline import distinct_holdout, split_point, split_points, time_split
 from flowsieve.plans import intake, model_inputs
 from tests.support import frame, payment, tuples
@@ -70,3 +71,12 @@ def test_approximate_cuts_are_within_a_thousandth(spark, shared_data, empty_data
         earlier, at_or_before = bisect.bisect_left(times, cut), bisect.bisect_right(times, cut)
         assert earlier / rows - 0.001 <= percent / 100 <= at_or_before / rows + 0.001
     assert model_inputs.approx_split_point(spark, empty_data).isEmpty()
+
+
+def test_only_the_day_of_a_cut_has_its_times_read_in_full(spark, monkeypatch):
+    times = [("2024-3-3", "7:7:7"), ("2024-03-02", "9:0:1"), ("2024-3-2", "9:0:0"), ("2024-03-01", "7:7:7")]
+    times += [("2024-03-03", "24:00:00"), ("2024-02-30", "8:0:0"), ("2024-03-02", None), (None, "8:0:0")]
+    payments = frame(spark, (payment(n, "a", "b", txn_date=day, txn_time=time) for n, (day, time) in enumerate(times)))
+    refusal = F.when(F.col("txn_time") == "7:7:7", F.raise_error("a time of another day was read"))
+    monkeypatch.setattr(timeline, "event_epoch", lambda: refusal.otherwise(event_epoch()))
+    assert split_point(payments) == timeline.Cut(6, 8, seconds(2024, 3, 2, 9), 2)
