@@ -15,7 +15,7 @@ from flowsieve.plans import classification
 from flowsieve.plans.shared_sql import LINKED, SPLIT, account_features, enriched, statement
 from tests import awkward
 from tests.brute_force import hinge_loss, log_loss, lowest_loss, roc_area
-from tests.support import by_key, frame, payment, run_sql, tuples, write_tables
+from tests.support import by_key, frame, payment, plan_of, run_sql, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -199,3 +199,12 @@ def test_each_model_separates_what_is_separable_and_survives_saving(spark, tmp_p
 def test_training_needs_usable_rows(spark):
     with pytest.raises(ValueError, match="no training row"):
         TrainingSet.encode(model_input(frame(spark, [payment(1, "a", "b", label=2)])), BASELINE)
+
+
+def test_each_category_is_searched_for_once(spark):
+    kinds = ["card", "card", "", "new", None]
+    rows = frame(spark, (payment(number, "a", "b", payment_type=kind) for number, kind in enumerate(kinds)))
+    indexed = Encoding.fit(rows.where("txn_id < 3")).index(model_input(rows), ("payment_type",))
+    found = indexed.select("txn_id", "payment_type_index")
+    assert tuples(found) == list(enumerate([0, 0, 1, 2, 2]))
+    assert plan_of(found).count("array_position") == 1
