@@ -4,6 +4,7 @@ import pytest
 
 from flowsieve.jobs import insight
 from flowsieve.operators import features
+from flowsieve.plans import classification
 from tests.support import payment, tuples, write_tables
 
 
@@ -31,3 +32,9 @@ def test_payments_to_explain_are_split_before_the_joins(spark, data, joined, tmp
     explained = insight.explain_scores(spark, f"{data}/payments.parquet", str(tmp_path / "output"))
     assert tuples(explained, "txn_id") == [(0,), (1,)]
     assert [tuples(payments, "txn_id", "is_train") for payments in joined] == [[(n, n > 1) for n in range(10)]]
+
+
+def test_ranking_features_joins_only_the_training_period(spark, data, joined):
+    ranked = classification.linear_coefficients(spark, data)
+    assert tuples(ranked.groupBy("model").count()) == [("linear_svm", 15), ("logistic_regression", 15)]
+    assert [tuples(payments, "txn_id") for payments in joined] == [[(n,) for n in range(2, 10)]]
