@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Bucketizer
 
-from flowsieve.models import classifiers
+from flowsieve.models import classifiers, counted_trees
 from flowsieve.models.classifiers import Classifier, TrainingSet, model_input
 from flowsieve.models.counted_trees import CountedRows
 from flowsieve.models.encoding import BASELINE
@@ -55,6 +55,29 @@ def test_a_large_forest_needs_no_cached_rows_and_ignores_their_layout(spark, row
     assert scores(Classifier.load(spark, str(tmp_path)), rows) == expected
 
 
+def test_only_the_smaller_sibling_is_counted_and_the_forest_stays_the_same(rows, monkeypatch):
+    levels, best_splits = [], CountedRows._best_splits
+
+    def recorded(counted, trees, *arguments):
+        levels.append(trees)
+        return best_splits(counted, trees, *arguments)
+
+    monkeypatch.setattr(classifiers, "MAX_CACHED_TREE_ROWS", 0)
+    monkeypatch.setattr(CountedRows, "_best_splits", recorded)
+    training = TrainingSet.encode(rows, BASELINE)
+    nodes = training.fit("random_forest", numTrees=10).nodes
+    for tree in (tree for trees in levels for tree in trees.values()):
+        assert sorted(node // 2 for node in tree.counted) == sorted({node // 2 for node in tree.open})
+    sizes = {(number, node["id"]): node["rawCount"] for number, node in nodes}
+    roots = {number: node for number, node in nodes if node["leftChild"] == 1}
+    smaller = {number: [2 + (sizes[number, 1] > sizes[number, root["rightChild"]])] for number, root in roots.items()}
+    assert roots and {number: levels[1][number].counted for number in roots} == smaller
+    for room in (0, 1000):
+        monkeypatch.setattr(counted_trees, "_MAX_HISTOGRAM_BINS", room)
+        assert training.fit("random_forest", numTrees=10).nodes == nodes
+        assert not any(tree.counted for tree in levels[-1].values())
+
+
 @pytest.mark.parametrize("copies", [[1, 3, 4, 5, 1000], [50], [1]])
 def test_equal_rows_are_drawn_independently(copies):
     drawn = np.array(list(bootstraps(np.array(copies), ([seed] for seed in range(4000)))))
