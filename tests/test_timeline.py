@@ -80,3 +80,21 @@ def test_only_the_day_of_a_cut_has_its_times_read_in_full(spark, monkeypatch):
     refusal = F.when(F.col("txn_time") == "7:7:7", F.raise_error("a time of another day was read"))
     monkeypatch.setattr(timeline, "event_epoch", lambda: refusal.otherwise(event_epoch()))
     assert split_point(payments) == timeline.Cut(6, 8, seconds(2024, 3, 2, 9), 2)
+
+
+@pytest.mark.parametrize(
+    ("fraction", "compared", "held_out"),
+    [(0.75, [4, 5, 6, 7], [6, 7]), (0.125, range(8), range(1, 8)), (0, range(8), range(8))],
+)
+def test_the_holdout_passes_over_earlier_days(spark, monkeypatch, fraction, compared, held_out):
+    days = [None, "2024-02-30", "1969-12-30", "1969-12-30", "1969-12-31", "1969-12-31", "1969-12-31", "2024-3-2"]
+    payments = frame(spark, (payment(n, "a", "b", txn_date=day, amount=float(n)) for n, day in enumerate(days)))
+    timed, with_epoch = [], timeline.Cut.with_epoch_from_here
+
+    def recorded(cut, rows):
+        timed.extend(tuples(rows, "txn_id"))
+        return with_epoch(cut, rows)
+
+    monkeypatch.setattr(timeline.Cut, "with_epoch_from_here", recorded)
+    assert tuples(distinct_holdout(payments, split_point(payments, fraction)), "txn_id") == [(n,) for n in held_out]
+    assert timed == [(n,) for n in compared]
