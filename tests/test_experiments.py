@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from flowsieve.jobs import experiments, features, scoring
 from flowsieve.models.classifiers import ESTIMATORS
+from flowsieve.models.encoding import BASELINE, GRAPH, Encoding
+from flowsieve.operators.timeline import split_point
 from flowsieve.plans import classification, streams
 from flowsieve.plans.model_inputs_sql import DISTINCT_HOLDOUT
 from flowsieve.plans.networks_sql import TAGGED_PAYMENTS
@@ -19,7 +21,7 @@ from flowsieve.streaming.alerts import score_feed
 from flowsieve.streaming.feed import Feed
 from tests import awkward
 from tests.brute_force import roc_area
-from tests.support import assert_same_rows, by_key, run_sql, tuples, write_table
+from tests.support import assert_same_rows, by_key, frame, payment, run_sql, tuples, write_table
 
 IS_USABLE = "coalesce(isfinite(amount) AND label IN (0, 1), false)"
 
@@ -92,6 +94,26 @@ def test_an_experiment_on_a_stored_table_of_estimated_features(spark, shared_dat
     assert not (tmp_path / "out" / "enriched").exists()
 
 
+def test_categories_are_learned_only_if_a_feature_set_has_them(spark, tmp_path, monkeypatch):
+    payments = frame(spark, (payment(n, "a", "b", amount=float(n), label=n % 2) for n in range(10)))
+    enriched = payments.withColumns(dict.fromkeys(GRAPH_FEATURES, F.col("label") + 0.5))
+    cut, learned_from, fit = split_point(payments), [], Encoding.fit
+
+    def recorded(train):
+        learned_from.append(train.count())
+        return fit(train)
+
+    monkeypatch.setattr(Encoding, "fit", recorded)
+    monkeypatch.setattr(experiments, "ESTIMATORS", ["decision_tree"])
+    alone = experiments.compare_models(enriched, cut, [GRAPH], f"{tmp_path}/alone")
+    both = experiments.compare_models(enriched, cut, iter([GRAPH, BASELINE]), f"{tmp_path}/both")
+    assert learned_from == [0, 8]
+    untimed = [name for name in alone.columns if not name.endswith("_seconds")]
+    assert tuples(alone, *untimed) == tuples(both.where("feature_set = 'graph'"), *untimed)
+    named = [read_table(spark, f"{tmp_path}/{run}/top_features") for run in ("alone", "both")]
+    assert tuples(named[0]) == tuples(named[1].where("feature_set = 'graph'"))
+
+
 def test_the_split_publishes_its_counts(spark, shared_data, tmp_path):
     split = experiments.split_by_time(spark, f"{shared_data}/payments.parquet", str(tmp_path))
     counts = read_table(spark, f"{tmp_path}/split").first()
