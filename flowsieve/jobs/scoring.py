@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.common import is_finite
 from flowsieve.jobs.ingest import INGEST_TABLES, ingest_csv
-from flowsieve.models.classifiers import Classifier, TrainingSet, model_input
-from flowsieve.models.encoding import MULTIMODAL
+from flowsieve.models.classifiers import Classifier, TrainingSet, usable_payments
+from flowsieve.models.encoding import MULTIMODAL, Encoding
 from flowsieve.operators.changes import accounts_in_batch, delivered_once
 from flowsieve.operators.components import connected_components
-from flowsieve.operators.features import account_features, enrich_transactions, split_and_enrich
+from flowsieve.operators.features import account_features, enrich_transactions, hot_accounts, split_and_enrich
 from flowsieve.operators.skew import lookup
 from flowsieve.operators.timeline import split_point
 from flowsieve.session import run_concurrently
@@ -32,8 +32,16 @@ class Detector:
 
     @classmethod
     def train(cls, payments: DataFrame, path: str, model: str = "random_forest") -> Detector:
-        accounts = account_features(payments)
-        training = TrainingSet.encode(model_input(enrich_transactions(payments, accounts)), MULTIMODAL)
+        usable = usable_payments(payments)
+        accounts, hot, encoding = run_concurrently(
+            payments.sparkSession,
+            lambda: account_features(payments),
+            lambda: hot_accounts(payments),
+            lambda: Encoding.fit(usable),
+        )
+        # Index first, so that the categories travel through the joins and into storage as small numbers.
+        enriched = enrich_transactions(encoding.index(usable, MULTIMODAL.categories), accounts, hot=hot)
+        training = TrainingSet.store_indexed(enriched, MULTIMODAL, encoding)
         return cls._save(training.fit(model), accounts, path)
 
     @classmethod

@@ -1,8 +1,13 @@
-"""Saving a detector with more accounts than one task holds."""
+"""Training and saving a detector with more payments and accounts than one task holds."""
 
 from flowsieve.jobs.scoring import Detector
+from flowsieve.models import classifiers
+from flowsieve.models.classifiers import TrainingSet, model_input
+from flowsieve.models.encoding import MULTIMODAL
+from flowsieve.operators.features import enrich_transactions
+from flowsieve.schema import CATEGORY_COLUMNS
 from flowsieve.session import ROWS_PER_TASK_SETTING
-from tests.support import assert_same_rows, frame, payment
+from tests.support import assert_same_rows, frame, payment, plan_of
 
 
 def test_the_accounts_are_written_once_and_scoring_writes_none(spark, tmp_path, setting):
@@ -12,3 +17,24 @@ def test_the_accounts_are_written_once_and_scoring_writes_none(spark, tmp_path,
     trained.copy_to(f"{tmp_path}/copy")
     assert_same_rows(Detector.load(spark, f"{tmp_path}/copy").score(payments), trained.score(payments))
     assert [folder.name for folder in tmp_path.glob("copy/*/accounts/*")] == ["00000001-full~0~2"]
+
+
+def test_categories_meet_the_accounts_as_indexes_and_give_the_same_model(spark, tmp_path, monkeypatch):
+    kinds = ["cash", "card", "", None, "card"] * 6
+    usable = [payment(n, f"a{n % 4}", "b", payment_type=kind, label=int(not kind)) for n, kind in enumerate(kinds)]
+    payments = frame(spark, [*usable, payment(30, "a0", "c", payment_type="unlabelled", label=None)])
+    plans, checkpoint = [], classifiers.checkpoint
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(classifiers, "MAX_CACHED_TREE_ROWS", 0)
+    monkeypatch.setattr(classifiers, "checkpoint", recorded)
+    trained = Detector.train(payments, str(tmp_path), "decision_tree")
+    after_the_joins, _ = plans[0].split("Join", 1)
+    assert not any(f"{name}#" in after_the_joins for name in CATEGORY_COLUMNS)
+    enriched = model_input(enrich_transactions(payments, trained.accounts.read()))
+    expected = TrainingSet.encode(enriched, MULTIMODAL).fit("decision_tree")
+    assert trained.classifier.nodes == expected.nodes and len(expected.nodes) > 1
+    assert_same_rows(trained.classifier.encoding.vocabulary, expected.encoding.vocabulary)
